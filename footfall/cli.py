@@ -1,0 +1,332 @@
+"""The command line: one command for each job that is run on its own."""
+
+from __future__ import annotations
+
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.jobs import chain, load, maintain, publish
+from footfall.operators.windows import WINDOW_SECONDS, Windows
+from footfall.plans import all_plans
+from footfall.reports.windowed import TOP_BY_ARRIVAL, TOP_BY_SEND_TIME, TRIGGER_SECONDS
+from footfall.session import build_session
+from footfall.sinks.console import print_rows
+from footfall.sinks.stores import KeyedStore, PointStore
+from footfall.sinks.tables import open_table
+from footfall.sources.files import read_lines
+from footfall.sources.replay import stream_parquet
+from footfall.sources.tables import CHECKIN_SCHEMA
+from footfall.sources.topics import Topic, topic_at
+from footfall.streaming import landing, leaders, users, visits, wall_clock
+from footfall.streaming.keyed_reports import start_keyed_reports
+from footfall.streaming.runner import Output
+from footfall.streaming.timeseries_reports import start_timeseries_reports
+from footfall.workspace import scratch
+
+_PUBLISHERS = {
+    "plain": publish.publish_lines,
+    "stamped": publish.publish_stamped,
+    "headerless": publish.publish_without_headers,
+}
+_CHECKIN_STREAMS = {
+    "visits": visits.start_live_visits,
+    "closed-visits": visits.start_closed_visits,
+    "visitors": visits.start_sliding_visitors,
+    "user-counts": visits.start_user_counts,
+    "totals": visits.start_location_totals,
+    "daily-visits": visits.start_unique_daily_visits,
+    "alerts": visits.start_surge_alerts,
+    "leaders": leaders.start_window_leaders,
+    "heavy-locations": leaders.start_heavy_locations,
+    "sessions": users.start_sessions,
+    "last-locations": users.start_last_locations,
+    "late-rows": landing.start_late_row_split,
+}
+_TABLE_JOBS = {
+    "reports": maintain.rebuild_reports,
+    "daily": maintain.write_daily_report,
+    "extremes": maintain.upsert_extremes,
+    "points": maintain.write_statistics_points,
+    "corrections": lambda checkins, folder: load.merge_corrections([checkins], folder),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    options.command(options)
+
+
+def _list(options: Namespace) -> None:
+    """List the ready-made plans."""
+    for name, plan in all_plans().items():
+        print(f"{name:32}{plan.__doc__}")
+
+
+def _run(options: Namespace) -> None:
+    """Run a ready-made plan over a data folder; write its result, or show the first rows."""
+    result = all_plans()[options.plan](_session(options), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _show(options: Namespace) -> None:
+    """Print a table that a job keeps, or export it as plain Parquet."""
+    rows = open_table(_session(options), options.table).read()
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        print_rows(rows)
+
+
+def _publish(options: Namespace) -> None:
+    """Publish the records of comma-separated files to a topic."""
+    result = _PUBLISHERS[options.form](read_lines(_session(options), options.files), _topic(options))
+    if options.form == "headerless":
+        print_rows(result)
+
+
+def _dump(options: Namespace) -> None:
+    """Write a topic out as text from its earliest message, or print it."""
+    spark, topic = _session(options), _topic(options)
+    if options.follow:
+        output = Output(scratch(spark, "dump").path, interval_seconds=1)
+        landing.start_printing(spark, topic, output).awaitTermination()
+    else:
+        publish.dump_messages(topic.read(spark), options.output)
+
+
+def _load(options: Namespace) -> None:
+    """Load comma-separated files into a typed table, and quarantine bad lines."""
+    load.load_files(read_lines(_session(options), options.files), options.output)
+
+
+def _replay(options: Namespace) -> None:
+    """Send files through a stamped topic and a windowed report; print the totals per location."""
+    lines = read_lines(_session(options), options.files)
+    print_rows(chain.replay_to_totals(lines, options.output, options.topic and _topic(options)))
+
+
+def _maintain(options: Namespace) -> None:
+    """Rebuild or update stored tables from a table of check-ins."""
+    checkins = _session(options).read.schema(CHECKIN_SCHEMA).parquet(options.checkins)
+    _TABLE_JOBS[options.job](checkins, options.output)
+
+
+def _keyed_reports(options: Namespace) -> None:
+    """Keep four keyed report tables current from a topic of six-field messages."""
+    connector = options.store_connector
+    start_keyed_reports(
+        _session(options),
+        _topic(options),
+        _output(options),
+        _windows(options, "arrived_at"),
+        options.top_n,
+        options.max_per_trigger,
+        options.stop_on_malformed,
+        options.print_results,
+        store=KeyedStore(connector, dict(options.store_option)) if connector else None,
+    ).wait()
+
+
+def _timeseries_reports(options: Namespace) -> None:
+    """Write three reports as time-series points from a topic of seven-field messages."""
+    points = _point_store(options)
+    start_timeseries_reports(
+        _session(options),
+        _topic(options),
+        _output(options),
+        _windows(options, "time_stamp"),
+        options.top_n,
+        options.max_per_trigger,
+        points,
+        options.text_order_extremes,
+        options.rank_changed_groups,
+    ).wait()
+
+
+def _wall_clock_reports(options: Namespace) -> None:
+    """Report on a topic of six-field messages in windows of the processing clock."""
+    job = wall_clock.start_wall_clock_reports(
+        _session(options),
+        _topic(options),
+        Output(options.output, options.interval),
+        options.window_seconds,
+        options.top_n,
+        options.max_per_trigger,
+        options.print_results,
+    )
+    if options.once:
+        wall_clock.stop_when_silent(job, options.window_seconds)
+    else:
+        job.wait()
+
+
+def _archive(options: Namespace) -> None:
+    """Land a topic of seven-field messages in a typed table partitioned by send date."""
+    landing.start_archive(
+        _session(options), _topic(options), _output(options), options.max_per_trigger
+    ).wait()
+
+
+def _copy(options: Namespace) -> None:
+    """Copy a topic to a table, noting the trigger that took each message."""
+    landing.start_copy(
+        _session(options), _topic(options), _output(options), options.max_per_trigger
+    ).wait()
+
+
+def _follow(options: Namespace) -> None:
+    """Keep a table current from a folder in which Parquet files of check-ins land."""
+    checkins = stream_parquet(
+        _session(options), options.checkins, CHECKIN_SCHEMA, options.files_per_trigger
+    )
+    _CHECKIN_STREAMS[options.job](checkins, _output(options)).wait()
+
+
+def _session(options: Namespace) -> SparkSession:
+    return build_session(master=options.master, settings=dict(options.conf))
+
+
+def _topic(options: Namespace) -> Topic:
+    return topic_at(options.topic, dict(options.topic_option))
+
+
+def _output(options: Namespace) -> Output:
+    return Output(options.output, None if options.once else options.interval)
+
+
+def _windows(options: Namespace, clock: str) -> Windows:
+    return Windows(clock, options.window_seconds, allowed_delay_seconds=options.allowed_delay)
+
+
+def _point_store(options: Namespace) -> PointStore | None:
+    settings = [options.store_url, options.store_org, options.store_bucket, options.store_token_file]
+    if not any(settings):
+        return None
+    if not all(settings):
+        raise SystemExit("a store needs --store-url, --store-org, --store-bucket and a token file")
+    return PointStore(*settings[:3], token=Path(options.store_token_file).read_text().strip())
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _settings(parser: ArgumentParser, flag: str, about: str) -> None:
+    parser.add_argument(
+        flag, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=about
+    )
+
+
+def _with_files(parser: ArgumentParser) -> None:
+    parser.add_argument("--files", required=True, help="path or glob of comma-separated files")
+
+
+def _with_checkins(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkins", required=True, help="Parquet files of typed check-ins")
+
+
+def _with_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the job's tables and progress")
+
+
+def _with_topic(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--topic", required=required, help="kafka://host:port/name, or a folder")
+    _settings(parser, "--topic-option", "option of the Kafka connector")
+
+
+def _with_trigger(parser: ArgumentParser) -> None:
+    _with_output(parser)
+    parser.add_argument(
+        "--interval", type=float, default=TRIGGER_SECONDS, help="seconds between triggers"
+    )
+    parser.add_argument("--once", action="store_true", help="end when the input is worked off")
+
+
+def _with_stream(parser: ArgumentParser) -> None:
+    _with_topic(parser)
+    _with_trigger(parser)
+    parser.add_argument("--max-per-trigger", type=int, help="most messages to take at a time")
+
+
+def _with_report(parser: ArgumentParser, top_n: int, late_rows: bool = True) -> None:
+    parser.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
+    parser.add_argument("--top-n", type=int, default=top_n, help="leading locations per window")
+    if late_rows:
+        parser.add_argument(
+            "--allowed-delay",
+            type=int,
+            help="seconds after which a window is closed and forgotten (default: never)",
+        )
+
+
+def _parser() -> ArgumentParser:
+    root = ArgumentParser(prog="footfall", description="Analytics over location check-ins.")
+    root.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    _settings(root, "--conf", "Spark setting")
+    commands = root.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable[[Namespace], None], *groups: Callable) -> ArgumentParser:
+        name = command.__name__.strip("_").replace("_", "-")
+        parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        parser.set_defaults(command=command)
+        for group in groups:
+            group(parser)
+        return parser
+
+    add(_list)
+
+    parser = add(_run)
+    parser.add_argument("plan", choices=list(all_plans()), metavar="PLAN")
+    parser.add_argument("--data", required=True, help="folder that holds the input tables")
+    parser.add_argument("--output", help="new folder for the result, as Parquet")
+
+    parser = add(_show)
+    parser.add_argument("table", help="folder of the table")
+    parser.add_argument("--output", help="new folder for the rows, as Parquet")
+
+    parser = add(_publish, _with_files, _with_topic)
+    parser.add_argument("--form", choices=list(_PUBLISHERS), default="plain")
+
+    target = add(_dump, _with_topic).add_mutually_exclusive_group()
+    target.add_argument("--output", help="new folder for the text")
+    target.add_argument("--follow", action="store_true", help="keep printing new messages")
+
+    add(_load, _with_files, _with_output)
+    _with_topic(add(_replay, _with_files, _with_output), required=False)
+    add(_maintain, _with_checkins, _with_output).add_argument("job", choices=list(_TABLE_JOBS))
+
+    parser = add(_keyed_reports, _with_stream)
+    _with_report(parser, TOP_BY_ARRIVAL)
+    parser.add_argument("--stop-on-malformed", action="store_true", help="fail, do not quarantine")
+    parser.add_argument("--print-results", action="store_true")
+    parser.add_argument("--store-connector", help="Spark format of a keyed store to copy rows to")
+    _settings(parser, "--store-option", "option of that connector")
+
+    parser = add(_timeseries_reports, _with_stream)
+    _with_report(parser, TOP_BY_SEND_TIME)
+    parser.add_argument("--text-order-extremes", action="store_true", help="compare dwell as text")
+    parser.add_argument("--rank-changed-groups", action="store_true", help="rank within each batch")
+    for setting in ("url", "org", "bucket", "token-file"):
+        parser.add_argument(f"--store-{setting}")
+
+    parser = add(_wall_clock_reports, _with_stream)
+    _with_report(parser, TOP_BY_ARRIVAL, late_rows=False)
+    parser.add_argument("--print-results", action="store_true")
+    parser.set_defaults(interval=1.0)
+
+    add(_archive, _with_stream)
+    add(_copy, _with_stream)
+
+    parser = add(_follow, _with_checkins, _with_trigger)
+    parser.add_argument("job", choices=list(_CHECKIN_STREAMS))
+    parser.add_argument("--files-per-trigger", type=int, help="most files to take at a time")
+    return root

@@ -40,6 +40,11 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def rename(self, draft: str, path: str) -> None:
+        """Give a finished draft its final name. Fails if the name is taken."""
+        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -47,26 +52,26 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create_text(self, path: str, text: str) -> OwnPath:
         """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+        return OwnPath(path, self._fs, self._path(path))
 
-    def new_folder(self, parent: str, prefix: str) -> OwnFolder:
+    def new_folder(self, parent: str, prefix: str) -> OwnPath:
         """Make a folder under a name that nobody else has."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self.make_folder(path)
-        return OwnFolder(path, self._fs, self._path(path))
+        return OwnPath(path, self._fs, self._path(path))
 
 
-class OwnFolder:
-    """A folder made by `FileSystem.new_folder` in this run. Nothing else can be removed."""
+class OwnPath:
+    """A file or folder that `FileSystem` has made in this run. Nothing else can be removed."""
 
     def __init__(self, path: str, hadoop_fs, hadoop_path):
         self.path = path

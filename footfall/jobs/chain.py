@@ -25,7 +25,7 @@ def replay_to_totals(
     topic = topic or FolderTopic(output.path("topic"))
     publish_stamped(lines, topic)
 
-    records = parse_stamped(topic.stream(lines.sparkSession))
+    records = parse_stamped(output.follow(lines.sparkSession, topic))
     whole = records.where(F.col("field_count") == len(STAMPED_FIELDS))
     partials = windows.aggregate(whole, ["location_id"], *dwell_partials())
     report = partials.withColumn("avg_time_spent", mean_of_partials())

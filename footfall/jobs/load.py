@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has
+from footfall.functions.clock import utc_date
 from footfall.operators.parsing import LINE_ID, PLAIN_FIELDS, parse_file_lines
 from footfall.operators.skew import look_up
 from footfall.session import run_together
 from footfall.sinks.tables import KeyedTable, Table
+from footfall.workspace import pin
 
 CHECKIN_KEY = ["user_id", "check_in_time", "location_id"]
 _VERSION_COLUMNS = ["checkin_id", "time_spent", "time_stamp"]
@@ -38,9 +40,11 @@ def load_files(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _append_new_lines(table: Table, rows: DataFrame) -> None:
-    loaded = table.read().groupBy("file_name").agg(F.max("line_no").alias("loaded_up_to"))
-    is_new = F.col("loaded_up_to").isNull() | (F.col("line_no") > F.col("loaded_up_to"))
-    table.append(look_up(rows, loaded, ["file_name"]).where(is_new))
+    if not table.is_new():
+        loaded = table.read().groupBy("file_name").agg(F.max("line_no").alias("loaded_up_to"))
+        beyond = F.col("loaded_up_to").isNull() | (F.col("line_no") > F.col("loaded_up_to"))
+        rows = look_up(rows, pin(loaded), ["file_name"]).where(beyond)
+    table.append(rows)
 
 
 def merge_corrections(loads: Iterable[DataFrame], folder: str) -> DataFrame:
@@ -62,10 +66,11 @@ def _merge_load(load: DataFrame, folder: str) -> KeyedTable:
     versions = Table(spark, f"{folder}/versions", offered.schema)
     quarantine = KeyedTable(spark, f"{folder}/quarantine", load.schema, ["checkin_id"])
 
-    # Aggregating history and load together, unlike a join, copes with one check-in sent very often.
-    seen = versions.read().withColumn("offered", F.lit(False))
+    # Aggregating history and load together, unlike a join, copes with a check-in sent very often.
     changed = (
-        seen.unionByName(offered.withColumn("offered", F.lit(True)))
+        _of_same_days(versions, offered)
+        .withColumn("offered", F.lit(False))
+        .unionByName(offered.withColumn("offered", F.lit(True)))
         .groupBy(*offered.columns)
         .agg(F.bool_or("offered").alias("offered"))
         .groupBy(*CHECKIN_KEY)
@@ -85,3 +90,12 @@ def _merge_load(load: DataFrame, folder: str) -> KeyedTable:
         lambda: quarantine.upsert(load.where(~has(*CHECKIN_KEY)).distinct()),
     )
     return current
+
+
+def _of_same_days(versions: Table, load: DataFrame) -> DataFrame:
+    """The stored versions of the days that a load touches: a small part of a long history."""
+    if versions.is_new():
+        return versions.read()
+    day = utc_date("check_in_time").alias("day")
+    days = pin(load.select(day).distinct())
+    return look_up(versions.read().select("*", day), days, ["day"], "left_semi").drop("day")

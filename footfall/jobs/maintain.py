@@ -88,7 +88,7 @@ def repair_window_report(
     """
     table = KeyedTable(late.sparkSession, path, _WINDOW_REPORT_SCHEMA, _GROUP)
     missed = _window_partials(late, windows)
-    published = table.read_matching(missed.select(*_GROUP)).withColumn("before", F.col("visits"))
+    published = table.read(matching=missed.select(*_GROUP)).withColumn("before", F.col("visits"))
     repaired = pin(
         published.unionByName(missed, allowMissingColumns=True)
         .groupBy(*_GROUP)

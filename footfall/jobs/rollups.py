@@ -46,12 +46,13 @@ def store_visitor_sketches(
 
 def roll_up_visitors(sketches: DataFrame) -> DataFrame:
     """Estimated users and exact visits per location and day, week and month, from sketches."""
-    date = F.col("visit_date")
-    periods = {"day": date, "week": F.trunc(date, "week"), "month": F.trunc(date, "month")}
-    return _per_period(sketches, periods).agg(
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("distinct_users"),
-        F.sum("num_visits").alias("num_visits"),
+    periods = {grain: F.trunc("visit_date", grain) for grain in ("week", "month")}
+    merged = _per_period(sketches, periods).agg(
+        F.hll_union_agg("users").alias("users"), F.sum("num_visits").alias("num_visits")
     )
+    days = sketches.withColumnRenamed("visit_date", "period_start").withColumn("grain", F.lit("day"))
+    estimated = merged.unionByName(days).withColumn("users", F.hll_sketch_estimate("users"))
+    return estimated.withColumnRenamed("users", "distinct_users")
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from footfall.operators.skew import look_up
 from footfall.session import min_piece_rows
 from footfall.workspace import pin
 
-_STEPS_PER_PIN = 8
+# An extrapolation follows enough steps to shrink every error by at least this factor. Below 0.547
+# it converges on any graph; aimed at this share of the factor it is best on the usual ones.
+_SHRINK_BEFORE_LEAP = 0.53
+_LEAP_AIM = 2 * (math.sqrt(2) - 1)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -19,78 +23,90 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
     `edges` has one row per `source` and `target`, with a positive `weight`. The walk follows an
     edge, chosen by weight, with probability `damping`; otherwise, and always at a dead end, it
-    jumps to any node. Returns `node`, `score` and `weight_in`.
+    jumps to any node. Returns `name`, `score` and `weight_in`.
     """
     edges = pin(edges)
-    ends = F.posexplode(F.array("source", "target")).alias("is_target", "node")
-    is_source = 1 - F.col("is_target")
-    nodes = pin(
-        edges.select("weight", ends)
-        .groupBy("node")
-        .agg(
-            F.sum(F.col("weight") * F.col("is_target")).alias("weight_in"),
-            F.sum(F.col("weight") * is_source).alias("weight_out"),
-            # The edges out of a hub are divided into blocks, which different tasks handle.
-            (F.floor(F.sum(is_source) / min_piece_rows(edges.sparkSession)) + 1).alias("blocks"),
-        )
-    )
+    nodes = pin(_numbered_nodes(edges))
     size, weight, most_blocks = nodes.agg(F.count("*"), F.sum("weight_in"), F.max("blocks")).first()
     if not size:
-        return nodes.select("node", F.lit(0.0).alias("score"), "weight_in")
-    links = pin(_links(edges, nodes, damping))
+        return nodes.select("name", F.lit(0.0).alias("score"), "weight_in")
+    walk = partial(_walk, pin(_links(edges, nodes, damping)), most_blocks > 1)
 
     # Solving mass = 1 + links(mass) and normalising at the end gives the same limit as handing out
     # the mass of dead ends at every step, and needs no global sum in between.
+    mass, marked = F.col("mass"), F.col("marked")
     first_guess = 1 + F.col("weight_in") * (size * damping / (1 - damping) / weight)
     masses = nodes.select("node", "blocks", first_guess.alias("mass"))
+    # The slowest errors shrink by nearly `damping` a step. Leaping ahead along them halves the
+    # steps needed (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
+    steps = math.ceil(math.log(_SHRINK_BEFORE_LEAP, damping))
+    aim = _LEAP_AIM * damping**steps
     # Once no mass moves by more than e * (1 + mass / horizon) in a step, each is within 2e of its
     # limit, relatively; normalising at most doubles that. `horizon` bounds the mean walk length.
     horizon = math.log(size / (1 - damping), 1 / damping) + 1 / (1 - damping) + 1
-    allowed = tolerance / (4 + 2 * tolerance) * (1 + F.col("mass") / horizon)
-    moving = F.bool_or(F.abs(F.col("mass") - F.col("mass_before")) > allowed)
+    moving = F.abs(mass - marked) > tolerance / (4 + 4 * tolerance) * (1 + mass / horizon)
     while True:
-        for _ in range(_STEPS_PER_PIN):
-            masses = _walk_one_step(masses, links, most_blocks > 1)
-        masses = pin(masses)
-        total, unsettled = masses.agg(F.sum("mass"), moving).first()
+        masses = walk(masses, steps).withColumn("mass", (mass - aim * marked) / (1 - aim))
+        masses = pin(walk(walk(masses, steps - 1), 1))
+        total, unsettled = masses.agg(F.sum(mass), F.bool_or(moving)).first()
         if not unsettled:
-            score = (F.col("mass") / total).alias("score")
-            return masses.join(nodes, "node").select("node", score, "weight_in")
+            scores = masses.select("node", (mass / total).alias("score"))
+            return scores.join(nodes, "node").select("name", "score", "weight_in")
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each `name` with a number as `node`, its weights, and the `blocks` of its outgoing edges.
+
+    The edges out of a hub are divided into several blocks, which different tasks handle.
+    """
+    ends = F.posexplode(F.array("source", "target")).alias("is_target", "name")
+    is_source = 1 - F.col("is_target")
+    return (
+        edges.select("weight", ends)
+        .groupBy("name")
+        .agg(
+            F.sum(F.col("weight") * F.col("is_target")).alias("weight_in"),
+            F.sum(F.col("weight") * is_source).alias("weight_out"),
+            (F.floor(F.sum(is_source) / min_piece_rows(edges.sparkSession)) + 1).alias("blocks"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The share of its mass that a node passes along each edge.
 
-    Every node also gets an idle loop, which keeps it and its `blocks` in the result of a step.
+    Every node also gets an idle loop, which carries its other columns through a step.
     """
-    outgoing = look_up(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
+    sources = nodes.withColumnRenamed("name", "source")
+    targets = nodes.select(F.col("name").alias("target"), F.col("node").alias("to_node"))
+    outgoing = look_up(look_up(edges, sources, ["source"]), targets, ["target"]).select(
         "node",
         F.pmod(F.xxhash64("target"), "blocks").alias("block"),
-        "target",
+        "to_node",
         (damping * F.col("weight") / F.col("weight_out")).alias("share"),
     )
     loops = nodes.select(
         "node",
         F.lit(0).alias("block"),
-        F.col("node").alias("target"),
+        F.col("node").alias("to_node"),
         F.lit(0.0).alias("share"),
-        F.col("blocks").alias("own_blocks"),
+        F.lit(True).alias("is_loop"),
     )
     return outgoing.unionByName(loops, allowMissingColumns=True)
 
 
-def _walk_one_step(masses: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
-    if has_hubs:
-        masses = masses.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return (
-        links.join(masses.hint("shuffle_hash"), ["node", "block"] if has_hubs else ["node"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max("own_blocks").alias("blocks"),
-            (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass"),
-            F.max(F.when(F.col("own_blocks").isNotNull(), F.col("mass"))).alias("mass_before"),
-        )
-    )
+def _walk(links: DataFrame, has_hubs: bool, masses: DataFrame, steps: int) -> DataFrame:
+    """The masses after some steps, with those at the outset as `marked`."""
+    masses = masses.withColumn("marked", F.col("mass"))
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    received = (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass")
+    carried = [F.max(F.when(F.col("is_loop"), F.col(name))).alias(name) for name in ("blocks", "marked")]
+    for _ in range(steps):
+        senders = masses.withColumn("block", each_block) if has_hubs else masses
+        sent = links.join(senders.hint("shuffle_hash"), ["node", "block"] if has_hubs else ["node"])
+        masses = sent.groupBy(F.col("to_node").alias("node")).agg(received, *carried)
+    return masses
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

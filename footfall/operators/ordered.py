@@ -19,30 +19,35 @@ from footfall.operators.skew import GroupSample
 
 
 class _Pieces:
-    """Rows with the `_piece` of their group that they lie in, and the window over a piece."""
+    """Rows with the `_piece` of their group that they lie in, and the window over a piece.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    `_group` holds the keys of a group that is cut, and is null in all others.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame):
         place = F.struct(*order)
         group = F.struct(F.lit(0).alias("_any"), *keys)
-        sample = GroupSample(rows.select(group.alias("_group"), place.alias("_cut")))
-        rank = F.row_number().over(Window.partitionBy("_group").orderBy("_cut"))
+        # Groups whose hashes collide merely share their cuts.
+        sample = GroupSample(like.select(F.xxhash64(group).alias("_hash"), place.alias("_cut")))
+        rank = F.row_number().over(Window.partitionBy("_hash").orderBy("_cut"))
         cuts = sample.freeze(
             sample.rows.withColumn("_ends_piece", rank % sample.per_piece == 0).where("_ends_piece")
         )
         self.are_cut = cuts is not None
         self.hold_large_ties = False
         self.rows = rows
-        self.whole = Window.partitionBy(*keys, *(["_piece"] if self.are_cut else []))
-        self.ordered = self.whole.orderBy(*order)
+        self.ordered = Window.partitionBy(*keys).orderBy(*order)
         if not self.are_cut:
             return
 
-        large = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        large = cuts.groupBy("_hash").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         most_cuts, self.hold_large_ties = large.agg(
             F.max(F.size("_cuts")), F.bool_or(F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
         ).first()
-        rows = rows.join(F.broadcast(large), group == F.col("_group"), "left")
-        self.rows = _count_cuts_before(rows, place, most_cuts).drop("_cuts")
+        rows = rows.join(F.broadcast(large), F.xxhash64(group) == F.col("_hash"), "left")
+        rows = rows.withColumn("_group", F.when(F.col("_hash").isNotNull(), group))
+        self.rows = _count_cuts_before(rows, place, most_cuts).drop("_hash", "_cuts")
+        self.ordered = Window.partitionBy(*keys, "_piece").orderBy(*order)
 
     def summaries(self, *measures: Column) -> DataFrame:
         """One row per piece of a cut group; there are at most two for each cut."""
@@ -75,7 +80,7 @@ def with_previous(
     It is null for the first row of a group. Rows equal in `keys` and `order` are taken to be
     copies of each other, and come out once.
     """
-    pieces = _Pieces(rows, keys, order)
+    pieces = _Pieces(rows, keys, order, like=rows)
     current = F.struct(*order, *columns)
     # Copies cannot be cut apart, so a flood of them is reduced before it reaches one task.
     source = pieces.rows.distinct() if pieces.hold_large_ties else pieces.rows
@@ -91,14 +96,19 @@ def with_previous(
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add `running_<name>` and `total_<name>` for each amount, which must not be null.
 
     They are its sums up to and including the row, and over the whole group. The running sum of
-    the constant 1 is the row's position.
+    the constant 1 is the row's position. `like` may give cheaper rows that are spread over keys
+    and order in much the same way; the cuts are then planned on those.
     """
-    pieces = _Pieces(rows, keys, order)
+    pieces = _Pieces(rows, keys, order, rows if like is None else like)
     so_far = pieces.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     overall = pieces.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}

@@ -6,3 +6,26 @@ writes on the way goes to a scratch folder on shared storage that lasts as long
 Where SQL can say what a plan returns, a constant beside it does so in DuckDB's dialect. That is
 the plain statement of the result, with no regard for scale, which the tests hold the plan to.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ["files", "messages", "windows", "stored", "streams", "behaviour", "learning"]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan, by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

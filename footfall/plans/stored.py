@@ -18,16 +18,17 @@ from footfall.workspace import scratch
 
 def overwrite_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three report tables by send time, and count what they hold per window."""
-    tables = maintain.rebuild_reports(read_checkins(spark, data_dir), scratch(spark, "reports").path)
-    keys = [
-        rows.select(F.lit(name).alias("table_name"), "window_start", "location_id")
-        for name, rows in tables.items()
-    ]
-    return (
-        reduce(DataFrame.union, keys)
-        .groupBy("table_name", "window_start")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("location_id").alias("locations"))
-    )
+    folder = scratch(spark, "reports").path
+    counts = []
+    for name, rows in maintain.rebuild_reports(read_checkins(spark, data_dir), folder).items():
+        # Only a table that also has a user in its key can hold a location twice in a window.
+        count_locations = F.count_distinct if "user_id" in rows.columns else F.count
+        counts.append(
+            rows.groupBy(F.lit(name).alias("table_name"), "window_start").agg(
+                F.count("*").alias("row_count"), count_locations("location_id").alias("locations")
+            )
+        )
+    return reduce(DataFrame.union, counts)
 
 
 OVERWRITE_REPORT_TABLES_SQL = f"""

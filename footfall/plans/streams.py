@@ -38,7 +38,7 @@ def _replayed(spark: SparkSession, data_dir: str, columns: list[str], start, **o
 
 def keyed_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four keyed tables that the plain topic leaves: each key with its latest window."""
-    return start_keyed_reports(_topic(data_dir, "plain").stream(spark), _output(spark)).wait()
+    return start_keyed_reports(spark, _topic(data_dir, "plain"), _output(spark)).wait()
 
 
 KEYED_REPORTS_JOB_SQL = f"""
@@ -67,15 +67,15 @@ SELECT * FROM emitted QUALIFY window_start = max(window_start) OVER (PARTITION B
 
 def timeseries_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final state of the three measurements that the stamped topic is written to."""
-    return start_timeseries_reports(_topic(data_dir, "stamped").stream(spark), _output(spark)).wait()
+    return start_timeseries_reports(spark, _topic(data_dir, "stamped"), _output(spark)).wait()
 
 
 def stream_wall_clock_reports(
     spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """The reports of the plain topic by the processing clock; waits for the last window to close."""
-    messages = _topic(data_dir, "plain").stream(spark)
-    job = wall_clock.start_wall_clock_reports(messages, _output(spark, 0.5), window_seconds)
+    topic, output = _topic(data_dir, "plain"), _output(spark, interval_seconds=0.5)
+    job = wall_clock.start_wall_clock_reports(spark, topic, output, window_seconds)
     return wall_clock.stop_when_silent(job, window_seconds)
 
 
@@ -179,7 +179,7 @@ def stream_rate_limited_catchup(
     """Copy the stamped topic under a limit per trigger, by default a quarter of it; sum it up."""
     topic = _topic(data_dir, "stamped")
     limit = max_per_trigger or max(ceil(topic.read(spark).count() / 4), 1)
-    job = landing.start_limited_copy(spark, topic, _output(spark, interval_seconds), limit)
+    job = landing.start_copy(spark, topic, _output(spark, interval_seconds), limit)
     copied = job.wait() if interval_seconds is None else job.catch_up()
     sizes = copied.groupBy("trigger_no").count()
     triggers, largest = sizes.agg(F.count("*"), F.max("count")).first()
@@ -195,7 +195,7 @@ def stream_rate_limited_catchup(
 
 def stream_archive_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each stamped message landed: typed in the archive, or in quarantine."""
-    landed = landing.start_archive(_topic(data_dir, "stamped").stream(spark), _output(spark)).wait()
+    landed = landing.start_archive(spark, _topic(data_dir, "stamped"), _output(spark)).wait()
     return landed.select(
         *MESSAGE_ID, "destination", "user_id", "location_id", "time_spent", "time_stamp", "send_date"
     )

@@ -10,7 +10,6 @@ from footfall.functions.clock import MINUTE, add_seconds, utc_date, utc_hour, ut
 from footfall.operators.ordered import with_running_sums
 from footfall.operators.ranking import top_per_group
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
-from footfall.workspace import pin
 
 
 def daily_visitors(checkins: DataFrame) -> DataFrame:
@@ -131,26 +130,28 @@ def peak_occupancy(checkins: DataFrame) -> DataFrame:
 
     A visit lasts `time_spent` minutes; one that ends as another starts does not overlap it.
     """
-    visits = (
-        checkins.where(has("check_in_time") & at_known_location() & has_plausible_dwell())
-        .select("checkin_id", "location_id", "check_in_time", "time_spent")
-        .distinct()
+    timed = checkins.where(has("check_in_time") & at_known_location() & has_plausible_dwell())
+    visits = timed.select("checkin_id", "location_id", "check_in_time", "time_spent")
+    counted = with_running_sums(
+        _comings_and_goings(visits.distinct()),
+        ["location_id"],
+        ["instant", "change", "checkin_id"],
+        {"present": F.col("change")},
+        like=_comings_and_goings(visits),
     )
-    leaves_at = add_seconds("check_in_time", F.col("time_spent") * MINUTE)
-    events = F.posexplode(F.array("check_in_time", leaves_at)).alias("leaving", "instant")
-    instants = pin(
-        visits.select("location_id", events)
-        .groupBy("location_id", "instant")
-        .agg(F.sum(1 - F.col("leaving")).alias("comers"), F.sum("leaving").alias("leavers"))
-    )
-    change = {"present": F.col("comers") - F.col("leavers")}
     present = F.col("running_present")
     return (
-        with_running_sums(instants, ["location_id"], ["instant"], change)
+        counted.where(F.col("change") > 0)
         .groupBy("location_id")
         .agg(
-            F.sum("comers").alias("visits"),
+            F.count("*").alias("visits"),
             F.max(present).alias("peak_occupancy"),
             F.min(F.struct(-present, "instant")).instant.alias("peak_at"),
         )
     )
+
+
+def _comings_and_goings(visits: DataFrame) -> DataFrame:
+    leaves_at = add_seconds("check_in_time", F.col("time_spent") * MINUTE)
+    ends = visits.select("*", F.posexplode(F.array("check_in_time", leaves_at)).alias("end", "instant"))
+    return ends.select("location_id", "instant", (1 - 2 * F.col("end")).alias("change"), "checkin_id")

@@ -11,15 +11,17 @@ that fails leaves the earlier contents readable. A table has one writer at a tim
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from footfall.filesystem import FileSystem, OwnFolder
+from footfall.filesystem import FileSystem, OwnPath
+
+Schema = StructType | str
 
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -38,26 +40,24 @@ class Table:
     max_folders = 16
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-        partition_by: str | None = None,
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self.keys = list(keys)
-        self.newest_by = list(newest_by)
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType([StructField(field.name, field.dataType) for field in fields])
         self.partition_by = partition_by
         self._files = FileSystem(spark, self.path)
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._own_folders: dict[str, OwnPath] = {}
+        self._own_manifests: list[OwnPath] = []
 
     def read(self) -> DataFrame:
-        """The present contents; later writes do not change the returned DataFrame."""
-        return self._settle(self._scan(self._manifest()["folders"])).select(*self.schema.names)
+        """The present contents. They stay readable, unchanged, across the next write."""
+        return self._scan(self._manifest()["folders"]).select(*self.schema.names)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return self._manifest()["version"] == 0
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> bool:
         """Add rows. Like every write, returns False if `write_id` has been applied before."""
@@ -75,17 +75,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention job to clear between runs."""
-        used = {"versions", *(folder["name"] for folder in self._manifest()["folders"])}
-        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if name not in used]
+        used = {folder["name"] for folder in self._manifest()["folders"]}
+        unused = set(self._files.names_in(self.path)) - used
+        return [f"{self.path}/{name}" for name in sorted(unused) if name.startswith("rows-")]
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         """Reduce stored rows to fewer that mean the same."""
         return stored
 
-    def _settle(self, stored: DataFrame) -> DataFrame:
-        """`_merge` for all of a table's rows, after which no deletion has to be remembered."""
-        return self._merge(stored).where(~F.col(_DELETED))
-
     def _stored(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*columns, (F.lit(False) if deleted is None else deleted).alias(_DELETED))
@@ -97,13 +94,7 @@ class Table:
         return manifest or {"version": 0, "folders": [], "writers": {}}
 
     def _definition(self) -> dict:
-        return {
-            "kind": type(self).__name__,
-            "schema": self.schema.simpleString(),
-            "keys": self.keys,
-            "newest_by": self.newest_by,
-            "partition_by": self.partition_by,
-        }
+        return {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
 
     def _scan(self, folders: list[dict]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "long")
@@ -139,9 +130,9 @@ class Table:
         manifest = dict(
             definition=self._definition(), version=version, folders=folders, writers=writers
         )
-        self._files.create_text(f"{self.path}/versions/{version:012}.json", json.dumps(manifest))
-        if len(folders) <= len(before["folders"]):
-            self._remove_own_folders(keep=before["folders"] + folders)
+        name = f"{self.path}/versions/{version:012}.json"
+        self._own_manifests.append(self._files.create_text(name, json.dumps(manifest)))
+        self._tidy_up(keep=before["folders"] + folders)
         return True
 
     def _new_folder(self, stored: DataFrame) -> dict:
@@ -169,18 +160,39 @@ class Table:
         first = len(folders) - 2
         while first and folders[first - 1]["bytes"] <= 2 * sum(f["bytes"] for f in folders[first:]):
             first -= 1
-        newest = self._scan(folders[first:])
-        merged = self._merge(newest) if first else self._settle(newest)
+        merged = self._merge(self._scan(folders[first:]))
+        if first == 0:
+            merged = merged.where(~F.col(_DELETED))
         return [*folders[:first], self._new_folder(merged)]
 
-    def _remove_own_folders(self, keep: list[dict]) -> None:
-        """Free what this object wrote and an earlier write retired, so readers have had time."""
+    def _tidy_up(self, keep: list[dict]) -> None:
+        """Remove what this object has written that the last two versions no longer need."""
+        while len(self._own_manifests) > 2:
+            self._own_manifests.pop(0).remove()
         for name in self._own_folders.keys() - {folder["name"] for folder in keep}:
             self._own_folders.pop(name).remove()
 
 
 class KeyedTable(Table):
-    """One row per key: the greatest by `newest_by`, and of those the one written last."""
+    """One row per key: the greatest by `newest_by`, and of those the one written last.
+
+    With `combine`, which names a SQL aggregate such as `sum` for each remaining column, rows that
+    tie are merged instead. Such a table can hold the running state of a stream.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        combine: Mapping[str, str] | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.newest_by = list(newest_by)
+        self.combine = dict(combine or {})
 
     def upsert(
         self, rows: DataFrame, write_id: WriteId | None = None, delete: Column | None = None
@@ -189,15 +201,22 @@ class KeyedTable(Table):
 
         Rows of one write must differ in their keys or in `newest_by`.
         """
+        if self.combine and delete is not None:
+            raise ValueError("keys cannot be deleted from a table that combines its rows")
         deleted = None if delete is None else delete.eqNullSafe(True)
         return self._write(self._stored(rows, deleted), write_id, "append")
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of `wanted`, whose columns are some or all of the keys."""
-        if not set(wanted.columns) <= set(self.keys):
-            raise ValueError(f"{wanted.columns} are not among the keys {self.keys}")
-        stored = self._scan(self._manifest()["folders"]).join(wanted, wanted.columns, "left_semi")
-        return self._settle(stored).select(*self.schema.names)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those equal to a row of `matching`, which has some or all of the keys."""
+        folders = self._manifest()["folders"]
+        stored = self._scan(folders)
+        if matching is not None:
+            if not set(matching.columns) <= set(self.keys):
+                raise ValueError(f"{matching.columns} are not among the keys {self.keys}")
+            stored = stored.join(matching, matching.columns, "left_semi")
+        if len(folders) > 1 or self.newest_by:
+            stored = self._merge(stored)
+        return stored.where(~F.col(_DELETED)).select(*self.schema.names)
 
     def read_with_actions(self) -> DataFrame:
         """The contents, with `action`: the last write `inserted`, `updated` or `kept` each row."""
@@ -209,34 +228,34 @@ class KeyedTable(Table):
             .otherwise("inserted")
         )
         stored = self._scan(manifest["folders"]).withColumn("action", action)
-        return self._settle(stored).select(*self.schema.names, "action")
+        return self._merge(stored).where(~F.col(_DELETED)).select(*self.schema.names, "action")
 
-    def _newest_first(self):
+    def _definition(self) -> dict:
+        schema = self.schema.simpleString()
+        return dict(schema=schema, keys=self.keys, newest_by=self.newest_by, combine=self.combine)
+
+    def _newest_first(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.newest_by, _VERSION]))
 
     def _merge(self, stored: DataFrame) -> DataFrame:
-        # A key has few stored rows, so the sort that row_number adds before the shuffle is spared.
+        # A key has few stored rows, so reducing them before the shuffle would only add work.
+        if self.combine:
+            merged = [F.call_function(how, F.col(name)).alias(name) for name, how in self.combine.items()]
+            ties = stored.repartition(*self.keys).groupBy(*self.keys, *self.newest_by, _DELETED)
+            stored = ties.agg(*merged, F.max(_VERSION).alias(_VERSION))
+            if not self.newest_by:
+                return stored
         is_newest = F.lag(_VERSION).over(self._newest_first()).isNull()
         return stored.withColumn("_newest", is_newest).where("_newest").drop("_newest")
 
 
-class TotalsTable(Table):
-    """One row per key, whose other columns are the sums of everything appended for it."""
-
-    def _merge(self, stored: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        totals = stored.groupBy(*self.keys).agg(*sums)
-        return self._stored(totals).withColumn(_VERSION, F.lit(0).cast("long"))
-
-
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table that some job has written at `path`, as it was defined there."""
     manifest = _latest_manifest(FileSystem(spark, path), path.rstrip("/"))
     if manifest is None:
         raise FileNotFoundError(f"no table has been written at {path}")
-    definition = dict(manifest["definition"])
-    kinds = {kind.__name__: kind for kind in (Table, KeyedTable, TotalsTable)}
-    return kinds[definition.pop("kind")](spark, path, **definition)
+    definition = manifest["definition"]
+    return (KeyedTable if "keys" in definition else Table)(spark, path, **definition)
 
 
 def _latest_manifest(files: FileSystem, path: str) -> dict | None:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.filesystem import FileSystem
+from footfall.operators.skew import look_up
 from footfall.session import task_count
 from footfall.sources.tables import SCHEMAS, read_table, table_path
-from footfall.workspace import scratch
+from footfall.workspace import pin, scratch
 
 BATCHES = 3
 _SMALLEST_USEFUL_FILE = 25_000
@@ -69,18 +70,29 @@ def replay_in_order(
         yield stream_parquet(spark, folder, rows.schema, per_batch)
 
 
-def replay_limited(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
-    """All rows as an ordered stream of batches that never hold more than `max_rows`."""
+def replay_limited(rows: DataFrame, order: Sequence[str], max_rows: int, spool: str) -> DataFrame:
+    """The rows of a file scan as an ordered stream of batches of at most `max_rows`.
+
+    They are copied to the folder `spool` in files of a fitting size. Called again with the same
+    spool, this copies only the files that are new, so a restarted reader sees every row once.
+    """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
     spark = rows.sparkSession
+    files = FileSystem(spark, spool)
     per_batch = _files_per_batch(spark, max_rows)
-    ranges = _files_per_batch(spark, rows.count())
-    folder = scratch(spark, "replay").path
-    writer = _in_ranges(rows, order, ranges).sortWithinPartitions(*order).write
-    writer.option("maxRecordsPerFile", max_rows // per_batch).mode("append").parquet(folder)
-    _date_files_by_name(spark, folder)
-    return stream_parquet(spark, folder, rows.schema, per_batch)
+    deliveries = f"{spool}/*.ready"
+    new = rows.withColumn("_source", F.col("_metadata.file_path"))
+    if any(name.endswith(".ready") for name in files.names_in(spool)):
+        copied = spark.read.schema(new.schema).parquet(deliveries).select("_source").distinct()
+        new = pin(look_up(new, copied, ["_source"], "left_anti").select(*new.columns))
+
+    draft = files.new_folder(spool, "delivery").path
+    ordered = _in_ranges(new, order, _files_per_batch(spark, new.count())).sortWithinPartitions(*order)
+    ordered.write.option("maxRecordsPerFile", max_rows // per_batch).mode("append").parquet(draft)
+    _date_files_by_name(spark, draft)
+    files.rename(draft, f"{draft}.ready")
+    return stream_parquet(spark, deliveries, rows.schema, per_batch)
 
 
 def split_by_arrival(rows: DataFrame, loads: int = 2) -> list[DataFrame]:
@@ -111,8 +123,8 @@ def _date_files_by_name(spark: SparkSession, folder: str) -> None:
     """Make the file source, which goes by modification time, take files in order of name."""
     files = FileSystem(spark, folder)
     paths = [f"{folder}/{name}" for name in files.names_in(folder)]
-    first = (int(time.time()) - len(paths)) * 1000
-    for place, path in enumerate(paths):
-        files.set_modified_at(path, first + place * 1000)
-    if paths and files.modified_at(paths[0]) != first:
+    dated = list(enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)))
+    for millis, path in dated:
+        files.set_modified_at(path, millis)
+    if any(files.modified_at(path) != millis for millis, path in dated[:2]):
         raise RuntimeError(f"an ordered replay needs to set modification times under {folder}")

@@ -1 +1 @@
-"""Structured Streaming jobs. Each `start_*` function takes a stream and returns a `StreamJob`."""
+"""Structured Streaming jobs. A `start_*` function takes a topic or stream; it returns the job."""

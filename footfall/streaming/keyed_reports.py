@@ -16,8 +16,10 @@ from footfall.session import run_together
 from footfall.sinks.console import print_rows
 from footfall.sinks.stores import KeyedStore
 from footfall.sinks.tables import KeyedTable, WriteId
+from footfall.sources.topics import Topic
 from footfall.streaming.leaders import LeaderBoard
-from footfall.streaming.runner import Output, StreamJob, shared_batch
+from footfall.streaming.runner import Output, StreamJob
+from footfall.workspace import pinned
 
 # The four tables, each with its key first. They also hold the `window_start` that a row is from.
 REPORT_COLUMNS = {
@@ -59,10 +61,12 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def start_keyed_reports(
-    messages: DataFrame,
+    spark: SparkSession,
+    topic: Topic,
     output: Output,
     windows: Windows = BY_ARRIVAL,
     top_n: int = TOP_BY_ARRIVAL,
+    max_per_trigger: int | None = None,
     stop_on_malformed: bool = False,
     print_results: bool = False,
     store: KeyedStore | None = None,
@@ -74,7 +78,8 @@ def start_keyed_reports(
     Malformed messages go to the folder `quarantine`, or fail the job with `stop_on_malformed`.
     Changed rows are also sent to `store`, if there is one.
     """
-    tables = _ReportTables(messages.sparkSession, output, top_n, print_results, store)
+    messages = output.follow(spark, topic, max_per_trigger)
+    tables = _ReportTables(spark, output, top_n, print_results, store)
     groups = report_groups(parse_plain(messages, stop_on_malformed), windows)
     queries = [output.each_batch(groups, "reports", tables.write)]
     if not stop_on_malformed:
@@ -91,6 +96,7 @@ class _ReportTables:
         print_results: bool,
         store: KeyedStore | None,
     ):
+        self._spark = spark
         self._print_results = print_results
         self._store = store
         self._board = LeaderBoard(spark, output.path("window_leaders"), "counts", top_n)
@@ -110,10 +116,10 @@ class _ReportTables:
         return stack_reports({name: table.read() for name, table in self._tables.items()})
 
     def write(self, batch: DataFrame, write_id: WriteId) -> None:
-        with shared_batch(batch) as changed:
+        with pinned(self._spark, batch) as changed:
             locations, pairs = split_groups(changed)
             run_together(
-                changed.sparkSession,
+                self._spark,
                 lambda: self._upsert("min_max", locations, write_id),
                 lambda: self._upsert("mean", locations, write_id),
                 lambda: self._upsert("location_user_counts", pairs, write_id),
@@ -138,5 +144,5 @@ class _ReportTables:
             print_rows(rows.select(*table.schema.names), name)
         if self._store:
             keys = rows.select(*table.keys).distinct()
-            present = keys.join(table.read_matching(keys), table.keys, "left")
+            present = keys.join(table.read(matching=keys), table.keys, "left")
             self._store.upsert(name, present.drop("window_start").withColumnsRenamed(STORE_NAMES))

@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import add_seconds, floor_time, utc_date
+from footfall.jobs.publish import decode_messages
 from footfall.operators.parsing import MESSAGE_ID, STAMPED_FIELDS, parse_for_archive
 from footfall.operators.skew import look_up
 from footfall.operators.windows import BY_SEND_TIME, Windows
 from footfall.reports.windowed import TRIGGER_SECONDS
 from footfall.session import run_together
+from footfall.sinks.console import print_rows
 from footfall.sinks.tables import Table, WriteId
+from footfall.sources.tables import MESSAGE_SCHEMA
 from footfall.sources.topics import Topic
-from footfall.streaming.runner import Output, StreamJob, shared_batch
+from footfall.streaming.runner import Output, StreamJob
+from footfall.workspace import pinned
 
 
-def start_archive(messages: DataFrame, output: Output) -> StreamJob:
+def start_archive(
+    spark: SparkSession, topic: Topic, output: Output, max_per_trigger: int | None = None
+) -> StreamJob:
     """Land stamped messages, typed, in the folder `archive`, partitioned by `send_date`.
 
     Unusable ones go to `quarantine` with their original bytes and the reason. The job's `read`
     returns both, told apart by `destination`.
     """
-    records = parse_for_archive(messages)
+    records = parse_for_archive(output.follow(spark, topic, max_per_trigger))
     send_date = utc_date("time_stamp").alias("send_date")
     usable = records.where(~has("reason")).select(*MESSAGE_ID, *STAMPED_FIELDS, send_date)
     unusable = records.where(has("reason")).select(*MESSAGE_ID, "arrived_at", "payload", "reason")
@@ -38,13 +45,12 @@ def start_archive(messages: DataFrame, output: Output) -> StreamJob:
     return StreamJob([*archive.queries, *quarantine.queries], read)
 
 
-def start_limited_copy(
-    spark: SparkSession, topic: Topic, output: Output, max_per_trigger: int
+def start_copy(
+    spark: SparkSession, topic: Topic, output: Output, max_per_trigger: int | None = None
 ) -> StreamJob:
-    """Copy a topic from its earliest message to the table `messages`, each with its `trigger_no`."""
-    messages = topic.stream(spark, max_per_trigger)
-    schema = messages.withColumn("trigger_no", F.lit(0).cast("long")).schema
-    table = Table(spark, output.path("messages"), schema)
+    """Copy a topic to the table `messages`, each once and with the `trigger_no` that took it."""
+    messages = output.follow(spark, topic, max_per_trigger)
+    table = Table(spark, output.path("messages"), f"{MESSAGE_SCHEMA}, trigger_no bigint")
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
         table.append(batch.withColumn("trigger_no", F.lit(write_id.number)), write_id)
@@ -52,6 +58,14 @@ def start_limited_copy(
     return StreamJob([output.each_batch(messages, "messages", write, "append")], table.read)
 
 
+def start_printing(spark: SparkSession, topic: Topic, output: Output) -> StreamingQuery:
+    """Print a topic's messages as text, from the earliest and then as they come."""
+    decoded = decode_messages(output.follow(spark, topic))
+    return output.each_batch(
+        decoded, "printed", lambda rows, _: print_rows(rows.orderBy(*MESSAGE_ID)), "append"
+    )
+
+
 def start_late_row_split(
     checkins: DataFrame,
     output: Output,
@@ -75,7 +89,7 @@ def start_late_row_split(
     def write(batch: DataFrame, write_id: WriteId) -> None:
         ticked = batch.withColumn("tick", floor_time("arrived_at", tick_seconds))
         seen = ticked.select("tick", F.col(windows.clock).alias("latest")).union(progress.read())
-        with shared_batch(_clock_by_tick(seen, allowed_delay_seconds)) as ticks:
+        with pinned(spark, _clock_by_tick(seen, allowed_delay_seconds)) as ticks:
             judged = look_up(ticked, ticks, ["tick"])
             is_late = (windows.end() <= F.col("watermark")).eqNullSafe(True)
             run_together(

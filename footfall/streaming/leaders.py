@@ -18,7 +18,8 @@ from footfall.reports.windowed import (
     window_leaders,
 )
 from footfall.sinks.tables import KeyedTable, Table, WriteId
-from footfall.streaming.runner import Output, StreamJob, shared_batch
+from footfall.streaming.runner import Output, StreamJob
+from footfall.workspace import pinned
 
 
 class LeaderBoard:
@@ -40,7 +41,7 @@ class LeaderBoard:
     def revised(self, changed: DataFrame) -> DataFrame:
         """The present leaders of the windows in `changed`, which is read twice."""
         challengers = window_leaders(changed, self._measure, self._top_n)
-        holders = self.table.read_matching(changed.select("window_start").distinct())
+        holders = self.table.read(matching=changed.select("window_start").distinct())
         contest = holders.unionByName(challengers).groupBy(*BOUNDS, "location_id")
         latest = contest.agg(F.max(self._measure).alias(self._measure))
         return window_leaders(latest, self._measure, self._top_n)
@@ -60,10 +61,11 @@ def start_window_leaders(
     top_n: int = TOP_BY_SEND_TIME,
 ) -> StreamJob:
     """Keep the table `leaders` of each window's busiest locations, corrected by late rows."""
-    board = LeaderBoard(checkins.sparkSession, output.path("leaders"), "num_visits", top_n)
+    spark = checkins.sparkSession
+    board = LeaderBoard(spark, output.path("leaders"), "num_visits", top_n)
 
     def write(changed: DataFrame, write_id: WriteId) -> None:
-        with shared_batch(window_leaders(changed, "num_visits", top_n)) as challengers:
+        with pinned(spark, window_leaders(changed, "num_visits", top_n)) as challengers:
             board.table.upsert(board.revised(challengers), write_id)
 
     query = output.each_batch(identified_visits(checkins, windows), "leaders", write)

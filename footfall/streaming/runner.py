@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.session import default_settings
 from footfall.sinks.tables import KeyedTable, WriteId
+from footfall.sources.topics import Topic
 
 # State lives on the executors' disks, not on their heaps, and a batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -37,6 +37,12 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def follow(
+        self, spark: SparkSession, topic: Topic, max_per_trigger: int | None = None
+    ) -> DataFrame:
+        """The messages of a topic, from its earliest or from where this job has got to."""
+        return topic.stream(spark, self.path("reader"), max_per_trigger)
+
     def each_batch(
         self,
         stream: DataFrame,
@@ -110,14 +116,3 @@ class StreamJob:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
-
-
-@contextmanager
-def shared_batch(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for several writes. Blocks lost with an executor are computed again."""
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has
@@ -22,18 +22,22 @@ from footfall.reports.windowed import TOP_BY_SEND_TIME, user_dwell_statistics, v
 from footfall.session import run_together
 from footfall.sinks.stores import PointFolder, PointSink
 from footfall.sinks.tables import KeyedTable, WriteId
+from footfall.sources.topics import Topic
 from footfall.streaming.leaders import LeaderBoard, top_of_batch
-from footfall.streaming.runner import Output, StreamJob, shared_batch
+from footfall.streaming.runner import Output, StreamJob
+from footfall.workspace import pinned
 
 _GROUP = ["window_start", "location_id"]
 _MEASURES = ["avg_time_spent", "min_time_spent", "max_time_spent", "distinct_users", "num_visits"]
 
 
 def start_timeseries_reports(
-    messages: DataFrame,
+    spark: SparkSession,
+    topic: Topic,
     output: Output,
     windows: Windows = BY_SEND_TIME,
     top_n: int = TOP_BY_SEND_TIME,
+    max_per_trigger: int | None = None,
     points: PointSink | None = None,
     text_order_extremes: bool = False,
     rank_changed_groups: bool = False,
@@ -47,7 +51,7 @@ def start_timeseries_reports(
     batch's changed groups, across windows, instead of the `top_n` of each window.
     """
     points = points or PointFolder(output.path("points"))
-    records = parse_stamped(messages)
+    records = parse_stamped(output.follow(spark, topic, max_per_trigger))
     by_user = _start_statistics(records, output, windows, points, text_order_extremes)
     by_location = _start_locations(records, output, windows, points, top_n, rank_changed_groups)
 
@@ -68,7 +72,7 @@ def _start_statistics(
     table = KeyedTable(spark, output.path(STATISTICS), statistics.schema, [*_GROUP, "user_id"])
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        with shared_batch(batch) as changed:
+        with pinned(spark, batch) as changed:
             run_together(
                 spark,
                 lambda: table.upsert(changed, write_id),
@@ -100,7 +104,7 @@ def _start_locations(
         top, leaders_of = board.table, board.revised
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        with shared_batch(batch) as changed, shared_batch(leaders_of(changed)) as leaders:
+        with pinned(spark, batch) as changed, pinned(spark, leaders_of(changed)) as leaders:
             lines = _stack([distinct_user_points(changed), top_location_points(leaders)])
             run_together(
                 spark,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import HOUR, MICROS, floor_time, micros_between
 from footfall.sinks.tables import KeyedTable, WriteId
-from footfall.streaming.runner import Output, StreamJob, shared_batch
+from footfall.streaming.runner import Output, StreamJob
+from footfall.workspace import pinned
 
 _SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp, session_end timestamp, "
@@ -32,12 +33,13 @@ def start_sessions(checkins: DataFrame, output: Output, gap_seconds: int = 2 * H
     No row is too late: one may extend a session or join two, and those it replaces are removed.
     Spark's session windows can do neither that nor split a hot user, so the table is the state.
     """
+    spark = checkins.sparkSession
     keys = ["user_id", "session_start"]
-    table = KeyedTable(checkins.sparkSession, output.path("sessions"), _SESSION_SCHEMA, keys)
+    table = KeyedTable(spark, output.path("sessions"), _SESSION_SCHEMA, keys)
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        with shared_batch(_stretches(batch, gap_seconds)) as new:
-            stored = table.read_matching(new.select("user_id"))
+        with pinned(spark, _stretches(batch, gap_seconds)) as new:
+            stored = table.read(matching=new.select("user_id").distinct())
             changes = _join_up(stored, new, gap_seconds)
             table.upsert(changes, write_id, delete=F.col("replaced"))
 

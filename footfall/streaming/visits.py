@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import MINUTE, add_seconds, period_number, utc_date
+from footfall.functions.sketches import distinct_sketch
 from footfall.operators.windows import BY_ARRIVAL, BY_SEND_TIME, Windows
-from footfall.reports.windowed import identified_visits, pair_visits, visits_and_users
-from footfall.sinks.tables import KeyedTable, TotalsTable, WriteId
+from footfall.reports.windowed import identified_visits, pair_visits
+from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.streaming.runner import Output, StreamJob
 
 LAST_FIVE_MINUTES = Windows("time_stamp", 5 * MINUTE, slide_seconds=MINUTE)
@@ -47,9 +49,36 @@ def start_sliding_visitors(
     windows: Windows = LAST_FIVE_MINUTES,
     relative_error: float = 0.05,
 ) -> StreamJob:
-    """Keep the table `visitors` of visits and estimated users; a group's state is one sketch."""
-    groups = visits_and_users(checkins, windows, relative_error)
-    return output.keep_current(groups, "visitors", _GROUP)
+    """Keep visits and estimated distinct users per location in sliding windows, never closed.
+
+    The state is the table `visitor_panes`: a count and a sketch of bounded size per location and
+    pane, the stretch of time that overlapping windows share. A check-in thus updates one sketch
+    instead of one per window, and the job's `read` merges the panes of each window.
+    """
+    panes = Windows(windows.clock, gcd(windows.seconds, windows.step))
+    table = KeyedTable(
+        checkins.sparkSession,
+        output.path("visitor_panes"),
+        "window_start timestamp, location_id string, num_visits bigint, users binary",
+        _GROUP,
+        combine={"num_visits": "sum", "users": "hll_union_agg"},
+    )
+
+    def write(batch: DataFrame, write_id: WriteId) -> None:
+        users = distinct_sketch("user_id", relative_error).alias("users")
+        visits = F.count("*").alias("num_visits")
+        table.upsert(panes.aggregate(batch, ["location_id"], visits, users), write_id)
+
+    def read() -> DataFrame:
+        return windows.aggregate(
+            table.read().withColumnRenamed("window_start", windows.clock),
+            ["location_id"],
+            F.sum("num_visits").alias("num_visits"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("distinct_users"),
+        )
+
+    identified = checkins.where(is_identified()).select("user_id", "location_id", windows.clock)
+    return StreamJob([output.each_batch(identified, "visitor_panes", write, "append")], read)
 
 
 def start_user_counts(
@@ -60,17 +89,28 @@ def start_user_counts(
 ) -> StreamJob:
     """Keep the table `location_user_counts`: each user and location's visits in its latest window.
 
-    A count is dated by its window's end and replaces a stored row that is not newer. The table
-    starts from `initial`, which is taken once.
+    A count is dated by its window's end. It replaces a row of `initial`, the contents that the
+    table starts from, unless that is newer. The table is the only state: the parts of a window
+    that spans batches add up in it, and superseded windows are forgotten without a watermark.
     """
-    name, schema = "location_user_counts", "user_location string, counts bigint, written_at timestamp"
     table = KeyedTable(
-        checkins.sparkSession, output.path(name), schema, ["user_location"], ["written_at"]
+        checkins.sparkSession,
+        output.path("location_user_counts"),
+        "user_location string, counts bigint, written_at timestamp, streamed boolean",
+        ["user_location"],
+        newest_by=["written_at", "streamed"],
+        combine={"counts": "sum"},
     )
     if initial is not None:
-        table.upsert(initial, WriteId("initial", 0))
-    offers = pair_visits(checkins, windows).withColumnRenamed("window_end", "written_at")
-    return StreamJob([output.each_batch(offers, name, table.upsert)], table.read)
+        table.upsert(initial.withColumn("streamed", F.lit(False)), WriteId("initial", 0))
+
+    def write(batch: DataFrame, write_id: WriteId) -> None:
+        dated = {"written_at": F.col("window_end"), "streamed": F.lit(True)}
+        table.upsert(pair_visits(batch, windows).withColumns(dated), write_id)
+
+    pairs = checkins.select("user_id", "location_id", windows.clock)
+    query = output.each_batch(pairs, "location_user_counts", write, "append")
+    return StreamJob([query], lambda: table.read().drop("streamed"))
 
 
 def start_location_totals(checkins: DataFrame, output: Output) -> StreamJob:
@@ -103,7 +143,8 @@ def start_unique_daily_visits(checkins: DataFrame, output: Output) -> StreamJob:
     )
     schema = "visit_date date, location_id string, num_visits bigint"
     keys = ["visit_date", "location_id"]
-    table = TotalsTable(checkins.sparkSession, output.path("daily_visits"), schema, keys)
+    path = output.path("daily_visits")
+    table = KeyedTable(checkins.sparkSession, path, schema, keys, combine={"num_visits": "sum"})
 
     def write(seen: DataFrame, write_id: WriteId) -> bool:
         new = seen.where("is_new").withColumn("visit_date", utc_date("check_in_time"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has
@@ -13,8 +13,10 @@ from footfall.operators.windows import WINDOW_SECONDS, Windows
 from footfall.reports.windowed import TOP_BY_ARRIVAL, window_leaders
 from footfall.sinks.console import print_rows
 from footfall.sinks.tables import Table, WriteId
+from footfall.sources.topics import Topic
 from footfall.streaming.keyed_reports import report_groups, split_groups, stack_reports
-from footfall.streaming.runner import Output, StreamJob, shared_batch
+from footfall.streaming.runner import Output, StreamJob
+from footfall.workspace import pinned
 
 _SCHEMA = (
     "report string, row_key string, window_start timestamp, max_time_spent int, "
@@ -24,10 +26,12 @@ _POLL_SECONDS = 0.05
 
 
 def start_wall_clock_reports(
-    messages: DataFrame,
+    spark: SparkSession,
+    topic: Topic,
     output: Output,
     window_seconds: int = WINDOW_SECONDS,
     top_n: int = TOP_BY_ARRIVAL,
+    max_per_trigger: int | None = None,
     print_results: bool = False,
 ) -> StreamJob:
     """Append dwell, visits and top locations to the table `reports`, once per closed window.
@@ -37,7 +41,7 @@ def start_wall_clock_reports(
     """
     if output.interval_seconds is None:
         raise ValueError("windows of the processing clock need an output with an interval")
-    spark = messages.sparkSession
+    messages = output.follow(spark, topic, max_per_trigger)
     heartbeat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
     heartbeat = heartbeat.option("numPartitions", 1).load().select()
     records = parse_plain(messages).unionByName(heartbeat, allowMissingColumns=True)
@@ -46,7 +50,7 @@ def start_wall_clock_reports(
     table = Table(spark, output.path("reports"), _SCHEMA)
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        with shared_batch(batch.where(has("row_key"))) as closed:
+        with pinned(spark, batch.where(has("row_key"))) as closed:
             if closed.isEmpty():
                 return
             locations, pairs = split_groups(closed)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.filesystem import FileSystem, OwnFolder
+from footfall.filesystem import FileSystem, OwnPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -36,19 +37,32 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[run]
 
 
-def scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+def scratch(spark: SparkSession, purpose: str) -> OwnPath:
     """A fresh shared folder. It lasts as long as the application, or one `with` block."""
     parent = _run_folder(spark)
     return FileSystem(spark, parent).new_folder(parent, purpose)
 
 
-def pin(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def pin(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared storage and read them back.
 
     This cuts the lineage: the rows are computed once however often they are used, survive the
     loss of executors, and have a size that the planner knows.
     """
     spark = rows.sparkSession
-    path = f"{folder or _run_folder(spark)}/pinned-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_folder(spark, rows, scratch(spark, "pinned").path)
+
+
+@contextmanager
+def pinned(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`pin` for the length of a block, as suits the batches of an endless stream.
+
+    The rows come back in `spark`, because a stream's own session has adaptive execution off.
+    """
+    with scratch(spark, "pinned") as folder:
+        yield _through_folder(spark, rows, folder)
+
+
+def _through_folder(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
