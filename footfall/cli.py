@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import chain, load, maintain, publish
+from footfall.jobs import chain, load, maintain, publish, repair
 from footfall.operators.windows import WINDOW_SECONDS, Windows
 from footfall.plans import all_plans
 from footfall.reports.windowed import TOP_BY_ARRIVAL, TOP_BY_SEND_TIME, TRIGGER_SECONDS
@@ -40,6 +40,7 @@ _CHECKIN_STREAMS = {
     "daily-visits": visits.start_unique_daily_visits,
     "alerts": visits.start_surge_alerts,
     "leaders": leaders.start_window_leaders,
+    "closed-leaders": leaders.start_closed_leaders,
     "heavy-locations": leaders.start_heavy_locations,
     "sessions": users.start_sessions,
     "last-locations": users.start_last_locations,
@@ -47,9 +48,11 @@ _CHECKIN_STREAMS = {
 }
 _TABLE_JOBS = {
     "reports": maintain.rebuild_reports,
+    "window-report": maintain.publish_window_report,
     "daily": maintain.write_daily_report,
     "extremes": maintain.upsert_extremes,
     "points": maintain.write_statistics_points,
+    "location-points": maintain.write_location_points,
     "corrections": lambda checkins, folder: load.merge_corrections([checkins], folder),
 }
 
@@ -85,7 +88,8 @@ def _show(options: Namespace) -> None:
 
 def _publish(options: Namespace) -> None:
     """Publish the records of comma-separated files to a topic."""
-    result = _PUBLISHERS[options.form](read_lines(_session(options), options.files), _topic(options))
+    lines = read_lines(_session(options), options.files)
+    result = _PUBLISHERS[options.form](lines, _topic(options))
     if options.form == "headerless":
         print_rows(result)
 
@@ -111,10 +115,19 @@ def _replay(options: Namespace) -> None:
     print_rows(chain.replay_to_totals(lines, options.output, options.topic and _topic(options)))
 
 
+def _repair(options: Namespace) -> None:
+    """Mend what can be mended in a quarantine of six-field messages, and publish it."""
+    repair.replay_mended(_session(options).read.parquet(options.quarantine), _topic(options))
+
+
+def _backfill(options: Namespace) -> None:
+    """Add check-ins that came too late to a stored window report, once per repair id."""
+    maintain.repair_window_report(_checkins(options), options.output, options.repair_id)
+
+
 def _maintain(options: Namespace) -> None:
     """Rebuild or update stored tables from a table of check-ins."""
-    checkins = _session(options).read.schema(CHECKIN_SCHEMA).parquet(options.checkins)
-    _TABLE_JOBS[options.job](checkins, options.output)
+    _TABLE_JOBS[options.job](_checkins(options), options.output)
 
 
 def _keyed_reports(options: Namespace) -> None:
@@ -185,13 +198,19 @@ def _follow(options: Namespace) -> None:
     checkins = stream_parquet(
         _session(options), options.checkins, CHECKIN_SCHEMA, options.files_per_trigger
     )
-    _CHECKIN_STREAMS[options.job](checkins, _output(options)).wait()
+    result = _CHECKIN_STREAMS[options.job](checkins, _output(options)).wait()
+    if options.export:
+        result.write.parquet(options.export)
 
 
 def _session(options: Namespace) -> SparkSession:
     return build_session(master=options.master, settings=dict(options.conf))
 
 
+def _checkins(options: Namespace) -> DataFrame:
+    return _session(options).read.schema(CHECKIN_SCHEMA).parquet(options.checkins)
+
+
 def _topic(options: Namespace) -> Topic:
     return topic_at(options.topic, dict(options.topic_option))
 
@@ -205,12 +224,13 @@ def _windows(options: Namespace, clock: str) -> Windows:
 
 
 def _point_store(options: Namespace) -> PointStore | None:
-    settings = [options.store_url, options.store_org, options.store_bucket, options.store_token_file]
+    address = [options.store_url, options.store_org, options.store_bucket]
+    settings = [*address, options.store_token_file]
     if not any(settings):
         return None
     if not all(settings):
         raise SystemExit("a store needs --store-url, --store-org, --store-bucket and a token file")
-    return PointStore(*settings[:3], token=Path(options.store_token_file).read_text().strip())
+    return PointStore(*address, token=Path(options.store_token_file).read_text().strip())
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -304,6 +324,12 @@ def _parser() -> ArgumentParser:
     _with_topic(add(_replay, _with_files, _with_output), required=False)
     add(_maintain, _with_checkins, _with_output).add_argument("job", choices=list(_TABLE_JOBS))
 
+    parser = add(_repair, _with_topic)
+    parser.add_argument("--quarantine", required=True, help="that folder of keyed-reports")
+
+    parser = add(_backfill, _with_checkins, _with_output)
+    parser.add_argument("--repair-id", required=True, help="name of this delivery of late rows")
+
     parser = add(_keyed_reports, _with_stream)
     _with_report(parser, TOP_BY_ARRIVAL)
     parser.add_argument("--stop-on-malformed", action="store_true", help="fail, do not quarantine")
@@ -329,4 +355,5 @@ def _parser() -> ArgumentParser:
     parser = add(_follow, _with_checkins, _with_trigger)
     parser.add_argument("job", choices=list(_CHECKIN_STREAMS))
     parser.add_argument("--files-per-trigger", type=int, help="most files to take at a time")
+    parser.add_argument("--export", help="new folder for the result when the job ends, as Parquet")
     return root

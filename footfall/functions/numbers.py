@@ -49,3 +49,13 @@ def shortest_text(number: Column) -> Column:
     shortest = F.coalesce(*[F.when(text.cast("double") == number, text) for text in attempts])
     tidied = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
     return F.when(printed.contains("E") & (F.length(printed) > 17), tidied).otherwise(printed)
+
+
+def text_order(integer: Column) -> Column:
+    """A number that sorts as the decimal text of a 32-bit integer does: -1, -2, 1, 10, 9.
+
+    Unlike the text itself, it lets Spark take extremes in a hash table instead of by sorting.
+    """
+    digits = F.abs(integer.cast("long")).cast("string")
+    left_aligned = F.rpad(digits, 10, "0").cast("long") * 16 + F.length(digits)
+    return F.when(integer < 0, left_aligned - 2**40).otherwise(left_aligned)

@@ -1 +1 @@
-"""Batch jobs that write something: topics, tables and text. Each is safe to run again."""
+"""Batch jobs that write something: topics, tables and text."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has
-from footfall.functions.clock import utc_date
 from footfall.operators.parsing import LINE_ID, PLAIN_FIELDS, parse_file_lines
 from footfall.operators.skew import look_up
+from footfall.operators.spans import on_same_days
 from footfall.session import run_together
 from footfall.sinks.tables import KeyedTable, Table
 from footfall.workspace import pin
@@ -96,6 +96,4 @@ def _of_same_days(versions: Table, load: DataFrame) -> DataFrame:
     """The stored versions of the days that a load touches: a small part of a long history."""
     if versions.is_new():
         return versions.read()
-    day = utc_date("check_in_time").alias("day")
-    days = pin(load.select(day).distinct())
-    return look_up(versions.read().select("*", day), days, ["day"], "left_semi").drop("day")
+    return versions.read().where(on_same_days(load, "check_in_time"))

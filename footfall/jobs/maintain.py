@@ -10,8 +10,19 @@ from footfall.operators.ranking import first_per_group
 from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, Windows
 from footfall.reports.activity import daily_visitors
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
-from footfall.reports.points import STATISTICS_FIELDS, statistics_points
-from footfall.reports.windowed import dwell_extremes, dwell_measures, user_dwell_statistics
+from footfall.reports.points import (
+    STATISTICS_FIELDS,
+    distinct_user_points,
+    statistics_points,
+    top_location_points,
+)
+from footfall.reports.windowed import (
+    TOP_BY_SEND_TIME,
+    dwell_extremes,
+    dwell_measures,
+    user_dwell_statistics,
+    window_leaders,
+)
 from footfall.session import run_together
 from footfall.sinks.tables import KeyedTable, Table, WriteId
 from footfall.workspace import pin
@@ -87,7 +98,7 @@ def repair_window_report(
     Only those groups are written. A `repair_id` that has been applied before changes nothing.
     """
     table = KeyedTable(late.sparkSession, path, _WINDOW_REPORT_SCHEMA, _GROUP)
-    missed = _window_partials(late, windows)
+    missed = pin(_window_partials(late, windows))
     published = table.read(matching=missed.select(*_GROUP)).withColumn("before", F.col("visits"))
     repaired = pin(
         published.unionByName(missed, allowMissingColumns=True)
@@ -126,10 +137,31 @@ def write_statistics_points(
 ) -> DataFrame:
     """Write dwell statistics per user to a new folder as undated points, one per line."""
     statistics = user_dwell_statistics(checkins.where(has("time_spent")), windows)
-    points = pin(
-        statistics_points(statistics, timed=False).select(
-            *_GROUP, "user_id", "series", *STATISTICS_FIELDS, "point"
-        )
-    )
+    points = statistics_points(statistics, timed=False)
+    columns = [*_GROUP, "user_id", "series", *STATISTICS_FIELDS, "point"]
+    return _write_lines(points.select(*columns), folder)
+
+
+def write_location_points(
+    checkins: DataFrame,
+    folder: str,
+    windows: Windows = BY_SEND_TIME,
+    top_n: int = TOP_BY_SEND_TIME,
+) -> DataFrame:
+    """Write the users of every location, and each window's leaders, to a new folder as points.
+
+    The points have the series and times that the live job gives them, but exact values. Loaded
+    into its store, they fill an outage or overwrite the estimates.
+    """
+    measures = F.count("*").alias("num_visits"), F.count_distinct("user_id").alias("distinct_users")
+    groups = pin(windows.aggregate(checkins.where(is_identified()), ["location_id"], *measures))
+    leaders = window_leaders(groups, "num_visits", top_n)
+    columns = [*_GROUP, "series", "point"]
+    users = distinct_user_points(groups).select(*columns)
+    return _write_lines(users.unionByName(top_location_points(leaders).select(*columns)), folder)
+
+
+def _write_lines(points: DataFrame, folder: str) -> DataFrame:
+    points = pin(points)
     points.select("point").write.text(folder)
     return points

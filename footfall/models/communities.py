@@ -1,4 +1,9 @@
-"""Communities of users and the locations that they share."""
+"""Communities of users and the locations that they share.
+
+This is label propagation that raises bipartite modularity (Barber and Clark, 2009): users and
+locations take turns to join the community that they are tied to most beyond chance. Allowing for
+chance keeps a place that everybody visits from drawing everybody together.
+"""
 
 from __future__ import annotations
 
@@ -7,83 +12,106 @@ from pyspark.sql import functions as F
 
 from footfall.functions.checkins import is_identified
 from footfall.operators.ranking import first_per_group
-from footfall.operators.skew import look_up
+from footfall.operators.skew import is_broadcastable, look_up
 from footfall.session import run_together
 from footfall.workspace import pin
 
+PASSES = 2
+
 _OTHER_SIDE = {"user": "location", "location": "user"}
 
 
-def find_communities(checkins: DataFrame, passes: int = 3) -> DataFrame:
-    """Put every user and known location into one community, named after a location.
+class VisitGraph:
+    """Users and known locations, tied together by visits.
 
-    This is label propagation that raises bipartite modularity (Barber and Clark, 2009): users and
-    locations take turns to join the community that they are tied to most beyond chance. Allowing
-    for chance keeps a place that everybody visits from drawing everybody together. Returns
-    `member_type`, `member_id`, `community_id`, `visits` and the `visits_inside` the community.
+    `ties` has a row per `user_id` and `location_id` with their `visits` and the weight of the
+    `tie`. For both sides it also has `<side>_degree` and `<side>_strength`: the number and the
+    summed weight of all ties of that user or location.
     """
-    ties = _ties(checkins)
-    total = float(ties.agg(F.sum("tie")).first()[0] or 1)
-    # Starting from well-known places, not each user's favourite, saves several passes.
-    surplus = F.col("tie") - F.col("user_strength") / total * F.col("location_strength")
-    order = [F.desc(surplus * F.sqrt("location_strength")), "location"]
-    seeds = first_per_group(ties, ["user"], order).withColumnRenamed("location", "community")
-    users = pin(seeds.select("user", "user_strength", "community"))
-    locations = _choose(ties, "location", users, total)
-    for _ in range(passes - 1):
-        users = _choose(ties, "user", locations, total)
-        locations = _choose(ties, "location", users, total)
-    return _members(ties, {"user": users, "location": locations})
-
-
-def _ties(checkins: DataFrame) -> DataFrame:
-    """A row per user and location, with the `tie` between them and the summed ties of each."""
-    # Repeat visits count less and less. Whole numbers keep sums independent of their order.
-    tie = F.round(100 * F.log1p(F.count("*"))).cast("long")
-    pairs = pin(
-        checkins.where(is_identified())
-        .groupBy(F.col("user_id").alias("user"), F.col("location_id").alias("location"))
-        .agg(F.count("*").alias("visits"), tie.alias("tie"))
-    )
 
-    def strengths(side: str) -> DataFrame:
-        return pin(pairs.groupBy(side).agg(F.sum("tie").alias(f"{side}_strength")))
+    def __init__(self, checkins: DataFrame):
+        # Repeat visits count less and less. Whole numbers keep sums independent of their order.
+        tie = F.round(100 * F.log1p(F.count("*"))).cast("long")
+        pairs = checkins.where(is_identified()).groupBy("user_id", "location_id")
+        pairs = pin(pairs.agg(F.count("*").alias("visits"), tie.alias("tie")))
 
-    users, locations = run_together(
-        pairs.sparkSession, lambda: strengths("user"), lambda: strengths("location")
-    )
-    return pin(look_up(look_up(pairs, users, ["user"]), locations, ["location"]))
+        def members(side: str) -> tuple[DataFrame, bool]:
+            sums = F.count("*").alias(f"{side}_degree"), F.sum("tie").alias(f"{side}_strength")
+            table = pin(pairs.groupBy(f"{side}_id").agg(*sums))
+            return table, is_broadcastable(table)
+
+        (users, few_users), (locations, few_locations) = run_together(
+            checkins.sparkSession, lambda: members("user"), lambda: members("location")
+        )
+        # No table that a pass makes of one side is larger than the one measured here.
+        self._is_small = {"user": few_users, "location": few_locations}
+        self._users, self._strength = users.agg(F.count("*"), F.sum("user_strength")).first()
+        self.ties = pin(self.attach(self.attach(pairs, "user", users), "location", locations))
 
+    def attach(self, rows: DataFrame, side: str, members: DataFrame) -> DataFrame:
+        """Give rows the one or two numbers that `members` holds for their user or location."""
+        return look_up(rows, members, [f"{side}_id"], small=self._is_small[side])
 
-def _choose(ties: DataFrame, side: str, others: DataFrame, total: float) -> DataFrame:
-    """The best community for each member of `side`, given those of the other side."""
-    other, strength = _OTHER_SIDE[side], f"{side}_strength"
-    sizes = others.groupBy("community").agg(F.sum(f"{other}_strength").alias("size"))
-    towards = (
-        look_up(ties, others.select(other, "community"), [other])
-        .groupBy(side, strength, "community")
-        .agg(F.sum("tie").alias("tie"))
-    )
-    surplus = F.col("tie") - F.col(strength) / total * F.col("size")
-    options = look_up(towards, sizes, ["community"])
-    best = first_per_group(options, [side], [F.desc(surplus), "community"])
-    return pin(best.select(side, strength, "community"))
+    def user_communities(self, passes: int = PASSES) -> DataFrame:
+        """`user_id`, `user_strength` and `community`, the hash of the location it grew from."""
+        # A user starts at a favourite that is known to many, but not to everybody. Starting from
+        # few communities saves several passes.
+        visitors = F.col("location_degree")
+        appeal = F.col("tie") * F.log(self._users / visitors) * F.log(visitors) ** 2
+        seeds = first_per_group(self.ties, ["user_id"], [F.desc(appeal), "location_id"])
+        community = F.xxhash64("location_id").alias("community")
+        users = pin(seeds.select("user_id", "user_strength", community))
+        for _ in range(passes):
+            users = self.choose("user", self.choose("location", users))
+        return users
 
+    def choose(self, side: str, others: DataFrame) -> DataFrame:
+        """The best community for each member of `side`, given those of the other side."""
+        other, member = _OTHER_SIDE[side], [f"{side}_id", f"{side}_strength"]
+        sizes = others.groupBy("community").agg(F.sum(f"{other}_strength").alias("size"))
+        towards = (
+            self.attach(self.ties, other, others.select(f"{other}_id", "community"))
+            .groupBy(*member, "community")
+            .agg(F.sum("tie").alias("tie"))
+        )
+        options = look_up(towards, sizes, ["community"], small=self._is_small[other])
+        by_chance = F.col(f"{side}_strength") / F.lit(self._strength) * F.col("size")
+        best = first_per_group(options, member[:1], [by_chance - F.col("tie"), "community"])
+        return pin(best.select(*member, "community"))
+
+
+def find_communities(checkins: DataFrame, passes: int = PASSES) -> DataFrame:
+    """Put every user and known location into one community, named after a location.
 
-def _members(ties: DataFrame, sides: dict[str, DataFrame]) -> DataFrame:
-    ends = []
-    for side, members in sides.items():
-        ties = look_up(ties, members.select(side, F.col("community").alias(f"{side}_in")), [side])
+    Returns `member_type`, `member_id`, `community_id`, and the member's `visits` in all and
+    `visits_inside` its community.
+    """
+    graph = VisitGraph(checkins)
+    users = graph.user_communities(passes)
+    locations = graph.choose("location", users)
+
+    ties, ends = graph.ties, []
+    for side, members in [("user", users), ("location", locations)]:
+        community = F.col("community").alias(f"{side}_community")
+        ties = graph.attach(ties, side, members.select(f"{side}_id", community))
         ends.append(
             F.struct(
                 F.lit(side).alias("member_type"),
-                F.col(side).cast("string").alias("member_id"),
-                F.col(f"{side}_in").alias("community_id"),
+                F.col(f"{side}_id").cast("string").alias("member_id"),
+                F.col(f"{side}_community").alias("community"),
             )
         )
-    inside = F.when(F.col("user_in") == F.col("location_in"), F.col("visits")).otherwise(0)
-    return (
-        ties.select("visits", inside.alias("inside"), F.inline(F.array(*ends)))
-        .groupBy("member_type", "member_id", "community_id")
-        .agg(F.sum("visits").alias("visits"), F.sum("inside").alias("visits_inside"))
+    is_inside = F.col("user_community") == F.col("location_community")
+    members = (
+        ties.select("visits", is_inside.alias("is_inside"), F.inline(F.array(*ends)))
+        .groupBy("member_type", "member_id", "community")
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.sum(F.when(F.col("is_inside"), F.col("visits")).otherwise(0)).alias("visits_inside"),
+        )
+    )
+    by_hash = locations.groupBy(F.xxhash64("location_id").alias("community"))
+    names = by_hash.agg(F.min("location_id").alias("community_id"))
+    return look_up(members, names, ["community"], small=is_broadcastable(locations)).select(
+        "member_type", "member_id", "community_id", "visits", "visits_inside"
     )

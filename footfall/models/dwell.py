@@ -16,7 +16,7 @@ from footfall.functions.checkins import (
     has_valid_position,
 )
 from footfall.functions.clock import utc_hour
-from footfall.operators.skew import look_up
+from footfall.operators.skew import is_broadcastable, look_up
 from footfall.workspace import pin
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -43,7 +43,8 @@ class DwellModel:
     """The logarithm of dwell as a mean plus effects of the place, the user and the time of day."""
 
     mean: float
-    effects: dict[str, DataFrame]
+    # Per feature, the table of its effects and whether that is small enough to broadcast.
+    effects: dict[str, tuple[DataFrame, bool]]
 
     @classmethod
     def fit(cls, checkins: DataFrame, passes: int = 1) -> DwellModel:
@@ -61,12 +62,14 @@ class DwellModel:
             unexplained = F.sum(F.col("log_sum") - F.col("visits") * F.col("log_dwell"))
             effect = unexplained / (F.sum("visits") + _PRIOR_VISITS[feature])
             explained = model._with_log_dwell(cells.where(has(feature)))
-            model.effects[feature] = pin(explained.groupBy(feature).agg(effect.alias("effect")))
+            effects = pin(explained.groupBy(feature).agg(effect.alias("effect")))
+            model.effects[feature] = effects, is_broadcastable(effects)
         return model
 
     def predict(self, checkins: DataFrame) -> DataFrame:
         """Each check-in once, with `predicted_time_spent`. What was never seen has no effect."""
-        visits = checkins.withColumns(_features()).select("checkin_id", "time_spent", *_PRIOR_VISITS)
+        described = checkins.withColumns(_features())
+        visits = described.select("checkin_id", "time_spent", *_PRIOR_VISITS)
         shortest, longest = (F.lit(float(limit)) for limit in PLAUSIBLE_DWELL)
         minutes = F.least(F.greatest(F.exp("log_dwell"), shortest), longest)
         return self._with_log_dwell(visits.distinct()).select(
@@ -75,9 +78,10 @@ class DwellModel:
 
     def _with_log_dwell(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("log_dwell", F.lit(self.mean))
-        for feature, effects in self.effects.items():
-            added = F.col("log_dwell") + F.coalesce("effect", F.lit(0.0))
-            rows = look_up(rows, effects, [feature]).withColumn("log_dwell", added).drop("effect")
+        added = F.col("log_dwell") + F.coalesce("effect", F.lit(0.0))
+        for feature, (effects, small) in self.effects.items():
+            rows = look_up(rows, effects, [feature], small=small)
+            rows = rows.withColumn("log_dwell", added).drop("effect")
         return rows
 
 

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import at_known_location, has
-from footfall.operators.ranking import first_per_group, top_per_group
 from footfall.operators.skew import look_up
 from footfall.reports.movement import consecutive_checkins
 from footfall.session import run_together
 from footfall.workspace import pin
 
-_SITUATION = ["user_id", "previous_location"]
-_HABITS_KEPT = 3
-_PRIOR_STEPS = 3
-# How many of a user's own steps from a location each of the two broader habits is worth.
-_USER_WEIGHT = 4.0
-_CROWD_WEIGHT = 12.0
+# How many steps to other places each habit is doubted by beforehand. Where people go from a place
+# shows after a few steps; a user's favourite has to prove itself over many.
+_CROWD_DOUBT = 2
+_USER_DOUBT = 20
 
 
 def steps(checkins: DataFrame) -> DataFrame:
@@ -35,50 +32,42 @@ def steps(checkins: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NextLocationModel:
-    """A first-order Markov chain per user, smoothed by two broader habits.
+    """A first-order Markov chain over locations, overruled by users with a firm favourite.
 
-    A location scores for every time that this user went there from here, for being among the
-    user's favourites, and for being where people in general go from here.
+    Two habits offer a guess: where people most often go from here, and where this user most often
+    goes. The one that has been right more reliably wins. With neither, the guess is the most
+    visited location.
     """
 
-    own_steps: DataFrame
-    favourites: DataFrame
     usual_next: DataFrame
+    favourites: DataFrame
     most_visited: str | None
 
     @classmethod
     def fit(cls, history: DataFrame) -> NextLocationModel:
-        """Learn from rows of `steps`."""
-        own = pin(history.groupBy(*_SITUATION, "location_id").agg(F.count("*").alias("score")))
-        visits = own.groupBy("location_id").agg(F.sum("score").alias("visits"))
-        favourites, usual_next, top = run_together(
+        """Learn from rows of `steps`, which are read three times."""
+        visits = history.groupBy("location_id").count()
+        usual_next, favourites, top = run_together(
             history.sparkSession,
-            lambda: _habits(own, "user_id", _USER_WEIGHT),
-            lambda: _habits(own, "previous_location", _CROWD_WEIGHT),
-            lambda: visits.orderBy(F.desc("visits"), "location_id").first(),
+            lambda: _habit(history, "previous_location", "usual_next", _CROWD_DOUBT),
+            lambda: _habit(history, "user_id", "favourite", _USER_DOUBT),
+            lambda: visits.orderBy(F.desc("count"), "location_id").first(),
         )
-        return cls(own, favourites, usual_next, top.location_id if top else None)
+        return cls(usual_next, favourites, top.location_id if top else None)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_location` to distinct rows with `user_id` and `previous_location`."""
-        situations = rows.select(*_SITUATION).distinct()
-        scores = (
-            situations.join(self.own_steps, _SITUATION)
-            .unionByName(look_up(situations, self.favourites, ["user_id"], "inner"))
-            .unionByName(look_up(situations, self.usual_next, ["previous_location"], "inner"))
-            .groupBy(*_SITUATION, F.col("location_id").alias("predicted_location"))
-            .agg(F.round(F.sum("score"), 9).alias("score"))
-        )
-        best = first_per_group(scores, _SITUATION, [F.desc("score"), "predicted_location"])
-        return look_up(rows, pin(best.drop("score")), _SITUATION).withColumn(
-            "predicted_location", F.coalesce("predicted_location", F.lit(self.most_visited))
-        )
+        guesses = look_up(rows, self.usual_next, ["previous_location"])
+        guesses = look_up(guesses, self.favourites, ["user_id"])
+        is_firm = F.col("favourite_share") > F.coalesce("usual_next_share", F.lit(0.0))
+        favourite = F.when(is_firm, F.col("favourite"))
+        guess = F.coalesce(favourite, "usual_next", F.lit(self.most_visited))
+        return guesses.select(*rows.columns, guess.alias("predicted_location"))
 
 
-def _habits(own_steps: DataFrame, key: str, weight: float) -> DataFrame:
-    """The likeliest next locations for each value of `key`, scored by their share of its steps."""
-    counts = own_steps.groupBy(key, "location_id").agg(F.sum("score").alias("steps"))
-    totals = own_steps.groupBy(key).agg(F.sum("score").alias("all_steps"))
-    likeliest = top_per_group(counts, [key], [F.desc("steps"), "location_id"], _HABITS_KEPT)
-    score = weight * F.col("steps") / (F.col("all_steps") + _PRIOR_STEPS)
-    return pin(likeliest.join(totals, key).select(key, "location_id", score.alias("score")))
+def _habit(history: DataFrame, key: str, name: str, doubt: int) -> DataFrame:
+    """For each value of `key`, its most frequent location as `name`, and `<name>_share`."""
+    counts = history.where(has(key)).groupBy(key, "location_id").count()
+    likeliest = F.min(F.struct(-F.col("count"), "location_id")).location_id
+    share = F.max("count") / (F.sum("count") + doubt)
+    return pin(counts.groupBy(key).agg(likeliest.alias(name), share.alias(f"{name}_share")))

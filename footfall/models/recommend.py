@@ -1,83 +1,70 @@
-"""New locations to suggest to each user."""
+"""New locations to suggest to each user: those most popular with people like them.
+
+Comparing users or locations with each other would cost their square. Instead users are divided
+into communities, all locations are ranked once per community, and each user gets the first ones
+that are new to them. The ranking among all users fills up where a community has too few.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.checkins import is_identified
+from footfall.models.communities import VisitGraph
 from footfall.operators.ordered import with_running_sums
 from footfall.operators.ranking import top_per_group
-from footfall.operators.skew import look_up
+from footfall.operators.skew import is_broadcastable, look_up
 from footfall.workspace import pin
 
-_PAIR = ["user_id", "location_id"]
-_HAUNTS_PER_USER = 5
-_TIPS_PER_HAUNT = 40
-_PRIOR_REGULARS = 2
+# Whose taste a ranking shows: that of one community (scope 0), or of everybody (scope 1).
+_AUDIENCE = ["scope", "audience"]
 
 
 def recommend(checkins: DataFrame, top_n: int = 5) -> DataFrame:
-    """For every user, the `top_n` best locations that they have not visited, or all if fewer.
+    """For every user, the `top_n` best locations that they have not visited, or all if fewer."""
+    graph = VisitGraph(checkins)
+    users = graph.user_communities().select("user_id", "community")
+    visits = _per_audience(graph.attach(graph.ties, "user", users))
+    rankings = _rank_locations(visits)
+    small = is_broadcastable(rankings)
 
-    A user's haunts are the few places most typical of them, and a location scores by how many of
-    the regulars of those haunts visit it. This costs a fixed number of rows per visited place,
-    where comparing users or locations with each other would cost their square. Users who are left
-    short get the most widely visited of the locations that are new to them.
-    """
-    visits = pin(checkins.where(is_identified()).groupBy(*_PAIR).count())
-    reach = pin(visits.groupBy("location_id").agg(F.count("*").alias("visitors")))
-    best_first = [F.desc("score"), "location_id"]
-    tips = _tips_from_regulars(visits, reach).join(visits, _PAIR, "left_anti")
-    chosen = pin(top_per_group(tips, ["user_id"], best_first, top_n))
+    visited = look_up(visits, rankings, [*_AUDIENCE, "location_id"], small=small)
+    # Someone who has been to n locations finds `top_n` new ones within the first n + `top_n`.
+    in_the_way = visited.where(F.col("place") <= F.col("user_degree") + top_n)
+    free = _first_free_places(_per_audience(users), in_the_way, top_n)
+    offers = (
+        look_up(pin(free), rankings, [*_AUDIENCE, "place"], "inner", small=small)
+        .groupBy("user_id", "location_id")
+        .agg(F.min(F.col("scope") * top_n + F.col("top_rank")).alias("turn"))
+    )
+    return top_per_group(offers, ["user_id"], ["turn"], top_n).drop("turn")
 
-    served = chosen.where(F.col("top_rank") == top_n).select("user_id")
-    left_short = look_up(visits, served, ["user_id"], "left_anti")
-    offers = chosen.drop("top_rank").unionByName(_widely_visited(left_short, reach, top_n))
-    scores = offers.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(scores, ["user_id"], best_first, top_n).drop("score")
 
+def _per_audience(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.posexplode(F.array("community", F.lit(0))).alias(*_AUDIENCE))
 
-def _tips_from_regulars(visits: DataFrame, reach: DataFrame) -> DataFrame:
-    # A place that everybody visits says little about a user.
-    typical = F.desc(F.col("count") / F.sqrt("visitors"))
-    rated = look_up(visits, reach, ["location_id"])
-    haunts = top_per_group(rated, ["user_id"], [typical, "location_id"], _HAUNTS_PER_USER)
-    haunts = pin(haunts.select("user_id", F.col("location_id").alias("haunt")))
-    regulars = haunts.groupBy("haunt").agg(F.count("*").alias("regulars"))
 
-    shared = (
-        look_up(visits, haunts, ["user_id"])
-        .groupBy("haunt", "location_id")
-        .agg(F.count("*").alias("fans"), F.sum("count").alias("visits"))
-    )
-    order = [F.desc("fans"), F.desc("visits"), "location_id"]
-    tips = top_per_group(shared, ["haunt"], order, _TIPS_PER_HAUNT).join(regulars, "haunt")
-    share = F.col("fans") / (F.col("regulars") + _PRIOR_REGULARS)
-    tips = pin(tips.select("haunt", "location_id", share.alias("share")))
-    return (
-        look_up(haunts, tips, ["haunt"], "inner")
-        .groupBy(*_PAIR)
-        .agg(F.round(F.sum("share"), 9).alias("score"))
+def _rank_locations(visits: DataFrame) -> DataFrame:
+    """The `place`, from 1, of every location that an audience visits: by users, then visits."""
+    popularity = visits.groupBy(*_AUDIENCE, "location_id").agg(
+        (-F.count("*")).alias("most_users"), (-F.sum("visits")).alias("most_visits")
     )
+    order = ["most_users", "most_visits", "location_id"]
+    ranked = with_running_sums(pin(popularity), _AUDIENCE, order, {"place": F.lit(1)})
+    return pin(ranked.select(*_AUDIENCE, "location_id", F.col("running_place").alias("place")))
 
 
-def _widely_visited(visits: DataFrame, reach: DataFrame, top_n: int) -> DataFrame:
-    """Unvisited locations that include each user's `top_n` by reach, with scores below zero.
+def _first_free_places(users: DataFrame, taken: DataFrame, top_n: int) -> DataFrame:
+    """Per user and audience, the `top_n` smallest places that are not among those `taken`.
 
-    In the ranking of all locations, those lie within `top_n` places after its start or after a
-    place that the user has visited. Only these are tried, never every location for every user.
+    Each lies at most `top_n` places after the start of the ranking or after a taken place, so only
+    these are tried, never every location for every user.
     """
-    by_reach = reach.withColumn("descending", -F.col("visitors"))
-    ranking = with_running_sums(by_reach, [], ["descending", "location_id"], {"place": F.lit(1)})
-    ranking = pin(ranking.select("location_id", F.col("running_place").alias("place")))
-    place = F.col("place")
-    nearby = F.concat(F.sequence(place, place + top_n), F.sequence(F.lit(1), F.lit(top_n)))
-    free = (
-        look_up(visits, ranking, ["location_id"])
-        .select("user_id", F.posexplode(nearby).alias("step", "place"))
-        .groupBy("user_id", "place")
-        .agg(F.min("step").alias("step"))
-        .where(F.col("step") > 0)
+    keys, place = ["user_id", *_AUDIENCE], F.col("place")
+    starts = users.select(*keys, F.lit(0).alias("place")).unionByName(taken.select(*keys, place))
+    tried = starts.select(
+        *keys, F.posexplode(F.sequence(place, place + top_n)).alias("steps_after", "place")
     )
-    return look_up(free, ranking, ["place"], "inner").select(*_PAIR, (-place).alias("score"))
+    nearest = tried.groupBy(*keys, "place").agg(F.min("steps_after").alias("steps_after"))
+    free = nearest.where(F.col("steps_after") > 0).drop("steps_after")
+    return top_per_group(free, keys, ["place"], top_n)

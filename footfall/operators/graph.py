@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import look_up
+from footfall.operators.skew import is_broadcastable, look_up
 from footfall.session import min_piece_rows
 from footfall.workspace import pin
 
@@ -27,10 +26,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     edges = pin(edges)
     nodes = pin(_numbered_nodes(edges))
-    size, weight, most_blocks = nodes.agg(F.count("*"), F.sum("weight_in"), F.max("blocks")).first()
+    size, weight = nodes.agg(F.count("*"), F.sum("weight_in")).first()
     if not size:
         return nodes.select("name", F.lit(0.0).alias("score"), "weight_in")
-    walk = partial(_walk, pin(_links(edges, nodes, damping)), most_blocks > 1)
+    walk = _Walk(edges, nodes, damping).advance
 
     # Solving mass = 1 + links(mass) and normalising at the end gives the same limit as handing out
     # the mass of dead ends at every step, and needs no global sum in between.
@@ -73,40 +72,51 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of its mass that a node passes along each edge.
+class _Walk:
+    """Passes the `mass` of nodes along the edges.
 
-    Every node also gets an idle loop, which carries its other columns through a step.
+    If the nodes are few enough to broadcast, the edges stay with the task of their target and a
+    step shuffles nothing. Otherwise each block of a node's outgoing edges is sent its mass.
     """
-    sources = nodes.withColumnRenamed("name", "source")
-    targets = nodes.select(F.col("name").alias("target"), F.col("node").alias("to_node"))
-    outgoing = look_up(look_up(edges, sources, ["source"]), targets, ["target"]).select(
-        "node",
-        F.pmod(F.xxhash64("target"), "blocks").alias("block"),
-        "to_node",
-        (damping * F.col("weight") / F.col("weight_out")).alias("share"),
-    )
-    loops = nodes.select(
-        "node",
-        F.lit(0).alias("block"),
-        F.col("node").alias("to_node"),
-        F.lit(0.0).alias("share"),
-        F.lit(True).alias("is_loop"),
-    )
-    return outgoing.unionByName(loops, allowMissingColumns=True)
-
-
-def _walk(links: DataFrame, has_hubs: bool, masses: DataFrame, steps: int) -> DataFrame:
-    """The masses after some steps, with those at the outset as `marked`."""
-    masses = masses.withColumn("marked", F.col("mass"))
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    received = (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass")
-    carried = [F.max(F.when(F.col("is_loop"), F.col(name))).alias(name) for name in ("blocks", "marked")]
-    for _ in range(steps):
-        senders = masses.withColumn("block", each_block) if has_hubs else masses
-        sent = links.join(senders.hint("shuffle_hash"), ["node", "block"] if has_hubs else ["node"])
-        masses = sent.groupBy(F.col("to_node").alias("node")).agg(received, *carried)
-    return masses
+
+    def __init__(self, edges: DataFrame, nodes: DataFrame, damping: float):
+        self._small = is_broadcastable(nodes)
+        sources = nodes.withColumnRenamed("name", "source")
+        targets = nodes.select(F.col("name").alias("target"), F.col("node").alias("to_node"))
+        edges = look_up(edges, sources, ["source"], small=self._small)
+        outgoing = look_up(edges, targets, ["target"], small=self._small).select(
+            "node",
+            F.pmod(F.xxhash64("target"), "blocks").alias("block"),
+            "to_node",
+            (damping * F.col("weight") / F.col("weight_out")).alias("share"),
+        )
+        # Every node also gets an idle loop, which carries its other columns through a step.
+        loops = nodes.select(
+            "node",
+            F.lit(0).alias("block"),
+            F.col("node").alias("to_node"),
+            F.lit(0.0).alias("share"),
+            F.lit(True).alias("is_loop"),
+        )
+        self._links = pin(outgoing.unionByName(loops, allowMissingColumns=True))
+
+    def advance(self, masses: DataFrame, steps: int) -> DataFrame:
+        """The masses after some steps, with those at the outset as `marked`."""
+        masses = masses.withColumn("marked", F.col("mass"))
+        received = (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass")
+        is_loop = F.col("is_loop")
+        carried = [F.max(F.when(is_loop, F.col(own))).alias(own) for own in ("blocks", "marked")]
+        for _ in range(steps):
+            by_target = self._sent(masses).groupBy(F.col("to_node").alias("node"))
+            masses = by_target.agg(received, *carried)
+        return masses
+
+    def _sent(self, masses: DataFrame) -> DataFrame:
+        if self._small:
+            return self._links.repartition("to_node").join(F.broadcast(masses), "node")
+        each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        senders = masses.withColumn("block", each_block).hint("shuffle_hash")
+        return self._links.join(senders, ["node", "block"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

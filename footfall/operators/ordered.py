@@ -1,9 +1,9 @@
 """Window functions over ordered groups of any size.
 
 A plain window function sends a whole group to one task. Here a group that is too large for that
-is cut into consecutive pieces. The window runs inside each piece, and the little that a piece
-needs from those before it (a last row, a sum) is worked out from one summary row per piece.
-When no group is large, the plan is the plain window function.
+is cut, at rows drawn from a sample, into consecutive pieces. The window runs inside each piece,
+and the little that a piece needs from those before it (a last row, a sum) is handed to it. When
+no group is large, the plan is the plain window function.
 
 The input is read more than once: pin it if it is costly. `order` is ascending, nulls first.
 """
@@ -11,88 +11,54 @@ The input is read more than once: pin it if it is costly. `order` is ascending,
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import GroupSample
+from footfall.operators.columns import computed_once
+from footfall.operators.skew import GroupSample, most_pieces
 
+_PIECE = ["_group", "_piece"]
 
-class _Pieces:
-    """Rows with the `_piece` of their group that they lie in, and the window over a piece.
 
-    `_group` holds the keys of a group that is cut, and is null in all others.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame):
-        place = F.struct(*order)
-        group = F.struct(F.lit(0).alias("_any"), *keys)
-        # Groups whose hashes collide merely share their cuts.
-        sample = GroupSample(like.select(F.xxhash64(group).alias("_hash"), place.alias("_cut")))
-        rank = F.row_number().over(Window.partitionBy("_hash").orderBy("_cut"))
-        cuts = sample.freeze(
-            sample.rows.withColumn("_ends_piece", rank % sample.per_piece == 0).where("_ends_piece")
-        )
-        self.are_cut = cuts is not None
-        self.hold_large_ties = False
-        self.rows = rows
-        self.ordered = Window.partitionBy(*keys).orderBy(*order)
-        if not self.are_cut:
-            return
-
-        large = cuts.groupBy("_hash").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        most_cuts, self.hold_large_ties = large.agg(
-            F.max(F.size("_cuts")), F.bool_or(F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
-        ).first()
-        rows = rows.join(F.broadcast(large), F.xxhash64(group) == F.col("_hash"), "left")
-        rows = rows.withColumn("_group", F.when(F.col("_hash").isNotNull(), group))
-        self.rows = _count_cuts_before(rows, place, most_cuts).drop("_hash", "_cuts")
-        self.ordered = Window.partitionBy(*keys, "_piece").orderBy(*order)
-
-    def summaries(self, *measures: Column) -> DataFrame:
-        """One row per piece of a cut group; there are at most two for each cut."""
-        of_cut_groups = self.rows.where(F.col("_group").isNotNull())
-        return of_cut_groups.groupBy("_group", "_piece").agg(*measures)
-
-    @staticmethod
-    def hand_out(rows: DataFrame, summaries: DataFrame, **carried: Column) -> DataFrame:
-        """Give every row the `carried` columns, computed over the summaries of its group."""
-        carry = summaries.select("_group", "_piece", *[c.alias(n) for n, c in carried.items()])
-        return rows.join(F.broadcast(carry), ["_group", "_piece"], "left")
-
-
-def _count_cuts_before(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
-    """Binary search in `_cuts`, unrolled so that it stays in generated code."""
-    piece = F.col("_piece")
-    rows = rows.withColumn("_piece", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = piece + (1 << bit)
-        passed = F.get("_cuts", further - 1) < place
-        rows = rows.withColumn("_piece", F.when(passed, further).otherwise(piece))
-    return rows
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
-) -> DataFrame:
-    """Add `previous`, a struct of the `order` and `columns` of the row before in the same group.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `previous`, the row before in the same group, as a struct without the keys.
 
     It is null for the first row of a group. Rows equal in `keys` and `order` are taken to be
     copies of each other, and come out once.
     """
-    pieces = _Pieces(rows, keys, order, like=rows)
-    current = F.struct(*order, *columns)
-    # Copies cannot be cut apart, so a flood of them is reduced before it reaches one task.
-    source = pieces.rows.distinct() if pieces.hold_large_ties else pieces.rows
-    lagged = source.withColumn("previous", F.lag(current).over(pieces.ordered))
-    once = lagged.where(~F.col("previous").eqNullSafe(current))
-    if not pieces.are_cut:
-        return once
-    last_before = F.lag("_last").over(Window.partitionBy("_group").orderBy("_piece"))
-    lasts = pieces.summaries(F.max(current).alias("_last"))
-    return pieces.hand_out(once, lasts, _carried=last_before).select(
-        *rows.columns, F.coalesce("previous", "_carried").alias("previous")
+    fields = [*order, *[name for name in rows.columns if name not in [*keys, *order]]]
+    current = F.struct(*fields)
+
+    def lagged(source: DataFrame, *partition: str) -> DataFrame:
+        # Field by field, this is twice as fast as lagging and comparing a struct.
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        lags = {f"_lag_{name}": F.lag(name).over(in_order) for name in fields}
+        source = source.withColumns({**lags, "_follows": F.lag(F.lit(True)).over(in_order)})
+        follows = F.col("_follows").isNotNull()
+        is_copy = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_lag_{name}")) for name in order])
+        previous = F.struct(*[F.col(f"_lag_{name}").alias(name) for name in fields])
+        once = source.where(~(follows & is_copy))
+        return once.withColumn("previous", F.when(follows, previous)).drop(*lags)
+
+    cuts = _choose_cuts(rows, keys, order)
+    if cuts is None:
+        return lagged(rows, *keys)
+
+    # Copies cannot be cut apart, but a flood of them is sure to hold a cut. The cuts therefore
+    # stand in for all rows equal to them, which are left out before the shuffle.
+    both = rows.unionByName(cuts.withColumn("_is_cut", F.lit(True)), allowMissingColumns=True)
+    is_copy_of_cut = F.col("_is_cut").isNull() & F.get("_cuts", "_piece").eqNullSafe(current)
+    pieces = (
+        _in_pieces(both, cuts, keys, current)
+        .where(~is_copy_of_cut)
+        .select(*rows.columns, "_piece", F.get("_cuts", F.col("_piece") - 1).alias("_cut_before"))
     )
+    # A piece begins right after a cut, so that cut is what precedes its first row.
+    previous = F.coalesce("previous", "_cut_before").alias("previous")
+    return lagged(pieces, *keys, "_piece").select(*rows.columns, previous)
 
 
 def with_running_sums(
@@ -106,27 +72,66 @@ def with_running_sums(
 
     They are its sums up to and including the row, and over the whole group. The running sum of
     the constant 1 is the row's position. `like` may give cheaper rows that are spread over keys
-    and order in much the same way; the cuts are then planned on those.
+    and order in much the same way; the cuts are then chosen among those.
     """
-    pieces = _Pieces(rows, keys, order, rows if like is None else like)
-    so_far = pieces.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overall = pieces.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for name, amount in amounts.items():
-        sums[f"running_{name}"] = F.sum(amount).over(so_far)
-        sums[f"total_{name}"] = F.sum(amount).over(overall)
-    summed = pieces.rows.withColumns(sums)
-    if not pieces.are_cut:
-        return summed
-
-    of_group = Window.partitionBy("_group")
-    elsewhere = {}
-    for name in amounts:
-        own = F.col(name)
-        elsewhere[f"_running_{name}"] = F.sum(own).over(of_group.orderBy("_piece")) - own
-        elsewhere[f"_total_{name}"] = F.sum(own).over(of_group) - own
-    subtotals = pieces.summaries(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    return pieces.hand_out(summed, subtotals, **elsewhere).select(
-        *rows.columns,
-        *[(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in sums],
+    cuts = _choose_cuts((rows if like is None else like).select(*keys, *order), keys, order)
+    if cuts is None:
+        return rows.withColumns(_sums(amounts, Window.partitionBy(*keys).orderBy(*order)))
+
+    pieces = _in_pieces(rows, cuts, keys, F.struct(*order)).drop("_cuts")
+    in_piece = _sums(amounts, Window.partitionBy(*keys, "_piece").orderBy(*order))
+    # One row for each piece of a cut group, so at most two for each cut.
+    subtotals = (
+        pieces.where(F.col("_group").isNotNull())
+        .groupBy(*_PIECE)
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     )
+    of_group = Window.partitionBy("_group")
+    in_other_pieces = [
+        (F.sum(name).over(window) - F.col(name)).alias(f"_{kind}_{name}")
+        for name in amounts
+        for kind, window in [("running", of_group.orderBy("_piece")), ("total", of_group)]
+    ]
+    carried = F.broadcast(subtotals.select(*_PIECE, *in_other_pieces))
+    sums = [(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in in_piece]
+    return pieces.withColumns(in_piece).join(carried, _PIECE, "left").select(*rows.columns, *sums)
+
+
+def _sums(amounts: Mapping[str, Column], ordered: WindowSpec) -> dict[str, Column]:
+    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    return {
+        f"{kind}_{name}": F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, end))
+        for name, amount in amounts.items()
+        for kind, end in ends.items()
+    }
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The rows after which large groups are cut; None if no group is large."""
+    if not keys:
+        raise ValueError("there must be a key; a stored constant column makes one group of all")
+    sample = GroupSample(rows)
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    marked = sample.rows.withColumn("_ends_piece", position % sample.per_piece == 0)
+    return sample.freeze(marked.where("_ends_piece").drop("_ends_piece"))
+
+
+def _in_pieces(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    """Add `_piece`, the number of the group's cuts that lie before the row's `place`.
+
+    Rows of a cut group also get its keys as `_group` and the sorted places of its `_cuts`.
+    """
+    group = F.struct(*keys)
+    places = F.sort_array(F.collect_list(place)).alias("_cuts")
+    large = cuts.groupBy(group.alias("_group")).agg(places)
+    rows = rows.join(F.broadcast(large), group == F.col("_group"), "left")
+
+    # A binary search, unrolled so that it stays in generated code. A filter must not be pushed
+    # into it, where the expression would triple at every step.
+    piece = F.col("_piece")
+    rows = rows.withColumn("_piece", F.lit(0))
+    for bit in reversed(range(most_pieces(rows.sparkSession).bit_length())):
+        further = piece + (1 << bit)
+        passed = F.get("_cuts", further - 1) < place
+        rows = rows.withColumn("_piece", F.when(passed, further).otherwise(piece))
+    return computed_once(rows, "_piece", piece)

@@ -13,6 +13,7 @@ from footfall.functions.checkins import HEADER_USER, UNKNOWN_LOCATION, at_known_
 from footfall.functions.clock import read_device_time, read_send_time
 from footfall.functions.numbers import is_number, read_integer, read_number
 from footfall.functions.text import decode_utf8, split_message, split_record
+from footfall.operators.columns import computed_once
 
 PLAIN_FIELDS = ["user_id", "check_in_time", "latitude", "longitude", "location_id", "time_spent"]
 STAMPED_FIELDS = [*PLAIN_FIELDS, "time_stamp"]
@@ -20,18 +21,9 @@ MESSAGE_ID = ["partition_no", "msg_offset"]
 LINE_ID = ["file_name", "line_no"]
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add or replace a column whose expression is not copied into the filters that use it.
-
-    Catalyst pushes a filter below a projection by repeating the projected expression at every
-    mention, which here would split and parse a message many times. It stops at a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _with_fields(rows: DataFrame, fields: Column, names: list[str]) -> DataFrame:
     named = {name: F.get("fields", place) for place, name in enumerate(names)}
-    split = _computed_once(rows, "fields", fields)
+    split = computed_once(rows, "fields", fields)
     return split.withColumns({**named, "field_count": F.array_size("fields")}).drop("fields")
 
 
@@ -55,7 +47,7 @@ def check_plain(messages: DataFrame) -> DataFrame:
         .when(~(is_number(F.col("latitude")) & is_number(F.col("longitude"))), "bad_coordinates")
         .when(read_integer(F.col("time_spent")).isNull(), "bad_time_spent")
     )
-    return _computed_once(split_messages(messages), "reason", reason)
+    return computed_once(split_messages(messages), "reason", reason)
 
 
 def parse_plain(messages: DataFrame, stop_on_malformed: bool = False) -> DataFrame:
@@ -89,7 +81,7 @@ def parse_stamped(messages: DataFrame) -> DataFrame:
     `time_spent_text` is the dwell as it was written, and `field_count` is kept.
     """
     kept = split_messages(messages).where((F.col("user_id") != HEADER_USER) & at_known_location())
-    return _computed_once(kept, "time_stamp", read_send_time(F.col("time_stamp"))).select(
+    return computed_once(kept, "time_stamp", read_send_time(F.col("time_stamp"))).select(
         *MESSAGE_ID,
         "user_id",
         read_device_time(F.col("check_in_time")).alias("check_in_time"),
@@ -136,7 +128,7 @@ def parse_for_archive(messages: DataFrame) -> DataFrame:
     header = F.col("user_id").eqNullSafe(HEADER_USER)
     unknown = F.col("location_id").eqNullSafe(UNKNOWN_LOCATION)
     kept = split_messages(messages).where(~header & ~unknown)
-    sent = _computed_once(kept, "time_stamp", read_send_time(F.col("time_stamp")))
+    sent = computed_once(kept, "time_stamp", read_send_time(F.col("time_stamp")))
     return sent.withColumns(_typed_for_storage()).withColumn(
         "reason",
         F.when(F.col("field_count").isNull(), "undecodable")

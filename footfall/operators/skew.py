@@ -16,6 +16,11 @@ _SAMPLE_SEED = 7
 _BYTES_PER_VALUE = 16
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """A bound on the pieces that all groups together are split into: twice the expected most."""
+    return 2 * _PIECES_PER_TASK * task_count(spark) - 1
+
+
 class GroupSample:
     """A sample that shows which groups to split, and into how many pieces.
 
@@ -27,8 +32,7 @@ class GroupSample:
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         total = rows.count()
-        self._pieces = _PIECES_PER_TASK * task_count(spark)
-        piece_rows = max(total // self._pieces, min_piece_rows(spark))
+        piece_rows = max(total // (_PIECES_PER_TASK * task_count(spark)), min_piece_rows(spark))
         self.fits_one_piece = total <= piece_rows
         self.per_piece = min(_SAMPLED_PER_PIECE, piece_rows)
         self.rows = rows.sample(self.per_piece / piece_rows, _SAMPLE_SEED)
@@ -36,13 +40,14 @@ class GroupSample:
     def freeze(self, splits: DataFrame) -> DataFrame | None:
         """Fix a plan of at most a row per piece as a constant table; None if it is empty.
 
-        Every use, and every retry of a lost task, then sees the same plan. The limit, twice the
-        expected maximum, makes its size a certainty rather than a likelihood.
+        Every use, and every retry of a lost task, then sees the same plan. The limit makes its
+        size a certainty rather than a likelihood; a split left out only makes a piece larger.
         """
         if self.fits_one_piece:
             return None
-        frozen = splits.limit(2 * self._pieces).toArrow()
-        return splits.sparkSession.createDataFrame(frozen, splits.schema) if len(frozen) else None
+        spark = splits.sparkSession
+        frozen = splits.limit(most_pieces(spark)).toArrow()
+        return spark.createDataFrame(frozen, splits.schema) if len(frozen) else None
 
 
 def is_broadcastable(table: DataFrame) -> bool:
@@ -56,15 +61,23 @@ def is_broadcastable(table: DataFrame) -> bool:
     return (table.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_bytes(table.sparkSession)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    small: bool | None = None,
+) -> DataFrame:
     """Join `rows`, whose keys may be very unevenly spread, to a table with few rows per key.
 
     A table of a small measured size is broadcast. Otherwise the rows of each hot key are spread
     over several tasks, and the table's rows for that key are copied to each of those. The spread
     hashes whole rows, so that it repeats after a failure; reduce exact copies beforehand. Both
     inputs are read more than once: pin them if they are costly.
+
+    `small` saves measuring again: it is what `is_broadcastable` said of this or a larger table.
     """
-    if is_broadcastable(table):
+    if is_broadcastable(table) if small is None else small:
         return rows.join(F.broadcast(table), list(keys), how)
 
     sample = GroupSample(rows.select(*keys))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ["files", "messages", "windows", "stored", "streams", "behaviour", "learning"]
+_MODULES = ["files", "messages", "windows", "stored", "streams", "quality", "behaviour", "learning"]
 
 
 def all_plans() -> dict[str, Plan]:

@@ -80,6 +80,26 @@ FROM gains WHERE gain > 0 QUALIFY top_rank <= 5
 """
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new users come back in each later week."""
+    return activity.retention(read_checkins(spark, data_dir))
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH visits AS (
+    SELECT user_id, visit_date,
+           date_trunc('week', min(visit_date) OVER (PARTITION BY user_id))::DATE AS cohort_week
+    FROM {sql.BY_VISIT_DATE}
+)
+SELECT cohort_week, ((visit_date - cohort_week) // 7)::INTEGER AS weeks_later,
+       count(DISTINCT user_id) AS users, users / any_value(cohort_users) AS retained_share
+FROM visits
+JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM visits GROUP BY 1)
+    USING (cohort_week)
+GROUP BY 1, 2
+"""
+
+
 def location_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most visits that were in progress at once at each location."""
     return activity.peak_occupancy(read_checkins(spark, data_dir))
@@ -153,6 +173,23 @@ FROM steps WHERE distance_km > 50 AND distance_km > 1000 * gap_seconds / 3600
 """
 
 
+def user_travel_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre of each user's check-ins, and how far the user typically strays from it."""
+    return movement.travel_ranges(read_checkins(spark, data_dir))
+
+
+USER_TRAVEL_RANGE_SQL = f"""
+SELECT user_id, count(*) AS num_visits,
+       degrees(atan2(avg(z), sqrt(avg(x) ** 2 + avg(y) ** 2))) AS centre_latitude,
+       degrees(atan2(avg(y), avg(x))) AS centre_longitude,
+       6371 * sqrt(var_pop(x) + var_pop(y) + var_pop(z)) AS gyration_km
+FROM (SELECT user_id, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+             cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+      FROM checkins WHERE user_id IS NOT NULL AND {sql.VALID_POSITION})
+GROUP BY user_id
+"""
+
+
 def resolve_unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest known location within 200 metres of each check-in that names none."""
     return places.match_unknown(read_checkins(spark, data_dir))

@@ -107,6 +107,36 @@ def render_statistics_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.write_statistics_points(read_checkins(spark, data_dir), folder)
 
 
+def render_location_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write exact users per location and each window's top two as dated line-protocol points."""
+    folder = f"{scratch(spark, 'points').path}/lines"
+    return maintain.write_location_points(read_checkins(spark, data_dir), folder)
+
+
+RENDER_LOCATION_POINTS_SQL = rf"""
+WITH counted AS (
+    SELECT window_start, location_id, count(*) AS visits, count(DISTINCT user_id) AS users
+    FROM {sql.BY_SEND_TIME} GROUP BY ALL
+), tagged AS (
+    SELECT *, CASE WHEN location_id = '' THEN '' ELSE ',location_id='
+                  || regexp_replace(location_id, '[, =]', '\\\0', 'g').replace(chr(9), '\t')
+                         .replace(chr(10), '\n').replace(chr(13), '\r') END AS tag
+    FROM counted
+), fields AS (
+    SELECT window_start, location_id, 'distinct_users=' || users AS field,
+           'dist_users' || tag || strftime(window_start, ',window=%Y-%m-%dT%H:%M:%SZ') AS series
+    FROM tagged
+    UNION ALL
+    SELECT window_start, location_id, 'num_visits=' || visits, 'top_n_locations_v2' || tag
+    FROM tagged
+    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY visits DESC, location_id) <= 2
+)
+SELECT window_start, location_id, series,
+       series || ' ' || field || 'i ' || epoch_ns(window_start) AS point
+FROM fields
+"""
+
+
 def rollup_dwell_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dwell partials per ten seconds, and merge them into minutes, hours and days."""
     path = scratch(spark, "partials").path

@@ -119,6 +119,23 @@ def stream_visits_closed_windows(
         return visits.start_closed_visits(checkins, _output(spark), allowed_delay_seconds).wait()
 
 
+def stream_closed_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest locations of each arrival window, written once when it closes."""
+    rows = read_checkins(spark, data_dir).select("location_id", "arrived_at")
+    with replay_in_order(rows, ["arrived_at"]) as checkins:
+        return leaders.start_closed_leaders(checkins, _output(spark)).wait()
+
+
+STREAM_CLOSED_WINDOW_LEADERS_SQL = f"""
+SELECT window_start, window_end,
+       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, location_id)::INTEGER
+           AS top_rank,
+       location_id, count(*) AS counts
+FROM {sql.BY_ARRIVAL} WHERE window_end <= (SELECT max(arrived_at) FROM {sql.BY_ARRIVAL})
+GROUP BY window_start, window_end, location_id QUALIFY top_rank <= 5
+"""
+
+
 def stream_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two busiest locations of each send-time window, corrected as late rows come."""
     return _replayed(spark, data_dir, _SENT, leaders.start_window_leaders)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import text_order
 from footfall.operators.custom import GEOMETRIC_MEAN
 from footfall.operators.windows import Windows
 from footfall.plans import sql
@@ -70,7 +71,7 @@ FROM {sql.BY_SEND_TIME} GROUP BY ALL
 
 def dwell_stats_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics with extremes in text order, flagged where that makes a difference."""
-    as_text = F.col("time_spent").cast("string")
+    as_text = text_order(F.col("time_spent"))
     return windowed.user_dwell_statistics(read_checkins(spark, data_dir), compare_as=as_text)
 
 

@@ -125,6 +125,22 @@ def weekly_risers(checkins: DataFrame, top_n: int = 5) -> DataFrame:
     return top_per_group(risers, ["week_start"], [F.desc("gain"), "location_id"], top_n)
 
 
+def retention(checkins: DataFrame) -> DataFrame:
+    """Of the users first seen in each week, how many check in again so many `weeks_later`."""
+    week = F.trunc(utc_date("check_in_time"), "week").alias("week")
+    active = checkins.where(is_identified("check_in_time")).select("user_id", week).distinct()
+    # Both windows see one row per week.
+    cohort_week = F.min("week").over(Window.partitionBy("user_id"))
+    cohort_users = F.max("users").over(Window.partitionBy("cohort_week"))
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    return (
+        active.withColumn("cohort_week", cohort_week)
+        .groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("users"))
+        .withColumn("retained_share", F.col("users") / cohort_users)
+    )
+
+
 def peak_occupancy(checkins: DataFrame) -> DataFrame:
     """The most visits in progress at once at each location, and when that was first reached.
 
@@ -153,5 +169,6 @@ def peak_occupancy(checkins: DataFrame) -> DataFrame:
 
 def _comings_and_goings(visits: DataFrame) -> DataFrame:
     leaves_at = add_seconds("check_in_time", F.col("time_spent") * MINUTE)
-    ends = visits.select("*", F.posexplode(F.array("check_in_time", leaves_at)).alias("end", "instant"))
-    return ends.select("location_id", "instant", (1 - 2 * F.col("end")).alias("change"), "checkin_id")
+    coming = F.struct(F.col("check_in_time").alias("instant"), F.lit(1).alias("change"))
+    going = F.struct(leaves_at.alias("instant"), F.lit(-1).alias("change"))
+    return visits.select("location_id", F.inline(F.array(coming, going)), "checkin_id")

@@ -1,4 +1,4 @@
-"""How users move: each check-in set against the same user's previous one."""
+"""How users move: from one check-in to the next, and how far they range."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.checkins import at_known_location, has, has_valid_position
 from footfall.functions.clock import DAY, HOUR, MICROS, micros_between
-from footfall.functions.geo import great_circle_m
+from footfall.functions.geo import EARTH_RADIUS_M, great_circle_m, unit_vector
 from footfall.operators.graph import page_rank
 from footfall.operators.ordered import with_previous
 from footfall.operators.skew import look_up
@@ -22,7 +22,7 @@ def consecutive_checkins(checkins: DataFrame, columns: Sequence[str]) -> DataFra
     """Each check-in once, with the user's `previous` one and `gap_seconds`, null for the first."""
     rows = checkins.where(has("user_id", "check_in_time")).select("user_id", *_IN_TIME, *columns)
     gap = micros_between("previous.check_in_time", "check_in_time") / MICROS
-    return with_previous(rows, ["user_id"], _IN_TIME, columns).withColumn("gap_seconds", gap)
+    return with_previous(rows, ["user_id"], _IN_TIME).withColumn("gap_seconds", gap)
 
 
 def moves(checkins: DataFrame, longest_gap_seconds: int = DAY) -> DataFrame:
@@ -48,7 +48,7 @@ def flows(checkins: DataFrame) -> DataFrame:
             F.avg("gap_seconds").alias("avg_gap_seconds"),
         )
     )
-    origins = pairs.groupBy("from_location").agg(F.sum("moves").alias("moves_out"))
+    origins = pin(pairs.groupBy("from_location").agg(F.sum("moves").alias("moves_out")))
     share = (F.col("moves") / F.col("moves_out")).alias("move_share")
     return look_up(pairs, origins, ["from_location"]).select(*pairs.columns, share)
 
@@ -75,3 +75,20 @@ def implausible_jumps(
     )
     reachable_km = F.greatest(F.lit(least_km), top_speed_kmh * F.col("gap_seconds") / HOUR)
     return jumps.where(F.col("distance_km") > reachable_km)
+
+
+def travel_ranges(checkins: DataFrame) -> DataFrame:
+    """Per user, the centre of their valid positions and `gyration_km`, how far they stray from it.
+
+    That is the root mean square of the straight distances from the mean of the positions in space.
+    It tells locals from travellers, and needs no care at the poles or the date line.
+    """
+    axes = unit_vector(F.col("latitude"), F.col("longitude"))
+    x, y, z = map(F.avg, axes)
+    fixes = checkins.where(has("user_id") & has_valid_position()).withColumns(axes)
+    return fixes.groupBy("user_id").agg(
+        F.count("*").alias("num_visits"),
+        F.degrees(F.atan2(z, F.hypot(x, y))).alias("centre_latitude"),
+        F.degrees(F.atan2(y, x)).alias("centre_longitude"),
+        (F.sqrt(sum(map(F.var_pop, axes))) * EARTH_RADIUS_M / 1000).alias("gyration_km"),
+    )

@@ -83,9 +83,10 @@ def throughput(checkins: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
         micros_between("time_stamp", "arrived_at").alias("lag"),
     )
     percents = {"median_lag_us": 50, "p99_lag_us": 99, "max_lag_us": 100}
-    series = pin(exact_percentiles(lags, ["window_start"], "lag", percents))
+    series = exact_percentiles(lags, ["window_start"], "lag", percents)
+    series = pin(series.withColumn("feed", F.lit(0)))
     step = period_number("window_start", seconds) - period_number("previous.window_start", seconds)
-    return with_previous(series, [], ["window_start"]).select(
+    return with_previous(series, ["feed"], ["window_start"]).select(
         "window_start",
         F.col("value_count").alias("messages"),
         *percents,

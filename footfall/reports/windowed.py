@@ -90,22 +90,24 @@ def user_dwell_statistics(
 ) -> DataFrame:
     """Mean, shortest and longest dwell per window, user and location, as doubles.
 
-    `compare_as` may give the dwell as text. The extremes are then taken in text order, where 10
-    comes before 9, to match figures from systems that never cast the field; the further column
-    `differs` tells where that changes them.
+    `compare_as` may give another order for the extremes, such as that of the dwell as text, where
+    10 comes before 9, to match figures from systems that never cast the field. The further column
+    `differs` then tells where that changes them.
     """
     dwell = F.col("time_spent")
-    compared = dwell if compare_as is None else compare_as
-    least, most = F.min(compared).cast("double"), F.max(compared).cast("double")
-    measures = [
-        F.avg(dwell).alias("avg_time_spent"),
-        least.alias("min_time_spent"),
-        most.alias("max_time_spent"),
-    ]
+    least, most, flags = F.min(dwell), F.max(dwell), []
     if compare_as is not None:
-        same = least.eqNullSafe(F.min(dwell)) & most.eqNullSafe(F.max(dwell))
-        measures.append((~same).alias("differs"))
-    return windows.aggregate(checkins.where(is_identified()), ["user_id", "location_id"], *measures)
+        first, last = F.min_by(dwell, compare_as), F.max_by(dwell, compare_as)
+        flags = [(~(first.eqNullSafe(least) & last.eqNullSafe(most))).alias("differs")]
+        least, most = first, last
+    return windows.aggregate(
+        checkins.where(is_identified()),
+        ["user_id", "location_id"],
+        F.avg(dwell).alias("avg_time_spent"),
+        least.cast("double").alias("min_time_spent"),
+        most.cast("double").alias("max_time_spent"),
+        *flags,
+    )
 
 
 def distinct_users(

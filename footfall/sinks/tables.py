@@ -11,7 +11,7 @@ that fails leaves the earlier contents readable. A table has one writer at a tim
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,18 +35,27 @@ class WriteId(NamedTuple):
 
 
 class Table:
-    """Rows that are appended, or replaced as a whole or by partition."""
+    """Rows that are appended, or replaced as a whole or by partition.
+
+    `condense` may turn rows into fewer that mean the same. It is applied when folders are merged.
+    """
 
     max_folders = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = StructType([StructField(field.name, field.dataType) for field in fields])
         self.partition_by = partition_by
+        self._condense = condense
         self._files = FileSystem(spark, self.path)
         self._own_folders: dict[str, OwnPath] = {}
         self._own_manifests: list[OwnPath] = []
@@ -81,7 +90,9 @@ class Table:
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         """Reduce stored rows to fewer that mean the same."""
-        return stored
+        if self._condense is None:
+            return stored
+        return self._stored(self._condense(stored)).withColumn(_VERSION, F.lit(0).cast("long"))
 
     def _stored(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
@@ -125,7 +136,7 @@ class Table:
         added = self._new_folder(stored.withColumn(_VERSION, F.lit(version).cast("long")))
         if mode == "replace_partitions":
             replaced = set(added["partitions"])
-            kept = [{**old, "partitions": sorted(set(old["partitions"]) - replaced)} for old in kept]
+            kept = [old | {"partitions": sorted({*old["partitions"]} - replaced)} for old in kept]
         folders = [folder for folder in [*kept, added] if folder["partitions"] != []]
         manifest = dict(
             definition=self._definition(), version=version, folders=folders, writers=writers
@@ -240,7 +251,8 @@ class KeyedTable(Table):
     def _merge(self, stored: DataFrame) -> DataFrame:
         # A key has few stored rows, so reducing them before the shuffle would only add work.
         if self.combine:
-            merged = [F.call_function(how, F.col(name)).alias(name) for name, how in self.combine.items()]
+            rules = self.combine.items()
+            merged = [F.call_function(how, F.col(name)).alias(name) for name, how in rules]
             ties = stored.repartition(*self.keys).groupBy(*self.keys, *self.newest_by, _DELETED)
             stored = ties.agg(*merged, F.max(_VERSION).alias(_VERSION))
             if not self.newest_by:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -122,9 +123,14 @@ def _in_ranges(rows: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
 def _date_files_by_name(spark: SparkSession, folder: str) -> None:
     """Make the file source, which goes by modification time, take files in order of name."""
     files = FileSystem(spark, folder)
-    paths = [f"{folder}/{name}" for name in files.names_in(folder)]
+    paths = [f"{folder}/{name}" for name in sorted(files.names_in(folder), key=_written_order)]
     dated = list(enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)))
     for millis, path in dated:
         files.set_modified_at(path, millis)
     if any(files.modified_at(path) != millis for millis, path in dated[:2]):
         raise RuntimeError(f"an ordered replay needs to set modification times under {folder}")
+
+
+def _written_order(name: str) -> tuple[int, ...]:
+    """The task and file number in `part-00007-<id>-c012.parquet`, which outgrow their padding."""
+    return tuple(map(int, re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from footfall.functions.checkins import at_known_location
 from footfall.functions.sketches import frequent_values
 from footfall.operators.ranking import top_per_group
-from footfall.operators.windows import BOUNDS, BY_SEND_TIME, Windows
+from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, Windows
 from footfall.reports.windowed import (
+    TOP_BY_ARRIVAL,
     TOP_BY_SEND_TIME,
     changed_group_order,
     identified_visits,
+    location_visits,
     window_leaders,
 )
 from footfall.sinks.tables import KeyedTable, Table, WriteId
@@ -22,6 +25,11 @@ from footfall.streaming.runner import Output, StreamJob
 from footfall.workspace import pinned
 
 
+def _leader_schema(measure: str) -> str:
+    bounds = "window_start timestamp, window_end timestamp"
+    return f"{bounds}, top_rank int, location_id string, {measure} bigint"
+
+
 class LeaderBoard:
     """A keyed table of each window's `top_n` locations, kept from changed counts alone.
 
@@ -30,11 +38,7 @@ class LeaderBoard:
     """
 
     def __init__(self, spark: SparkSession, path: str, measure: str, top_n: int):
-        schema = (
-            "window_start timestamp, window_end timestamp, top_rank int, "
-            f"location_id string, {measure} bigint"
-        )
-        self.table = KeyedTable(spark, path, schema, ["window_start", "top_rank"])
+        self.table = KeyedTable(spark, path, _leader_schema(measure), ["window_start", "top_rank"])
         self._measure = measure
         self._top_n = top_n
 
@@ -42,8 +46,10 @@ class LeaderBoard:
         """The present leaders of the windows in `changed`, which is read twice."""
         challengers = window_leaders(changed, self._measure, self._top_n)
         holders = self.table.read(matching=changed.select("window_start").distinct())
-        contest = holders.unionByName(challengers).groupBy(*BOUNDS, "location_id")
-        latest = contest.agg(F.max(self._measure).alias(self._measure))
+        # A window has at most 2 * top_n rows here, and one shuffle serves both steps.
+        contest = holders.unionByName(challengers).repartition("window_start")
+        highest = F.max(self._measure).alias(self._measure)
+        latest = contest.groupBy(*BOUNDS, "location_id").agg(highest)
         return window_leaders(latest, self._measure, self._top_n)
 
 
@@ -72,6 +78,28 @@ def start_window_leaders(
     return StreamJob([query], board.table.read)
 
 
+def start_closed_leaders(
+    checkins: DataFrame,
+    output: Output,
+    allowed_delay_seconds: int = 0,
+    windows: Windows = BY_ARRIVAL,
+    top_n: int = TOP_BY_ARRIVAL,
+) -> StreamJob:
+    """Append each window's busiest locations to the table `closed_leaders`, once, as it closes.
+
+    All counts of a window leave the state in the same batch, so ranking that batch is final.
+    """
+    schema = _leader_schema("counts")
+    table = Table(checkins.sparkSession, output.path("closed_leaders"), schema)
+
+    def write(closed: DataFrame, write_id: WriteId) -> bool:
+        return table.append(window_leaders(closed, "counts", top_n), write_id)
+
+    closing = replace(windows, allowed_delay_seconds=allowed_delay_seconds)
+    counts = location_visits(checkins, closing)
+    return StreamJob([output.each_batch(counts, "closed_leaders", write, "append")], table.read)
+
+
 def start_heavy_locations(
     checkins: DataFrame, output: Output, share: float = 0.005, margin: float = 0.001
 ) -> StreamJob:

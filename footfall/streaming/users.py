@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import HOUR, MICROS, floor_time, micros_between
-from footfall.sinks.tables import KeyedTable, WriteId
+from footfall.sinks.tables import Table, WriteId
 from footfall.streaming.runner import Output, StreamJob
-from footfall.workspace import pinned
 
 _SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp, session_end timestamp, "
@@ -19,8 +20,8 @@ _SESSION_SCHEMA = (
 
 def start_last_locations(checkins: DataFrame, output: Output) -> StreamJob:
     """Keep the table `last_locations` of each user's latest check-in at a known location."""
-    latest = F.max(F.struct("check_in_time", "checkin_id", "location_id", "time_spent"))
-    users = checkins.where(is_identified("check_in_time")).groupBy("user_id").agg(latest.alias("at"))
+    latest = F.max(F.struct("check_in_time", "checkin_id", "location_id", "time_spent")).alias("at")
+    users = checkins.where(is_identified("check_in_time")).groupBy("user_id").agg(latest)
     rows = users.select(
         "user_id", "at.checkin_id", "at.location_id", "at.check_in_time", "at.time_spent"
     )
@@ -28,24 +29,24 @@ def start_last_locations(checkins: DataFrame, output: Output) -> StreamJob:
 
 
 def start_sessions(checkins: DataFrame, output: Output, gap_seconds: int = 2 * HOUR) -> StreamJob:
-    """Keep the table `sessions` of each user's outings, parted by more than `gap_seconds` idle.
+    """Group each user's check-ins into outings, parted by more than `gap_seconds` idle.
 
-    No row is too late: one may extend a session or join two, and those it replaces are removed.
-    Spark's session windows can do neither that nor split a hot user, so the table is the state.
+    No row is too late, so no session is ever final, and Spark's session windows would write all
+    of them again for every batch. Here a batch appends only its own sessions to the table
+    `session_parts`. Those of different batches that touch are joined up as the table is compacted,
+    and by the job's `read`.
     """
-    spark = checkins.sparkSession
-    keys = ["user_id", "session_start"]
-    table = KeyedTable(spark, output.path("sessions"), _SESSION_SCHEMA, keys)
+    join_up = partial(_join_up, gap_seconds=gap_seconds)
+    path = output.path("session_parts")
+    parts = Table(checkins.sparkSession, path, _SESSION_SCHEMA, condense=join_up)
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        with pinned(spark, _stretches(batch, gap_seconds)) as new:
-            stored = table.read(matching=new.select("user_id").distinct())
-            changes = _join_up(stored, new, gap_seconds)
-            table.upsert(changes, write_id, delete=F.col("replaced"))
+        parts.append(join_up(_stretches(batch, gap_seconds)), write_id)
 
     timed = checkins.where(has("user_id", "check_in_time"))
     rows = timed.select("user_id", "check_in_time", "time_spent")
-    return StreamJob([output.each_batch(rows, "sessions", write, "append")], table.read)
+    query = output.each_batch(rows, "session_parts", write, "append")
+    return StreamJob([query], lambda: join_up(parts.read()))
 
 
 def _stretches(checkins: DataFrame, gap_seconds: int) -> DataFrame:
@@ -59,27 +60,23 @@ def _stretches(checkins: DataFrame, gap_seconds: int) -> DataFrame:
         F.max("check_in_time").alias("session_end"),
         F.count("*").alias("num_visits"),
         F.sum("time_spent").alias("total_time_spent"),
-    ).drop("period")
+    )
 
 
-def _join_up(stored: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that new stretches make or change, and as `replaced` those they swallow."""
-    parts = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    in_time = Window.partitionBy("user_id").orderBy("session_start", "is_new")
+def _join_up(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge the parts of a user's sessions that overlap or lie at most `gap_seconds` apart."""
+    in_time = Window.partitionBy("user_id").orderBy("session_start")
     busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = micros_between(busy_until, "session_start") > gap_seconds * MICROS
-    numbered = parts.withColumn("opens", opens).withColumn("outing", F.count_if("opens").over(in_time))
-
-    in_outing = Window.partitionBy("user_id", "outing").orderBy("session_start", "is_new")
-    whole = in_outing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = numbered.select(
-        "user_id",
-        "session_start",
-        "is_new",
-        F.max("session_end").over(whole).alias("session_end"),
-        F.sum("num_visits").over(whole).alias("num_visits"),
-        F.sum("total_time_spent").over(whole).alias("total_time_spent"),
-        F.bool_or("is_new").over(whole).alias("changed"),
-        (F.row_number().over(in_outing) > 1).alias("replaced"),
+    return (
+        parts.withColumn("opens", opens)
+        .withColumn("outing", F.count_if("opens").over(in_time))
+        .groupBy("user_id", "outing")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("num_visits").alias("num_visits"),
+            F.sum("total_time_spent").alias("total_time_spent"),
+        )
+        .drop("outing")
     )
-    return merged.where(F.col("changed") & ~(F.col("replaced") & F.col("is_new")))

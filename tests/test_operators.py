@@ -105,7 +105,7 @@ def test_previous_rows_are_found_across_pieces_and_copies(request, session, copi
         for key, members in grouped(skewed_rows()).items()
         for before, member in zip([(None, None), *members], members)
     ]
-    found = with_previous(rows, ["key"], ["place"], ["amount"])
+    found = with_previous(rows, ["key"], ["place"])
     assert_same(found.selectExpr("key", "place", "previous.place p", "previous.amount a"), expected)
 
 
