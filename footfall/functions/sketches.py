@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 # A HyperLogLog sketch with k registers has a relative standard error of 1.04 / sqrt(k).
 _ERROR_FACTOR = 1.04
 _LOG_REGISTERS = range(4, 22)
-# Spark's own estimator is the faster, but gives even the smallest group all its registers. From
-# this error up to the coarsest that it accepts, they take at most 416 bytes.
-_FIXED_SIZE_ERRORS = (0.05, 0.39)
 
 
 def distinct_sketch(column: str, relative_error: float) -> Column:
@@ -31,9 +28,11 @@ def distinct_sketch(column: str, relative_error: float) -> Column:
 
 
 def estimate_distinct(column: str, relative_error: float = 0.05) -> Column:
-    """Aggregate a column into the estimated number of its distinct values."""
-    if _FIXED_SIZE_ERRORS[0] <= relative_error <= _FIXED_SIZE_ERRORS[1]:
-        return F.approx_count_distinct(column, relative_error)
+    """Aggregate a column into the estimated number of its distinct values.
+
+    `approx_count_distinct` would shuffle hundreds of bytes for the smallest group, and take two
+    regulars whose hashes share a register for one person in every window in which they meet.
+    """
     return F.hll_sketch_estimate(distinct_sketch(column, relative_error))
 
 

@@ -2,12 +2,14 @@
 
 This is label propagation that raises bipartite modularity (Barber and Clark, 2009): users and
 locations take turns to join the community that they are tied to most beyond chance. Allowing for
-chance keeps a place that everybody visits from drawing everybody together.
+chance keeps a place that everybody visits from drawing everybody together. Single moves stall
+where a community has grown from two seeds, so whole communities then merge by the same rule (Liu
+and Murata, 2010).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import is_identified
@@ -43,8 +45,10 @@ class VisitGraph:
         (users, few_users), (locations, few_locations) = run_together(
             checkins.sparkSession, lambda: members("user"), lambda: members("location")
         )
-        # No table that a pass makes of one side is larger than the one measured here.
+        # No table that a pass makes of one side is larger than the one measured here, and there
+        # are no more communities than either side has members.
         self._is_small = {"user": few_users, "location": few_locations}
+        self._few_communities = few_users or few_locations
         self._users, self._strength = users.agg(F.count("*"), F.sum("user_strength")).first()
         self.ties = pin(self.attach(self.attach(pairs, "user", users), "location", locations))
 
@@ -52,6 +56,14 @@ class VisitGraph:
         """Give rows the one or two numbers that `members` holds for their user or location."""
         return look_up(rows, members, [f"{side}_id"], small=self._is_small[side])
 
+    def labelled_ties(self, users: DataFrame, locations: DataFrame) -> DataFrame:
+        """The ties with the `user_community` and `location_community` of their two ends."""
+        ties = self.ties
+        for side, members in [("user", users), ("location", locations)]:
+            community = F.col("community").alias(f"{side}_community")
+            ties = self.attach(ties, side, members.select(f"{side}_id", community))
+        return ties
+
     def user_communities(self, passes: int = PASSES) -> DataFrame:
         """`user_id`, `user_strength` and `community`, the hash of the location it grew from."""
         # A user starts at a favourite that is known to many, but not to everybody. Starting from
@@ -74,11 +86,57 @@ class VisitGraph:
             .groupBy(*member, "community")
             .agg(F.sum("tie").alias("tie"))
         )
-        options = look_up(towards, sizes, ["community"], small=self._is_small[other])
+        options = self._describe(towards, "community", sizes)
         by_chance = F.col(f"{side}_strength") / F.lit(self._strength) * F.col("size")
         best = first_per_group(options, member[:1], [by_chance - F.col("tie"), "community"])
         return pin(best.select(*member, "community"))
 
+    def merge_communities(self, users: DataFrame) -> DataFrame:
+        """The users after each community has joined the larger one that it gains most from."""
+        moves = self._mergers(self.labelled_ties(users, self.choose("location", users)))
+        # Twice, because the larger community may be moving as well.
+        for _ in range(2):
+            moved = self._describe(users, "community", moves)
+            users = moved.withColumn("community", F.coalesce("partner", "community")).drop("partner")
+        return pin(users)
+
+    def _mergers(self, labelled: DataFrame) -> DataFrame:
+        """Each `community` that would raise modularity by a merger, and its best `partner`."""
+
+        def seen_from(side: str) -> Column:
+            return F.struct(
+                F.col(f"{side}_community").alias("community"),
+                F.col(f"{_OTHER_SIDE[side]}_community").alias("partner"),
+                *[(F.col("tie") * int(end == side)).alias(f"from_{end}s") for end in _OTHER_SIDE],
+            )
+
+        between = pin(
+            labelled.select(F.inline(F.array(seen_from("user"), seen_from("location"))))
+            .groupBy("community", "partner")
+            .agg(*[F.sum(name).alias(name) for name in ("from_users", "from_locations")])
+        )
+        sizes = between.groupBy("community").agg(F.sum("from_users"), F.sum("from_locations"))
+        for role in ("community", "partner"):
+            named = sizes.toDF(role, f"{role}_users", f"{role}_locations")
+            between = self._describe(between, role, named)
+
+        def size(role: str) -> Column:
+            strength = F.col(f"{role}_users") + F.col(f"{role}_locations")
+            return F.struct(strength.alias("strength"), F.col(role).alias("name"))
+
+        def by_chance(role: str, other: str) -> Column:
+            return F.col(f"{role}_users") / F.lit(self._strength) * F.col(f"{other}_locations")
+
+        gain = F.col("from_users") - by_chance("community", "partner")
+        gain += F.col("from_locations") - by_chance("partner", "community")
+        offers = between.where((gain > 0) & (size("partner") > size("community")))
+        best = first_per_group(offers, ["community"], [F.desc(gain), "partner"])
+        return pin(best.select("community", "partner"))
+
+    def _describe(self, rows: DataFrame, key: str, communities: DataFrame) -> DataFrame:
+        """Give rows the one or two numbers that `communities` holds for the one named in `key`."""
+        return look_up(rows, communities, [key], small=self._few_communities)
+
 
 def find_communities(checkins: DataFrame, passes: int = PASSES) -> DataFrame:
     """Put every user and known location into one community, named after a location.
@@ -87,23 +145,21 @@ def find_communities(checkins: DataFrame, passes: int = PASSES) -> DataFrame:
     `visits_inside` its community.
     """
     graph = VisitGraph(checkins)
-    users = graph.user_communities(passes)
+    users = graph.merge_communities(graph.user_communities(passes))
     locations = graph.choose("location", users)
 
-    ties, ends = graph.ties, []
-    for side, members in [("user", users), ("location", locations)]:
-        community = F.col("community").alias(f"{side}_community")
-        ties = graph.attach(ties, side, members.select(f"{side}_id", community))
-        ends.append(
-            F.struct(
-                F.lit(side).alias("member_type"),
-                F.col(f"{side}_id").cast("string").alias("member_id"),
-                F.col(f"{side}_community").alias("community"),
-            )
+    ends = [
+        F.struct(
+            F.lit(side).alias("member_type"),
+            F.col(f"{side}_id").cast("string").alias("member_id"),
+            F.col(f"{side}_community").alias("community"),
         )
+        for side in _OTHER_SIDE
+    ]
     is_inside = F.col("user_community") == F.col("location_community")
     members = (
-        ties.select("visits", is_inside.alias("is_inside"), F.inline(F.array(*ends)))
+        graph.labelled_ties(users, locations)
+        .select("visits", is_inside.alias("is_inside"), F.inline(F.array(*ends)))
         .groupBy("member_type", "member_id", "community")
         .agg(
             F.sum("visits").alias("visits"),

@@ -142,7 +142,7 @@ class _ReportTables:
         table.upsert(rows, write_id, delete=F.col("window_start").isNull())
         if self._print_results:
             print_rows(rows.select(*table.schema.names), name)
-        if self._store:
+        if self._store is not None:
             keys = rows.select(*table.keys).distinct()
             present = keys.join(table.read(matching=keys), table.keys, "left")
             self._store.upsert(name, present.drop("window_start").withColumnsRenamed(STORE_NAMES))

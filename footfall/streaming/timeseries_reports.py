@@ -50,7 +50,8 @@ def start_timeseries_reports(
     `text_order_extremes` compares dwell as text. `rank_changed_groups` takes the `top_n` of each
     batch's changed groups, across windows, instead of the `top_n` of each window.
     """
-    points = points or PointFolder(output.path("points"))
+    if points is None:
+        points = PointFolder(output.path("points"))
     records = parse_stamped(output.follow(spark, topic, max_per_trigger))
     by_user = _start_statistics(records, output, windows, points, text_order_extremes)
     by_location = _start_locations(records, output, windows, points, top_n, rank_changed_groups)

@@ -168,8 +168,9 @@ def test_lateness_does_not_depend_on_where_batches_end(spark, run, output):
 def test_sliding_visitors_count_visits_exactly_and_users_closely(spark, data_dir):
     exact = run_sql(
         data_dir,
-        f"""SELECT date_trunc('minute', time_stamp) - to_minutes(back) AS start,
-                   start + INTERVAL 5 MINUTE, location_id, count(*), count(DISTINCT user_id)
+        f"""SELECT date_trunc('minute', time_stamp) - to_minutes(back),
+                   date_trunc('minute', time_stamp) + to_minutes(5 - back),
+                   location_id, count(*), count(DISTINCT user_id)
             FROM (SELECT *, unnest(range(5)) AS back FROM {sql.BY_SEND_TIME}) GROUP BY 1, 2, 3""",
     )
     found, exact = tuples(streams.stream_sliding_distinct_users(spark, data_dir)), tuples(exact)

@@ -83,7 +83,9 @@ def test_encoded_records_parse_back_to_themselves(spark, sample_dir):
     raw = encoded.selectExpr("0 partition_no", "checkin_id msg_offset", "binary(message) payload")
     parsed = parsing.parse_for_archive(raw).where("reason IS NULL")
     usable = is_identified("time_spent", "time_stamp") & ~F.col("location_id").contains(",")
-    original = read_checkins(spark, sample_dir).where(usable)
+    # A missing location and a coordinate that is NaN are both written as an empty field.
+    original = read_checkins(spark, sample_dir).fillna({"location_id": ""}).where(usable)
+    original = original.replace(float("nan"), None, ["latitude", "longitude"])
     assert_same(
         parsed.select("msg_offset", *parsing.STAMPED_FIELDS),
         tuples(original, "checkin_id", *parsing.STAMPED_FIELDS),

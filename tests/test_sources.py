@@ -92,7 +92,7 @@ def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, tmp_path
         def schema(self):
             return "value binary, partition int, offset bigint, timestamp timestamp"
 
-        def reader(self, *_):
+        def reader(self, schema, overwrite=False):
             return self
 
         simpleStreamReader = writer = reader
