@@ -14,6 +14,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_mounted(self) -> bool:
+        """Whether this is a local disk or a network mount, rather than HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

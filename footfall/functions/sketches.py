@@ -27,13 +27,22 @@ def distinct_sketch(column: str, relative_error: float) -> Column:
     return F.hll_sketch_agg(value, max(log_registers, _LOG_REGISTERS[0]))
 
 
+def sketch_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch, in whatever order they were added.
+
+    A sketch that has never been merged estimates from the history of its updates, which changes
+    with the order of rows. Merging it with itself leaves only the contents to go by.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimate_distinct(column: str, relative_error: float = 0.05) -> Column:
     """Aggregate a column into the estimated number of its distinct values.
 
     `approx_count_distinct` would shuffle hundreds of bytes for the smallest group, and take two
     regulars whose hashes share a register for one person in every window in which they meet.
     """
-    return F.hll_sketch_estimate(distinct_sketch(column, relative_error))
+    return sketch_estimate(distinct_sketch(column, relative_error))
 
 
 def frequent_values(column: str, most: int, tracked: int) -> Column:

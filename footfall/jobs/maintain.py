@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.checkins import has, is_identified
+from footfall.functions.checkins import is_identified
 from footfall.operators.ranking import first_per_group
+from footfall.operators.spans import on_same_days
 from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, Windows
 from footfall.reports.activity import daily_visitors
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
-from footfall.reports.points import (
-    STATISTICS_FIELDS,
-    distinct_user_points,
-    statistics_points,
-    top_location_points,
-)
-from footfall.reports.windowed import (
-    TOP_BY_SEND_TIME,
-    dwell_extremes,
-    dwell_measures,
-    user_dwell_statistics,
-    window_leaders,
-)
+from footfall.reports.windowed import dwell_extremes, dwell_measures
 from footfall.session import run_together
 from footfall.sinks.tables import KeyedTable, Table, WriteId
 from footfall.workspace import pin
@@ -32,7 +23,9 @@ _WINDOW_REPORT_SCHEMA = (
     "window_start timestamp, location_id string, visits bigint, avg_time_spent double, "
     "dwell_count bigint, total_time_spent bigint, min_time_spent int, max_time_spent int"
 )
-_EXTREMES_SCHEMA = "location_id string, max_time_spent int, min_time_spent int, written_at timestamp"
+_EXTREMES_SCHEMA = (
+    "location_id string, max_time_spent int, min_time_spent int, written_at timestamp"
+)
 
 
 def rebuild_reports(
@@ -87,7 +80,8 @@ def upsert_extremes(
 def publish_window_report(checkins: DataFrame, path: str, windows: Windows = BY_SEND_TIME) -> None:
     """Write visits and mean dwell per window and location, in a form that can be repaired."""
     table = KeyedTable(checkins.sparkSession, path, _WINDOW_REPORT_SCHEMA, _GROUP)
-    table.replace(_window_partials(checkins, windows).withColumn("avg_time_spent", mean_of_partials()))
+    partials = _window_partials(checkins, windows)
+    table.replace(partials.withColumn("avg_time_spent", mean_of_partials()))
 
 
 def repair_window_report(
@@ -95,13 +89,16 @@ def repair_window_report(
 ) -> DataFrame:
     """Add check-ins that a published report missed; return its changed groups, before and after.
 
-    Only those groups are written. A `repair_id` that has been applied before changes nothing.
+    Only their days are read, and only those groups written. A `repair_id` that has been applied
+    before changes nothing.
     """
     table = KeyedTable(late.sparkSession, path, _WINDOW_REPORT_SCHEMA, _GROUP)
     missed = pin(_window_partials(late, windows))
-    published = table.read(matching=missed.select(*_GROUP)).withColumn("before", F.col("visits"))
     repaired = pin(
-        published.unionByName(missed, allowMissingColumns=True)
+        table.read(matching=missed.select(*_GROUP))
+        .where(on_same_days(missed, "window_start"))
+        .withColumn("before", F.col("visits"))
+        .unionByName(missed, allowMissingColumns=True)
         .groupBy(*_GROUP)
         .agg(
             *merged_partials(),
@@ -124,44 +121,15 @@ def _window_partials(checkins: DataFrame, windows: Windows) -> DataFrame:
     return windows.aggregate(checkins.where(is_identified()), ["location_id"], *dwell_partials())
 
 
-def write_daily_report(checkins: DataFrame, path: str) -> DataFrame:
-    """Write `daily_visitors` partitioned by date, replacing the dates that occur; read it back."""
+def write_daily_report(checkins: DataFrame, path: str, since: date | None = None) -> DataFrame:
+    """Write `daily_visitors` partitioned by date, replacing the dates that occur; read it back.
+
+    Who is new at a location is judged by `checkins` alone. To bring only recent dates up to date,
+    pass the history too, and the first of those dates as `since`.
+    """
     report = daily_visitors(checkins)
+    if since is not None:
+        report = report.where(F.col("visit_date") >= since)
     table = Table(checkins.sparkSession, path, report.schema, partition_by="visit_date")
     table.replace_partitions(report)
     return table.read()
-
-
-def write_statistics_points(
-    checkins: DataFrame, folder: str, windows: Windows = BY_SEND_TIME
-) -> DataFrame:
-    """Write dwell statistics per user to a new folder as undated points, one per line."""
-    statistics = user_dwell_statistics(checkins.where(has("time_spent")), windows)
-    points = statistics_points(statistics, timed=False)
-    columns = [*_GROUP, "user_id", "series", *STATISTICS_FIELDS, "point"]
-    return _write_lines(points.select(*columns), folder)
-
-
-def write_location_points(
-    checkins: DataFrame,
-    folder: str,
-    windows: Windows = BY_SEND_TIME,
-    top_n: int = TOP_BY_SEND_TIME,
-) -> DataFrame:
-    """Write the users of every location, and each window's leaders, to a new folder as points.
-
-    The points have the series and times that the live job gives them, but exact values. Loaded
-    into its store, they fill an outage or overwrite the estimates.
-    """
-    measures = F.count("*").alias("num_visits"), F.count_distinct("user_id").alias("distinct_users")
-    groups = pin(windows.aggregate(checkins.where(is_identified()), ["location_id"], *measures))
-    leaders = window_leaders(groups, "num_visits", top_n)
-    columns = [*_GROUP, "series", "point"]
-    users = distinct_user_points(groups).select(*columns)
-    return _write_lines(users.unionByName(top_location_points(leaders).select(*columns)), folder)
-
-
-def _write_lines(points: DataFrame, folder: str) -> DataFrame:
-    points = pin(points)
-    points.select("point").write.text(folder)
-    return points

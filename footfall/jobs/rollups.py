@@ -1,25 +1,29 @@
-"""Stored summaries, and coarser reports that are answered from those alone."""
+"""Stored summaries, and coarser reports that are answered from those alone.
+
+Summaries merge, so their tables can grow one load of check-ins at a time. A load that is given a
+`load_id` is added to what is stored, once however often it is run; one without replaces it all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import DAY, HOUR, MINUTE, floor_time, utc_date
-from footfall.functions.sketches import distinct_sketch
+from footfall.functions.sketches import distinct_sketch, sketch_estimate
 from footfall.operators.windows import BY_ARRIVAL
-from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
-from footfall.sinks.tables import Table
+from footfall.reports.partials import MERGED_BY, dwell_partials, mean_of_partials, merged_partials
+from footfall.sinks.tables import KeyedTable, WriteId
 
 CLOCK_GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
-def store_dwell_partials(checkins: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` by mergeable dwell aggregates per arrival window; read it."""
+def store_dwell_partials(checkins: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
+    """Keep mergeable dwell aggregates per arrival window and location at `path`; read them."""
     located = checkins.where(has("location_id"))
     partials = BY_ARRIVAL.aggregate(located, ["location_id"], *dwell_partials())
-    return _stored(partials.drop("window_end"), path)
+    return _stored(partials.drop("window_end"), MERGED_BY, path, load_id)
 
 
 def roll_up_dwell(partials: DataFrame) -> DataFrame:
@@ -30,9 +34,9 @@ def roll_up_dwell(partials: DataFrame) -> DataFrame:
 
 
 def store_visitor_sketches(
-    checkins: DataFrame, path: str, relative_error: float = 0.012
+    checkins: DataFrame, path: str, load_id: str | None = None, relative_error: float = 0.012
 ) -> DataFrame:
-    """Replace the table at `path` by a sketch of the users per day and location; read it."""
+    """Keep a sketch of the users, and the visits, per day and location at `path`; read them."""
     days = (
         checkins.where(is_identified("check_in_time"))
         .groupBy(utc_date("check_in_time").alias("visit_date"), "location_id")
@@ -41,7 +45,7 @@ def store_visitor_sketches(
             F.count("*").alias("num_visits"),
         )
     )
-    return _stored(days, path)
+    return _stored(days, {"users": "hll_union_agg", "num_visits": "sum"}, path, load_id)
 
 
 def roll_up_visitors(sketches: DataFrame) -> DataFrame:
@@ -50,18 +54,27 @@ def roll_up_visitors(sketches: DataFrame) -> DataFrame:
     merged = _per_period(sketches, periods).agg(
         F.hll_union_agg("users").alias("users"), F.sum("num_visits").alias("num_visits")
     )
-    days = sketches.withColumnRenamed("visit_date", "period_start").withColumn("grain", F.lit("day"))
-    estimated = merged.unionByName(days).withColumn("users", F.hll_sketch_estimate("users"))
-    return estimated.withColumnRenamed("users", "distinct_users")
+    days = sketches.withColumn("grain", F.lit("day"))
+    return (
+        merged.unionByName(days.withColumnRenamed("visit_date", "period_start"))
+        .withColumn("users", sketch_estimate(F.col("users")))
+        .withColumnRenamed("users", "distinct_users")
+    )
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
+def _stored(
+    summaries: DataFrame, merged_by: dict[str, str], path: str, load_id: str | None
+) -> DataFrame:
+    keys = [name for name in summaries.columns if name not in merged_by]
+    table = KeyedTable(summaries.sparkSession, path, summaries.schema, keys, combine=merged_by)
+    if load_id is None:
+        table.replace(summaries)
+    else:
+        table.upsert(summaries, WriteId(f"load-{load_id}", 0))
     return table.read()
 
 
-def _per_period(summaries: DataFrame, periods: dict[str, Column]):
+def _per_period(summaries: DataFrame, periods: dict[str, Column]) -> GroupedData:
     """Group by every grain at once, so that the summaries are read and shuffled a single time."""
     grains = [
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))

@@ -96,8 +96,9 @@ class VisitGraph:
         moves = self._mergers(self.labelled_ties(users, self.choose("location", users)))
         # Twice, because the larger community may be moving as well.
         for _ in range(2):
-            moved = self._describe(users, "community", moves)
-            users = moved.withColumn("community", F.coalesce("partner", "community")).drop("partner")
+            joined = self._describe(users, "community", moves)
+            users = joined.withColumn("community", F.coalesce("partner", "community"))
+            users = users.drop("partner")
         return pin(users)
 
     def _mergers(self, labelled: DataFrame) -> DataFrame:

@@ -26,14 +26,14 @@ def forecast_visits(
     Check-ins from `first_day` on are only counted, as `actual_visits`, and never learned from.
     """
     day = F.col("day")
-    daily = pin(
-        checkins.where(has("check_in_time") & at_known_location())
-        .groupBy("location_id", F.datediff(utc_date("check_in_time"), F.lit(first_day)).alias("day"))
-        .count()
-    )
+    days_ahead = F.datediff(utc_date("check_in_time"), F.lit(first_day))
+    dated = checkins.where(has("check_in_time") & at_known_location())
+    daily = pin(dated.groupBy("location_id", days_ahead.alias("day")).count())
+
     fading = F.when(day < 0, F.pow(2.0, day / half_life_days))
+    faded = fading * F.col("count")
     faded_by_weekday = [
-        F.coalesce(F.sum(F.when(F.pmod(day, _WEEK) == weekday, fading * F.col("count"))), F.lit(0.0))
+        F.coalesce(F.sum(F.when(F.pmod(day, _WEEK) == weekday, faded)), F.lit(0.0))
         for weekday in range(_WEEK)
     ]
     calendar = daily.groupBy("day").agg(F.sum("count").alias("count"))
@@ -44,7 +44,7 @@ def forecast_visits(
     locations = daily.groupBy("location_id").agg(
         F.min(day).alias("first_seen"),
         F.array(*faded_by_weekday).alias("by_weekday"),
-        F.sum(fading * F.col("count")).alias("faded_visits"),
+        F.sum(faded).alias("faded_visits"),
         F.array(*actual).alias("actual"),
     )
     weekday, visits = day % _WEEK, F.col("faded_visits")

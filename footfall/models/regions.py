@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has_valid_position
@@ -26,72 +26,79 @@ def learn_regions(
     positions until a pass gains less than `tolerance`. They start from the best of several tries
     on one-degree cells, of which the globe has 65,341, so no pass is spent on a poor start.
     """
-    positions = checkins.where(has_valid_position()).groupBy("latitude", "longitude").count()
-    positions = pin(positions.withColumns(unit_vector(F.col("latitude"), F.col("longitude"))))
+    counted = pin(checkins.where(has_valid_position()).groupBy("latitude", "longitude").count())
+    positions = counted.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
     degree_cells = positions.groupBy(grid_index("latitude", 1), grid_index("longitude", 1))
-    cells = np.array(sorted(degree_cells.agg(*_weighted_sums()).collect())).reshape(-1, 6)[:, 2:]
+    cells = np.array(sorted(cell.sums for cell in degree_cells.agg(_weighted_sums()).collect()))
     if not len(cells):
         return _describe(positions, np.eye(1, 3))
 
     centres = _best_seeding(_directions(cells[:, 1:]), cells[:, 0], regions)
     passes = 0
     while True:
-        sums, spread, outlier = _assign(positions, centres)
-        used = sums[:, 0] > 0
-        if used.sum() < regions and outlier.gap > _SAME_POSITION:
-            centres = np.vstack([centres[used], outlier[1:]])
-            continue
-        centres, sums = centres[used], sums[used]
-        moved = _directions(sums[:, 1:])
-        gain = np.linalg.norm(sums[:, 1:], axis=1) @ ((moved - centres) ** 2).sum(axis=1)
+        centres, sums, spread = _assign(positions, centres)
+        if len(centres) < regions:
+            gap, *served_worst = _served_worst(positions, centres)
+            if gap > _SAME_POSITION:
+                centres = np.vstack([centres, served_worst])
+                continue
+        moved = _directions(sums)
+        gain = np.linalg.norm(sums, axis=1) @ ((moved - centres) ** 2).sum(axis=1)
         passes += 1
         if gain <= tolerance * spread + _SAME_POSITION or passes >= max_passes:
             return _describe(positions, centres)
         centres = moved
 
 
-def _weighted_sums() -> list[Column]:
+def _weighted_sums() -> Column:
+    """Aggregate positions into `sums`: their check-ins, then the sum of these along each axis."""
     weight = F.col("count")
-    return [F.sum(weight), *[F.sum(weight * F.col(axis)) for axis in _AXES]]
+    return F.array(F.sum(weight), *[F.sum(weight * F.col(axis)) for axis in _AXES]).alias("sums")
 
 
 def _with_nearest(positions: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add `region_no`, from 1, and the squared chord `gap`, which orders as the arc does."""
-    gaps = [
-        sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre)) for centre in centres.tolist()
-    ]
+
+    def gap(centre: list[float]) -> Column:
+        return sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre))
+
     least = F.array_min("gaps")
-    return positions.withColumn("gaps", F.array(*gaps)).withColumns(
+    return positions.withColumn("gaps", F.array(*map(gap, centres.tolist()))).withColumns(
         {"gap": least, "region_no": F.array_position("gaps", least).cast("int")}
     )
 
 
-def _assign(positions: DataFrame, centres: np.ndarray):
-    """Weight and vector sum per centre, the summed gaps, and the position served worst."""
-    summaries = (
+def _assign(positions: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The centres that have check-ins nearest to them, the vector sum of these, and all gaps."""
+    summaries = sorted(
         _with_nearest(positions, centres)
         .groupBy("region_no")
-        .agg(
-            F.array(*_weighted_sums()).alias("sums"),
-            F.sum(F.col("count") * F.col("gap")).alias("spread"),
-            F.max(F.struct("gap", *_AXES)).alias("outlier"),
-        )
+        .agg(_weighted_sums(), F.sum(F.col("count") * F.col("gap")).alias("spread"))
         .collect()
     )
-    sums = np.zeros((len(centres), 4))
-    for summary in summaries:
-        sums[summary.region_no - 1] = summary.sums
-    return sums, sum(row.spread for row in summaries), max(row.outlier for row in summaries)
+    used = centres[[summary.region_no - 1 for summary in summaries]]
+    sums = np.array([summary.sums[1:] for summary in summaries])
+    return used, sums, sum(summary.spread for summary in summaries)
+
+
+def _served_worst(positions: DataFrame, centres: np.ndarray) -> Row:
+    """The gap and the vector of the position that lies furthest from its centre."""
+    gaps = _with_nearest(positions, centres).select("gap", *_AXES)
+    return gaps.orderBy(*map(F.desc, gaps.columns)).first()
 
 
 def _describe(positions: DataFrame, centres: np.ndarray) -> DataFrame:
     x, y, z = centres.T
     latitudes, longitudes = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
     order = np.lexsort([latitudes, longitudes])
-    counts = _with_nearest(positions, centres[order]).groupBy("region_no")
-    return counts.agg(
-        F.element_at(F.lit(latitudes[order].tolist()), F.col("region_no")).alias("centre_latitude"),
-        F.element_at(F.lit(longitudes[order].tolist()), F.col("region_no")).alias("centre_longitude"),
+
+    def of_region(degrees: np.ndarray) -> Column:
+        return F.element_at(F.lit(degrees[order].tolist()), F.col("region_no"))
+
+    nearest = _with_nearest(positions, centres[order]).groupBy("region_no")
+    return nearest.agg(
+        of_region(latitudes).alias("centre_latitude"),
+        of_region(longitudes).alias("centre_longitude"),
         F.sum("count").alias("num_visits"),
     )
 

@@ -68,8 +68,8 @@ def aggregate_with(rows: DataFrame, keys: Sequence[str], value: str, rules: Aggr
         for batch in _merge_sorted(batches, keys, rules):
             yield _beside(batch.select(keys), result_fields, rules.result(_state_of(batch, keys)))
 
-    values = rows.select(*keys, value).dropna(subset=[value])
-    states = values.sortWithinPartitions(*keys).mapInArrow(before_shuffle, state_schema.toNullable())
+    values = rows.select(*keys, value).dropna(subset=[value]).sortWithinPartitions(*keys)
+    states = values.mapInArrow(before_shuffle, state_schema.toNullable())
     together = states.repartition(*keys).sortWithinPartitions(*keys)
     return together.mapInArrow(after_shuffle, result_schema.toNullable())
 

@@ -131,8 +131,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(links):
         # Large star: the larger neighbours of a node move to its smallest neighbour.
         lowest = links.groupBy(high.alias("low")).agg(F.min(low).alias("lowest"))
-        lifted = look_up(links, lowest, ["low"]).select(high, F.coalesce("lowest", low).alias("low"))
-        links = pin(lifted.distinct())
+        lifted = look_up(links, lowest, ["low"]).withColumn("low", F.coalesce("lowest", low))
+        links = pin(lifted.select(high, low).distinct())
         # Small star: a node and its smaller neighbours move to the smallest of them.
         lowest = links.groupBy(high).agg(F.min(low).alias("lowest"))
         mover = F.when(low == F.col("lowest"), high).otherwise(low).alias("high")

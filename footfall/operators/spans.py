@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY, period_number
 
 _MOST_SPANS = 32
+_MOST_DAYS = 10_000
 
 
 def on_same_days(rows: DataFrame, time: str) -> Column:
     """A filter that passes every `time` on a UTC day on which one of `rows` has it.
 
     It is made of a few ranges, so unlike a join it reaches the Parquet reader, which skips the
-    files of other times. Where the days are very scattered, the shortest gaps pass as well.
+    files of other times. Where the days are very scattered, the shortest gaps pass as well, and
+    where they are too many to list, everything does.
     """
     numbers = rows.select(period_number(time, DAY)).dropna().distinct()
-    days = sorted(day for (day,) in numbers.collect())
+    days = sorted(day for (day,) in numbers.take(_MOST_DAYS))
     if not days:
         return F.lit(False)
+    if len(days) == _MOST_DAYS:
+        return F.lit(True)
     gaps = [(day + 1, later) for day, later in zip(days, days[1:]) if later > day + 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
     edges = sorted([days[0], days[-1] + 1, *(edge for gap in widest for edge in gap)])

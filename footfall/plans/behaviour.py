@@ -116,7 +116,8 @@ WITH visits AS (
 )
 SELECT location_id, count(*) // 2 AS visits, max(present)::BIGINT AS peak_occupancy,
        first(instant ORDER BY present DESC, instant) AS peak_at
-FROM (SELECT *, sum(change) OVER (PARTITION BY location_id ORDER BY instant) AS present FROM changes)
+FROM (SELECT *, sum(change) OVER (PARTITION BY location_id ORDER BY instant) AS present
+      FROM changes)
 GROUP BY ALL
 """
 
@@ -162,7 +163,8 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 IMPOSSIBLE_TRAVEL_SQL = f"""
 WITH steps AS (
     SELECT *, lag(fixes) OVER (PARTITION BY user_id ORDER BY check_in_time, checkin_id) AS earlier
-    FROM (SELECT DISTINCT checkin_id, user_id, check_in_time, latitude, longitude FROM {sql.CHECKINS}
+    FROM (SELECT DISTINCT checkin_id, user_id, check_in_time, latitude, longitude
+          FROM {sql.CHECKINS}
           WHERE user_id IS NOT NULL AND check_in_time IS NOT NULL AND {sql.VALID_POSITION}) fixes
 )
 SELECT checkin_id, user_id, earlier.checkin_id AS previous_checkin_id,
@@ -206,7 +208,8 @@ WITH fixes AS (
 ), unplaced AS (
     SELECT checkin_id, latitude, longitude FROM fixes WHERE location_id IS NULL
 ), nearby AS (
-    SELECT checkin_id, location_id, {sql.distance_m("latitude", "longitude", "lat", "lon")} AS metres
+    SELECT checkin_id, location_id,
+           {sql.distance_m("latitude", "longitude", "lat", "lon")} AS metres
     FROM unplaced JOIN sites ON lat BETWEEN latitude - 0.002 AND latitude + 0.002
     WHERE metres <= 200
 )

@@ -62,6 +62,8 @@ def recommend_locations(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
     return recommend.recommend(read_checkins(spark, data_dir).where(_before(cutoff)))
 
 
-def forecast_location_visits(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_location_visits(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Predicted and actual visits per location on each day of the week from the cutoff."""
     return forecast.forecast_visits(read_checkins(spark, data_dir), cutoff)

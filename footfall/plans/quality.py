@@ -33,6 +33,21 @@ FROM (UNPIVOT hours ON COLUMNS(* EXCLUDE (period_start, arrivals)) INTO NAME def
 """
 
 
+def location_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location ids that look like other spellings of a busier id, and so split its visits."""
+    return quality.id_variants(read_checkins(spark, data_dir))
+
+
+LOCATION_ID_VARIANTS_SQL = """
+SELECT location_id, count(*) AS num_visits, first(location_id) OVER spellings AS usual_id,
+       max(count(*)) OVER spellings AS usual_visits
+FROM checkins WHERE location_id IS NOT NULL GROUP BY location_id
+WINDOW spellings AS (PARTITION BY lower(nfc_normalize(trim(location_id, ' ')))
+                     ORDER BY count(*) DESC, location_id)
+QUALIFY location_id <> usual_id
+"""
+
+
 def dwell_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check-ins whose dwell is far longer or shorter than is usual at their location."""
     return quality.unusual_dwell(read_checkins(spark, data_dir))

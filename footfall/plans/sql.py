@@ -97,7 +97,8 @@ FILE_RECORDS = """(
                  THEN replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"')
                       || regexp_replace(raw, '^"(?:[^"]|"")*"?', '')
                  ELSE raw END
-            FOR raw IN regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)] AS f,
+            FOR raw IN regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)
+           ] AS f,
            array_to_string(f, ',') AS message
     FROM checkin_file_lines
 )"""

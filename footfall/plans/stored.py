@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs import load, maintain, rollups
+from footfall.jobs import load, maintain, points, rollups
 from footfall.operators.windows import BY_SEND_TIME
 from footfall.plans import sql
 from footfall.reports.timing import arrives_late
@@ -32,8 +32,8 @@ def overwrite_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OVERWRITE_REPORT_TABLES_SQL = f"""
-SELECT unnest(['statistics', 'location_user_counts', 'top_n_locations']) AS table_name, window_start,
-       unnest([pairs, locations, locations]) AS row_count, locations
+SELECT unnest(['statistics', 'location_user_counts', 'top_n_locations']) AS table_name,
+       window_start, unnest([pairs, locations, locations]) AS row_count, locations
 FROM (SELECT window_start, count(DISTINCT (location_id, user_id)) AS pairs,
              count(DISTINCT location_id) AS locations
       FROM {sql.BY_SEND_TIME} GROUP BY 1)
@@ -75,7 +75,8 @@ def merge_checkin_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_CHECKIN_CORRECTIONS_SQL = f"""
 SELECT user_id, check_in_time, location_id, checkin_id, time_spent, time_stamp,
-       count(DISTINCT checkin_id) OVER (PARTITION BY user_id, check_in_time, location_id) AS versions
+       count(DISTINCT checkin_id) OVER (PARTITION BY user_id, check_in_time, location_id)
+           AS versions
 FROM {sql.CHECKINS}
 WHERE user_id IS NOT NULL AND check_in_time IS NOT NULL AND location_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id, check_in_time, location_id
@@ -104,13 +105,13 @@ GROUP BY ALL HAVING bool_or(late)
 def render_statistics_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write dwell statistics per user as line-protocol text, and return them with their lines."""
     folder = f"{scratch(spark, 'points').path}/lines"
-    return maintain.write_statistics_points(read_checkins(spark, data_dir), folder)
+    return points.write_statistics_points(read_checkins(spark, data_dir), folder)
 
 
 def render_location_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write exact users per location and each window's top two as dated line-protocol points."""
     folder = f"{scratch(spark, 'points').path}/lines"
-    return maintain.write_location_points(read_checkins(spark, data_dir), folder)
+    return points.write_location_points(read_checkins(spark, data_dir), folder)
 
 
 RENDER_LOCATION_POINTS_SQL = rf"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,9 @@ def _output(spark: SparkSession, interval_seconds: float | None = None) -> Outpu
     return Output(scratch(spark, "stream").path, interval_seconds)
 
 
-def _replayed(spark: SparkSession, data_dir: str, columns: list[str], start, **options) -> DataFrame:
+def _replayed(
+    spark: SparkSession, data_dir: str, columns: list[str], start: Callable, **options
+) -> DataFrame:
     """Stream columns of the check-ins, in several batches, through the job that `start` starts."""
     with replay_table(spark, data_dir, "checkins", columns) as checkins:
         return start(checkins, _output(spark), **options).wait()
@@ -50,7 +53,8 @@ WITH records AS (
            max(time_spent) AS max_time_spent, min(time_spent) AS min_time_spent
     FROM records GROUP BY ALL
     UNION ALL BY NAME
-    SELECT 'mean' AS report, location_id AS row_key, window_start, avg(time_spent) AS mean_time_spent
+    SELECT 'mean' AS report, location_id AS row_key, window_start,
+           avg(time_spent) AS mean_time_spent
     FROM records GROUP BY ALL
     UNION ALL BY NAME
     SELECT 'location_user_counts' AS report, location_id || '-' || user_id AS row_key, window_start,
@@ -73,7 +77,7 @@ def timeseries_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_wall_clock_reports(
     spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """The reports of the plain topic by the processing clock; waits for the last window to close."""
+    """The reports of the plain topic by the processing clock, once its last window has closed."""
     topic, output = _topic(data_dir, "plain"), _output(spark, interval_seconds=0.5)
     job = wall_clock.start_wall_clock_reports(spark, topic, output, window_seconds)
     return wall_clock.stop_when_silent(job, window_seconds)
@@ -213,9 +217,8 @@ def stream_rate_limited_catchup(
 def stream_archive_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each stamped message landed: typed in the archive, or in quarantine."""
     landed = landing.start_archive(spark, _topic(data_dir, "stamped"), _output(spark)).wait()
-    return landed.select(
-        *MESSAGE_ID, "destination", "user_id", "location_id", "time_spent", "time_stamp", "send_date"
-    )
+    fields = ["user_id", "location_id", "time_spent", "time_stamp", "send_date"]
+    return landed.select(*MESSAGE_ID, "destination", *fields)
 
 
 STREAM_ARCHIVE_CHECKINS_SQL = f"""

@@ -114,8 +114,8 @@ def top_changed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CHANGED_GROUPS_SQL = f"""
 WITH running AS (
     SELECT {sql.window_of("arrived_at")} AS trigger_start, window_start, location_id,
-           sum(count(*)) OVER (PARTITION BY window_start, location_id ORDER BY trigger_start)::BIGINT
-               AS num_visits
+           sum(count(*)) OVER (PARTITION BY window_start, location_id
+                               ORDER BY trigger_start)::BIGINT AS num_visits
     FROM {sql.BY_SEND_TIME} GROUP BY 1, 2, 3
 )
 SELECT trigger_start,
@@ -144,7 +144,7 @@ FROM (SELECT *, unnest(range(6)) AS back FROM {sql.BY_ARRIVAL}) GROUP BY 1, 2, 3
 
 
 def custom_dwell_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geometric mean of positive dwell per location and arrival window, as a custom aggregate."""
+    """The geometric mean of positive dwell per location and arrival window, by custom rules."""
     positive = read_checkins(spark, data_dir).where(F.col("time_spent") > 0)
     means = windowed.custom_dwell(positive, GEOMETRIC_MEAN)
     return means.withColumnRenamed("value_count", "dwell_count")
@@ -159,7 +159,8 @@ FROM {sql.BY_ARRIVAL} WHERE time_spent > 0 GROUP BY ALL
 
 def custom_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest locations that hold half of each arrival window's visits, as custom logic."""
-    return leaders.process_whole_windows(read_checkins(spark, data_dir), leaders.fewest_holding(0.5))
+    checkins = read_checkins(spark, data_dir)
+    return leaders.process_whole_windows(checkins, leaders.fewest_holding(0.5))
 
 
 CUSTOM_WINDOW_LEADERS_SQL = f"""
@@ -196,7 +197,8 @@ def top_location_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_LOCATION_STREAKS_SQL = f"""
 SELECT location_id, min(window_start) AS streak_start, max(window_end) AS streak_end,
        count(*) AS windows, min(top_rank) AS best_rank, sum(counts)::BIGINT AS visits
-FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY location_id ORDER BY window_start) AS run
+FROM (SELECT *, count(*) FILTER (breaks)
+                    OVER (PARTITION BY location_id ORDER BY window_start) AS run
       FROM (SELECT *, window_start > lag(window_end)
                           OVER (PARTITION BY location_id ORDER BY window_start) AS breaks
             FROM ({TOP_LOCATIONS_PER_WINDOW_SQL})))

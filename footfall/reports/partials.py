@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The aggregate by which each of the partials is merged.
+MERGED_BY = {
+    "visits": "sum",
+    "dwell_count": "sum",
+    "total_time_spent": "sum",
+    "min_time_spent": "min",
+    "max_time_spent": "max",
+}
+
 
 def dwell_partials() -> list[Column]:
     """Aggregate check-ins. A mean cannot be merged, so its sum and count stand in for it."""
@@ -19,13 +28,7 @@ def dwell_partials() -> list[Column]:
 
 def merged_partials() -> list[Column]:
     """Aggregate rows of `dwell_partials` into one of the same form."""
-    return [
-        F.sum("visits").alias("visits"),
-        F.sum("dwell_count").alias("dwell_count"),
-        F.sum("total_time_spent").alias("total_time_spent"),
-        F.min("min_time_spent").alias("min_time_spent"),
-        F.max("max_time_spent").alias("max_time_spent"),
-    ]
+    return [F.call_function(how, F.col(name)).alias(name) for name, how in MERGED_BY.items()]
 
 
 def mean_of_partials() -> Column:

@@ -55,7 +55,8 @@ def location_positions(checkins: DataFrame) -> DataFrame:
     """Where each known location lies: the medians of its coordinates, which strays do not move."""
     known = checkins.where(has_valid_position() & at_known_location())
     fixes = known.select("checkin_id", "location_id", *POSITION).distinct()
-    readings = fixes.select("location_id", F.posexplode(F.array(*POSITION)).alias("axis", "degrees"))
+    axes = F.posexplode(F.array(*POSITION)).alias("axis", "degrees")
+    readings = fixes.select("location_id", axes)
     medians = exact_percentiles(readings, ["location_id", "axis"], "degrees", {"median": 50})
     return medians.groupBy("location_id").agg(
         *[

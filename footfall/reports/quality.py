@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,37 @@ def _defects() -> dict[str, Column]:
     }
 
 
+def id_variants(checkins: DataFrame) -> DataFrame:
+    """The location ids that differ from a busier `usual_id` only in case, padding or Unicode form.
+
+    Reports compare ids exactly, so each of these takes its visits away from the place it most
+    likely means. Of equally busy spellings, the smallest is taken for the usual one.
+    """
+    ids = checkins.where(has("location_id")).groupBy("location_id")
+    plain_form = F.arrow_udf(_fold_spelling, "string")(F.trim("location_id"))
+    spellings = pin(ids.agg(F.count("*").alias("num_visits")).withColumn("plain_form", plain_form))
+    busiest = F.min(F.struct(-F.col("num_visits"), "location_id")).location_id
+    usual = pin(
+        spellings.groupBy("plain_form")
+        .agg(
+            busiest.alias("usual_id"),
+            F.max("num_visits").alias("usual_visits"),
+            F.count("*").alias("spellings"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        look_up(spellings, usual, ["plain_form"], "inner")
+        .where(F.col("location_id") != F.col("usual_id"))
+        .select("location_id", "num_visits", "usual_id", "usual_visits")
+    )
+
+
+def _fold_spelling(ids: pa.Array) -> pa.Array:
+    # Spark has no Unicode normalisation of its own.
+    return pc.utf8_lower(pc.utf8_normalize(ids, "NFD"))
+
+
 def unusual_dwell(checkins: DataFrame, least_visits: int = 20) -> DataFrame:
     """The check-ins whose dwell is far outside what is usual at their location.
 

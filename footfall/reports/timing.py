@@ -56,12 +56,12 @@ def losses_by_delay(
     checkins: DataFrame, windows: Windows = BY_SEND_TIME, delays: Sequence[int] = CANDIDATE_DELAYS
 ) -> DataFrame:
     """For each allowed delay, the rows it would drop and the groups it would spoil or lose."""
-    late = [f"late_{place}" for place in range(len(delays))]
+    late = {f"late_{place}": delay for place, delay in enumerate(delays)}
     groups = windows.aggregate(
         checkins.where(is_identified()),
         ["location_id"],
         F.count("*").alias("visits"),
-        *[F.count_if(arrives_late(windows, delay)).alias(name) for name, delay in zip(late, delays)],
+        *[F.count_if(arrives_late(windows, delay)).alias(name) for name, delay in late.items()],
     )
     losses = [
         F.struct(
@@ -71,7 +71,7 @@ def losses_by_delay(
             F.count_if(F.col(name) > 0).alias("affected_groups"),
             F.count_if(F.col(name) == F.col("visits")).alias("lost_groups"),
         )
-        for name, delay in zip(late, delays)
+        for name, delay in late.items()
     ]
     return groups.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
 

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 MIN_PIECE_ROWS = "spark.footfall.minPieceRows"
 MAX_BROADCAST_BYTES = "spark.footfall.maxBroadcastBytes"
 
+# Otherwise every stream gets a class loader of its own, and compiles all generated code again.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,9 +22,8 @@ _SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    # Streams and iterations then reuse generated code instead of compiling it again and again.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    **SHARED_CODE,
 }
 
 

@@ -41,6 +41,7 @@ class Table:
     """
 
     max_folders = 16
+    settled_bytes = 1 << 30
 
     def __init__(
         self,
@@ -166,15 +167,22 @@ class Table:
         An older folder joins only when the newer ones together come near its size, so over the
         life of a stream a row is rewritten a logarithmic number of times.
         """
-        if len(folders) < self.max_folders:
+        older = [folder for folder in folders if not self._is_settled(folder)]
+        if len(older) < self.max_folders:
             return folders
-        first = len(folders) - 2
-        while first and folders[first - 1]["bytes"] <= 2 * sum(f["bytes"] for f in folders[first:]):
-            first -= 1
-        merged = self._merge(self._scan(folders[first:]))
-        if first == 0:
+        newest = [older.pop(), older.pop()]
+        while older and older[-1]["bytes"] <= 2 * sum(folder["bytes"] for folder in newest):
+            newest.append(older.pop())
+        merged = self._merge(self._scan(newest))
+        if not older:
+            # No earlier row is left that a deletion would have to hide.
             merged = merged.where(~F.col(_DELETED))
-        return [*folders[:first], self._new_folder(merged)]
+        return [*(folder for folder in folders if folder not in newest), self._new_folder(merged)]
+
+    def _is_settled(self, folder: dict) -> bool:
+        """Whether the folder is large, and merging it again would do nothing but copy it."""
+        is_plain = self._condense is None and not self.partition_by
+        return is_plain and folder["bytes"] >= self.settled_bytes
 
     def _tidy_up(self, keep: list[dict]) -> None:
         """Remove what this object has written that the last two versions no longer need."""
@@ -217,10 +225,16 @@ class KeyedTable(Table):
         deleted = None if delete is None else delete.eqNullSafe(True)
         return self._write(self._stored(rows, deleted), write_id, "append")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those equal to a row of `matching`, which has some or all of the keys."""
+    def read(self, matching: DataFrame | None = None, since: Column | None = None) -> DataFrame:
+        """All rows, or those equal to a row of `matching`, which has some or all of the keys.
+
+        `since` is a least value for the first column of `newest_by`. Files that hold only older
+        rows are then skipped.
+        """
         folders = self._manifest()["folders"]
         stored = self._scan(folders)
+        if since is not None:
+            stored = stored.where(F.col(self.newest_by[0]) >= since)
         if matching is not None:
             if not set(matching.columns) <= set(self.keys):
                 raise ValueError(f"{matching.columns} are not among the keys {self.keys}")
@@ -245,6 +259,9 @@ class KeyedTable(Table):
         schema = self.schema.simpleString()
         return dict(schema=schema, keys=self.keys, newest_by=self.newest_by, combine=self.combine)
 
+    def _is_settled(self, folder: dict) -> bool:
+        return False
+
     def _newest_first(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.newest_by, _VERSION]))
 

@@ -89,7 +89,8 @@ def replay_limited(rows: DataFrame, order: Sequence[str], max_rows: int, spool:
         new = pin(look_up(new, copied, ["_source"], "left_anti").select(*new.columns))
 
     draft = files.new_folder(spool, "delivery").path
-    ordered = _in_ranges(new, order, _files_per_batch(spark, new.count())).sortWithinPartitions(*order)
+    ranges = _files_per_batch(spark, new.count())
+    ordered = _in_ranges(new, order, ranges).sortWithinPartitions(*order)
     ordered.write.option("maxRecordsPerFile", max_rows // per_batch).mode("append").parquet(draft)
     _date_files_by_name(spark, draft)
     files.rename(draft, f"{draft}.ready")

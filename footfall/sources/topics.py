@@ -47,7 +47,7 @@ class FolderTopic:
         way = "direct" if max_per_trigger is None else "limited"
         files = FileSystem(spark, reader_folder)
         if set(files.names_in(reader_folder)) - {way}:
-            raise ValueError(f"cannot add or remove the rate limit of the reader in {reader_folder}")
+            raise ValueError(f"cannot add or remove the rate limit of the reader {reader_folder}")
         files.make_folder(f"{reader_folder}/{way}")
         if max_per_trigger is None:
             return stream_parquet(spark, self.path, MESSAGE_SCHEMA)

@@ -31,6 +31,8 @@ REPORT_COLUMNS = {
 # What the tables of an external keyed store call these columns.
 STORE_NAMES = {"max_time_spent": "max", "min_time_spent": "min", "mean_time_spent": "mean"}
 
+_LEADERS = "top_n_locations"
+
 
 def report_groups(records: DataFrame, windows: Windows) -> DataFrame:
     """Measures per window and `row_key`, which is a location or, if `is_pair`, a user there.
@@ -88,6 +90,8 @@ def start_keyed_reports(
 
 
 class _ReportTables:
+    """The four tables of the job, and the writing of a batch's changed groups to them."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -107,7 +111,7 @@ class _ReportTables:
                 f"{columns}, window_start timestamp",
                 keys=columns.split()[:1],
                 # A displaced leader falls back to an earlier window, so there the last write wins.
-                newest_by=[] if name == "top_n_locations" else ["window_start"],
+                newest_by=[] if name == _LEADERS else ["window_start"],
             )
             for name, columns in REPORT_COLUMNS.items()
         }
@@ -126,23 +130,38 @@ class _ReportTables:
                 lambda: self._upsert_leaders(locations, write_id),
             )
 
+    def _upsert(self, name: str, changed: DataFrame, write_id: WriteId) -> None:
+        table = self._tables[name]
+        table.upsert(changed, write_id)
+        self._print(name, changed)
+        if self._store is not None:
+            # In the store the last write wins, so a revised old window must not be sent as it is.
+            oldest = changed.agg(F.min(F.unix_seconds("window_start"))).first()[0]
+            if oldest is not None:
+                since = F.timestamp_seconds(F.lit(oldest))
+                self._send(name, table.read(matching=changed.select(*table.keys), since=since))
+
     def _upsert_leaders(self, locations: DataFrame, write_id: WriteId) -> None:
-        """Give each location that leads, or led, a changed window the latest window it leads."""
+        """Give each location that leads, or led, a changed window the latest window it leads.
+
+        One that no longer leads any is removed; the store, which cannot delete, gets a null count.
+        """
+        table = self._tables[_LEADERS]
         self._board.table.upsert(self._board.revised(locations), write_id)
-        leaders = self._board.table.read().select("location_id", "counts", "window_start")
-        listed = leaders.unionByName(self._tables["top_n_locations"].read())
+        leaders = self._board.table.read().select(*table.schema.names)
         changed_windows = locations.select("window_start").distinct()
-        touched = listed.join(changed_windows, "window_start").select("location_id").distinct()
+        listed = leaders.unionByName(table.read()).join(changed_windows, "window_start")
         latest = first_per_group(leaders, ["location_id"], [F.desc("window_start")])
-        self._upsert("top_n_locations", touched.join(latest, "location_id", "left"), write_id)
+        revised = listed.select("location_id").distinct().join(latest, "location_id", "left")
+        # The store comes first: once the table is written, a repeated batch sees nobody displaced.
+        if self._store is not None:
+            self._send(_LEADERS, revised)
+        table.upsert(revised, write_id, delete=F.col("window_start").isNull())
+        self._print(_LEADERS, revised)
 
-    def _upsert(self, name: str, rows: DataFrame, write_id: WriteId) -> None:
-        """A row without a window removes its key; the store, which cannot delete, gets nulls."""
-        table = self._tables[name]
-        table.upsert(rows, write_id, delete=F.col("window_start").isNull())
+    def _send(self, name: str, rows: DataFrame) -> None:
+        self._store.upsert(name, rows.drop("window_start").withColumnsRenamed(STORE_NAMES))
+
+    def _print(self, name: str, rows: DataFrame) -> None:
         if self._print_results:
-            print_rows(rows.select(*table.schema.names), name)
-        if self._store is not None:
-            keys = rows.select(*table.keys).distinct()
-            present = keys.join(table.read(matching=keys), table.keys, "left")
-            self._store.upsert(name, present.drop("window_start").withColumnsRenamed(STORE_NAMES))
+            print_rows(rows.select(*self._tables[name].schema.names), name)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.session import default_settings
+from footfall.filesystem import FileSystem
+from footfall.session import SHARED_CODE, default_settings
 from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.sources.topics import Topic
 
@@ -20,6 +21,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted folder, Spark's usual way of saving progress starts several processes for each file.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 0.05
 
 
@@ -71,7 +79,8 @@ class Output:
         path = self.path(name)
         writer = stream.writeStream.format("parquet").option("path", path)
         query = self._start(stream, name, writer.partitionBy(*partition_by))
-        return StreamJob([query], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+        reader = stream.sparkSession.read.schema(stream.schema)
+        return StreamJob([query], lambda: reader.parquet(path))
 
     def keep_current(self, updates: DataFrame, name: str, keys: Sequence[str]) -> StreamJob:
         """Upsert the groups that each batch changes into the keyed table `name`."""
@@ -83,8 +92,12 @@ class Output:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_seconds:f} seconds")
-        with default_settings(stream.sparkSession, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
+        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
+        settings = _STATE_SETTINGS | SHARED_CODE
+        if FileSystem(stream.sparkSession, self.folder).is_mounted():
+            settings |= _MOUNTED_FOLDER_SETTINGS
+        with default_settings(stream.sparkSession, settings):
+            return writer.queryName(self.path(name)).start()
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import MINUTE, add_seconds, period_number, utc_date
-from footfall.functions.sketches import distinct_sketch
+from footfall.functions.sketches import distinct_sketch, sketch_estimate
 from footfall.operators.windows import BY_ARRIVAL, BY_SEND_TIME, Windows
 from footfall.reports.windowed import identified_visits, pair_visits
 from footfall.sinks.tables import KeyedTable, WriteId
@@ -74,7 +74,7 @@ def start_sliding_visitors(
             table.read().withColumnRenamed("window_start", windows.clock),
             ["location_id"],
             F.sum("num_visits").alias("num_visits"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("distinct_users"),
+            sketch_estimate(F.hll_union_agg("users")).alias("distinct_users"),
         )
 
     identified = checkins.where(is_identified()).select("user_id", "location_id", windows.clock)

@@ -12,6 +12,7 @@ from footfall.filesystem import FileSystem, OwnPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ONE_MACHINE = ("local", "local-cluster")
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master != "local" and not context.master.startswith("local["):
+    if context.master.partition("[")[0] not in _ONE_MACHINE:
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 from datetime import datetime, timedelta
+from math import nan
 from random import Random
 
 from tests.support import at, message
@@ -20,9 +21,13 @@ LOCATIONS = [
 USERS = [-5, -1, 0, 1, 2, 3, 5, 9, 10, 11, 2**31 - 1]
 DWELLS = [-35, -4, 0, 1, 2, 9, 10, 60, 100, 120, 1440, 1441, 2**31 - 1]
 SPOTS = [(48.2, 16.37), (-0.004, 0.003), (-17.1, 179.9995), (-17.1, -179.9995), (89.9995, 40.0)]
-ODD_POSITIONS = [(0.0, 0.0), (None, 3.0), (3.0, None), (float("nan"), 1.0), (91.0, 0.0), (5.0, 999.0)]
+ODD_POSITIONS = [(0.0, 0.0), (None, 3.0), (3.0, None), (nan, 1.0), (91.0, 0.0), (5.0, 999.0)]
+ODD_TIMES = [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 5)]
 
-INTEGER_TEXTS = ["", " 7", "7 ", "+7", "-7", "007", "7.0", "2147483648", "-2147483648", "n/a", "\u0667"]
+INTEGER_TEXTS = [
+    *["", " 7", "7 ", "+7", "-7", "007", "7.0"],
+    *["2147483648", "-2147483648", "n/a", "\u0667"],
+]
 NUMBER_TEXTS = [
     *["", " 1.5 ", "1.", ".5", ".", "-4.2e-4", "1E7", "1e", "NaN", "nan", "-Infinity", "inf"],
     *["1d", "0x1p3", "1.5N", "\t1", "1e999", "1_0"],
@@ -63,7 +68,7 @@ def awkward_tables() -> dict[str, list[dict]]:
                 "counts": random.choice([None, 77]),
                 "written_at": random.choice(written),
             }
-            for key in sorted({f"{location}-{user}" for location in LOCATIONS for user in USERS[::2]})
+            for key in sorted({f"{place}-{user}" for place in LOCATIONS for user in USERS[::2]})
         ],
     }
 
@@ -80,18 +85,16 @@ def _checkins(random: Random) -> list[dict]:
         lag = _mostly(random, random.random(), [-2, 10, 20, 45, 400], 0.2)
         made = datetime(2024, 2, 12) + timedelta(hours=random.randint(-450, 170))
         made += _mostly(random, timedelta(), [timedelta(microseconds=1), timedelta(minutes=9)], 0.3)
-        latitude, longitude = random.choice(SPOTS)
+        spot = random.choice(SPOTS)
         scatter = random.choice([0, 0.0004, 0.02])
-        position = [round(mid + random.uniform(-scatter, scatter), 7) for mid in (latitude, longitude)]
+        position = [round(mid + random.uniform(-scatter, scatter), 7) for mid in spot]
         latitude, longitude = _mostly(random, position, ODD_POSITIONS)
         others = [*LOCATIONS, None, "0", f"rare {number % 90}", f"rare {number % 70}"]
         rows.append(
             {
                 "checkin_id": number,
                 "user_id": _mostly(random, 7, [*USERS, 2**40, None], 0.67),
-                "check_in_time": _mostly(
-                    random, made, [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 5)]
-                ),
+                "check_in_time": _mostly(random, made, ODD_TIMES),
                 "latitude": latitude,
                 "longitude": longitude,
                 "location_id": _mostly(random, "hub", others, 0.67),
@@ -101,7 +104,7 @@ def _checkins(random: Random) -> list[dict]:
             }
         )
     corrections = [
-        {**row, "checkin_id": 5000 + n, "time_spent": random.choice([None, 33]), "time_stamp": stamp}
+        dict(row, checkin_id=5000 + n, time_spent=random.choice([None, 33]), time_stamp=stamp)
         for n, row in enumerate(random.choices(rows[:60], k=120))
         for stamp in [random.choice([None, row["time_stamp"], at(-5)])]
     ]
@@ -137,7 +140,8 @@ def _messages(random: Random, stamped: bool) -> list[dict]:
             fields.append(_mostly(random, str(at(seconds - random.random())), SEND_TIME_TEXTS, 0.2))
         payload = ",".join(_with_odd_length(random, fields)).encode()
         earlier = random.choice(rows)["payload"] if rows else None
-        odd = [None, b"", HEADER.encode(), payload + b"\xff", payload + b"\n", b"\xed\xa0\x80", earlier]
+        damaged = [payload + b"\xff", payload + b"\n", b"\xed\xa0\x80"]
+        odd = [None, b"", HEADER.encode(), *damaged, earlier]
         partition = random.choice([0, 0, 1, 7])
         offsets[partition] += _mostly(random, 1, [2, 3, 64, 65, 200], 0.05)
         position = {"partition_no": partition, "msg_offset": offsets[partition]}
@@ -150,7 +154,8 @@ def _file_lines(random: Random) -> list[dict]:
         text = io.StringIO()
         writer = csv.writer(text, quoting=quoting, lineterminator="")
         writer.writerow(_with_odd_length(random, _fields(random)))
-        odd = ["", HEADER, '"user",x', '"us"er', '1,t,1,1,"open,5', '1,t,1,1,a"b,5', '""', '"', ",,,,,"]
+        odd_quotes = ['"user",x', '"us"er', '1,t,1,1,"open,5', '1,t,1,1,a"b,5', '""', '"']
+        odd = ["", HEADER, *odd_quotes, ",,,,,"]
         return _mostly(random, text.getvalue(), odd)
 
     files = {

@@ -36,7 +36,7 @@ def at(seconds: float) -> datetime:
 
 
 def checkin(location: str | None, seconds: float = 0, **others) -> dict:
-    """A check-in of user 1 that is made, sent and received at one instant, unless told otherwise."""
+    """A check-in of user 1, made, sent and received at one instant, unless told otherwise."""
     clocks = dict.fromkeys(["check_in_time", "time_stamp", "arrived_at"], at(seconds))
     return {"user_id": 1, "location_id": location, "time_spent": 10, **clocks, **others}
 
@@ -126,11 +126,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with instants as UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = [
-        (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in (table.select(columns) if columns else table).columns
-    ]
-    return _in_order(zip(*values))
+    chosen = table.select(columns) if columns else table
+    return _in_order(zip(*map(plain_values, chosen.columns)))
+
+
+def plain_values(column: pa.ChunkedArray) -> list:
+    """The values as Python objects, with instants as UTC times."""
+    is_instant = pa.types.is_timestamp(column.type)
+    return (column.cast(pa.timestamp("us")) if is_instant else column).to_pylist()
 
 
 def assert_same(actual: DataFrame | list[tuple], expected: pa.Table | Iterable[tuple]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.windows import Windows
 from footfall.plans import sql, streams
-from footfall.sinks.tables import open_table
+from footfall.sinks.tables import Table, open_table
 from footfall.sources.replay import stream_parquet
 from footfall.streaming import landing, leaders, users, visits
 from footfall.streaming.runner import Output
@@ -58,16 +58,19 @@ def run(spark, inbox, output):
         (visits.start_unique_daily_visits, streams.STREAM_DEDUP_VISITS_SQL),
         (visits.start_surge_alerts, streams.STREAM_SURGE_ALERTS_SQL),
         (leaders.start_window_leaders, streams.STREAM_TOP_LOCATIONS_SQL),
+        (leaders.start_closed_leaders, streams.STREAM_CLOSED_WINDOW_LEADERS_SQL),
         (users.start_sessions, streams.STREAM_USER_SESSIONS_SQL),
         (users.start_last_locations, streams.STREAM_USER_LAST_LOCATION_SQL),
         (landing.start_late_row_split, streams.STREAM_LATE_ROWS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_restart_that_repeats_a_batch_changes_nothing(spark, run, output, awkward_dir, start, statement):
+def test_a_restart_that_repeats_a_batch_changes_nothing(
+    spark, run, output, awkward_dir, start, statement
+):
     tables = awkward_tables()
     rows, options = tables["checkins"], {}
-    if start is landing.start_late_row_split:
+    if start in (landing.start_late_row_split, leaders.start_closed_leaders):
         rows.sort(key=lambda row: row["arrived_at"])
     if start is visits.start_user_counts:
         options["initial"] = frame(spark, "stored_user_counts", tables["stored_user_counts"])
@@ -123,7 +126,8 @@ def test_closed_windows_hold_all_rows_that_came_in_time(spark, data_dir):
 def test_a_late_row_displaces_a_leader(run):
     first = [checkin("a")] * 3 + [checkin("b")] * 2 + [checkin("c")] * 2 + [checkin("z", HOUR)]
     columns = "top_rank", "location_id", "num_visits"
-    assert tuples(run(leaders.start_window_leaders, first), *columns) == [(1, "a", 3), (1, "z", 1), (2, "b", 2)]
+    before = run(leaders.start_window_leaders, first)
+    assert tuples(before, *columns) == [(1, "a", 3), (1, "z", 1), (2, "b", 2)]
     revised = run(leaders.start_window_leaders, [checkin("c")] * 2)
     assert tuples(revised, *columns) == [(1, "c", 4), (1, "z", 1), (2, "a", 3)]
 
@@ -148,6 +152,13 @@ def test_a_late_row_joins_sessions_and_the_old_ones_disappear(run):
     assert_same(joined, [(1, at(-HOUR), at(4 * HOUR), 4, 30), last])
 
 
+def test_sessions_stay_the_same_while_their_parts_are_compacted(run, awkward_dir, monkeypatch):
+    monkeypatch.setattr(Table, "max_folders", 2)
+    rows = awkward_tables()["checkins"]
+    sessions = run(users.start_sessions, *[rows[first::5] for first in range(5)])
+    assert_same(sessions, run_sql(awkward_dir, streams.STREAM_USER_SESSIONS_SQL))
+
+
 def test_lateness_does_not_depend_on_where_batches_end(spark, run, output):
     def sent_and_arrived(name, sent, arrived):
         return checkin(name, sent, arrived_at=at(arrived))
@@ -161,7 +172,8 @@ def test_lateness_does_not_depend_on_where_batches_end(spark, run, output):
         sent_and_arrived("late after ahead", 79, 40),
     ]
     late = run(landing.start_late_row_split, *[[row] for row in rows])
-    assert tuples(late, "location_id", "watermark") == [("late", at(10)), ("late after ahead", at(80))]
+    judged = tuples(late, "location_id", "watermark")
+    assert judged == [("late", at(10)), ("late after ahead", at(80))]
     assert open_table(spark, output.path("on_time_rows")).read().count() == 4
 
 
@@ -182,14 +194,15 @@ def assert_heavy(reported, counts):
     total = sum(counts.values())
     estimates = {location: estimate for location, estimate, _ in reported}
     assert {row[2] for row in reported} == {total}
-    assert {location for location, count in counts.items() if count >= 0.005 * total} <= estimates.keys()
+    assert {name for name, count in counts.items() if count >= 0.005 * total} <= estimates.keys()
     for location, estimate in estimates.items():
         assert counts[location] >= 0.004 * total
         assert abs(estimate - counts[location]) <= 0.001 * total
 
 
 def test_heavy_locations_keep_their_bounds(spark, data_dir):
-    counts = run_sql(data_dir, f"SELECT location_id, count(*) FROM checkins WHERE {sql.KNOWN} GROUP BY 1")
+    statement = f"SELECT location_id, count(*) FROM checkins WHERE {sql.KNOWN} GROUP BY 1"
+    counts = run_sql(data_dir, statement)
     assert_heavy(tuples(streams.stream_heavy_locations(spark, data_dir)), dict(tuples(counts)))
 
 

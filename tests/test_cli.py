@@ -2,13 +2,14 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
 from footfall.cli import main
 from footfall.plans import all_plans
 from tests.awkward_data import HEADER
-from tests.support import Inbox, checkin
+from tests.support import Inbox, checkin, message, tuples
 
 
 @pytest.fixture
@@ -24,7 +25,8 @@ def command(spark, capsys):
 
 @pytest.fixture
 def export(tmp_path):
-    records = [f"{user},2024-01-05T10:00:00.000Z,1.5,2.5,pier,{dwell}" for user, dwell in [(1, 9), (2, 10)]]
+    record = "{},2024-01-05T10:00:00.000Z,1.5,2.5,pier,{}"
+    records = [record.format(1, 9), record.format(2, 10)]
     path = tmp_path / "export.csv"
     path.write_text("\n".join([HEADER, *records]))
     return path
@@ -38,9 +40,11 @@ def test_files_become_keyed_reports(command, export, tmp_path):
     receipt = command(f"publish --form headerless --files {export} --topic {tmp_path}/topic")
     assert values(receipt, "messages") == [2]
     source = f"--topic {tmp_path}/topic --once"
-    command(f"keyed-reports {source} --output {tmp_path}/out --stop-on-malformed --allowed-delay 60")
+    strictly = "--stop-on-malformed --allowed-delay 60"
+    command(f"keyed-reports {source} --output {tmp_path}/out {strictly}")
     assert values(command(f"show {tmp_path}/out/mean"), "mean_time_spent") == [9.5]
-    printed = command(f"wall-clock-reports {source} --output {tmp_path}/live --window-seconds 1 --print-results")
+    live = f"--output {tmp_path}/live --window-seconds 1"
+    printed = command(f"wall-clock-reports {source} {live} --print-results")
     assert values(printed, "row_key") == ["pier", "pier", "pier", "pier-1", "pier-2"]
 
 
@@ -60,7 +64,8 @@ def test_files_are_loaded_and_replayed(spark, command, export, tmp_path):
     command(f"load --files {export} --output {tmp_path}/loaded")
     command(f"show {tmp_path}/loaded/checkins --output {tmp_path}/plain")
     assert spark.read.parquet(f"{tmp_path}/plain").count() == 2
-    assert values(command(f"replay --files {export} --output {tmp_path}/chain"), "num_visits") == [2]
+    command(f"replay --files {export} --output {tmp_path}/chain")
+    assert values(command(f"show {tmp_path}/chain/totals"), "num_visits") == [2]
 
 
 def test_check_ins_are_followed_and_maintained(command, tmp_path):
@@ -71,12 +76,62 @@ def test_check_ins_are_followed_and_maintained(command, tmp_path):
     assert values(command(f"show {tmp_path}/daily"), "visit_date") == ["2024-03-01"]
 
 
+def test_batches_are_logged_and_rows_that_come_too_late_are_warned_of(command, tmp_path, caplog):
+    seconds = [0, 200, 201, 1]
+    inbox = Inbox(tmp_path).deliver(*[[checkin("a", second)] for second in seconds])
+    source = f"--checkins {inbox.folder} --files-per-trigger 1 --once"
+    windows = "--set windows.seconds=60 --set windows.allowed_delay_seconds=30"
+    command(f"follow visits {source} --output {tmp_path}/live {windows}")
+    assert "visits, batch 0: 1 rows" in caplog.text
+    [warning] = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert warning.endswith("batch 3: 1 groups got rows after their window had closed")
+    ends = values(command(f"show {tmp_path}/live/visits"), "window_end")
+    assert ends == ["2024-03-01T00:01:00.000Z", "2024-03-01T00:04:00.000Z"]
+
+
+def test_reports_are_backfilled_and_summaries_rolled_up(spark, command, tmp_path):
+    source = f"--checkins {Inbox(tmp_path).deliver([checkin('a')]).folder}"
+    command(f"maintain window-report {source} --output {tmp_path}/report")
+    command(f"backfill {source} --output {tmp_path}/report --repair-id 1")
+    assert values(command(f"show {tmp_path}/report"), "visits") == [2]
+    for load in (1, 2, 2):
+        command(f"maintain dwell-partials {source} --output {tmp_path}/sums --set load_id={load}")
+    command(f"roll-up dwell-partials {tmp_path}/sums --output {tmp_path}/coarse")
+    assert tuples(spark.read.parquet(f"{tmp_path}/coarse"), "visits") == [(2,)] * 3
+
+
+def test_a_quarantine_is_repaired_into_the_reports(command, tmp_path):
+    # The user is padded on purpose.
+    topic = Inbox(tmp_path, "plain_messages").deliver([message(" 7,t,1,1,pier,9")]).folder
+    reports = f"keyed-reports --topic {topic} --output {tmp_path}/out --once"
+    command(reports)
+    assert command(f"show {tmp_path}/out/mean") == []
+    command(f"repair --quarantine {tmp_path}/out/quarantine --topic {topic}")
+    command(reports)
+    assert values(command(f"show {tmp_path}/out/mean"), "mean_time_spent") == [9.0]
+
+
+@pytest.mark.parametrize(
+    "setting, complaint", [("top_n=3", "has: seconds, slide_seconds"), ("seconds=ten", "'ten'")]
+)
+def test_a_wrong_parameter_is_explained(command, setting, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        command(f"run sliding_dwell_stats --data tables --set {setting}")
+
+
 def test_plans_are_listed_and_run(spark, command, sample_dir, tmp_path):
     assert [line.split()[0] for line in command("list")] == list(all_plans())
     command(f"run top_locations_overall --data {sample_dir} --output {tmp_path}/top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 5
 
 
+def test_the_guide_describes_every_plan():
+    guide = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, plan in all_plans().items():
+        assert f"| `{name}` | {plan.__doc__} |" in guide
+
+
 def test_a_store_needs_all_its_settings(command, tmp_path):
+    half_a_store = "--store-url https://points.invalid"
     with pytest.raises(SystemExit, match="token file"):
-        command(f"timeseries-reports --topic t --output {tmp_path} --store-url https://points.invalid")
+        command(f"timeseries-reports --topic t --output {tmp_path} {half_a_store}")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions import clock, geo, numbers, points, sketches, text
-from tests.support import columns_frame
+from tests.support import columns_frame, plain_values
 
 VALUE = "value"
 
@@ -20,7 +20,7 @@ VALUE = "value"
 def evaluate(spark, function, values, kind=None):
     rows = columns_frame(spark, value=pa.array(values, kind))
     result = rows.select(function(F.col(VALUE))).toArrow().column(0)
-    return (result.cast(pa.timestamp("us")) if pa.types.is_timestamp(result.type) else result).to_pylist()
+    return plain_values(result)
 
 
 def check(spark, function, expected: dict, kind=None):
@@ -77,7 +77,8 @@ def test_records_split_like_the_csv_module(spark):
 def test_only_valid_utf8_is_decoded(spark):
     # Broken byte sequences, made up for the test: cut short, overlong and a lone surrogate.
     broken = [b"caf\xc3", b"\xc0\xaf", b"\xed\xa0\x80", None]
-    check(spark, text.decode_utf8, {b"": "", b" caf\xc3\xa9 ": " caf\u00e9 "} | dict.fromkeys(broken))
+    valid = {b"": "", b" caf\xc3\xa9 ": " caf\u00e9 "}
+    check(spark, text.decode_utf8, valid | dict.fromkeys(broken))
 
 
 def test_times_are_read_as_utc_in_any_session_zone(strained):
@@ -134,7 +135,8 @@ def test_tags_are_escaped_sorted_and_left_out_when_empty(spark):
 
 def test_a_point_needs_a_finite_field(spark):
     def line(_):
-        return points.point_line(F.lit("m"), [points.float_field(VALUE)], F.timestamp_seconds(F.lit(2)))
+        time = F.timestamp_seconds(F.lit(2))
+        return points.point_line(F.lit("m"), [points.float_field(VALUE)], time)
 
     check(spark, line, {1.5: "m value=1.5 2000000000", math.inf: None, None: None})
     check(spark, lambda _: points.integer_field(VALUE), {3: "value=3i"})
@@ -148,6 +150,16 @@ def test_distinct_estimates_keep_to_the_error_asked_for(spark, relative_error):
     assert math.sqrt(sum(error**2 for error in errors) / len(errors)) < 1.2 * relative_error
 
 
+def test_distinct_estimates_depend_on_neither_order_nor_repeats(spark):
+    rows = spark.range(0, 250_000, 1, 1).selectExpr("id", "floor(sqrt(id)) AS group")
+    jumbled = rows.union(rows.where("id % 3 = 0")).repartition(7, "id")
+    first, second = (
+        sorted(given.groupBy("group").agg(sketches.estimate_distinct("id")).collect())
+        for given in (rows, jumbled)
+    )
+    assert first == second
+
+
 def test_distinct_estimates_count_empty_text_but_not_null(spark):
     rows = columns_frame(spark, value=["", "", None, "a"])
     assert rows.agg(sketches.estimate_distinct(VALUE)).first()[0] == 2

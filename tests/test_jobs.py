@@ -7,9 +7,12 @@ from pathlib import Path
 from random import Random
 from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
-from footfall.jobs import load, maintain, publish
+from footfall.jobs import load, maintain, publish, repair, rollups
+from footfall.jobs.points import write_statistics_points
+from footfall.operators.parsing import parse_plain, refused_plain
 from footfall.operators.windows import BY_SEND_TIME
 from footfall.plans import files, sql, stored, windows
 from footfall.reports.timing import arrives_late
@@ -23,7 +26,8 @@ DAY = 86_400
 
 
 def file_lines(spark, name, *lines):
-    return frame(spark, "checkin_file_lines", [{"file_name": name, "line_text": line} for line in lines])
+    rows = [{"file_name": name, "line_text": line} for line in lines]
+    return frame(spark, "checkin_file_lines", rows)
 
 
 def now():
@@ -38,7 +42,8 @@ def test_stamps_lie_within_the_run_and_end_each_message(spark, data_dir):
     assert [row[:3] for row in published] == bodies
     stamps = [started, *(row[3] for row in published), now()]
     assert stamps == sorted(stamps)
-    assert all(text == f"{body},{stamp:%Y-%m-%d %H:%M:%S.%f}" for *_, body, stamp, text in published)
+    for *_, body, stamp, text in published:
+        assert text == f"{body},{stamp:%Y-%m-%d %H:%M:%S.%f}"
 
 
 def test_publishing_again_adds_new_messages_and_reports_only_those(spark, tmp_path):
@@ -80,8 +85,8 @@ def test_loading_again_adds_only_new_lines(spark, tmp_path):
     lines = [HEADER, '1,t,1,1,"a,b",5', "x,t,1,1,a,5", "", "1,t,1,1,a", "1,t,1,1,a,5.5"]
     for _ in range(2):
         assert load.load_files(file_lines(spark, "f", *lines), str(tmp_path)).count() == 1
-    grown = file_lines(spark, "f", *lines, "2,t,1,1,0, 6").union(file_lines(spark, "g", "3,t,1,1,,7"))
-    loaded = load.load_files(grown, str(tmp_path))
+    grown = file_lines(spark, "f", *lines, "2,t,1,1,0, 6")
+    loaded = load.load_files(grown.union(file_lines(spark, "g", "3,t,1,1,,7")), str(tmp_path))
     assert tuples(loaded, "user_id", "location_id") == [(1, "a,b"), (2, "0"), (3, "")]
     assert tuples(open_table(spark, f"{tmp_path}/quarantine").read()) == [
         ("f", 3, "bad_user", lines[2]),
@@ -118,7 +123,8 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_reports(spark, tmp_path):
 def test_merging_extremes_again_changes_no_value(spark, awkward_dir, tmp_path):
     checkins = read_checkins(spark, awkward_dir)
     initial = read_table(spark, awkward_dir, "stored_min_max")
-    first, second = (tuples(maintain.upsert_extremes(checkins, str(tmp_path), initial)) for _ in "12")
+    first = tuples(maintain.upsert_extremes(checkins, str(tmp_path), initial))
+    second = tuples(maintain.upsert_extremes(checkins, str(tmp_path), initial))
     assert {row[-1] for row in first} == {"inserted", "updated", "kept"}
     assert [row[:-1] for row in first] == [row[:-1] for row in second]
 
@@ -139,10 +145,50 @@ def test_a_daily_rerun_replaces_its_dates_and_keeps_the_others(spark, tmp_path):
     maintain.write_daily_report(frame(spark, "checkins", first), str(tmp_path))
     again = frame(spark, "checkins", [checkin("a", DAY)] * 3)
     report = maintain.write_daily_report(again, str(tmp_path))
-    found = tuples(report.withColumn("day", F.day("visit_date")), "day", "location_id", "num_visits")
+    found = tuples(report.select(F.day("visit_date"), "location_id", "num_visits"))
     assert found == [(1, "a", 1), (2, "a", 3)]
 
 
+def test_recent_dates_are_judged_against_the_history(spark, tmp_path):
+    history = frame(spark, "checkins", [checkin("a", 0), checkin("a", DAY), checkin("b", DAY)])
+    report = maintain.write_daily_report(history, str(tmp_path), since=at(DAY).date())
+    users = tuples(report, "location_id", "new_users", "returning_users")
+    assert users == [("a", 0, 1), ("b", 1, 0)]
+
+
+@pytest.mark.parametrize(
+    "store, roll_up",
+    [
+        (rollups.store_dwell_partials, rollups.roll_up_dwell),
+        (rollups.store_visitor_sketches, rollups.roll_up_visitors),
+    ],
+    ids=["dwell", "visitors"],
+)
+def test_summaries_grow_load_by_load(spark, awkward_dir, tmp_path, store, roll_up):
+    rows = awkward_tables()["checkins"]
+    for load_id, part in [("monday", rows[:900]), ("tuesday", rows[900:]), ("monday", rows[:900])]:
+        grown = store(frame(spark, "checkins", part), str(tmp_path / "grown"), load_id)
+    whole = store(read_checkins(spark, awkward_dir), str(tmp_path / "whole"))
+    assert_same(roll_up(grown), tuples(roll_up(whole)))
+
+
+def test_only_messages_whose_meaning_is_plain_are_mended(spark, tmp_path):
+    # All of these are damaged on purpose.
+    mendable = {
+        " 7 ,t,1.5,2.5,pier, 9": "7,t,1.5,2.5,pier,9",
+        "7,t,1.5,2.5,pier,9.5": "7,t,1.5,2.5,pier,10",
+        "7,t,30,31,104.6,pier,9": "7,t,30.31,104.6,pier,9",
+        "7,t,1.5S,2.5E,pier,9": "7,t,-1.5,2.5,pier,9",
+        "7,t,,n/a,pier,9": "7,t,NaN,NaN,pier,9",
+    }
+    beyond_repair = ["guest,t,1,1,pier,9", "7,t,1,1,pier,", "7,t,1.5,2.5,a,b,9", HEADER, b"\xff"]
+    messages = frame(spark, "plain_messages", map(message, [*mendable, *beyond_repair]))
+    topic = FolderTopic(str(tmp_path))
+    mended = repair.replay_mended(refused_plain(messages), topic)
+    assert dict(tuples(mended, "message", "repaired")) == mendable
+    assert parse_plain(topic.read(spark), stop_on_malformed=True).count() == len(mendable)
+
+
 def test_points_carry_their_statistics(spark, data_dir):
     statistics = tuples(run_sql(data_dir, windows.DWELL_STATS_BY_USER_LOCATION_SQL))
     escapes = str.maketrans({",": r"\,", " ": r"\ ", "=": r"\=", "\t": r"\t"})
@@ -164,6 +210,6 @@ def test_points_carry_their_statistics(spark, data_dir):
 
 def test_points_are_written_one_per_line(spark, tmp_path):
     rows = frame(spark, "checkins", [checkin("two\nlines"), checkin("")])
-    points = maintain.write_statistics_points(rows, str(tmp_path / "points"))
+    points = write_statistics_points(rows, str(tmp_path / "points"))
     written = "".join(path.read_text() for path in Path(tmp_path).glob("points/part-*"))
     assert [(line,) for line in sorted(written.splitlines())] == tuples(points, "point")

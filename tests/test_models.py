@@ -15,7 +15,7 @@ import pytest
 from footfall.models.communities import find_communities
 from footfall.models.recommend import recommend
 from footfall.models.regions import learn_regions
-from footfall.plans import behaviour, learning, sql, stored, windows
+from footfall.plans import behaviour, learning, quality, sql, stored, windows
 from tests.support import (
     assert_good_estimates,
     assert_same,
@@ -51,8 +51,24 @@ def test_distinct_users_per_window_are_close(spark, data_dir):
     assert_good_estimates({row[:3]: row[3] for row in found}, {row[:3]: row[3] for row in exact})
 
 
+def test_the_error_report_compares_estimates_with_exact_counts(spark, tmp_path):
+    sizes = {"one": 1, "three": 3, "many": 300, "more": 400, "most": 512}
+    rows = [checkin(name, user_id=user) for name, size in sizes.items() for user in range(size)]
+    unused = [checkin("0"), checkin("one", user_id=None), checkin("one", time_stamp=None)]
+    folder = write_tables(tmp_path, checkins=rows * 2 + unused)
+    result = windows.distinct_users_approx(spark, folder)
+    estimates = dict(tuples(result, "location_id", "distinct_users"))
+    expected = []
+    for least, names in {1: ["one"], 2: ["three"], 256: ["many", "more"], 512: ["most"]}.items():
+        errors = [abs(estimates[name] - sizes[name]) / sizes[name] for name in names]
+        expected.append((least, len(errors), errors.count(0), fmean(errors), max(errors)))
+    assert any(row[-1] > 0 for row in expected)
+    assert_same(quality.distinct_users_error(spark, folder), expected)
+
+
 def test_merged_sketches_count_a_user_once_per_period(spark, data_dir):
-    columns = "grain, date_trunc(grain, visit_date)::DATE, location_id, count(*), count(DISTINCT user_id)"
+    period = "date_trunc(grain, visit_date)::DATE"
+    columns = f"grain, {period}, location_id, count(*), count(DISTINCT user_id)"
     grains = f"(SELECT *, unnest(['day', 'week', 'month']) AS grain FROM {sql.BY_VISIT_DATE})"
     exact = select(data_dir, columns, grains, "GROUP BY ALL")
     result = stored.distinct_users_rollup(spark, data_dir)
@@ -66,12 +82,14 @@ def test_dwell_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_di
     rest = f"WHERE time_spent IS NOT NULL AND {sql.KNOWN} GROUP BY 1"
     dwells = dict(select(data_dir, "location_id, list_sort(list(time_spent))", rest=rest))
     found = tuples(learning.dwell_quantiles_approx(spark, data_dir))
-    assert [row[:2] for row in found] == [(location, len(values)) for location, values in dwells.items()]
+    assert [row[:2] for row in found] == [(name, len(values)) for name, values in dwells.items()]
     for location, count, *quantiles in found:
         assert quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            below, up_to = bisect_left(dwells[location], value), bisect_right(dwells[location], value)
-            assert below < up_to and below / count <= share + 0.005 and up_to / count >= share - 0.005
+            below = bisect_left(dwells[location], value)
+            up_to = bisect_right(dwells[location], value)
+            assert below < up_to
+            assert below / count <= share + 0.005 and up_to / count >= share - 0.005
 
 
 def test_flow_rank_is_the_limit_of_the_walk(spark, data_dir):
@@ -88,14 +106,16 @@ def test_flow_rank_is_the_limit_of_the_walk(spark, data_dir):
 
 
 def test_regions_hold_their_nearest_rows_and_fit_tightly(spark, data_dir):
-    positions = np.array(select(data_dir, "latitude, longitude", rest=f"WHERE {sql.VALID_POSITION}"))
-    numbers, latitudes, longitudes, sizes = zip(*tuples(learning.cluster_checkin_regions(spark, data_dir)))
+    valid = f"WHERE {sql.VALID_POSITION}"
+    positions = np.array(select(data_dir, "latitude, longitude", rest=valid))
+    regions = tuples(learning.cluster_checkin_regions(spark, data_dir))
+    numbers, latitudes, longitudes, sizes = zip(*regions)
     assert numbers == tuple(range(1, 9)) and list(longitudes) == sorted(set(longitudes))
     distances = np.array([metres(centre, positions) for centre in zip(latitudes, longitudes)])
     assert np.bincount(distances.argmin(axis=0)).tolist() == list(sizes)
 
     lat, lon = np.radians(positions).T
-    x, y, z = (np.cos(lat) * np.cos(lon)).sum(), (np.cos(lat) * np.sin(lon)).sum(), np.sin(lat).sum()
+    x, y, z = np.sum([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
     middle = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
     assert (distances.min(axis=0) ** 2).sum() <= 0.1 * (metres(middle, positions) ** 2).sum()
 
@@ -117,16 +137,22 @@ def test_dwell_predictions_beat_the_median(spark, sample_dir):
     assert error <= 0.6 * fmean(abs(log(usual / dwell)) for dwell, _ in judged)
 
 
-def test_dwell_predictions_cover_all_later_check_ins_and_ignore_their_dwell(strained, awkward_dir, tmp_path):
+def test_dwell_predictions_cover_all_later_check_ins_and_ignore_their_dwell(
+    strained, awkward_dir, tmp_path
+):
     predictions = tuples(learning.predict_dwell_time(strained, awkward_dir))
-    later = select(awkward_dir, "DISTINCT checkin_id, time_spent", rest=f"WHERE check_in_time >= '{CUTOFF}'")
+    from_cutoff = f"WHERE check_in_time >= '{CUTOFF}'"
+    later = select(awkward_dir, "DISTINCT checkin_id, time_spent", rest=from_cutoff)
     assert [row[:2] for row in predictions] == later
     assert all(1 <= row[2] <= 1440 for row in predictions)
-    again = learning.predict_dwell_time(strained, with_other_future(awkward_dir, tmp_path, time_spent=5))
+    other_dir = with_other_future(awkward_dir, tmp_path, time_spent=5)
+    again = learning.predict_dwell_time(strained, other_dir)
     assert_same(again.drop("time_spent"), [(number, guess) for number, _, guess in predictions])
 
 
-def test_next_locations_are_training_locations_and_beat_the_most_visited(spark, data_dir, sample_dir):
+def test_next_locations_are_training_locations_and_beat_the_most_visited(
+    spark, data_dir, sample_dir
+):
     columns = "DISTINCT user_id, check_in_time, checkin_id, location_id"
     visits = select(data_dir, columns, sql.BY_VISIT_DATE)
     trained = Counter(location for _, time, _, location in visits if time < CUTOFF)
@@ -145,7 +171,8 @@ def test_next_locations_are_training_locations_and_beat_the_most_visited(spark,
 
 
 def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, sample_dir):
-    visits = select(data_dir, f"DISTINCT user_id, location_id, check_in_time < '{CUTOFF}'", sql.BY_VISIT_DATE)
+    columns = f"DISTINCT user_id, location_id, check_in_time < '{CUTOFF}'"
+    visits = select(data_dir, columns, sql.BY_VISIT_DATE)
     visited, later = defaultdict(set), set()
     for user, location, is_training in visits:
         visited[user].add(location) if is_training else later.add((user, location))
@@ -229,6 +256,7 @@ def test_communities_hold_everyone_once_and_most_visits_inside(spark, data_dir,
         sizes.update((end[0], community[end]) for end in ends)
     assert_same(members, [(*end, community[end], totals[end], inside[end]) for end in totals])
     if data_dir == sample_dir:
-        by_chance = sum(sizes["user", name] * sizes["location", name] for name in set(community.values()))
+        names = set(community.values())
+        by_chance = sum(sizes["user", name] * sizes["location", name] for name in names)
         modularity = inside.total() / totals.total() - by_chance / len(visits) ** 2
         assert modularity > 0.5

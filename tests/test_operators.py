@@ -1,7 +1,7 @@
 """The general operators, against brute force and with groups large enough to be split."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 from random import Random
 
@@ -19,6 +19,7 @@ from footfall.operators.ordered import with_previous, with_running_sums
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.ranking import top_per_group
 from footfall.operators.skew import is_broadcastable, look_up
+from footfall.operators.spans import on_same_days
 from footfall.operators.windows import Windows
 from footfall.reports.windowed import location_statistics, location_visits
 from footfall.session import MAX_BROADCAST_BYTES
@@ -44,7 +45,8 @@ def skewed_rows():
     """Key, distinct place and amount; one key has half of the rows, and null a sixth."""
     random = Random(3)
     keys = random.choices(["hot", None, *"abcdefghij"], [15, 5, *[1] * 10], k=3000)
-    return list(zip(keys, random.sample(range(-9000, 9000), 3000), random.choices(range(-5, 9), k=3000)))
+    places = random.sample(range(-9000, 9000), 3000)
+    return list(zip(keys, places, random.choices(range(-5, 9), k=3000)))
 
 
 def grouped(rows):
@@ -89,7 +91,8 @@ def test_running_sums_equal_a_sequential_pass(request, session):
     for key, members in grouped(skewed_rows()).items():
         sums = list(accumulate(amount for _, amount in members))
         expected += [
-            (key, *member, sums[n], sums[-1], n + 1, len(members)) for n, member in enumerate(members)
+            (key, *member, sums[n], sums[-1], n + 1, len(members))
+            for n, member in enumerate(members)
         ]
     amounts = {"amount": F.col("amount"), "rows": F.lit(1)}
     assert_same(with_running_sums(rows, ["key"], ["place"], amounts), expected)
@@ -134,9 +137,24 @@ def test_broadcasting_goes_by_decoded_size(spark):
         assert not is_broadcastable(short.select(F.array("text")))
 
 
+@pytest.mark.parametrize(
+    "days, is_exact",
+    [([], True), ([-1, 3, 4, 900], True), (range(0, 500, 5), False), (range(0, 24_000, 2), False)],
+    ids=["none", "few", "scattered", "countless"],
+)
+def test_a_filter_on_the_same_days_never_leaves_one_out(spark, days, is_exact):
+    history = spark.range(-4, 48_000).selectExpr("floor(id / 2) day", "timestamp(id * 43200) time")
+    wanted = columns_frame(spark, day=pa.array(days, pa.int64()))
+    noons = wanted.selectExpr("timestamp(day * 86400 + 43200) time")
+    passed = [day for (day,) in tuples(history.where(on_same_days(noons, "time")), "day")]
+    assert not Counter([*days, *days]) - Counter(passed)
+    assert (len(passed) == 2 * len(days)) == is_exact
+
+
 def test_percentiles_are_exact(strained):
     given = [*skewed_rows(), ("hot", None, 0), ("single", 4, 0)]
-    rows = from_tuples(strained, given, "key", "value", "amount").withColumn("value", F.expr("value div 40"))
+    rows = from_tuples(strained, given, "key", "value", "amount")
+    rows = rows.withColumn("value", F.expr("value div 40"))
     expected = []
     for key, members in grouped(row for row in given if row[1] is not None).items():
         values = [int(value / 40) for value, _ in members]
@@ -157,7 +175,8 @@ def test_a_custom_aggregate_does_not_depend_on_how_groups_are_split(spark, tasks
     )
     given = [*skewed_rows(), ("hot", None, 1)]
     rows = from_tuples(spark, given, "key", "value", "amount").repartition(tasks)
-    expected = rows.groupBy("key", "amount").agg(F.expr("double(max(value) - min(value))"), F.sum("value"))
+    built_in = F.expr("double(max(value) - min(value))"), F.sum("value")
+    expected = rows.groupBy("key", "amount").agg(*built_in)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         assert_same(aggregate_with(rows, ["key", "amount"], "value", spread), tuples(expected))
 
@@ -183,7 +202,9 @@ def solve_walk(edges, damping=0.85):
 def test_page_rank_converges_with_hubs_dead_ends_and_cycles(strained):
     hub = [("hub", f"leaf {n}", n + 1) for n in range(60)]
     hub += [(f"leaf {n}", "hub", 1) for n in range(0, 60, 2)]
-    cycles = [(f"{size}: {n}", f"{size}: {(n + 1) % size}", 1 + n) for size in (2, 3) for n in range(size)]
+    cycles = [
+        (f"{size}: {n}", f"{size}: {(n + 1) % size}", 1 + n) for size in (2, 3) for n in range(size)
+    ]
     edges = [*hub, *cycles, ("feeder", "3: 0", 5)]
     ranked = page_rank(from_tuples(strained, edges, "source", "target", "weight"))
     assert dict(tuples(ranked, "name", "score")) == pytest.approx(solve_walk(edges), rel=0.01)
@@ -200,7 +221,8 @@ def test_components_span_long_chains(spark):
 @pytest.mark.parametrize("tile_cells", [4, 512])
 def test_areas_equal_a_flood_fill(spark, tile_cells):
     random = Random(8)
-    cells = {cell: random.randint(1, 9) for cell in product(range(-15, 15), repeat=2) if random.random() < 0.38}
+    grid = product(range(-15, 15), repeat=2)
+    cells = {cell: random.randint(1, 9) for cell in grid if random.random() < 0.38}
     expected, left = [], set(cells)
     while left:
         area = [min(left)]
@@ -209,8 +231,9 @@ def test_areas_equal_a_flood_fill(spark, tile_cells):
             near = left & set(product(range(y - 1, y + 2), range(x - 1, x + 2)))
             area += near
             left -= near
-        expected += [(*cell, cells[cell], *area[0], len(area), sum(map(cells.get, area))) for cell in area]
-    rows = from_tuples(spark, [(*cell, weight) for cell, weight in cells.items()], "cell_y", "cell_x", "n")
+        about_area = (*area[0], len(area), sum(map(cells.get, area)))
+        expected += [(*cell, cells[cell], *about_area) for cell in area]
+    rows = from_tuples(spark, [(*cell, n) for cell, n in cells.items()], "cell_y", "cell_x", "n")
     assert_same(label_areas(rows, "n", tile_cells), expected)
 
 
@@ -240,11 +263,13 @@ def test_nearest_sites_equal_a_full_search(spark, sites_per_cube):
         distances = metres(position, places)
         if distances.min() <= 200:
             expected.append((*position, int(distances.argmin()), round(float(distances.min()), 3)))
-    sites = from_tuples(spark, [(n, *place) for n, place in enumerate(places)], "site", "latitude", "longitude")
+    numbered = [(n, *place) for n, place in enumerate(places)]
+    sites = from_tuples(spark, numbered, "site", "latitude", "longitude")
     asked = from_tuples(spark, positions * 2, "latitude", "longitude")
     found = nearest_sites(asked, sites, 200, sites_per_cube)
     assert len(expected) < len(positions)
-    assert sorted(tuples(found.withColumn("distance_m", F.round("distance_m", 3)))) == sorted(expected)
+    to_millimetres = found.withColumn("distance_m", F.round("distance_m", 3))
+    assert sorted(tuples(to_millimetres)) == sorted(expected)
 
 
 def test_operators_accept_no_rows(strained):

@@ -10,7 +10,7 @@ from footfall.functions.checkins import is_identified
 from footfall.operators import parsing
 from footfall.plans import messages
 from footfall.sources.tables import read_checkins
-from tests.support import assert_same, frame, message, physical_plan, run_sql, tuples
+from tests.support import assert_same, at, frame, message, physical_plan, run_sql, tuples
 from tests.test_functions import shortest
 
 REASONS = {
@@ -65,7 +65,7 @@ def test_lenient_parsing_drops_only_headers_and_unknown_locations(spark):
     assert_same(
         parsing.parse_stamped(topic(spark, payloads)).select(*parsing.STAMPED_FIELDS),
         [
-            ("guest", datetime(2024, 1, 5, 10), 1.5, None, "here", 9.5, datetime(2024, 3, 1, 0, 0, 1)),
+            ("guest", datetime(2024, 1, 5, 10), 1.5, None, "here", 9.5, at(1)),
             ("", None, None, None, "", None, None),
         ],
     )

@@ -1,11 +1,12 @@
 """Every plan that has a SQL statement returns exactly what that statement does."""
 
+import re
 import sys
 
 import pytest
 
 from footfall.plans import all_plans
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, physical_plan, run_sql
 
 PLANS = all_plans()
 STATEMENTS = {
@@ -21,6 +22,7 @@ def test_plan_equals_its_statement(spark, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
     assert len(expected) > 0
     assert result.columns == expected.column_names
+    assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(result))
     assert_same(result, expected)
 
 

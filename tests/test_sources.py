@@ -29,7 +29,9 @@ from tests.support import Inbox, checkin, frame, settings, tuples
 def batches_of(stream, folder):
     batches = []
     output = Output(str(folder / "output"))
-    query = output.each_batch(stream, "seen", lambda rows, _: batches.append(tuples(rows)), "append")
+    query = output.each_batch(
+        stream, "seen", lambda rows, _: batches.append(tuples(rows)), "append"
+    )
     query.awaitTermination()
     return batches
 

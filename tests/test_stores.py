@@ -14,7 +14,9 @@ from footfall.sinks.stores import KeyedStore, PointFolder, PointStore
 from footfall.sinks.tables import WriteId
 from tests.support import tuples
 
-STORE = PointStore("https://points.invalid/", "my org", "visits", "made-up-token", first_pause_seconds=0)
+STORE = PointStore(
+    "https://points.invalid/", "my org", "visits", "made-up-token", first_pause_seconds=0
+)
 
 
 def points(spark, count):
@@ -47,7 +49,9 @@ def test_only_passing_failures_are_tried_again(statuses, succeeds):
         status = answers.pop(0)
         if status == 204:
             return io.BytesIO()
-        raise HTTPError(request.full_url, status, "", {}, None) if status else URLError("unreachable")
+        if status is None:
+            raise URLError("unreachable")
+        raise HTTPError(request.full_url, status, "", {}, None)
 
     store = replace(STORE, opener=opener)
     if succeeds:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sinks.tables import KeyedTable, Table, WriteId, open_table
-from tests.support import assert_same, columns_frame, tuples
+from tests.support import assert_same, columns_frame, physical_plan, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -61,7 +61,8 @@ def test_a_repeated_write_is_ignored_even_by_a_new_process(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(rows(spark, a=1))
-    failing = spark.range(0, 8, 1, 8).selectExpr("string(id) key", "if(id = 7, raise_error('lost'), id) value")
+    one_per_task = spark.range(0, 8, 1, 8)
+    failing = one_per_task.selectExpr("string(id) key", "if(id = 7, raise_error('lost'), id) value")
     with pytest.raises(Exception, match="lost"):
         table.replace(failing, WriteId("stream", 0))
     assert tuples(open_table(spark, table.path).read()) == [("a", 1)]
@@ -84,13 +85,37 @@ def test_compaction_keeps_the_contents_and_bounds_the_folders(spark, table):
 
 
 def test_compaction_keeps_sums_of_the_newest_rows(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), f"{SCHEMA}, day int", ["key"], ["day"], {"value": "sum"})
+    schema = f"{SCHEMA}, day int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["day"], {"value": "sum"})
     table.max_folders = 2
     for value, day in [(1, 1), (2, 2), (4, 1), (8, 2), (16, 2)]:
         table.upsert(rows(spark, a=value).withColumn("day", F.lit(day)))
     assert tuples(table.read()) == [("a", 26, 2)]
 
 
+def test_a_large_folder_of_appended_rows_is_never_copied_again(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.max_folders, table.settled_bytes = 2, 10_000
+    for _ in range(2):
+        table.append(spark.range(0, 5000, 1, 1).selectExpr("string(id) key", "id value"))
+    large = set(table.read().inputFiles())
+    for value in range(4):
+        table.append(rows(spark, small=value).coalesce(1))
+    files = set(table.read().inputFiles())
+    assert large < files
+    assert len({Path(file).parent for file in files - large}) == table.max_folders
+    assert table.read().count() == 10_004
+
+
+def test_recent_rows_are_read_without_the_older_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by=["value"])
+    table.upsert(rows(spark, old=1, revised=7, recent=5))
+    table.upsert(rows(spark, old=4, revised=6))
+    recent = table.read(since=F.lit(5))
+    assert "GreaterThanOrEqual(value,5)" in physical_plan(recent)
+    assert tuples(recent) == [("recent", 5), ("revised", 7)]
+
+
 def test_only_what_a_table_object_wrote_itself_is_removed(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     Table(spark, str(tmp_path), SCHEMA).append(rows(spark, old=1))

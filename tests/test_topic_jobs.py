@@ -1,7 +1,7 @@
 """The streaming jobs on the two topics: batches, restarts, failures and options."""
 
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 from pathlib import Path
 from random import Random
 
@@ -46,6 +46,17 @@ QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, loc
 """
 
 
+class Store(dict):
+    """Stands in for a keyed store: rows by table and key. It fails on the table `refused`."""
+
+    refused = None
+
+    def upsert(self, table, rows):
+        if table == self.refused:
+            raise OSError("the store is down")
+        self.setdefault(table, {}).update({row[0]: row.asDict() for row in rows.collect()})
+
+
 @pytest.fixture
 def inbox(tmp_path):
     return Inbox(tmp_path, "plain_messages")
@@ -89,24 +100,25 @@ def written_points(output):
     return [line for path in files for line in path.read_text().splitlines()]
 
 
-def test_keyed_reports_survive_disorder_restarts_and_a_repeated_batch(spark, inbox, output, awkward_dir):
+def test_keyed_reports_survive_disorder_restarts_and_a_repeated_batch(
+    spark, inbox, output, awkward_dir
+):
     result = interrupted(
         lambda: start_keyed_reports(spark, inbox.topic, output), inbox, output, "plain_messages"
     )
     assert_same(result, run_sql(awkward_dir, streams.KEYED_REPORTS_JOB_SQL))
-    refused = f"SELECT msg_offset, payload, reason FROM {sql.CHECKED_PLAIN} WHERE reason IS NOT NULL"
+    malformed = f"{sql.CHECKED_PLAIN} WHERE reason IS NOT NULL"
+    refused = f"SELECT msg_offset, payload, reason FROM {malformed}"
     quarantine = spark.read.parquet(output.path("quarantine"))
     assert_same(quarantine.select("msg_offset", "payload", "reason"), run_sql(awkward_dir, refused))
 
 
 def test_a_displaced_leader_falls_back_to_the_last_window_it_led(spark, inbox, output, capsys):
-    class Store(dict):
-        def upsert(self, table, rows):
-            self.setdefault(table, {}).update({row[0]: row.asDict() for row in rows.collect()})
-
     def leaders():
-        job = start_keyed_reports(spark, inbox.topic, output, top_n=1, print_results=True, store=store)
-        return tuples(job.wait().where("report = 'top_n_locations'"), "row_key", "window_start", "counts")
+        options = {"top_n": 1, "print_results": True, "store": store}
+        reports = start_keyed_reports(spark, inbox.topic, output, **options).wait()
+        top = reports.where("report = 'top_n_locations'")
+        return tuples(top, "row_key", "window_start", "counts")
 
     store = Store()
     inbox.deliver([plain("a", 0), plain("a", 10, dwell=3), plain("a", 11, dwell=8), plain("b", 20)])
@@ -121,6 +133,22 @@ def test_a_displaced_leader_falls_back_to_the_last_window_it_led(spark, inbox, o
     assert {line.split()[0] for line in capsys.readouterr().out.splitlines()} == store.keys()
 
 
+def test_a_store_that_was_down_still_learns_of_a_displaced_leader(spark, inbox, output):
+    def run(*batches):
+        inbox.deliver(*batches)
+        start_keyed_reports(spark, inbox.topic, output, top_n=1, store=store).wait()
+
+    store = Store()
+    run([plain("a")])
+    store.refused = "top_n_locations"
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        run([plain("b")] * 2)
+    store.refused = None
+    run()
+    counts = {location: row["counts"] for location, row in store["top_n_locations"].items()}
+    assert counts == {"a": None, "b": 2}
+
+
 def test_keyed_reports_can_stop_on_a_malformed_message(spark, inbox, output):
     # The second message is malformed on purpose.
     inbox.deliver([plain("a"), plain("a", dwell="long")])
@@ -159,14 +187,15 @@ def test_only_changed_results_become_points(spark, inbox, output):
 
 
 def test_text_order_and_ranking_of_changed_groups_are_options(spark, inbox, output):
-    inbox.deliver([stamped("a", 0, 9), stamped("a", 0, 10), stamped("a", 0, "n/a"), stamped("b", 0)])
+    inbox.deliver([*(stamped("a", 0, dwell) for dwell in (9, 10, "n/a")), stamped("b", 0)])
     inbox.deliver([stamped("c", 10)] * 2 + [stamped("d", 20)])
     options = {"text_order_extremes": True, "rank_changed_groups": True}
     result = start_timeseries_reports(spark, inbox.topic, output, **options).wait()
     at_a = result.where("report = 'statistics_3' AND location_id = 'a'")
     assert tuples(at_a, "avg_time_spent", "min_time_spent", "max_time_spent") == [(9.5, 10.0, 9.0)]
     top = result.where("report = 'top_n_locations_v2'")
-    assert tuples(top, "window_start", "location_id", "num_visits") == [(at(0), "a", 3), (at(10), "c", 2)]
+    leaders = tuples(top, "window_start", "location_id", "num_visits")
+    assert leaders == [(at(0), "a", 3), (at(10), "c", 2)]
 
 
 @pytest.mark.parametrize("measurement", ["statistics_3", "dist_users"])
@@ -202,7 +231,8 @@ def test_a_rate_limit_keeps_to_offsets_and_resumes_with_new_messages(spark, inbo
         landing.start_copy(spark, inbox.topic, output, max_per_trigger=200).wait()
     table = open_table(spark, output.path("messages")).read()
     copied = tuples(table, "partition_no", "msg_offset", "trigger_no")
-    assert [row[:2] for row in copied] == sorted((row["partition_no"], row["msg_offset"]) for row in rows)
+    positions = [(row["partition_no"], row["msg_offset"]) for row in rows]
+    assert [row[:2] for row in copied] == sorted(positions)
     assert copied == sorted(copied, key=lambda row: (row[0], row[2]))
     assert max(size for _, size in tuples(table.groupBy("trigger_no").count())) == 200
     with pytest.raises(ValueError, match="rate limit"):
@@ -213,14 +243,17 @@ def test_a_rate_limit_keeps_to_offsets_and_resumes_with_new_messages(spark, inbo
 def test_catching_up_copies_the_whole_backlog_in_quarters(spark, data_dir, interval_seconds):
     summary = tuples(streams.stream_rate_limited_catchup(spark, data_dir, None, interval_seconds))
     measures = "count(*), min(msg_offset), max(msg_offset), sum(octet_length(payload))::BIGINT"
-    expected = run_sql(data_dir, f"SELECT partition_no, {measures} FROM stamped_messages GROUP BY 1")
+    statement = f"SELECT partition_no, {measures} FROM stamped_messages GROUP BY 1"
+    expected = run_sql(data_dir, statement)
     assert_same([row[:5] for row in summary], expected)
     total = sum(row[1] for row in summary)
     [(triggers, largest)] = {row[5:] for row in summary}
     assert largest <= (total + 3) // 4 and triggers * largest >= total
 
 
-def test_wall_clock_windows_close_once_even_when_the_topic_falls_silent(spark, inbox, output, capsys):
+def test_wall_clock_windows_close_once_even_when_the_topic_falls_silent(
+    spark, inbox, output, capsys
+):
     inbox.deliver([plain("a", dwell=1), plain("a", dwell=4), plain("b"), message("made-up junk")])
     inbox.deliver([plain("c")] * 4)
     started = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -228,7 +261,7 @@ def test_wall_clock_windows_close_once_even_when_the_topic_falls_silent(spark, i
     job = wall_clock.start_wall_clock_reports(spark, inbox.topic, live, 1, 1, 4, print_results=True)
     rows = tuples(wall_clock.stop_when_silent(job, window_seconds=1))
 
-    assert all(started - timedelta(seconds=1) < row[2] < started + timedelta(minutes=2) for row in rows)
+    assert all(-1 < (row[2] - started).total_seconds() < 120 for row in rows)
     measures = {row[:2]: [value for value in row[3:] if value is not None] for row in rows}
     assert len(measures) == len(rows) == len(capsys.readouterr().out.splitlines())
     assert measures["min_max", "a"] == [4, 1] and measures["mean", "a"] == [2.5]
@@ -240,7 +273,8 @@ def test_wall_clock_reports_count_every_well_formed_message(spark, awkward_dir):
     result = streams.stream_wall_clock_reports(spark, awkward_dir, window_seconds=1)
     counts = result.where("report = 'location_user_counts'").groupBy("row_key").sum("counts")
     accepted = f"FROM {sql.CHECKED_PLAIN} WHERE reason IS NULL GROUP BY 1"
-    assert_same(counts, run_sql(awkward_dir, f"SELECT location_id || '-' || user_id, count(*) {accepted}"))
+    expected = run_sql(awkward_dir, f"SELECT location_id || '-' || user_id, count(*) {accepted}")
+    assert_same(counts, expected)
 
 
 def test_a_topic_can_be_printed_as_it_grows(spark, inbox, output, capsys):
