@@ -26,7 +26,7 @@ from footfall.reports.windowed import TOP_BY_ARRIVAL, TOP_BY_SEND_TIME, TRIGGER_
 from footfall.sinks.stores import KeyedStore, PointStore
 from footfall.sources.replay import stream_parquet
 from footfall.sources.tables import CHECKIN_SCHEMA
-from footfall.streaming import landing, leaders, users, visits, wall_clock
+from footfall.streaming import alerts, landing, leaders, users, visits, wall_clock
 from footfall.streaming.keyed_reports import start_keyed_reports
 from footfall.streaming.progress import logged_progress
 from footfall.streaming.runner import Output
@@ -40,7 +40,7 @@ _CHECKIN_STREAMS = {
     "user-counts": visits.start_user_counts,
     "totals": visits.start_location_totals,
     "daily-visits": visits.start_unique_daily_visits,
-    "alerts": visits.start_surge_alerts,
+    "alerts": alerts.start_surge_alerts,
     "leaders": leaders.start_window_leaders,
     "closed-leaders": leaders.start_closed_leaders,
     "heavy-locations": leaders.start_heavy_locations,

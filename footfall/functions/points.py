@@ -13,9 +13,14 @@ from footfall.functions.numbers import is_finite
 _TAG_ESCAPES = {",": r"\,", " ": r"\ ", "=": r"\=", "\t": r"\t", "\r": r"\r", "\n": r"\n"}
 
 
-def series_key(measurement: str, tags: Mapping[str, Column]) -> Column:
-    """The measurement and its tags, sorted by name. Null and empty tags are left out."""
-    return F.concat_ws(",", F.lit(measurement), *[_tag(name, tags[name]) for name in sorted(tags)])
+def series_key(measurement: str, tags: Mapping[str, Column], guarded: bool = False) -> Column:
+    """The measurement and its tags, sorted by name. Null and empty tags are left out.
+
+    Line protocol has no way to end a value in a backslash: it would escape the separator, and a
+    store would refuse the line. If `guarded`, such a backslash is given a space to escape instead.
+    """
+    named = [_tag(name, tags[name], guarded) for name in sorted(tags)]
+    return F.concat_ws(",", F.lit(measurement), *named)
 
 
 def float_field(name: str) -> Column:
@@ -35,8 +40,9 @@ def point_line(series: Column, fields: list[Column], time: Column | None = None)
     return F.when(F.coalesce(*fields).isNotNull(), line)
 
 
-def _tag(name: str, value: Column) -> Column:
+def _tag(name: str, value: Column, guarded: bool) -> Column:
     text = escaped = value.cast("string")
     for reserved, escape in _TAG_ESCAPES.items():
         escaped = F.replace(escaped, F.lit(reserved), F.lit(escape))
-    return F.when(text != "", F.concat(F.lit(f"{name}="), escaped))
+    guard = [F.when(text.endswith("\\"), " ").otherwise("")] if guarded else []
+    return F.when(text != "", F.concat(F.lit(f"{name}="), escaped, *guard))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.checkins import is_identified
 from footfall.operators.ranking import first_per_group
 from footfall.operators.spans import on_same_days
-from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, Windows
+from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.activity import daily_visitors
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
 from footfall.reports.windowed import dwell_extremes, dwell_measures
@@ -18,7 +18,6 @@ from footfall.session import run_together
 from footfall.sinks.tables import KeyedTable, Table, WriteId
 from footfall.workspace import pin
 
-_GROUP = ["window_start", "location_id"]
 _WINDOW_REPORT_SCHEMA = (
     "window_start timestamp, location_id string, visits bigint, avg_time_spent double, "
     "dwell_count bigint, total_time_spent bigint, min_time_spent int, max_time_spent int"
@@ -79,7 +78,7 @@ def upsert_extremes(
 
 def publish_window_report(checkins: DataFrame, path: str, windows: Windows = BY_SEND_TIME) -> None:
     """Write visits and mean dwell per window and location, in a form that can be repaired."""
-    table = KeyedTable(checkins.sparkSession, path, _WINDOW_REPORT_SCHEMA, _GROUP)
+    table = KeyedTable(checkins.sparkSession, path, _WINDOW_REPORT_SCHEMA, WINDOW_LOCATION)
     partials = _window_partials(checkins, windows)
     table.replace(partials.withColumn("avg_time_spent", mean_of_partials()))
 
@@ -92,14 +91,14 @@ def repair_window_report(
     Only their days are read, and only those groups written. A `repair_id` that has been applied
     before changes nothing.
     """
-    table = KeyedTable(late.sparkSession, path, _WINDOW_REPORT_SCHEMA, _GROUP)
+    table = KeyedTable(late.sparkSession, path, _WINDOW_REPORT_SCHEMA, WINDOW_LOCATION)
     missed = pin(_window_partials(late, windows))
     repaired = pin(
-        table.read(matching=missed.select(*_GROUP))
+        table.read(matching=missed.select(*WINDOW_LOCATION))
         .where(on_same_days(missed, "window_start"))
         .withColumn("before", F.col("visits"))
         .unionByName(missed, allowMissingColumns=True)
-        .groupBy(*_GROUP)
+        .groupBy(*WINDOW_LOCATION)
         .agg(
             *merged_partials(),
             F.coalesce(F.max("before"), F.lit(0)).alias("visits_before"),
@@ -109,7 +108,7 @@ def repair_window_report(
     )
     applied = table.upsert(repaired, WriteId(f"repair-{repair_id}", 0))
     return repaired.where(F.lit(applied)).select(
-        *_GROUP,
+        *WINDOW_LOCATION,
         "visits_before",
         F.col("visits").alias("visits_after"),
         "avg_before",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
-from footfall.operators.windows import BY_SEND_TIME, Windows
+from footfall.operators.windows import BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.points import (
     STATISTICS_FIELDS,
     distinct_user_points,
@@ -16,17 +16,15 @@ from footfall.reports.points import (
 from footfall.reports.windowed import TOP_BY_SEND_TIME, user_dwell_statistics, window_leaders
 from footfall.workspace import pin
 
-_GROUP = ["window_start", "location_id"]
-
 
 def write_statistics_points(
     checkins: DataFrame, folder: str, windows: Windows = BY_SEND_TIME
 ) -> DataFrame:
     """Write dwell statistics per user to a new folder as undated points, one per line."""
     statistics = user_dwell_statistics(checkins.where(has("time_spent")), windows)
-    points = statistics_points(statistics, timed=False)
+    points = statistics_points(statistics, for_store=False)
     points.select("point").write.text(folder)
-    return points.select(*_GROUP, "user_id", "series", *STATISTICS_FIELDS, "point")
+    return points.select(*WINDOW_LOCATION, "user_id", "series", *STATISTICS_FIELDS, "point")
 
 
 def write_location_points(
@@ -42,7 +40,7 @@ def write_location_points(
     """
     measures = F.count("*").alias("num_visits"), F.count_distinct("user_id").alias("distinct_users")
     groups = pin(windows.aggregate(checkins.where(is_identified()), ["location_id"], *measures))
-    columns = [*_GROUP, "series", "point"]
+    columns = [*WINDOW_LOCATION, "series", "point"]
     users = distinct_user_points(groups).select(*columns)
     leaders = top_location_points(window_leaders(groups, "num_visits", top_n)).select(*columns)
     points = users.unionByName(leaders)

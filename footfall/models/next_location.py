@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import at_known_location, has
+from footfall.operators.ranking import heaviest
 from footfall.operators.skew import look_up
 from footfall.reports.movement import consecutive_checkins
 from footfall.session import run_together
@@ -68,6 +69,6 @@ class NextLocationModel:
 def _habit(history: DataFrame, key: str, name: str, doubt: int) -> DataFrame:
     """For each value of `key`, its most frequent location as `name`, and `<name>_share`."""
     counts = history.where(has(key)).groupBy(key, "location_id").count()
-    likeliest = F.min(F.struct(-F.col("count"), "location_id")).location_id
+    likeliest = heaviest("location_id", "count")
     share = F.max("count") / (F.sum("count") + doubt)
     return pin(counts.groupBy(key).agg(likeliest.alias(name), share.alias(f"{name}_share")))

@@ -29,3 +29,8 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1).select(*rows.columns)
+
+
+def heaviest(value: str, weight: str) -> Column:
+    """Like `max_by(value, weight)`, but a tie always goes to the smallest value."""
+    return F.min(F.struct(-F.col(weight), value))[value]

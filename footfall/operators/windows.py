@@ -12,6 +12,8 @@ from footfall.functions.clock import add_seconds, floor_time
 
 WINDOW_SECONDS = 10
 BOUNDS = ["window_start", "window_end"]
+# The key of every report that has a row per window and location.
+WINDOW_LOCATION = ["window_start", "location_id"]
 
 
 @dataclass(frozen=True)

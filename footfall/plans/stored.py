@@ -121,7 +121,8 @@ WITH counted AS (
 ), tagged AS (
     SELECT *, CASE WHEN location_id = '' THEN '' ELSE ',location_id='
                   || regexp_replace(location_id, '[, =]', '\\\0', 'g').replace(chr(9), '\t')
-                         .replace(chr(10), '\n').replace(chr(13), '\r') END AS tag
+                         .replace(chr(10), '\n').replace(chr(13), '\r')
+                  || CASE WHEN ends_with(location_id, '\') THEN ' ' ELSE '' END END AS tag
     FROM counted
 ), fields AS (
     SELECT window_start, location_id, 'distinct_users=' || users AS field,

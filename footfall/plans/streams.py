@@ -14,7 +14,7 @@ from footfall.plans import sql
 from footfall.sources.replay import replay_in_order, replay_table, split_by_arrival, stream_parquet
 from footfall.sources.tables import read_checkins, read_table, table_path
 from footfall.sources.topics import FolderTopic
-from footfall.streaming import landing, leaders, users, visits, wall_clock
+from footfall.streaming import alerts, landing, leaders, users, visits, wall_clock
 from footfall.streaming.keyed_reports import start_keyed_reports
 from footfall.streaming.runner import Output
 from footfall.streaming.timeseries_reports import start_timeseries_reports
@@ -284,7 +284,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY check_in_time DESC, che
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which a location had thrice the visits usual in the minute before."""
-    return _replayed(spark, data_dir, _SENT, visits.start_surge_alerts)
+    return _replayed(spark, data_dir, _SENT, alerts.start_surge_alerts)
 
 
 STREAM_SURGE_ALERTS_SQL = f"""

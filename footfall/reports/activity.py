@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.checkins import at_known_location, has, has_plausible_dwell, is_identified
 from footfall.functions.clock import MINUTE, add_seconds, utc_date, utc_hour, utc_weekday
 from footfall.operators.ordered import with_running_sums
-from footfall.operators.ranking import top_per_group
+from footfall.operators.ranking import heaviest, top_per_group
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
 
 
@@ -89,7 +89,7 @@ def user_profiles(checkins: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_locations"),
         F.min("first_check_in").alias("first_check_in"),
         F.max("last_check_in").alias("last_check_in"),
-        F.min(F.struct(-F.col("visits"), "location_id")).location_id.alias("favourite_location"),
+        heaviest("location_id", "visits").alias("favourite_location"),
         F.max("visits").alias("favourite_visits"),
     )
     days = identified.groupBy("user_id").agg(
@@ -155,14 +155,13 @@ def peak_occupancy(checkins: DataFrame) -> DataFrame:
         {"present": F.col("change")},
         like=_comings_and_goings(visits),
     )
-    present = F.col("running_present")
     return (
         counted.where(F.col("change") > 0)
         .groupBy("location_id")
         .agg(
             F.count("*").alias("visits"),
-            F.max(present).alias("peak_occupancy"),
-            F.min(F.struct(-present, "instant")).instant.alias("peak_at"),
+            F.max("running_present").alias("peak_occupancy"),
+            heaviest("instant", "running_present").alias("peak_at"),
         )
     )
 

@@ -1,4 +1,8 @@
-"""The reports by send time as time-series points."""
+"""The reports by send time as time-series points.
+
+A point `for_store` is dated by its window, so that a revision or a retry overwrites it, and its
+tags are guarded, so that no odd id can make the store refuse a request.
+"""
 
 from __future__ import annotations
 
@@ -16,31 +20,32 @@ TOP_LOCATIONS = "top_n_locations_v2"
 STATISTICS_FIELDS = ["avg_time_spent", "max_time_spent", "min_time_spent"]
 
 
-def statistics_points(statistics: DataFrame, timed: bool = True) -> DataFrame:
+def statistics_points(statistics: DataFrame, for_store: bool = True) -> DataFrame:
     """Add `series` and `point` to dwell statistics per window, location and user."""
     tags = {**_window_tags(), "user": F.col("user_id")}
     fields = [float_field(name) for name in STATISTICS_FIELDS]
-    return _with_points(statistics, series_key(STATISTICS, tags), fields, timed)
+    return _with_points(statistics, STATISTICS, tags, fields, for_store)
 
 
-def distinct_user_points(users: DataFrame, timed: bool = True) -> DataFrame:
+def distinct_user_points(users: DataFrame, for_store: bool = True) -> DataFrame:
     """Add `series` and `point` to distinct users per window and location."""
-    series = series_key(DISTINCT_USERS, _window_tags())
-    return _with_points(users, series, [integer_field("distinct_users")], timed)
+    fields = [integer_field("distinct_users")]
+    return _with_points(users, DISTINCT_USERS, _window_tags(), fields, for_store)
 
 
-def top_location_points(leaders: DataFrame, timed: bool = True) -> DataFrame:
+def top_location_points(leaders: DataFrame, for_store: bool = True) -> DataFrame:
     """Add `series` and `point` to leading locations; their series carry no window tag."""
-    series = series_key(TOP_LOCATIONS, {"location_id": F.col("location_id")})
-    return _with_points(leaders, series, [integer_field("num_visits")], timed)
+    tags = {"location_id": F.col("location_id")}
+    return _with_points(leaders, TOP_LOCATIONS, tags, [integer_field("num_visits")], for_store)
 
 
 def _window_tags() -> dict[str, Column]:
     return {"location_id": F.col("location_id"), "window": iso_text("window_start")}
 
 
-def _with_points(rows: DataFrame, series: Column, fields: list[Column], timed: bool) -> DataFrame:
-    """A `timed` point is dated by its window, so a revision or a retry overwrites it in a store."""
-    time = F.col("window_start") if timed else None
-    point = point_line(F.col("series"), fields, time)
+def _with_points(
+    rows: DataFrame, measurement: str, tags: dict, fields: list[Column], for_store: bool
+) -> DataFrame:
+    series = series_key(measurement, tags, guarded=for_store)
+    point = point_line(F.col("series"), fields, F.col("window_start") if for_store else None)
     return rows.withColumn("series", series).withColumn("point", point)

@@ -17,6 +17,7 @@ from footfall.functions.checkins import (
 from footfall.functions.clock import DAY, HOUR, floor_time
 from footfall.functions.sketches import estimate_distinct
 from footfall.operators.quantiles import exact_percentiles
+from footfall.operators.ranking import heaviest
 from footfall.operators.skew import look_up
 from footfall.operators.windows import BY_SEND_TIME, Windows
 from footfall.workspace import pin
@@ -63,11 +64,10 @@ def id_variants(checkins: DataFrame) -> DataFrame:
     ids = checkins.where(has("location_id")).groupBy("location_id")
     plain_form = F.arrow_udf(_fold_spelling, "string")(F.trim("location_id"))
     spellings = pin(ids.agg(F.count("*").alias("num_visits")).withColumn("plain_form", plain_form))
-    busiest = F.min(F.struct(-F.col("num_visits"), "location_id")).location_id
     usual = pin(
         spellings.groupBy("plain_form")
         .agg(
-            busiest.alias("usual_id"),
+            heaviest("location_id", "num_visits").alias("usual_id"),
             F.max("num_visits").alias("usual_visits"),
             F.count("*").alias("spellings"),
         )

@@ -20,15 +20,22 @@ from footfall.workspace import pin, scratch
 
 BATCHES = 3
 _SMALLEST_USEFUL_FILE = 25_000
+_BATCH_BYTES_PER_TASK = 512 << 20
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet files, oldest first; or read a single file as a stream."""
+    """Follow a folder of Parquet files, oldest first; or read a single file as a stream.
+
+    Without `files_per_batch`, a large backlog is taken in batches that fit the session's tasks,
+    so that progress is saved on the way.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * task_count(spark))
     if FileSystem(spark, path).is_file(path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")

@@ -20,6 +20,8 @@ from footfall.sources.tables import MESSAGE_SCHEMA
 from footfall.workspace import pin
 
 _PUBLISHED_SCHEMA = f"{MESSAGE_SCHEMA}, publication string, file_name string, line_no bigint"
+# Without the second, one task would read a whole partition, however much of the topic that holds.
+_READ_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
 
 
 def _payload() -> Column:
@@ -102,7 +104,7 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def _load(self, reader) -> DataFrame:
-        options = self._options({"subscribe": self.name, "startingOffsets": "earliest"})
+        options = self._options({"subscribe": self.name, **_READ_OPTIONS})
         records = reader.format(self.connector).options(**options).load()
         return records.select(
             F.col("partition").cast("long").alias("partition_no"),

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.filesystem import FileSystem
-from footfall.session import SHARED_CODE, default_settings
+from footfall.session import (
+    SHARED_CODE,
+    SHUFFLE_PARTITIONS,
+    default_settings,
+    is_local,
+    task_count,
+)
 from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.sources.topics import Topic
 
@@ -93,12 +99,20 @@ class Output:
         else:
             writer = writer.trigger(processingTime=f"{self.interval_seconds:f} seconds")
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        settings = _STATE_SETTINGS | SHARED_CODE
-        if FileSystem(stream.sparkSession, self.folder).is_mounted():
-            settings |= _MOUNTED_FOLDER_SETTINGS
-        with default_settings(stream.sparkSession, settings):
+        with default_settings(stream.sparkSession, self._settings(stream.sparkSession)):
             return writer.queryName(self.path(name)).start()
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        """What a query starts with, unless the user has chosen otherwise."""
+        # State keeps its first number of partitions for good, and every batch pays for each.
+        # One machine needs one per core; a cluster may still be growing, so it never gets fewer.
+        cores = spark.sparkContext.defaultParallelism
+        partitions = cores if is_local(spark) else max(cores, task_count(spark))
+        settings = {**_STATE_SETTINGS, **SHARED_CODE, SHUFFLE_PARTITIONS: str(partitions)}
+        if FileSystem(spark, self.folder).is_mounted():
+            settings |= _MOUNTED_FOLDER_SETTINGS
+        return settings
+
 
 @dataclass(frozen=True)
 class StreamJob:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has
 from footfall.operators.parsing import parse_stamped
-from footfall.operators.windows import BY_SEND_TIME, Windows
+from footfall.operators.windows import BOUNDS, BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.points import (
     DISTINCT_USERS,
     STATISTICS,
@@ -27,7 +27,6 @@ from footfall.streaming.leaders import LeaderBoard, top_of_batch
 from footfall.streaming.runner import Output, StreamJob
 from footfall.workspace import pinned
 
-_GROUP = ["window_start", "location_id"]
 _MEASURES = ["avg_time_spent", "min_time_spent", "max_time_spent", "distinct_users", "num_visits"]
 
 
@@ -59,7 +58,7 @@ def start_timeseries_reports(
     def read() -> DataFrame:
         reports = _stack([by_user.read(), by_location.read()])
         user = F.coalesce("user_id", F.lit("")).alias("user_id")
-        return reports.select("report", *_GROUP, user, *_MEASURES)
+        return reports.select("report", *WINDOW_LOCATION, user, *_MEASURES)
 
     return StreamJob([*by_user.queries, *by_location.queries], read)
 
@@ -70,7 +69,8 @@ def _start_statistics(
     spark = records.sparkSession
     as_text = F.when(has("time_spent"), F.col("time_spent_text")) if text_order else None
     statistics = user_dwell_statistics(records, windows, as_text).drop("differs")
-    table = KeyedTable(spark, output.path(STATISTICS), statistics.schema, [*_GROUP, "user_id"])
+    keys = [*WINDOW_LOCATION, "user_id"]
+    table = KeyedTable(spark, output.path(STATISTICS), statistics.schema, keys)
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
         with pinned(spark, batch) as changed:
@@ -95,11 +95,14 @@ def _start_locations(
     """Distinct users and top locations have the same groups, so they share one aggregate."""
     spark = records.sparkSession
     groups = visits_and_users(records, windows)
-    users = KeyedTable(spark, output.path(DISTINCT_USERS), groups.drop("num_visits").schema, _GROUP)
+
+    def table_of(name: str, measure: str) -> KeyedTable:
+        schema = groups.select(*BOUNDS, "location_id", measure).schema
+        return KeyedTable(spark, output.path(name), schema, WINDOW_LOCATION)
+
+    users = table_of(DISTINCT_USERS, "distinct_users")
     if rank_changed_groups:
-        schema = groups.drop("distinct_users").schema
-        top = KeyedTable(spark, output.path(TOP_LOCATIONS), schema, _GROUP)
-        leaders_of = partial(top_of_batch, top_n=top_n)
+        top, leaders_of = table_of(TOP_LOCATIONS, "num_visits"), partial(top_of_batch, top_n=top_n)
     else:
         board = LeaderBoard(spark, output.path(TOP_LOCATIONS), "num_visits", top_n)
         top, leaders_of = board.table, board.revised

@@ -9,23 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
-from footfall.functions.clock import MINUTE, add_seconds, period_number, utc_date
+from footfall.functions.clock import MINUTE, utc_date
 from footfall.functions.sketches import distinct_sketch, sketch_estimate
-from footfall.operators.windows import BY_ARRIVAL, BY_SEND_TIME, Windows
+from footfall.operators.windows import BY_ARRIVAL, BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.windowed import identified_visits, pair_visits
 from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.streaming.runner import Output, StreamJob
 
 LAST_FIVE_MINUTES = Windows("time_stamp", 5 * MINUTE, slide_seconds=MINUTE)
 
-_GROUP = ["window_start", "location_id"]
-
 
 def start_live_visits(
     checkins: DataFrame, output: Output, windows: Windows = BY_SEND_TIME
 ) -> StreamJob:
     """Keep the table `visits` per window and location, upserting only the groups that change."""
-    return output.keep_current(identified_visits(checkins, windows), "visits", _GROUP)
+    return output.keep_current(identified_visits(checkins, windows), "visits", WINDOW_LOCATION)
 
 
 def start_closed_visits(
@@ -60,7 +58,7 @@ def start_sliding_visitors(
         checkins.sparkSession,
         output.path("visitor_panes"),
         "window_start timestamp, location_id string, num_visits bigint, users binary",
-        _GROUP,
+        WINDOW_LOCATION,
         combine={"num_visits": "sum", "users": "hll_union_agg"},
     )
 
@@ -151,54 +149,3 @@ def start_unique_daily_visits(checkins: DataFrame, output: Output) -> StreamJob:
         return table.append(new.groupBy(*keys).agg(F.count("*").alias("num_visits")), write_id)
 
     return StreamJob([output.each_batch(sightings, "daily_visits", write)], table.read)
-
-
-def start_surge_alerts(
-    checkins: DataFrame,
-    output: Output,
-    windows: Windows = BY_SEND_TIME,
-    look_back: int = 6,
-    factor: float = 3,
-    least_visits: int = 5,
-) -> StreamJob:
-    """Keep the table `alerts` of windows in which a location's visits jump.
-
-    An alert stands while a window has at least `least_visits`, and `factor` times the mean of the
-    `look_back` windows before it. Late rows raise and withdraw alerts.
-    """
-    # A span of 2 * look_back windows holds all that is needed to judge its later half. Each row
-    # then updates two rows of state, rather than one for every window that looks back on it.
-    half_span = look_back * windows.seconds
-    spans = replace(windows, seconds=2 * half_span, slide_seconds=half_span)
-    slots = 2 * look_back
-    slot = F.pmod(period_number(windows.clock, windows.seconds), F.lit(slots))
-    counted = spans.aggregate(
-        checkins.where(is_identified()).withColumn("slot", slot),
-        ["location_id"],
-        F.array(*[F.count_if(F.col("slot") == number) for number in range(slots)]).alias("ring"),
-    )
-    schema = "window_start timestamp, location_id string, num_visits bigint, previous_visits bigint"
-    table = KeyedTable(checkins.sparkSession, output.path("alerts"), schema, _GROUP)
-
-    def write(changed: DataFrame, write_id: WriteId) -> bool:
-        first_slot = F.pmod(period_number("window_start", windows.seconds), F.lit(slots))
-        place = (first_slot + F.col("step")).cast("int")
-        unrolled = F.concat("ring", "ring")
-        judged = (
-            changed.where(F.array_max("ring") >= least_visits)
-            .withColumn("step", F.explode(F.lit(list(range(look_back, slots)))))
-            .select(
-                add_seconds("window_start", F.col("step") * windows.seconds).alias("window_start"),
-                "location_id",
-                F.get(unrolled, place).alias("num_visits"),
-                sum(F.get(unrolled, place - 1 - back) for back in range(look_back)).alias(
-                    "previous_visits"
-                ),
-            )
-        )
-        # Counts only grow, so a window below the least number has no alert to withdraw.
-        busy = judged.where(F.col("num_visits") >= least_visits)
-        calm = F.col("num_visits") * look_back < F.col("previous_visits") * factor
-        return table.upsert(busy, write_id, delete=calm)
-
-    return StreamJob([output.each_batch(counted, "alerts", write)], table.read)

@@ -5,15 +5,17 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.filesystem import FileSystem, OwnPath
+from footfall.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_ONE_MACHINE = ("local", "local-cluster")
 _run_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] not in _ONE_MACHINE:
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
@@ -40,10 +42,24 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch(spark: SparkSession, purpose: str) -> OwnPath:
     """A fresh shared folder. It lasts as long as the application, or one `with` block."""
-    parent = _run_folder(spark)
+    parent = _block_folder.get() or _run_folder(spark)
     return FileSystem(spark, parent).new_folder(parent, purpose)
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Give back, as a block ends, the scratch space taken within it.
+
+    This suits an application that runs many plans. Their results must be used inside the block.
+    """
+    with scratch(spark, "block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared storage and read them back.
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from footfall.operators.windows import Windows
 from footfall.plans import sql, streams
+from footfall.session import SHUFFLE_PARTITIONS
 from footfall.sinks.tables import Table, open_table
 from footfall.sources.replay import stream_parquet
-from footfall.streaming import landing, leaders, users, visits
+from footfall.streaming import alerts, landing, leaders, users, visits
 from footfall.streaming.runner import Output
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -23,6 +24,7 @@ from tests.support import (
     forget_last_commits,
     frame,
     run_sql,
+    settings,
     tuples,
 )
 
@@ -56,7 +58,7 @@ def run(spark, inbox, output):
         (visits.start_user_counts, streams.STREAM_UPSERT_USER_COUNTS_SQL),
         (visits.start_location_totals, streams.STREAM_RESUME_LOCATION_TOTALS_SQL),
         (visits.start_unique_daily_visits, streams.STREAM_DEDUP_VISITS_SQL),
-        (visits.start_surge_alerts, streams.STREAM_SURGE_ALERTS_SQL),
+        (alerts.start_surge_alerts, streams.STREAM_SURGE_ALERTS_SQL),
         (leaders.start_window_leaders, streams.STREAM_TOP_LOCATIONS_SQL),
         (leaders.start_closed_leaders, streams.STREAM_CLOSED_WINDOW_LEADERS_SQL),
         (users.start_sessions, streams.STREAM_USER_SESSIONS_SQL),
@@ -89,6 +91,19 @@ def test_a_restart_reads_only_new_rows_and_writes_only_changed_groups(spark, run
     assert spark.read.parquet(output.path("visits/rows-*")).count() == 3 + 1
 
 
+def test_state_has_a_partition_per_core_unless_the_user_chooses(spark, inbox, tmp_path):
+    def partitions(name):
+        job = visits.start_location_totals(inbox.stream(spark), Output(str(tmp_path / name)))
+        job.wait()
+        return job.queries[0].lastProgress.stateOperators[0].numShufflePartitions
+
+    inbox.deliver([checkin("a")])
+    with settings(spark, {SHUFFLE_PARTITIONS: "3"}):
+        assert partitions("chosen") == 3
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        assert partitions("left open") == spark.sparkContext.defaultParallelism
+
+
 def test_a_closed_window_is_written_once_and_forgotten(spark, run, output):
     batches = [[checkin("a", 1)], [checkin("a", 9), checkin("b", 45)], [checkin("b", 46)]]
     closed = run(visits.start_closed_visits, *batches, [checkin("too late", 2), checkin("c", 60)])
@@ -133,12 +148,12 @@ def test_a_late_row_displaces_a_leader(run):
 
 
 def test_late_rows_raise_and_withdraw_alerts(run):
-    assert_same(run(visits.start_surge_alerts, [checkin("a", 70)] * 5), [(at(70), "a", 5, 0)])
+    assert_same(run(alerts.start_surge_alerts, [checkin("a", 70)] * 5), [(at(70), "a", 5, 0)])
     too_early = [checkin("a", 9)] * 4
     before = [checkin("a", second) for second in (10, 30, 69)] * 3 + [checkin("a", 50)]
-    assert_same(run(visits.start_surge_alerts, too_early + before), [(at(70), "a", 5, 10)])
-    assert_same(run(visits.start_surge_alerts, [checkin("a", 20)]), [])
-    assert_same(run(visits.start_surge_alerts, [checkin("a", 79)]), [(at(70), "a", 6, 11)])
+    assert_same(run(alerts.start_surge_alerts, too_early + before), [(at(70), "a", 5, 10)])
+    assert_same(run(alerts.start_surge_alerts, [checkin("a", 20)]), [])
+    assert_same(run(alerts.start_surge_alerts, [checkin("a", 79)]), [(at(70), "a", 6, 11)])
 
 
 def test_a_late_row_joins_sessions_and_the_old_ones_disappear(run):

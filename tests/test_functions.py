@@ -133,6 +133,13 @@ def test_tags_are_escaped_sorted_and_left_out_when_empty(spark):
     check(spark, lambda value: points.series_key("m", {"user": F.lit(1), "place": value}), expected)
 
 
+def test_a_guarded_tag_never_escapes_the_separator_after_it(spark):
+    def series(place):
+        return points.series_key("m", {"place": place, "user": F.lit(1)}, guarded=True)
+
+    check(spark, series, {"pier\\": r"m,place=pier\ ,user=1", r"a\b": r"m,place=a\b,user=1"})
+
+
 def test_a_point_needs_a_finite_field(spark):
     def line(_):
         time = F.timestamp_seconds(F.lit(2))

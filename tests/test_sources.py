@@ -22,8 +22,8 @@ from footfall.sources.files import read_lines
 from footfall.sources.tables import read_checkins
 from footfall.sources.topics import FolderTopic, KafkaTopic, topic_at
 from footfall.streaming.runner import Output
-from footfall.workspace import pin, pinned, shared_folder
-from tests.support import Inbox, checkin, frame, settings, tuples
+from footfall.workspace import pin, pinned, shared_folder, temporary_workspace
+from tests.support import Inbox, checkin, frame, message, settings, tuples
 
 
 def batches_of(stream, folder):
@@ -66,6 +66,13 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert all(str(tmp_path) in path for batch in batches for _, path in batch)
 
 
+def test_a_large_backlog_is_taken_in_several_batches(spark, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path, "plain_messages").deliver(*[[message("text")]] * 3)
+    monkeypatch.setattr(replay, "_BATCH_BYTES_PER_TASK", 1)
+    stream = inbox.topic.stream(spark, str(tmp_path / "reader"))
+    assert batches_of(stream.select("msg_offset"), tmp_path) == [[(0,)], [(1,)], [(2,)]]
+
+
 def test_an_ordered_replay_never_goes_back_and_splits_ties(spark, tmp_path):
     rows = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, hash(id)) AS place")
     with replay.replay_in_order(rows, ["place"]) as stream:
@@ -116,6 +123,7 @@ def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, tmp_path
     topic = KafkaTopic("broker.invalid:9092", "in", {"kafka.client.id": "me"}, connector="Echo")
     common = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "me"}
     reading = common | {"subscribe": "in", "startingoffsets": "earliest"}
+    reading["maxrecordsperpartition"] = "1000000"
 
     [(partition, offset, _, payload)] = tuples(topic.read(spark))
     assert (partition, offset, json.loads(payload)) == (3, 2**40, reading)
@@ -137,6 +145,18 @@ def test_intermediate_results_live_in_the_sessions_checkpoint_folder(spark):
     assert not folder.exists()
 
 
+def test_a_temporary_workspace_takes_only_its_own_results_with_it(spark):
+    def folder_of_result():
+        return Path(pin(spark.range(3)).inputFiles()[0].removeprefix("file://")).parent
+
+    before = folder_of_result()
+    with temporary_workspace(spark):
+        inside = [folder_of_result(), *run_together(spark, folder_of_result)]
+        assert all(map(Path.exists, inside))
+    assert not any(map(Path.exists, inside))
+    assert before.exists() and folder_of_result().parent == before.parent
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
