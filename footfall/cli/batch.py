@@ -52,6 +52,9 @@ def add_commands(commands: Commands) -> None:
     parser = commands.add(_show, _with_result)
     parser.add_argument("table", help="folder of the table")
 
+    parser = commands.add(_compact)
+    parser.add_argument("table", help="folder of the table; no job may be writing to it")
+
     parser = commands.add(_publish, _with_files, with_topic)
     parser.add_argument("--form", choices=list(_PUBLISHERS), default="plain")
 
@@ -96,6 +99,14 @@ def _show(options: Namespace) -> None:
         print_rows(rows)
 
 
+def _compact(options: Namespace) -> None:
+    """Rewrite a table in one piece, and list the folders that it no longer needs."""
+    table = open_table(session_of(options), options.table)
+    table.rewrite()
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def _publish(options: Namespace) -> None:
     """Publish the records of comma-separated files to a topic."""
     result = _PUBLISHERS[options.form](_lines(options), topic_of(options))

@@ -35,11 +35,11 @@ class VisitGraph:
         # Repeat visits count less and less. Whole numbers keep sums independent of their order.
         tie = F.round(100 * F.log1p(F.count("*"))).cast("long")
         pairs = checkins.where(is_identified()).groupBy("user_id", "location_id")
-        pairs = pin(pairs.agg(F.count("*").alias("visits"), tie.alias("tie")))
+        self.ties = pin(pairs.agg(F.count("*").alias("visits"), tie.alias("tie")))
 
         def members(side: str) -> tuple[DataFrame, bool]:
             sums = F.count("*").alias(f"{side}_degree"), F.sum("tie").alias(f"{side}_strength")
-            table = pin(pairs.groupBy(f"{side}_id").agg(*sums))
+            table = pin(self.ties.groupBy(f"{side}_id").agg(*sums))
             return table, is_broadcastable(table)
 
         (users, few_users), (locations, few_locations) = run_together(
@@ -50,11 +50,12 @@ class VisitGraph:
         self._is_small = {"user": few_users, "location": few_locations}
         self._few_communities = few_users or few_locations
         self._users, self._strength = users.agg(F.count("*"), F.sum("user_strength")).first()
-        self.ties = pin(self.attach(self.attach(pairs, "user", users), "location", locations))
+        self.ties = pin(self.attach(self.attach(self.ties, "user", users), "location", locations))
 
-    def attach(self, rows: DataFrame, side: str, members: DataFrame) -> DataFrame:
-        """Give rows the one or two numbers that `members` holds for their user or location."""
-        return look_up(rows, members, [f"{side}_id"], small=self._is_small[side])
+    def attach(self, ties: DataFrame, side: str, members: DataFrame) -> DataFrame:
+        """Give ties the one or two numbers that `members` holds for their user or location."""
+        small = self._is_small[side]
+        return look_up(ties, members, [f"{side}_id"], known_small=small, like=self.ties)
 
     def labelled_ties(self, users: DataFrame, locations: DataFrame) -> DataFrame:
         """The ties with the `user_community` and `location_community` of their two ends."""
@@ -81,12 +82,12 @@ class VisitGraph:
         """The best community for each member of `side`, given those of the other side."""
         other, member = _OTHER_SIDE[side], [f"{side}_id", f"{side}_strength"]
         sizes = others.groupBy("community").agg(F.sum(f"{other}_strength").alias("size"))
-        towards = (
-            self.attach(self.ties, other, others.select(f"{other}_id", "community"))
-            .groupBy(*member, "community")
+        sized = self._describe(others.select(f"{other}_id", "community"), "community", sizes)
+        options = (
+            self.attach(self.ties, other, sized)
+            .groupBy(*member, "community", "size")
             .agg(F.sum("tie").alias("tie"))
         )
-        options = self._describe(towards, "community", sizes)
         by_chance = F.col(f"{side}_strength") / F.lit(self._strength) * F.col("size")
         best = first_per_group(options, member[:1], [by_chance - F.col("tie"), "community"])
         return pin(best.select(*member, "community"))
@@ -136,7 +137,7 @@ class VisitGraph:
 
     def _describe(self, rows: DataFrame, key: str, communities: DataFrame) -> DataFrame:
         """Give rows the one or two numbers that `communities` holds for the one named in `key`."""
-        return look_up(rows, communities, [key], small=self._few_communities)
+        return look_up(rows, communities, [key], known_small=self._few_communities)
 
 
 def find_communities(checkins: DataFrame, passes: int = PASSES) -> DataFrame:
@@ -169,6 +170,6 @@ def find_communities(checkins: DataFrame, passes: int = PASSES) -> DataFrame:
     )
     by_hash = locations.groupBy(F.xxhash64("location_id").alias("community"))
     names = by_hash.agg(F.min("location_id").alias("community_id"))
-    return look_up(members, names, ["community"], small=is_broadcastable(locations)).select(
+    return look_up(pin(members), names, ["community"]).select(
         "member_type", "member_id", "community_id", "visits", "visits_inside"
     )

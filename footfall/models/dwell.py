@@ -61,7 +61,7 @@ class DwellModel:
             model.effects.pop(feature, None)
             unexplained = F.sum(F.col("log_sum") - F.col("visits") * F.col("log_dwell"))
             effect = unexplained / (F.sum("visits") + _PRIOR_VISITS[feature])
-            explained = model._with_log_dwell(cells.where(has(feature)))
+            explained = model._with_log_dwell(cells.where(has(feature)), like=cells)
             effects = pin(explained.groupBy(feature).agg(effect.alias("effect")))
             model.effects[feature] = effects, is_broadcastable(effects)
         return model
@@ -72,15 +72,15 @@ class DwellModel:
         visits = described.select("checkin_id", "time_spent", *_PRIOR_VISITS)
         shortest, longest = (F.lit(float(limit)) for limit in PLAUSIBLE_DWELL)
         minutes = F.least(F.greatest(F.exp("log_dwell"), shortest), longest)
-        return self._with_log_dwell(visits.distinct()).select(
+        return self._with_log_dwell(visits.distinct(), like=visits).select(
             "checkin_id", "time_spent", minutes.alias("predicted_time_spent")
         )
 
-    def _with_log_dwell(self, rows: DataFrame) -> DataFrame:
+    def _with_log_dwell(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         rows = rows.withColumn("log_dwell", F.lit(self.mean))
         added = F.col("log_dwell") + F.coalesce("effect", F.lit(0.0))
         for feature, (effects, small) in self.effects.items():
-            rows = look_up(rows, effects, [feature], small=small)
+            rows = look_up(rows, effects, [feature], known_small=small, like=like)
             rows = rows.withColumn("log_dwell", added).drop("effect")
         return rows
 

@@ -59,7 +59,7 @@ class NextLocationModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_location` to distinct rows with `user_id` and `previous_location`."""
         guesses = look_up(rows, self.usual_next, ["previous_location"])
-        guesses = look_up(guesses, self.favourites, ["user_id"])
+        guesses = look_up(guesses, self.favourites, ["user_id"], like=rows)
         is_firm = F.col("favourite_share") > F.coalesce("usual_next_share", F.lit(0.0))
         favourite = F.when(is_firm, F.col("favourite"))
         guess = F.coalesce(favourite, "usual_next", F.lit(self.most_visited))

@@ -24,16 +24,17 @@ def recommend(checkins: DataFrame, top_n: int = 5) -> DataFrame:
     """For every user, the `top_n` best locations that they have not visited, or all if fewer."""
     graph = VisitGraph(checkins)
     users = graph.user_communities().select("user_id", "community")
-    visits = _per_audience(graph.attach(graph.ties, "user", users))
+    ties = graph.ties.select("user_id", "location_id", "visits", "user_degree")
+    visits = _per_audience(pin(graph.attach(ties, "user", users)))
     rankings = _rank_locations(visits)
     small = is_broadcastable(rankings)
 
-    visited = look_up(visits, rankings, [*_AUDIENCE, "location_id"], small=small)
+    visited = look_up(visits, rankings, [*_AUDIENCE, "location_id"], known_small=small)
     # Someone who has been to n locations finds `top_n` new ones within the first n + `top_n`.
     in_the_way = visited.where(F.col("place") <= F.col("user_degree") + top_n)
     free = _first_free_places(_per_audience(users), in_the_way, top_n)
     offers = (
-        look_up(pin(free), rankings, [*_AUDIENCE, "place"], "inner", small=small)
+        look_up(pin(free), rankings, [*_AUDIENCE, "place"], "inner", known_small=small)
         .groupBy("user_id", "location_id")
         .agg(F.min(F.col("scope") * top_n + F.col("top_rank")).alias("turn"))
     )

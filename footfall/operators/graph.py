@@ -83,8 +83,10 @@ class _Walk:
         self._small = is_broadcastable(nodes)
         sources = nodes.withColumnRenamed("name", "source")
         targets = nodes.select(F.col("name").alias("target"), F.col("node").alias("to_node"))
-        edges = look_up(edges, sources, ["source"], small=self._small)
-        outgoing = look_up(edges, targets, ["target"], small=self._small).select(
+        numbered = edges
+        for end, numbers in [("source", sources), ("target", targets)]:
+            numbered = look_up(numbered, numbers, [end], known_small=self._small, like=edges)
+        outgoing = numbered.select(
             "node",
             F.pmod(F.xxhash64("target"), "blocks").alias("block"),
             "to_node",

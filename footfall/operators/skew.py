@@ -66,21 +66,23 @@ def look_up(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    small: bool | None = None,
+    known_small: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be very unevenly spread, to a table with few rows per key.
 
     A table of a small measured size is broadcast. Otherwise the rows of each hot key are spread
     over several tasks, and the table's rows for that key are copied to each of those. The spread
-    hashes whole rows, so that it repeats after a failure; reduce exact copies beforehand. Both
-    inputs are read more than once: pin them if they are costly.
+    hashes whole rows, so that it repeats after a failure; reduce exact copies beforehand.
 
-    `small` saves measuring again: it is what `is_broadcastable` said of this or a larger table.
+    Measuring reads the inputs beforehand, so pin them if they are costly, or spare them:
+    `known_small` says that `is_broadcastable` has passed this or a larger table, and `like` gives
+    cheaper rows with the same keys, such as those before earlier joins, to find hot keys among.
     """
-    if is_broadcastable(table) if small is None else small:
+    if known_small or is_broadcastable(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    sample = GroupSample(rows.select(*keys))
+    sample = GroupSample((rows if like is None else like).select(*keys))
     salts = F.ceil(F.count("*") / sample.per_piece).alias("_salts")
     key_hash = F.xxhash64(*keys)
     hot = sample.freeze(sample.rows.groupBy(key_hash.alias("_hot")).agg(salts).where("_salts > 1"))

@@ -72,7 +72,7 @@ def match_unknown(checkins: DataFrame, radius_m: float = 200.0) -> DataFrame:
     unknown = unknown.select("checkin_id", *POSITION)
     sites = location_positions(checkins).withColumnRenamed("location_id", "site")
     matches = pin(nearest_sites(unknown, sites, radius_m))
-    return look_up(unknown.distinct(), matches, POSITION).select(
+    return look_up(unknown.distinct(), matches, POSITION, like=unknown).select(
         "checkin_id",
         F.col("site").alias("matched_location"),
         F.round("distance_m").cast("int").alias("distance_m"),

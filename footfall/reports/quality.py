@@ -102,7 +102,7 @@ def unusual_dwell(checkins: DataFrame, least_visits: int = 20) -> DataFrame:
     dwell, lower, upper = map(F.col, ["time_spent", *percents])
     spread = F.greatest(upper / lower, F.lit(_LEAST_SPREAD))
     far_out = (dwell > upper * spread * spread) | (dwell * spread * spread < lower)
-    judged = look_up(visits, quartiles, ["location_id"], "inner")
+    judged = look_up(visits, quartiles, ["location_id"], "inner", like=timed)
     return judged.where(far_out).select(*visits.columns, *percents)
 
 

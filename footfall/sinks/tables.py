@@ -65,6 +65,12 @@ class Table:
         """The present contents. They stay readable, unchanged, across the next write."""
         return self._scan(self._manifest()["folders"]).select(*self.schema.names)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write. Reading them back is cheaper than computing them again."""
+        manifest = self._manifest()
+        is_latest = (F.col(_VERSION) == manifest["version"]) & ~F.col(_DELETED)
+        return self._scan(manifest["folders"][-1:]).where(is_latest).select(*self.schema.names)
+
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return self._manifest()["version"] == 0
@@ -83,6 +89,10 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned")
         return self._write(self._stored(rows), None, "replace_partitions")
 
+    def rewrite(self) -> None:
+        """Store the contents as a single write, which readers do not have to merge."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention job to clear between runs."""
         used = {folder["name"] for folder in self._manifest()["folders"]}

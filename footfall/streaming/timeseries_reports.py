@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has
 from footfall.operators.parsing import parse_stamped
-from footfall.operators.windows import BOUNDS, BY_SEND_TIME, WINDOW_LOCATION, Windows
+from footfall.operators.windows import BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.points import (
     DISTINCT_USERS,
     STATISTICS,
@@ -19,13 +19,11 @@ from footfall.reports.points import (
     top_location_points,
 )
 from footfall.reports.windowed import TOP_BY_SEND_TIME, user_dwell_statistics, visits_and_users
-from footfall.session import run_together
 from footfall.sinks.stores import PointFolder, PointSink
 from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.sources.topics import Topic
 from footfall.streaming.leaders import LeaderBoard, top_of_batch
 from footfall.streaming.runner import Output, StreamJob
-from footfall.workspace import pinned
 
 _MEASURES = ["avg_time_spent", "min_time_spent", "max_time_spent", "distinct_users", "num_visits"]
 
@@ -72,13 +70,10 @@ def _start_statistics(
     keys = [*WINDOW_LOCATION, "user_id"]
     table = KeyedTable(spark, output.path(STATISTICS), statistics.schema, keys)
 
-    def write(batch: DataFrame, write_id: WriteId) -> None:
-        with pinned(spark, batch) as changed:
-            run_together(
-                spark,
-                lambda: table.upsert(changed, write_id),
-                lambda: points.write(statistics_points(changed).where(has("point")), write_id),
-            )
+    def write(changed: DataFrame, write_id: WriteId) -> bool:
+        is_first_attempt = table.upsert(changed, write_id)
+        points.write(statistics_points(table.last_written()).where(has("point")), write_id)
+        return is_first_attempt
 
     query = output.each_batch(statistics, "users", write)
     return StreamJob([query], lambda: table.read().withColumn("report", F.lit(STATISTICS)))
@@ -95,31 +90,26 @@ def _start_locations(
     """Distinct users and top locations have the same groups, so they share one aggregate."""
     spark = records.sparkSession
     groups = visits_and_users(records, windows)
-
-    def table_of(name: str, measure: str) -> KeyedTable:
-        schema = groups.select(*BOUNDS, "location_id", measure).schema
-        return KeyedTable(spark, output.path(name), schema, WINDOW_LOCATION)
-
-    users = table_of(DISTINCT_USERS, "distinct_users")
+    users = KeyedTable(spark, output.path(DISTINCT_USERS), groups.schema, WINDOW_LOCATION)
     if rank_changed_groups:
-        top, leaders_of = table_of(TOP_LOCATIONS, "num_visits"), partial(top_of_batch, top_n=top_n)
+        schema = groups.drop("distinct_users").schema
+        top = KeyedTable(spark, output.path(TOP_LOCATIONS), schema, WINDOW_LOCATION)
+        leaders_of = partial(top_of_batch, top_n=top_n)
     else:
         board = LeaderBoard(spark, output.path(TOP_LOCATIONS), "num_visits", top_n)
         top, leaders_of = board.table, board.revised
 
-    def write(batch: DataFrame, write_id: WriteId) -> None:
-        with pinned(spark, batch) as changed, pinned(spark, leaders_of(changed)) as leaders:
-            lines = _stack([distinct_user_points(changed), top_location_points(leaders)])
-            run_together(
-                spark,
-                lambda: users.upsert(changed, write_id),
-                lambda: top.upsert(leaders, write_id),
-                lambda: points.write(lines, write_id),
-            )
+    def write(changed: DataFrame, write_id: WriteId) -> bool:
+        is_first_attempt = users.upsert(changed, write_id)
+        stored = users.last_written()
+        top.upsert(leaders_of(stored), write_id)
+        lines = _stack([distinct_user_points(stored), top_location_points(top.last_written())])
+        points.write(lines, write_id)
+        return is_first_attempt
 
     def read() -> DataFrame:
-        tables = {DISTINCT_USERS: users, TOP_LOCATIONS: top}
-        return _stack([table.read().withColumn("report", F.lit(n)) for n, table in tables.items()])
+        reports = {DISTINCT_USERS: users.read().drop("num_visits"), TOP_LOCATIONS: top.read()}
+        return _stack([rows.withColumn("report", F.lit(name)) for name, rows in reports.items()])
 
     return StreamJob([output.each_batch(groups, "locations", write)], read)
 

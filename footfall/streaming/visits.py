@@ -127,15 +127,21 @@ def start_location_totals(checkins: DataFrame, output: Output) -> StreamJob:
     return output.keep_current(totals, "totals", ["location_id"])
 
 
-def start_unique_daily_visits(checkins: DataFrame, output: Output) -> StreamJob:
+def start_unique_daily_visits(
+    checkins: DataFrame, output: Output, allowed_delay_seconds: int | None = None
+) -> StreamJob:
     """Keep the table `daily_visits` per location, counting a check-in once however often it comes.
 
-    `dropDuplicates` would send all copies of a check-in to one task. An aggregate reduces them
-    before the shuffle; a check-in is new while the times of all batches that held it are one.
+    Check-ins are remembered for good. With `allowed_delay_seconds`, those made longer than that
+    before the latest one are forgotten, and no longer counted if they arrive only then.
     """
+    identified = checkins.where(is_identified("check_in_time"))
+    if allowed_delay_seconds is not None:
+        identified = identified.withWatermark("check_in_time", f"{allowed_delay_seconds} seconds")
+    # `dropDuplicates` would send all copies of a check-in to one task. An aggregate reduces them
+    # before the shuffle; a check-in is new while the times of all batches that held it are one.
     sightings = (
-        checkins.where(is_identified("check_in_time"))
-        .withColumn("batch_time", F.current_timestamp())
+        identified.withColumn("batch_time", F.current_timestamp())
         .groupBy("user_id", "check_in_time", "location_id")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )

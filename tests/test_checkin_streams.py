@@ -120,6 +120,15 @@ def test_an_allowed_delay_bounds_the_state_of_a_live_table(spark, run, output):
     assert tuples(state.select("key.location_id")) == [("b",)]
 
 
+def test_an_allowed_delay_bounds_the_memory_of_check_ins(spark, run, output):
+    old, recent = checkin("old", 0), checkin("recent", 2 * HOUR)
+    batches = [old, old], [recent], [recent], [old]
+    counted = run(visits.start_unique_daily_visits, *batches, allowed_delay_seconds=HOUR)
+    assert tuples(counted, "location_id", "num_visits") == [("old", 1), ("recent", 1)]
+    state = spark.read.format("statestore").load(output.path("checkpoints/daily_visits"))
+    assert tuples(state.select("key.location_id")) == [("recent",)]
+
+
 def test_closed_windows_hold_all_rows_that_came_in_time(spark, data_dir):
     columns = "arrived_at, time_stamp, window_start, window_end, location_id"
     rows = tuples(run_sql(data_dir, f"SELECT {columns} FROM {sql.BY_SEND_TIME}"))

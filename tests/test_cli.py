@@ -93,6 +93,7 @@ def test_reports_are_backfilled_and_summaries_rolled_up(spark, command, tmp_path
     source = f"--checkins {Inbox(tmp_path).deliver([checkin('a')]).folder}"
     command(f"maintain window-report {source} --output {tmp_path}/report")
     command(f"backfill {source} --output {tmp_path}/report --repair-id 1")
+    assert len(command(f"compact {tmp_path}/report")) == 2
     assert values(command(f"show {tmp_path}/report"), "visits") == [2]
     for load in (1, 2, 2):
         command(f"maintain dwell-partials {source} --output {tmp_path}/sums --set load_id={load}")

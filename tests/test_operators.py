@@ -129,6 +129,14 @@ def test_a_salted_lookup_equals_a_join(strained, how):
     assert_same(look_up(rows, table, ["key"], how), tuples(rows.join(table, ["key"], how)))
 
 
+def test_hot_keys_can_be_found_without_computing_the_rows(strained):
+    cheap = strained.range(40_000).withColumn("key", F.greatest(F.col("id"), F.lit(30_000)))
+    table = strained.range(30_000, 40_000).toDF("key")
+    look_up(cheap.where("assert_true(id < 0) IS NULL"), table, ["key"], like=cheap)
+    with settings(strained, UNCOALESCED):
+        assert largest_task_share(look_up(cheap.distinct(), table, ["key"], like=cheap)) < 0.3
+
+
 def test_broadcasting_goes_by_decoded_size(spark):
     short, long = (columns_frame(spark, text=["x" * length] * 10) for length in (1, 1000))
     with settings(spark, {MAX_BROADCAST_BYTES: "5000"}):

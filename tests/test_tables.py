@@ -32,6 +32,16 @@ def test_the_last_write_of_a_key_wins(spark, table):
     assert tuples(table.read(matching=columns_frame(spark, key=["c", "d"]))) == [("c", 4)]
 
 
+def test_a_rewritten_table_is_read_without_a_shuffle_and_remembers_its_writes(spark, table):
+    table.upsert(rows(spark, a=1, b=2, gone=3))
+    table.upsert(rows(spark, b=4, gone=None), WriteId("stream", 0), F.col("value").isNull())
+    assert tuples(table.last_written()) == [("b", 4)]
+    table.rewrite()
+    assert tuples(table.read()) == [("a", 1), ("b", 4)]
+    assert "Exchange" not in physical_plan(table.read())
+    assert not table.upsert(rows(spark, b=5), WriteId("stream", 0))
+
+
 def test_an_older_row_does_not_replace_a_newer_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by=["value"])
     table.upsert(rows(spark, older=5, same=5, newer=5, alone=5))

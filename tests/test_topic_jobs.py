@@ -213,6 +213,19 @@ def test_one_failing_report_stops_the_whole_job(spark, inbox, output, measuremen
     assert not any(query.isActive for query in job.queries)
 
 
+def test_points_that_a_store_missed_are_sent_after_a_restart(spark, inbox, output):
+    class Down:
+        def write(self, points, write_id):
+            raise OSError("the store is down")
+
+    inbox.deliver([stamped("a")])
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        start_timeseries_reports(spark, inbox.topic, output, points=Down()).wait()
+    start_timeseries_reports(spark, inbox.topic, output).wait()
+    measurements = sorted(line.partition(",")[0] for line in written_points(output))
+    assert measurements == ["dist_users", "statistics_3", "top_n_locations_v2"]
+
+
 def test_the_archive_gets_each_message_once_across_restarts(spark, inbox, output, awkward_dir):
     result = interrupted(
         lambda: landing.start_archive(spark, inbox.topic, output), inbox, output, "stamped_messages"
