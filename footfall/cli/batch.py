@@ -39,7 +39,11 @@ _TABLE_JOBS = {
     "points": points.write_statistics_points,
     "location-points": points.write_location_points,
 }
-_ROLL_UPS = {"dwell-partials": rollups.roll_up_dwell, "visitor-sketches": rollups.roll_up_visitors}
+_ROLL_UPS = {
+    "dwell": rollups.roll_up_dwell,
+    "moving-dwell": rollups.moving_dwell,
+    "visitors": rollups.roll_up_visitors,
+}
 
 
 def add_commands(commands: Commands) -> None:
@@ -72,9 +76,9 @@ def add_commands(commands: Commands) -> None:
     parser = commands.add(_backfill, with_checkins, with_output, with_parameters)
     parser.add_argument("--repair-id", required=True, help="name of this delivery of late rows")
 
-    parser = commands.add(_roll_up, _with_result)
-    parser.add_argument("summaries", choices=list(_ROLL_UPS))
-    parser.add_argument("table", help="folder in which `maintain` keeps them")
+    parser = commands.add(_roll_up, with_parameters, _with_result)
+    parser.add_argument("report", choices=list(_ROLL_UPS))
+    parser.add_argument("table", help="folder of the dwell partials or visitor sketches")
 
 
 def _list(options: Namespace) -> None:
@@ -147,8 +151,10 @@ def _backfill(options: Namespace) -> None:
 
 def _roll_up(options: Namespace) -> None:
     """Merge stored summaries into coarser periods; write the result, or show the first rows."""
+    report = _ROLL_UPS[options.report]
+    parameters = parameters_of(options, report)
     summaries = open_table(session_of(options), options.table).read()
-    _write_or_preview(_ROLL_UPS[options.summaries](summaries), options)
+    _write_or_preview(report(summaries, **parameters), options)
 
 
 def _with_files(parser: ArgumentParser) -> None:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import DAY, HOUR, MINUTE, floor_time, utc_date
 from footfall.functions.sketches import distinct_sketch, sketch_estimate
-from footfall.operators.windows import BY_ARRIVAL
+from footfall.operators.windows import BY_ARRIVAL, Windows
 from footfall.reports.partials import MERGED_BY, dwell_partials, mean_of_partials, merged_partials
 from footfall.sinks.tables import KeyedTable, WriteId
 
 CLOCK_GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
+LAST_MINUTE = Windows(BY_ARRIVAL.clock, MINUTE, slide_seconds=BY_ARRIVAL.seconds)
 
 
 def store_dwell_partials(checkins: DataFrame, path: str, load_id: str | None = None) -> DataFrame:
@@ -33,6 +34,17 @@ def roll_up_dwell(partials: DataFrame) -> DataFrame:
     return merged.withColumn("mean_time_spent", mean_of_partials())
 
 
+def moving_dwell(partials: DataFrame, windows: Windows = LAST_MINUTE) -> DataFrame:
+    """Dwell statistics per location in sliding windows, from window partials.
+
+    Where windows overlap much, this is far cheaper than putting each check-in into all of its own.
+    """
+    if windows.panes().seconds % BY_ARRIVAL.seconds:
+        raise ValueError(f"length and slide must be multiples of {BY_ARRIVAL.seconds} seconds")
+    merged = windows.merge_panes(partials, ["location_id"], *merged_partials())
+    return merged.withColumn("mean_time_spent", mean_of_partials())
+
+
 def store_visitor_sketches(
     checkins: DataFrame, path: str, load_id: str | None = None, relative_error: float = 0.012
 ) -> DataFrame:

@@ -62,19 +62,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def with_running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    amounts: Mapping[str, Column],
-    like: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add `running_<name>` and `total_<name>` for each amount, which must not be null.
 
     They are its sums up to and including the row, and over the whole group. The running sum of
-    the constant 1 is the row's position. `like` may give cheaper rows that are spread over keys
-    and order in much the same way; the cuts are then chosen among those.
+    the constant 1 is the row's position.
     """
-    cuts = _choose_cuts((rows if like is None else like).select(*keys, *order), keys, order)
+    cuts = _choose_cuts(rows.select(*keys, *order), keys, order)
     if cuts is None:
         return rows.withColumns(_sums(amounts, Window.partitionBy(*keys).orderBy(*order)))
 
@@ -97,6 +92,21 @@ def with_running_sums(
     return pieces.withColumns(in_piece).join(carried, _PIECE, "left").select(*rows.columns, *sums)
 
 
+def with_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """Add `piece`, which numbers consecutive stretches of each group that are fit for one task.
+
+    `like` may give cheaper rows that are spread over keys and order in much the same way; the cuts
+    are then chosen among those.
+    """
+    cuts = _choose_cuts((rows if like is None else like).select(*keys, *order), keys, order)
+    if cuts is None:
+        return rows.withColumn("piece", F.lit(0))
+    pieces = _in_pieces(rows, cuts, keys, F.struct(*order))
+    return pieces.select(*rows.columns, F.col("_piece").alias("piece"))
+
+
 def _sums(amounts: Mapping[str, Column], ordered: WindowSpec) -> dict[str, Column]:
     ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
     return {

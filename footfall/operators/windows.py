@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,29 @@ class Windows:
             start.alias("window_start"), end.alias("window_end"), *groups.columns[1:]
         )
 
+    def panes(self) -> Windows:
+        """The longest tumbling windows of which each of these is made up."""
+        return Windows(self.clock, gcd(self.seconds, self.step))
+
+    def merge_panes(self, panes: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+        """`aggregate`, for a table that holds mergeable summaries per window of `panes` and key.
+
+        Only the summaries are then copied into overlapping windows, not the rows behind them. The
+        calendar bounds those of a key, so they are shuffled by key, before they are copied.
+        """
+        latest_start = floor_time("pane_start", self.step)
+        seconds_back = F.sequence(F.lit(0), F.lit(self.seconds - 1), F.lit(self.step))
+        return (
+            panes.repartition(*keys)
+            .withColumnRenamed("window_start", "pane_start")
+            .withColumn("back", F.explode(seconds_back))
+            .withColumn("window_start", add_seconds(latest_start, -F.col("back")))
+            .withColumn("window_end", add_seconds("window_start", self.seconds))
+            .where(F.col("pane_start") < F.col("window_end"))
+            .groupBy(*BOUNDS, *keys)
+            .agg(*measures)
+        )
+
 
 BY_ARRIVAL = Windows("arrived_at")
 BY_SEND_TIME = Windows("time_stamp")

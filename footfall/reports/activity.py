@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.checkins import at_known_location, has, has_plausible_dwell, is_identified
 from footfall.functions.clock import MINUTE, add_seconds, utc_date, utc_hour, utc_weekday
-from footfall.operators.ordered import with_running_sums
+from footfall.operators.ordered import with_pieces
 from footfall.operators.ranking import heaviest, top_per_group
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
 
@@ -148,20 +148,32 @@ def peak_occupancy(checkins: DataFrame) -> DataFrame:
     """
     timed = checkins.where(has("check_in_time") & at_known_location() & has_plausible_dwell())
     visits = timed.select("checkin_id", "location_id", "check_in_time", "time_spent")
-    counted = with_running_sums(
-        _comings_and_goings(visits.distinct()),
-        ["location_id"],
-        ["instant", "change", "checkin_id"],
-        {"present": F.col("change")},
-        like=_comings_and_goings(visits),
+    order = ["instant", "change", "checkin_id"]
+    changes = _comings_and_goings(visits.distinct())
+    changes = with_pieces(changes, ["location_id"], order, like=_comings_and_goings(visits))
+
+    # Each piece of a location's history is counted from zero, and reduced to one row.
+    so_far = Window.partitionBy("location_id", "piece").orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = (
+        changes.withColumn("rise", F.sum("change").over(so_far))
+        .groupBy("location_id", "piece")
+        .agg(
+            F.count_if(F.col("change") > 0).alias("visits"),
+            F.sum("change").alias("change"),
+            F.max("rise").alias("highest_rise"),
+            heaviest("instant", "rise").alias("instant"),
+        )
     )
+    in_time = Window.partitionBy("location_id").orderBy("piece")
+    present_at_start = F.sum("change").over(in_time) - F.col("change")
     return (
-        counted.where(F.col("change") > 0)
+        pieces.withColumn("present", present_at_start + F.col("highest_rise"))
         .groupBy("location_id")
         .agg(
-            F.count("*").alias("visits"),
-            F.max("running_present").alias("peak_occupancy"),
-            heaviest("instant", "running_present").alias("peak_at"),
+            F.sum("visits").alias("visits"),
+            F.max("present").alias("peak_occupancy"),
+            heaviest("instant", "present").alias("peak_at"),
         )
     )
 

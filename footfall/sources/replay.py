@@ -91,16 +91,19 @@ def replay_limited(rows: DataFrame, order: Sequence[str], max_rows: int, spool:
     per_batch = _files_per_batch(spark, max_rows)
     deliveries = f"{spool}/*.ready"
     new = rows.withColumn("_source", F.col("_metadata.file_path"))
-    if any(name.endswith(".ready") for name in files.names_in(spool)):
+    is_restart = any(name.endswith(".ready") for name in files.names_in(spool))
+    if is_restart:
         copied = spark.read.schema(new.schema).parquet(deliveries).select("_source").distinct()
         new = pin(look_up(new, copied, ["_source"], "left_anti").select(*new.columns))
 
-    draft = files.new_folder(spool, "delivery").path
-    ranges = _files_per_batch(spark, new.count())
-    ordered = _in_ranges(new, order, ranges).sortWithinPartitions(*order)
-    ordered.write.option("maxRecordsPerFile", max_rows // per_batch).mode("append").parquet(draft)
-    _date_files_by_name(spark, draft)
-    files.rename(draft, f"{draft}.ready")
+    count = new.count()
+    if count or not is_restart:
+        draft = files.new_folder(spool, "delivery").path
+        ordered = _in_ranges(new, order, _files_per_batch(spark, count))
+        writer = ordered.sortWithinPartitions(*order).write.mode("append")
+        writer.option("maxRecordsPerFile", max_rows // per_batch).parquet(draft)
+        _date_files_by_name(spark, draft)
+        files.rename(draft, f"{draft}.ready")
     return stream_parquet(spark, deliveries, rows.schema, per_batch)
 
 

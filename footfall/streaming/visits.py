@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +52,6 @@ def start_sliding_visitors(
     pane, the stretch of time that overlapping windows share. A check-in thus updates one sketch
     instead of one per window, and the job's `read` merges the panes of each window.
     """
-    panes = Windows(windows.clock, gcd(windows.seconds, windows.step))
     table = KeyedTable(
         checkins.sparkSession,
         output.path("visitor_panes"),
@@ -65,11 +63,11 @@ def start_sliding_visitors(
     def write(batch: DataFrame, write_id: WriteId) -> None:
         users = distinct_sketch("user_id", relative_error).alias("users")
         visits = F.count("*").alias("num_visits")
-        table.upsert(panes.aggregate(batch, ["location_id"], visits, users), write_id)
+        table.upsert(windows.panes().aggregate(batch, ["location_id"], visits, users), write_id)
 
     def read() -> DataFrame:
-        return windows.aggregate(
-            table.read().withColumnRenamed("window_start", windows.clock),
+        return windows.merge_panes(
+            table.read(),
             ["location_id"],
             F.sum("num_visits").alias("num_visits"),
             sketch_estimate(F.hll_union_agg("users")).alias("distinct_users"),

@@ -97,7 +97,7 @@ def test_reports_are_backfilled_and_summaries_rolled_up(spark, command, tmp_path
     assert values(command(f"show {tmp_path}/report"), "visits") == [2]
     for load in (1, 2, 2):
         command(f"maintain dwell-partials {source} --output {tmp_path}/sums --set load_id={load}")
-    command(f"roll-up dwell-partials {tmp_path}/sums --output {tmp_path}/coarse")
+    command(f"roll-up dwell {tmp_path}/sums --output {tmp_path}/coarse")
     assert tuples(spark.read.parquet(f"{tmp_path}/coarse"), "visits") == [(2,)] * 3
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from footfall.jobs import load, maintain, publish, repair, rollups
 from footfall.jobs.points import write_statistics_points
 from footfall.operators.parsing import parse_plain, refused_plain
-from footfall.operators.windows import BY_SEND_TIME
+from footfall.operators.windows import BY_SEND_TIME, Windows
 from footfall.plans import files, sql, stored, windows
 from footfall.reports.timing import arrives_late
+from footfall.reports.windowed import location_statistics
 from footfall.sinks.tables import open_table
 from footfall.sources.tables import read_checkins, read_table
 from footfall.sources.topics import FolderTopic
@@ -172,6 +173,17 @@ def test_summaries_grow_load_by_load(spark, awkward_dir, tmp_path, store, roll_u
     assert_same(roll_up(grown), tuples(roll_up(whole)))
 
 
+@pytest.mark.parametrize("seconds, slide", [(60, 10), (50, 20), (30, 30)])
+def test_sliding_windows_follow_from_stored_partials(spark, awkward_dir, tmp_path, seconds, slide):
+    checkins, sliding = read_checkins(spark, awkward_dir), Windows("arrived_at", seconds, slide)
+    partials = rollups.store_dwell_partials(checkins, str(tmp_path))
+    moving = rollups.moving_dwell(partials, sliding).withColumnRenamed("visits", "counts")
+    direct = location_statistics(checkins, sliding)
+    assert_same(moving.select(*direct.columns), tuples(direct))
+    with pytest.raises(ValueError, match="multiples of 10"):
+        rollups.moving_dwell(partials, Windows("arrived_at", seconds + 5, slide))
+
+
 def test_only_messages_whose_meaning_is_plain_are_mended(spark, tmp_path):
     # All of these are damaged on purpose.
     mendable = {

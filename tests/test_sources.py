@@ -171,6 +171,14 @@ def test_default_settings_yield_to_the_user_and_do_not_linger(spark):
         assert spark.conf.get("spark.test.open", None) is None
 
 
+def test_concurrent_actions_leave_no_threads_behind(spark):
+    threads = spark._jvm.java.lang.Thread.activeCount
+    before = threads()
+    for _ in range(100):
+        run_together(spark, lambda: spark.version, lambda: spark.version)
+    assert threads() < before + 50
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
