@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import (
@@ -16,6 +16,7 @@ from footfall.functions.checkins import (
     has_valid_position,
 )
 from footfall.functions.clock import utc_hour
+from footfall.models.saving import load_model, save_model
 from footfall.operators.skew import is_broadcastable, look_up
 from footfall.workspace import pin
 
@@ -66,6 +67,18 @@ class DwellModel:
             model.effects[feature] = effects, is_broadcastable(effects)
         return model
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> DwellModel:
+        """The model that `save` has written to a folder."""
+        tables, constants = load_model(spark, folder)
+        effects = {feature: (table, is_broadcastable(table)) for feature, table in tables.items()}
+        return cls(constants["mean"], effects)
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, for later applications to predict with."""
+        tables = {feature: table for feature, (table, _) in self.effects.items()}
+        save_model(folder, tables, {"mean": self.mean})
+
     def predict(self, checkins: DataFrame) -> DataFrame:
         """Each check-in once, with `predicted_time_spent`. What was never seen has no effect."""
         described = checkins.withColumns(_features())

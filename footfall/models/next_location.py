@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import at_known_location, has
+from footfall.models.saving import load_model, save_model
 from footfall.operators.ranking import heaviest
 from footfall.operators.skew import look_up
 from footfall.reports.movement import consecutive_checkins
@@ -56,6 +57,17 @@ class NextLocationModel:
         )
         return cls(usual_next, favourites, top.location_id if top else None)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NextLocationModel:
+        """The model that `save` has written to a folder."""
+        tables, constants = load_model(spark, folder)
+        return cls(**tables, **constants)
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, for later applications to predict with."""
+        tables = {"usual_next": self.usual_next, "favourites": self.favourites}
+        save_model(folder, tables, {"most_visited": self.most_visited})
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_location` to distinct rows with `user_id` and `previous_location`."""
         guesses = look_up(rows, self.usual_next, ["previous_location"])

@@ -27,12 +27,18 @@ def start_archive(
 ) -> StreamJob:
     """Land stamped messages, typed, in the folder `archive`, partitioned by `send_date`.
 
-    Unusable ones go to `quarantine` with their original bytes and the reason. The job's `read`
-    returns both, told apart by `destination`.
+    The archive has all columns of a table of check-ins, so every report can read it; `checkin_id`
+    is a hash of the message's position. Unusable messages go to `quarantine` with their original
+    bytes and the reason. The job's `read` returns both, told apart by `destination`.
     """
     records = parse_for_archive(output.follow(spark, topic, max_per_trigger))
-    send_date = utc_date("time_stamp").alias("send_date")
-    usable = records.where(~has("reason")).select(*MESSAGE_ID, *STAMPED_FIELDS, send_date)
+    usable = records.where(~has("reason")).select(
+        *MESSAGE_ID,
+        F.xxhash64(*MESSAGE_ID).alias("checkin_id"),
+        *STAMPED_FIELDS,
+        "arrived_at",
+        utc_date("time_stamp").alias("send_date"),
+    )
     unusable = records.where(has("reason")).select(*MESSAGE_ID, "arrived_at", "payload", "reason")
     archive = output.append_files(usable, "archive", partition_by=["send_date"])
     quarantine = output.append_files(unusable, "quarantine")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,9 @@ from footfall.session import (
     task_count,
 )
 from footfall.sinks.tables import KeyedTable, WriteId
-from footfall.sources.topics import Topic
+from footfall.sources.topics import FolderTopic, Topic
+
+_log = logging.getLogger(__name__)
 
 # State lives on the executors' disks, not on their heaps, and a batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -55,6 +58,9 @@ class Output:
         self, spark: SparkSession, topic: Topic, max_per_trigger: int | None = None
     ) -> DataFrame:
         """The messages of a topic, from its earliest or from where this job has got to."""
+        is_live = self.interval_seconds is not None
+        if is_live and max_per_trigger is not None and isinstance(topic, FolderTopic):
+            _log.warning("under a rate limit, new messages in %s wait for a restart", topic.path)
         return topic.stream(spark, self.path("reader"), max_per_trigger)
 
     def each_batch(

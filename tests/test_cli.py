@@ -76,6 +76,17 @@ def test_check_ins_are_followed_and_maintained(command, tmp_path):
     assert values(command(f"show {tmp_path}/daily"), "visit_date") == ["2024-03-01"]
 
 
+def test_the_archive_feeds_the_jobs_on_check_ins(command, export, tmp_path):
+    command(f"publish --form stamped --files {export} --topic {tmp_path}/topic")
+    command(f"archive --topic {tmp_path}/topic --output {tmp_path}/landed --once")
+    archive = tmp_path / "landed" / "archive"
+    command(f"follow user-counts --checkins {archive} --output {tmp_path}/live --once")
+    counts = command(f"show {tmp_path}/live/location_user_counts")
+    assert values(counts, "user_location") == ["pier-1", "pier-2"]
+    command(f"maintain corrections --checkins {archive} --output {tmp_path}/merged")
+    assert len(set(values(command(f"show {tmp_path}/merged/current"), "checkin_id"))) == 2
+
+
 def test_batches_are_logged_and_rows_that_come_too_late_are_warned_of(command, tmp_path, caplog):
     seconds = [0, 200, 201, 1]
     inbox = Inbox(tmp_path).deliver(*[[checkin("a", second)] for second in seconds])

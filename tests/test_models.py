@@ -13,9 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.models.communities import find_communities
+from footfall.models.dwell import DwellModel
+from footfall.models.next_location import NextLocationModel, steps
 from footfall.models.recommend import recommend
 from footfall.models.regions import learn_regions
 from footfall.plans import behaviour, learning, quality, sql, stored, windows
+from footfall.sources.tables import read_checkins
+from footfall.workspace import temporary_workspace
 from tests.support import (
     assert_good_estimates,
     assert_same,
@@ -170,6 +174,19 @@ def test_next_locations_are_training_locations_and_beat_the_most_visited(
         assert hits >= 2 * sum(row[3] == most_visited for row in predictions)
 
 
+@pytest.mark.parametrize("kind", [DwellModel, NextLocationModel])
+def test_a_saved_model_predicts_alike_once_its_scratch_space_is_gone(
+    spark, awkward_dir, tmp_path, kind
+):
+    checkins = read_checkins(spark, awkward_dir)
+    rows = steps(checkins) if kind is NextLocationModel else checkins
+    with temporary_workspace(spark):
+        model = kind.fit(rows)
+        expected = tuples(model.predict(rows))
+        model.save(str(tmp_path))
+    assert_same(kind.load(spark, str(tmp_path)).predict(rows), expected)
+
+
 def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, sample_dir):
     columns = f"DISTINCT user_id, location_id, check_in_time < '{CUTOFF}'"
     visits = select(data_dir, columns, sql.BY_VISIT_DATE)

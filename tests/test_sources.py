@@ -87,6 +87,14 @@ def test_loads_by_arrival_hold_every_row_once(spark, awkward_dir):
     assert all(loads) and sum(loads, []) == tuples(rows)
 
 
+def test_a_live_reader_is_warned_that_a_limit_covers_only_the_backlog(spark, tmp_path, caplog):
+    topic = Inbox(tmp_path, "plain_messages").deliver([message("text")]).topic
+    Output(str(tmp_path / "once")).follow(spark, topic, max_per_trigger=1)
+    assert "wait for a restart" not in caplog.text
+    Output(str(tmp_path / "live"), interval_seconds=1).follow(spark, topic, max_per_trigger=1)
+    assert "wait for a restart" in caplog.text
+
+
 def test_topic_addresses():
     assert topic_at("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic")
     assert topic_at("kafka://a:1,b:2/in", {"x": "y"}) == KafkaTopic("a:1,b:2", "in", {"x": "y"})
