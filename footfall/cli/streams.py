@@ -24,8 +24,7 @@ from footfall.jobs.publish import dump_messages
 from footfall.operators.windows import WINDOW_SECONDS, Windows
 from footfall.reports.windowed import TOP_BY_ARRIVAL, TOP_BY_SEND_TIME, TRIGGER_SECONDS
 from footfall.sinks.stores import KeyedStore, PointStore
-from footfall.sources.replay import stream_parquet
-from footfall.sources.tables import CHECKIN_SCHEMA
+from footfall.sources.replay import stream_checkins
 from footfall.streaming import alerts, landing, leaders, users, visits, wall_clock
 from footfall.streaming.keyed_reports import start_keyed_reports
 from footfall.streaming.progress import logged_progress
@@ -164,7 +163,7 @@ def _follow(options: Namespace) -> None:
     start = _CHECKIN_STREAMS[options.job]
     parameters = parameters_of(options, start)
     with _logged_session(options) as spark:
-        stream = stream_parquet(spark, options.checkins, CHECKIN_SCHEMA, options.files_per_trigger)
+        stream = stream_checkins(spark, options.checkins, options.files_per_trigger)
         result = start(stream, _output(options), **parameters).wait()
     if options.export:
         result.write.parquet(options.export)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from footfall.filesystem import FileSystem
 from footfall.operators.skew import look_up
 from footfall.session import task_count
-from footfall.sources.tables import SCHEMAS, read_table, table_path
+from footfall.sources.tables import CHECKIN_SCHEMA, SCHEMAS, read_table, table_path
 from footfall.workspace import pin, scratch
 
 BATCHES = 3
@@ -43,6 +43,15 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def stream_checkins(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow a folder of typed check-ins, such as the archive, which may still be empty."""
+    # A stream fails if a partition column that it was not told of turns up after its start.
+    schema = f"{CHECKIN_SCHEMA}, send_date date"
+    return stream_parquet(spark, path, schema, files_per_batch).drop("send_date")
+
+
 @contextmanager
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int = BATCHES

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from footfall.plans import sql, streams
 from footfall.sinks.tables import open_table
-from footfall.streaming import landing, wall_clock
+from footfall.sources.replay import stream_checkins
+from footfall.streaming import landing, visits, wall_clock
 from footfall.streaming.keyed_reports import start_keyed_reports
 from footfall.streaming.runner import Output
 from footfall.streaming.timeseries_reports import start_timeseries_reports
@@ -237,6 +238,15 @@ def test_the_archive_gets_each_message_once_across_restarts(spark, inbox, output
     assert (b"\xed\xa0\x80",) in tuples(spark.read.parquet(output.path("quarantine")), "payload")
 
 
+def test_the_archive_can_be_followed_from_before_its_first_row(spark, inbox, output, tmp_path):
+    landing.start_archive(spark, inbox.topic, output).wait()
+    checkins = stream_checkins(spark, output.path("archive"))
+    follower = visits.start_location_totals(checkins, Output(str(tmp_path / "live"), 0.2))
+    inbox.deliver([stamped("pier")])
+    landing.start_archive(spark, inbox.topic, output).wait()
+    assert tuples(follower.catch_up(), "location_id", "visits") == [("pier", 1)]
+
+
 def test_a_rate_limit_keeps_to_offsets_and_resumes_with_new_messages(spark, inbox, output):
     rows = awkward_tables()["stamped_messages"]
     for delivery in (rows[:500], rows[500:], []):
