@@ -167,11 +167,12 @@ def _targets(lengths: DataFrame, mix: Mix) -> DataFrame:
     capped = F.sum(cap).over(filling) - cap
     open_weight = F.sum(weight).over(everyone) - F.sum(weight).over(filling) + weight
     level = F.try_divide(mix.budget * F.sum(size).over(everyone) - capped, open_weight)
+    target = F.least(cap, weight * F.max("level").over(everyone))
     epochs = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0))
     return (
         sources.withColumn("weight", mix.weight())
         .withColumn("level", level)
-        .select("source", size, F.least(cap, weight * F.max("level").over(everyone)).alias("target"))
+        .select("source", size, target.alias("target"))
         .withColumn("epochs", epochs)
         .withColumn("rest", F.greatest(F.col("target") - F.col("epochs") * size, F.lit(0.0)))
     )

@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays
@@ -80,8 +80,9 @@ class Forest:
         seen = self._ids == own_id
         ids, distances = np.empty(0, np.int64), np.empty(0)
         for depth in range(deepest, -1, -1):
-            prefixes = strings >> (_BITS - depth)
-            wider = np.searchsorted(self._strings, np.stack([prefixes, prefixes + 1]) << (_BITS - depth))
+            free = _BITS - depth
+            prefixes = strings >> free
+            wider = np.searchsorted(self._strings, np.stack([prefixes, prefixes + 1]) << free)
             starts, ends = np.append(wider[0], highs), np.append(lows, wider[1])
             lows, highs = wider
             rows = np.sort(self._rows[arrays.ranges(starts, ends - starts)])
@@ -91,7 +92,8 @@ class Forest:
             differences = self._vectors[rows] - query
             found = np.sqrt(np.einsum("ij,ij->i", differences, differences))
             near = found <= (distances[-1] if len(ids) == count else np.inf)
-            ids, distances = np.append(ids, self._ids[rows[near]]), np.append(distances, found[near])
+            ids = np.append(ids, self._ids[rows[near]])
+            distances = np.append(distances, found[near])
             order = np.lexsort((ids, distances))
             best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
             ids, distances = ids[best], distances[best]
@@ -110,7 +112,10 @@ class Forest:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, count: int = 10, settings: ForestSettings = ForestSettings()
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int = 10,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score`: the exact Euclidean distance, smallest first.
 
@@ -123,7 +128,7 @@ def nearest_neighbours(
     shards = F.ceil(F.count("*") / settings.shard_rows).alias("shards")
     plan = pin(vectors.groupBy("dimensions").agg(shards))
 
-    def dealt(rows: DataFrame, number, is_query: bool) -> DataFrame:
+    def dealt(rows: DataFrame, number: Column, is_query: bool) -> DataFrame:
         numbered = attach(rows, plan, ["dimensions"]).withColumn("number", number)
         shard = (F.shiftleft("dimensions", 32) + F.col("number")).alias("shard")
         return numbered.select(shard, F.lit(is_query).alias("is_query"), "vec_id", "embedding")

@@ -200,7 +200,8 @@ def _verify(
         copies = np.flatnonzero(is_copy)
         at, starts, ends = arrays.merge_spans(owners[copies], copies, copies + 1)
         docs, digests = _documents(chunk, at)
-        found = structured(_COPIES, docs ^ digests, docs, digests, starts - offsets[at], ends - starts)
+        place = [docs, digests, starts - offsets[at], ends - starts]
+        found = structured(_COPIES, docs ^ digests, *place)
 
         at, starts, ends = arrays.merge_spans(rows, stretches["start"], stretches["end"])
         starts = arrays.ranges(offsets[at] + starts, ends - starts)
@@ -256,9 +257,9 @@ def _cut(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         reach = copies["start"] + copies["count"] + rules.words - 1
         rows, firsts, ends = arrays.merge_spans(rows, copies["start"], reach)
         base = words.offsets[rows]
-        in_bytes = np.stack([offsets[rows], words.starts[base + firsts], words.ends[base + ends - 1]])
-        origins, *in_chars = arrays.code_points_before(data, in_bytes)
-        kept = arrays.without_spans(data, offsets, rows, *in_bytes[1:]).view(pa.string())
+        in_bytes = words.starts[base + firsts], words.ends[base + ends - 1]
+        origins, *in_chars = arrays.code_points_before(data, np.stack([offsets[rows], *in_bytes]))
+        kept = arrays.without_spans(data, offsets, rows, *in_bytes).view(pa.string())
         columns = {
             "row": chunk["row"],
             "text": pc.if_else(chunk["text"].is_valid(), kept, None),

@@ -12,7 +12,7 @@ host with one page. So a branch that its own markup rules out (`markup`) has no
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -37,6 +37,7 @@ _SHAPE = (
     "styles array<struct<node bigint, style bigint>>, "
     "features array<struct<node bigint, feature bigint, chars int, times int>>"
 )
+_VERDICTS = "layout bigint, kept array<boolean>"
 _CONTENT = "layout bigint, blocks array<struct<leaf int, text string>>"
 
 
@@ -57,7 +58,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     described = F.struct("index", *rated.drop("layout", "index", "node").columns)
     trees = rated.groupBy("layout").agg(F.sort_array(F.collect_list(described)).alias("nodes"))
     # Pages with the same nodes share a verdict, so this table follows the templates, not the pages.
-    verdicts = pin(trees.mapInArrow(partial(_prune, threshold), "layout bigint, kept array<boolean>"))
+    verdicts = pin(trees.mapInArrow(partial(_prune, threshold), _VERDICTS))
 
     contents = pages.select("page_id", "url", _outlined(_content, _CONTENT))
     judged = attach(contents.select("page_id", "url", "outline.*"), verdicts, ["layout"])
@@ -94,7 +95,7 @@ def _entropy(counts: Column) -> Column:
     return F.log(F.sum(counts)) - F.sum(counts * F.log(counts)) / F.sum(counts)
 
 
-def _outlined(describe, schema: str) -> Column:
+def _outlined(describe: Callable[[Outline], tuple], schema: str) -> Column:
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.frames import attach, text_or_empty
 from footfall.workspace import pin
@@ -36,6 +37,7 @@ _NOT_TEXT = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>"
 _KNOWN_WORD_SHARE = 1e-4
 # Each letter of an unknown word is one of about so many.
 _LETTERS = 26
+_SEGMENTED = pa.schema({"name": pa.string(), "words": pa.list_(pa.string())})
 
 
 class UrlRule(NamedTuple):
@@ -59,8 +61,8 @@ def path_of(url: str) -> Column:
 def count_words(texts: DataFrame, column: str = "text") -> DataFrame:
     """The unigram model: each `word` of the texts in lower case, markup aside, with its `count`."""
     plain = F.regexp_replace(text_or_empty(column), _NOT_TEXT, " ")
-    words = texts.select(F.explode(F.regexp_extract_all(plain, F.lit(_PLAIN_WORD), 0)).alias("word"))
-    return words.groupBy(F.lower("word").alias("word")).count()
+    word = F.explode(F.regexp_extract_all(plain, F.lit(_PLAIN_WORD), 0)).alias("word")
+    return texts.select(word).groupBy(F.lower("word").alias("word")).count()
 
 
 def judge_urls(
@@ -97,14 +99,16 @@ def judge_urls(
 
     prior, weights = _fit_naive_bayes(labelled, smoothing)
     tokens = tokenised.select(*address, F.explode("tokens").alias("token"))
-    evidence = attach(tokens, weights, ["token"]).groupBy(*address).agg(F.sum("weight").alias("sum"))
+    weighed = attach(tokens, weights, ["token"])
+    evidence = weighed.groupBy(*address).agg(F.sum("weight").alias("sum"))
     log_odds = (prior + F.coalesce("sum", F.lit(0.0))).alias("log_odds")
     scored = tokenised.join(evidence, address, "left").select(*address, "tokens", log_odds)
 
     fitting = _longest_rule(rules)
     predicted = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
     decision = [fitting.rule.alias("rule"), F.coalesce(fitting.verdict, predicted).alias("verdict")]
-    return attach(located, scored, address).select(*located.columns, *decision, "tokens", "log_odds")
+    judged = attach(located, scored, address)
+    return judged.select(*located.columns, *decision, "tokens", "log_odds")
 
 
 def segment(name: str, log_probabilities: Mapping[str, float], unknown: float) -> list[str]:
@@ -128,9 +132,9 @@ def _with_tokens(addresses: DataFrame, word_counts: DataFrame, known: Sequence[s
     """Add `host_words`, and `tokens`: those followed by the words of the path."""
     names_of_host = F.posexplode(F.regexp_extract_all("host", F.lit(_NAME), 0)).alias("at", "name")
     names = addresses.select("host").distinct().select("host", names_of_host)
-    segmented = attach(names, _segmented(names.select("name").distinct(), word_counts, known), ["name"])
+    segmented = _segmented(names.select("name").distinct(), word_counts, known)
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("at", "words"))).words)
-    hosts = segmented.groupBy("host").agg(in_order.alias("host_words"))
+    hosts = attach(names, segmented, ["name"]).groupBy("host").agg(in_order.alias("host_words"))
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(_NAME), 0)
     return (
         attach(addresses, hosts, ["host"], "left")
@@ -152,7 +156,7 @@ def _segmented(names: DataFrame, word_counts: DataFrame, known: Sequence[str]) -
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = list(map(words_of, batch["name"].to_pylist(), batch["counts"].to_pylist()))
-            yield batch.select(["name"]).append_column("words", pa.array(words, pa.list_(pa.utf8())))
+            yield pa.record_batch([batch["name"], words], _SEGMENTED)
 
     sizes = F.sequence(F.lit(1), F.lit(_LONGEST_WORD))
     from_each_start = F.transform(
@@ -162,7 +166,7 @@ def _segmented(names: DataFrame, word_counts: DataFrame, known: Sequence[str]) -
     substrings = names.withColumn("word", F.explode(F.array_distinct(F.flatten(from_each_start))))
     counts = F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts")
     counted = attach(substrings, word_counts, ["word"], "left").groupBy("name").agg(counts)
-    return counted.mapInArrow(split, "name string, words array<string>")
+    return counted.mapInArrow(split, from_arrow_schema(_SEGMENTED))
 
 
 def _fit_naive_bayes(labelled: DataFrame, smoothing: float) -> tuple[float, DataFrame]:

@@ -48,8 +48,8 @@ def test_no_role_or_text_can_forge_a_turn(spark):
 def test_odd_rows(spark):
     rows = [(1, None, "assistant", "last"), (1, 0, None, None), (1, 1, "assistant", "")]
     rows += [(1, 2, "user", "b"), (1, 2, "user", "a"), *[(1, 2, "assistant", "twice")] * 2]
-    rows += [(None, 0, "user", "x"), (None, -9000, "assistant", "é" * 2_000_000), (2, None, None, None)]
-    rows += [(3, 10**12, "user", "late"), (3, None, "user", "later")]
+    rows += [(None, 0, "user", "x"), (None, -9000, "assistant", "é" * 2_000_000)]
+    rows += [(2, None, None, None), (3, 10**12, "user", "late"), (3, None, "user", "later")]
     assert_reads_back(with_clashing_columns(table(spark, TURNS, rows)))
     assert_reads_back(table(spark, TURNS, []))
 

@@ -51,7 +51,7 @@ def test_dictionary_and_parse_combine_into_lexicographic_order(length, alphabet)
 
 
 def test_a_repeat_needs_its_full_length_and_never_crosses_texts(spark):
-    long, short, split = (one[:size] for one, size in zip(random_strings(1, "abcdef", 3, 300, 300), (200, 199, 300)))
+    long, short, split = (random_strings(n, "abcdef", 1, n, n)[0] for n in (200, 199, 300))
     rows = [(1, f"1{long}2"), (2, f"33{long}4"), (3, f"5{short}6"), (4, f"7{short}8")]
     rows += [(5, split), (6, split[:150]), (7, split[150:])]
     spans = assert_exact(spark, rows, 200)
@@ -63,7 +63,8 @@ def test_a_repeat_needs_its_full_length_and_never_crosses_texts(spark):
 
 def test_odd_rows(spark):
     passage = prose(0, 60)
-    rows = [(1, None), (2, ""), (3, "a" * 200), (4, "b" * 201), (5, "€" * 5000), (6, "tiny"), (7, "tiny")]
+    rows = [(1, None), (2, ""), (3, "a" * 200), (4, "b" * 201), (5, "€" * 5000)]
+    rows += [(6, "tiny"), (7, "tiny")]
     rows += [(8, text(prose(1, 50)))] * 2 + [(8, text(prose(2, 50))), (None, text(prose(3, 50)))]
     rows += [(None, text(passage, prose(4, 50))), (9, text(prose(5, 100_000), passage, passage))]
     rows += [(10, "é" + text(prose(6, 40)) + "é"), (11, "ũ" + text(prose(6, 40)) + "è")]
@@ -80,7 +81,8 @@ def test_a_common_trigger_is_matched_across_blocks(strained):
 
 @pytest.mark.parametrize("length", [12, 21])
 def test_text_of_two_letters(spark, length):
-    assert_exact(spark, list(enumerate(random_strings(4, "ab", 40, 0, 200))), length, block_bytes=9000)
+    rows = list(enumerate(random_strings(4, "ab", 40, 0, 200)))
+    assert_exact(spark, rows, length, block_bytes=9000)
 
 
 def test_the_plan_digests_what_is_kept(spark, sample_dir):

@@ -73,7 +73,8 @@ def test_the_seed_decides_and_the_order_of_rows_does_not(spark):
     rows = [(n, text(prose(n, 3 + n % 2)), None, "only") for n in range(200)]
 
     def times(ordered, parts, seed):
-        return by(plan_mix(documents(spark, ordered, parts), Mix([1], 0.5, seed=seed)), "doc_id", "times")
+        planned = plan_mix(documents(spark, ordered, parts), Mix([1], 0.5, seed=seed))
+        return by(planned, "doc_id", "times")
 
     assert times(rows, 1, seed=0) == times(rows[::-1], 5, seed=0) != times(rows, 1, seed=1)
 

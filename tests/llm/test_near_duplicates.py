@@ -53,7 +53,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(size):
     one, other = rng.uniform(0.5, 9, (2, size))
     sampler = Sampler(bands=1000, samples_per_band=5, seed=0)
     agreed = np.mean(sampler.samples(shingles, one) == sampler.samples(shingles, other))
-    assert agreed == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    exact = np.minimum(one, other).sum() / np.maximum(one, other).sum()
+    assert agreed == pytest.approx(exact, abs=0.03)
 
 
 def test_no_link_is_lost_in_families_around_the_threshold(strained):
@@ -87,7 +88,7 @@ def odd_documents(spark):
 
 
 def test_odd_rows_are_classified(spark):
-    found = Counter(tuple(row.values()) for row in records(near_duplicate_classes(odd_documents(spark))))
+    found = Counter(map(tuple, near_duplicate_classes(odd_documents(spark)).collect()))
     assert found == Counter(
         [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 2), (5, 4, 2), (6, 6, 1), (8, 8, 2), (9, 8, 2)]
         + [(7, 7, 3), (7, 7, 3), (None, 7, 3), (7, 7, 1), (None, None, 1)]
@@ -104,5 +105,5 @@ def test_exactly_one_row_of_each_class_stays(strained):
 
 def test_the_plan_equals_brute_force(spark, sample_dir):
     folder = smallest_dir(sample_dir)
-    expected = brute_force(by(plans.read_corpus_table(spark, folder, "documents"), "doc_id", "text"))
-    assert by(plans.duplicate_classes(spark, folder), "doc_id", "class_id") == expected
+    texts = by(plans.read_corpus_table(spark, folder, "documents"), "doc_id", "text")
+    assert by(plans.duplicate_classes(spark, folder), "doc_id", "class_id") == brute_force(texts)

@@ -42,7 +42,8 @@ def test_recall_against_brute_force(spark, shape):
 
 
 def test_odd_rows(spark):
-    rows = [(0, [1, 0]), (5, [1, 1]), (4, [1, -1]), (3, [1, 0]), (3, [1, 0]), (3, [9, 9]), (2, [4, 4])]
+    rows = [(0, [1, 0]), (5, [1, 1]), (4, [1, -1]), (2, [4, 4])]
+    rows += [(3, [1, 0]), (3, [1, 0]), (3, [9, 9])]
     rows += [(6, None), (7, []), (8, [0, -0.0]), (9, [1, None]), (10, [1, math.nan])]
     rows += [(11, [-math.inf, 1]), (None, [1, 0]), (12, [1, 0, 0])]
     vectors = with_clashing_columns(table(spark, VECTORS, rows))

@@ -86,7 +86,8 @@ def test_odd_rows(spark):
 
 def test_of_two_texts_with_one_id_one_keeps_the_passage(spark):
     docs = documents(spark, [(1, text(prose(seed, 10), prose(0, 60))) for seed in (1, 2)])
-    assert sorted(row["n_removed_words"] for row in records(remove_copied_passages(docs))) == [0, 60]
+    removed = [row["n_removed_words"] for row in records(remove_copied_passages(docs))]
+    assert sorted(removed) == [0, 60]
 
 
 def test_the_plan_cuts_every_exact_copy_and_only_texts_that_share_much(spark, sample_dir):

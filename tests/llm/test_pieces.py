@@ -9,7 +9,8 @@ from footfall.llm import plans
 from footfall.llm.pieces import Encoder, decode_pieces, encode_pieces, read_model
 from tests.llm.support import by, documents, prose, records, table, text, with_clashing_columns
 
-ODD_TEXTS = ["", " ", "  two  gaps   ", "\n", "a\r\n\tb \r\n", "\0", "ﬁ 梦 😀 \U000e0041", "<s></s><0x41>"]
+ODD_TEXTS = ["", " ", "  two  gaps   ", "\n", "a\r\n\tb \r\n"]
+ODD_TEXTS += ["\0", "ﬁ 梦 😀 \U000e0041", "<s></s><0x41>"]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,8 @@ def test_unigram_paths_score_as_those_of_the_library(model, byte_fallback):
             piece.type = piece.CONTROL
     unigram, texts = proto.SerializeToString(), ODD_TEXTS + jumbled(1000)
     library = SentencePieceProcessor(model_proto=unigram)
-    for ids, expected in zip(Encoder(unigram).encode(pa.array(texts)).to_pylist(), library.encode(texts)):
+    encoded = Encoder(unigram).encode(pa.array(texts)).to_pylist()
+    for ids, expected in zip(encoded, library.encode(texts)):
         assert library.decode(ids) == library.decode(expected)
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, expected))
 
@@ -80,6 +82,7 @@ def test_foreign_ids_decode_to_the_unknown_sign(spark, model):
 
 def test_the_plan_encodes_as_the_library_does(spark, sample_dir, model):
     texts = by(plans.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
-    library, rows = SentencePieceProcessor(model_proto=model), records(plans.document_pieces(spark, sample_dir))
-    assert {row["doc_id"]: row["ids"] for row in rows} == dict(zip(texts, library.encode(list(texts.values()))))
+    expected = SentencePieceProcessor(model_proto=model).encode(list(texts.values()))
+    rows = records(plans.document_pieces(spark, sample_dir))
+    assert {row["doc_id"]: row["ids"] for row in rows} == dict(zip(texts, expected))
     assert all(row["round_trips"] and row["n_tokens"] == len(row["ids"]) for row in rows)

@@ -41,7 +41,8 @@ def test_every_stage_takes_odd_rows(spark):
     twice = (2, text(prose(0, 60)))
     rows = [(None, None), (1, ""), twice, twice, (None, text(prose(1, 80_000)))]
     docs = with_clashing_columns(documents(spark, rows))
-    found = [Counter(row["doc_id"] for row in records(stage(spark, docs, ""))) for _, stage in corpus_pipeline.STAGES]
+    results = [records(stage(spark, docs, "")) for _, stage in corpus_pipeline.STAGES]
+    found = [Counter(row["doc_id"] for row in result) for result in results]
     everyone = {None: 2, 1: 1, 2: 2}
     assert found == [{None: 1, 2: 2}, {None: 1, 1: 1, 2: 1}, everyone, everyone | {2: 4}, everyone]
 

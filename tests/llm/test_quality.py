@@ -37,7 +37,8 @@ def with_symbols(seed):
 
 def test_odd_rows(spark):
     refrain = prose(0, 15)
-    texts = [None, "", " \n\t", "a\na\n \n \na\r\n\na", "x\u00a0y\x0bz\x1c 😀 <|>", "go " * 9, "go " * 8]
+    texts = [None, "", " \n\t", "a\na\n \n \na\r\n\na", "x\u00a0y\x0bz\x1c 😀 <|>"]
+    texts += ["go " * 9, "go " * 8]
     texts += [text(prose(1, 19)), text(prose(1, 20)), text(prose(2, 200_000), refrain, refrain)]
     texts += [text(refrain, prose(3, size), refrain) for size in (69, 70)]
     rows = [*enumerate(texts), (None, texts[-1]), (8, texts[8])]
@@ -68,10 +69,10 @@ def test_limits_follow_the_source_and_small_sources_follow_their_language(strain
 
 def test_sketches_of_two_deliveries_merge_into_that_of_both(spark, sample_dir):
     docs = plans.read_corpus_table(spark, sample_dir, "documents")
-    merged = sketch_quality(docs.where("doc_id < 300")).union(sketch_quality(docs.where("doc_id >= 300")))
+    first, second = (sketch_quality(docs.where(f"doc_id {side} 300")) for side in ("<", ">="))
     one, other = (
         {(row["lang"], row["source"]): dict(row["limits"]) for row in records(fit_limits(sketches))}
-        for sketches in (merged, sketch_quality(docs))
+        for sketches in (first.union(second), sketch_quality(docs))
     )
     assert one == other
 

@@ -17,9 +17,10 @@ PAGES = "page_id bigint, url string, html string"
 @pytest.mark.parametrize(
     "html, blocks",
     [
-        ("<p>a <b>b</b>c<br>d\n\t e</p>f<p>&lt;g&gt; &amp;amp; &#233;", ["a bc d e", "f", "<g> &amp; é"]),
+        ("<p>a <b>b</b>c<br>d\n\t e</p>f<p>g", ["a bc d e", "f", "g"]),
+        ("&lt;g&gt; &amp;amp; &#233;", ["<g> &amp; é"]),
         ("<title>t</title><script>'</p>'</SCRIPT><style>p{}</style><!-- <p>x -->1 < 2", ["1 < 2"]),
-        ("<p title='a>b'>c</div></span><ul><li>d<li>e</ul><p>cut <a href='", ["c", "d", "e", "cut"]),
+        ("<p title='a>b'>c</div></span><ul><li>d<li>e</ul><p>f <a href='", ["c", "d", "e", "f"]),
         ("<nav>a</nav><header>b</header>c<form>d</form><aside>e</aside><footer>f", ["c"]),
         ("<div class='topAd'>a</div><p id=cookie-notice>b<p>c<div id=comments><p>d</div>", ["c"]),
         ("<p>a<span hidden>b<span>c</span>d</span>e<svg><path/>f</svg><button>g</button>", ["ae"]),
@@ -29,7 +30,7 @@ PAGES = "page_id bigint, url string, html string"
         ("<article><h1>a</h1><article class=comment>b</article></article><article>c", ["a"]),
         ("<div>" * 5000 + "deep" + "&#" + "9" * 5000 + ";", ["deep\ufffd"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_what_markup_alone_leaves(html, blocks):
     page = Outline("host", html)
@@ -38,7 +39,8 @@ def test_what_markup_alone_leaves(html, blocks):
 
 def test_entropy_removes_a_template_that_no_markup_reveals(strained):
     def page(host, seed):
-        article = [text(prose(10 * seed + n, 6 + 9 * n)) for n in range(2 + seed % 3)] + ["The end."]
+        article = [text(prose(10 * seed + n, 6 + 9 * n)) for n in range(2 + seed % 3)]
+        article.append("The end.")
         paragraphs = "".join(f"<p>{block}</p>" for block in article[1:])
         html = (
             f"<div class=a><div>{text(prose(9001, 12))}</div><div>Visitor {seed}</div></div>"
@@ -78,5 +80,6 @@ def test_the_plan_returns_whole_articles(spark, sample_dir):
 
     pages = by(plans.read_corpus_table(spark, sample_dir, "pages"), "page_id", "html")
     rows = records(plans.page_texts(spark, sample_dir))
-    assert {row["page_id"]: row["text"] for row in rows} == {n: article(html) for n, html in pages.items()}
+    expected = {page_id: article(html) for page_id, html in pages.items()}
+    assert {row["page_id"]: row["text"] for row in rows} == expected
     assert all(row["n_chars"] == len(row["text"]) for row in rows)

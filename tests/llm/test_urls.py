@@ -36,7 +36,7 @@ def test_words_are_counted_without_markup_and_addresses(spark):
 
 def test_the_longest_fitting_rule_decides_and_odd_rows_get_a_verdict(spark, word_counts):
     cases = [
-        ("HTTP://WWW.Example.ORG/en/12?x#y", "www.example.org", "/en/12", "example.org/en/1", "block"),
+        ("HTTP://M.Example.ORG/en/12?x#y", "m.example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
         ("http://example.org?to=/es/", "example.org", "", None, "allow"),
@@ -47,8 +47,9 @@ def test_the_longest_fitting_rule_decides_and_odd_rows_get_a_verdict(spark, word
         *[(url, "", "", None, "allow") for url in (None, None, "", "example.org/es/")],
     ]
     pages = with_clashing_columns(table(spark, PAGES, [(None, case[0]) for case in cases]))
-    judged = judge_urls(pages, word_counts, plans.URL_RULES).select("host", "path", "rule", "verdict")
-    assert Counter(map(tuple, judged.collect())) == Counter(case[1:] for case in cases)
+    judged = judge_urls(pages, word_counts, plans.URL_RULES)
+    found = judged.select("host", "path", "rule", "verdict").collect()
+    assert Counter(map(tuple, found)) == Counter(case[1:] for case in cases)
     assert records(judge_urls(pages.limit(0), word_counts.limit(0))) == []
 
 
@@ -62,7 +63,8 @@ def test_unseen_hosts_are_judged_by_their_words(strained, word_counts):
     url = "http://{}{}.{}/{}".format
     examples = [(url(*tokens), blocked) for tokens, blocked in training] + [("http://x.test", None)]
     pages = table(strained, PAGES, enumerate(url(*tokens) for tokens, _ in held_out))
-    judged = judge_urls(pages, word_counts, (), table(strained, "url string, blocked boolean", examples))
+    examples = table(strained, "url string, blocked boolean", examples)
+    judged = judge_urls(pages, word_counts, examples=examples)
 
     def log_joint(tokens, label):
         seen = [token for known, blocked in training if blocked == label for token in known]
