@@ -1,8 +1,8 @@
 """SentencePiece encoding by a Viterbi search that words share, and decoding.
 
 No piece crosses the start of a marked word (one with its leading spaces), so a task encodes each
-distinct word of a chunk of texts once. In sorted order those words are a depth-first walk of their
-trie, and the forward states of a common prefix are computed once for all words below it.
+distinct word once. In sorted order the new words of a chunk of texts are a depth-first walk of
+their trie, and the forward states of a common prefix are computed once for all words below it.
 
 For a unigram model a state holds the best total score. For a BPE model a step is allowed only if
 merging the two neighbouring pieces' characters gives those pieces back. Exactly one path is made of
@@ -34,8 +34,10 @@ _UNKNOWN_PENALTY = 10.0
 _CHUNK_BYTES = 8 << 20
 _DECODED_AT_ONCE = 1 << 20
 _CACHED_STEPS = 1 << 18
+_REMEMBERED_BYTES = 32 << 20
+_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
-# The score of the best path to a position, its last piece, and the ids of that piece.
+# The score of the best path to a position, its last piece, and that piece's ids, last first.
 State = tuple[float, str, tuple[int, ...]]
 
 
@@ -114,6 +116,8 @@ class Encoder:
         self._splits_lines = bool(self._bytes) and not any("\n" in piece for piece in self._pieces)
         self._advance = lru_cache(_CACHED_STEPS)(self._advance)
         self._may_follow = lru_cache(_CACHED_STEPS)(self._may_follow)
+        self._merges = lru_cache(_CACHED_STEPS)(self._merges)
+        self._known = _WORDS.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = arrays.flat_bytes(self._marked(texts.fill_null("")))
@@ -123,14 +127,7 @@ class Encoder:
         opens[offsets] = True
         bounds = np.flatnonzero(opens)
         words = arrays.binary_column(data, bounds).view(pa.string()).dictionary_encode()
-
-        order = pc.sort_indices(words.dictionary)
-        ids, ends = array("i"), array("i", [0])
-        for of_word in self.walk(words.dictionary.take(order).to_numpy(zero_copy_only=False)):
-            ids.extend(of_word)
-            ends.append(len(ids))
-        by_word = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-        in_text = by_word.take(pc.sort_indices(order)).take(words.indices)
+        in_text = self._ids_of(words.dictionary).take(words.indices)
         text_bounds = in_text.offsets.take(np.searchsorted(bounds, offsets))
         return pa.ListArray.from_arrays(text_bounds, in_text.values, mask=texts.is_null())
 
@@ -152,6 +149,18 @@ class Encoder:
             previous = word
             yield self._traced(states)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those of earlier chunks are remembered while there is room."""
+        known = self._known if self._known.nbytes < _REMEMBERED_BYTES else _WORDS.empty_table()
+        new = words.filter(pc.invert(pc.is_in(words, known["word"]))).sort()
+        ids, ends = array("i"), array("i", [0])
+        for of_word in self.walk(new.to_numpy(zero_copy_only=False)):
+            ids.fromlist(of_word)
+            ends.append(len(ids))
+        lists = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        self._known = pa.concat_tables([known, pa.table([new, lists], schema=_WORDS)])
+        return self._known["ids"].combine_chunks().take(pc.index_in(words, self._known["word"]))
+
     def _marked(self, texts: pa.Array) -> pa.Array:
         if self._normaliser:
             texts = pa.array(map(self._normaliser.normalize, texts.to_pylist()), pa.string())
@@ -165,7 +174,7 @@ class Encoder:
         suffixes = [text[start:] for start in range(len(text) + 1)]
         endings = [self._pieces[end] for end in suffixes if end in self._pieces]
         if text[-1] not in self._pieces:
-            spelled = self._bytes and tuple(self._bytes[byte] for byte in text[-1].encode())
+            spelled = self._bytes and tuple(self._bytes[byte] for byte in text[-1].encode()[::-1])
             endings.append((self._unknown_score, text[-1], spelled or (self._unknown,)))
         return next(end for end in suffixes if end in self._prefixes), endings
 
@@ -184,20 +193,39 @@ class Encoder:
         backwards, end = [], len(states) - 1
         while end:
             _, piece, ids = states[end]
-            if ids[0] != self._unknown or backwards[-1:] != [self._unknown]:
-                backwards += ids[::-1]
+            if self._bytes or ids[0] != self._unknown or backwards[-1:] != [self._unknown]:
+                backwards += ids
             end -= len(piece)
         return backwards[::-1]
 
     def _may_follow(self, before: str, piece: str) -> bool:
-        symbols, missing = list(before + piece), (-math.inf,)
-        while len(symbols) > 1:
-            scores = [self._pieces.get(a + b, missing)[0] for a, b in zip(symbols, symbols[1:])]
-            if (best := max(scores)) == -math.inf:
+        """Whether `piece` merges into one, and no merge across the border ever has its turn."""
+        left, right = self._merges(before), self._merges(piece)
+        done_left = done_right = 0
+        while before:
+            (left_score, _, last), (right_score, first, _) = left[done_left], right[done_right]
+            across = self._pieces.get(last + first)
+            if across and left_score < across[0] >= right_score:
+                return False
+            if right_score > left_score:
+                done_right += 1
+            elif left_score > -math.inf:
+                done_left += 1
+            else:
                 break
+        return right[-1][1] == piece
+
+    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """At each stage of merging: the score of the next merge, the first symbol and the last."""
+        symbols, stages, missing = list(piece) or [""], [], (-math.inf,)
+        while True:
+            scores = [self._pieces.get(a + b, missing)[0] for a, b in zip(symbols, symbols[1:])]
+            best = max(scores, default=-math.inf)
+            stages.append((best, symbols[0], symbols[-1]))
+            if best == -math.inf:
+                return stages
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([before, piece] if before else [piece])
 
 
 class Decoder:

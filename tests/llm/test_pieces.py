@@ -54,6 +54,7 @@ def test_a_shared_prefix_is_scored_once(model):
     step = encoder._bpe_step
     encoder._bpe_step = lambda *given: steps.append(1) or step(*given)
     encoder.encode(pa.array(["walking walk walked walk"]))
+    encoder.encode(pa.array(["walked", "walking"]))
     assert len(steps) == len(" walk" + "ed" + "ing")
 
 
