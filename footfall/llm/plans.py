@@ -73,8 +73,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of every document, and whether it is worth keeping."""
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
-    return judged.drop("n_lines", "n_capitals")
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_capitals",
+    "n_echoes",
 )
 PEERS = ["lang", "source"]
 
@@ -58,6 +59,7 @@ SIGNALS = (
     Signal("symbols_per_word", "n_symbols", "n_words", 0.04),
     Signal("capital_share", "n_capitals", "word_chars", 0.08),
     Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.15),
+    Signal("echo_share", "n_echoes", "n_words", 0.08),
 )
 
 
@@ -188,15 +190,19 @@ def _count(texts: pa.Array) -> pa.StructArray:
         return np.diff(arrays.count_before(flags, offsets))
 
     word_bytes = np.diff(arrays.offsets_of(words.ends - words.starts)[words.offsets])
+    word_hashes = arrays.range_hashes(data, words.starts, words.ends)
+    # An echo is a word equal to the one before it.
+    echoes = ~arrays.run_starts(word_hashes, arrays.owners_of(np.diff(words.offsets)))
     lines, distinct_lines = _count_lines(data, offsets, words)
     counts = [
         np.diff(words.offsets),
         word_bytes - per_text((data & 0xC0) == 0x80),
         per_text(np.logical_or.reduce([data == symbol for symbol in _SYMBOLS])),
         lines - distinct_lines,
-        _count_repeat_words(data, words),
+        _count_repeat_words(word_hashes, words),
         lines,
         per_text((data >= ord("A")) & (data <= ord("Z"))),
+        np.diff(arrays.count_before(echoes, words.offsets)),
     ]
     return pa.StructArray.from_arrays(counts, COUNTS)
 
@@ -217,9 +223,8 @@ def _count_lines(
     return np.bincount(owners, minlength=size), np.bincount(owners[firsts], minlength=size)
 
 
-def _count_repeat_words(data: np.ndarray, words: arrays.Words) -> np.ndarray:
+def _count_repeat_words(word_hashes: np.ndarray, words: arrays.Words) -> np.ndarray:
     """The words of each text that lie in a window which the text holds more than once."""
-    word_hashes = arrays.range_hashes(data, words.starts, words.ends)
     windows, offsets = arrays.shingle_hashes(word_hashes, words.offsets, _REPEAT_WINDOW)
     owners = arrays.owners_of(np.diff(offsets))
     repeats = np.flatnonzero(arrays.is_repeated(windows + owners.view(np.uint64)))

@@ -59,11 +59,13 @@ def test_limits_follow_the_source_and_small_sources_follow_their_language(strain
     rows += [(n, with_symbols(n), "code", "manuals") for n in range(360, 420)]
     rows += [(-1, with_symbols(1), "en", "books"), (-2, with_symbols(2), "en", "rare")]
     rows += [(-3, text(prose(3, 40)).upper(), "en", "books"), (-4, with_symbols(4), "code", "rare")]
+    rows += [(-5, text(sorted(prose(5, 10) * 4)), "en", "books")]
     judged = records(judge_quality(documents(strained, rows)))
     assert {row["doc_id"]: row["outlying"] for row in judged if not row["kept"]} == {
         -1: ["symbols_per_word"],
         -2: ["symbols_per_word"],
         -3: ["capital_share"],
+        -5: ["echo_share"],
     }
 
 
