@@ -115,33 +115,41 @@ def sketch_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 def fit_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each `lang` and `source`, `limits`: a map from signal to its `low` and `high`."""
-    sketches = pin(sketches)
-    chosen = sketches.select(*PEERS, "signal").distinct()
-    levels = {"own": PEERS, "of_language": ["lang"], "of_all": []}
-    for name, peers in levels.items():
-        fitted = _quartiles(sketches, [*peers, "signal"], rules.least_peers if peers else 1, name)
-        chosen = attach(chosen, fitted, [*peers, "signal"], "left")
-    quartiles = F.coalesce(*levels)
-    floors = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
-    margin = rules.spreads * F.greatest(quartiles.upper - quartiles.lower, floors[F.col("signal")])
-    limit = F.struct(
-        (quartiles.lower - margin).alias("low"), (quartiles.upper + margin).alias("high")
-    )
-    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", limit)))
-    return pin(chosen.groupBy(*PEERS).agg(by_signal.alias("limits")))
-
-
-def _quartiles(sketches: DataFrame, keys: list[str], least_texts: int, name: str) -> DataFrame:
-    merged = sketches.groupBy(*keys, "bin").agg(F.sum("texts").alias("texts"))
+    # Level 0 merges the sketches of everyone, level 1 those of a language, and level 2 none.
+    group, level = ["level", *PEERS], F.col("level")
+    peers = {name: F.when(level > place, F.col(name)) for place, name in enumerate(PEERS)}
+    levelled = sketches.withColumn("level", F.explode(F.lit([0, 1, 2]))).withColumns(peers)
+    merged = levelled.groupBy(*group, "signal", "bin").agg(F.sum("texts").alias("texts"))
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", _limit(rules))))
+    is_enough = (level == 0) | (F.max("total") >= rules.least_peers)
+    quartiles = _quartiles(merged.repartition(*group), [*group, "signal"])
+    fitted = pin(quartiles.groupBy(*group).agg(F.when(is_enough, by_signal).alias("limits")))
+
+    chosen = fitted.where(level == 2)
+    for wider in (1, 0):
+        keys = group[: wider + 1]
+        fallback = fitted.where(level == wider).select(*keys, F.col("limits").alias("fallback"))
+        chosen = attach(chosen.withColumn("level", level - 1), fallback, keys)
+        chosen = chosen.withColumn("limits", F.coalesce("limits", "fallback")).drop("fallback")
+    return pin(chosen.drop("level"))
+
+
+def _quartiles(bins: DataFrame, keys: list[str]) -> DataFrame:
     sketch = Window.partitionBy(*keys)
     total, so_far = F.sum("texts").over(sketch), F.sum("texts").over(sketch.orderBy("bin"))
-    ranked = merged.withColumns({"total": total, "share": so_far / total})
+    ranked = bins.withColumns({"total": total, "share": so_far / total}).groupBy(*keys, "total")
 
     def quantile(share: float) -> Column:
         return F.pow(_BIN_RATIO, F.min(F.when(F.col("share") >= share, F.col("bin"))))
 
-    quartiles = F.struct(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
-    return ranked.where(F.col("total") >= least_texts).groupBy(*keys).agg(quartiles.alias(name))
+    return ranked.agg(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
+
+
+def _limit(rules: QualityRules) -> Column:
+    lower, upper = F.col("lower"), F.col("upper")
+    floors = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
+    margin = rules.spreads * F.greatest(upper - lower, floors[F.col("signal")])
+    return F.struct((lower - margin).alias("low"), (upper + margin).alias("high"))
 
 
 def _sketched(counted: DataFrame, rules: QualityRules) -> DataFrame:
