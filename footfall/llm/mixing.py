@@ -145,15 +145,15 @@ def _planned(docs: DataFrame, mix: Mix) -> DataFrame:
     sources = pin(_targets(lengths, mix))
 
     def fit(source: pa.Table) -> pa.Table:
-        source = source.sort_by("size")
+        source, rest = source.sort_by("size"), source["rest"][0].as_py()
         sizes, counts = source["size"].to_numpy(), source["documents"].to_numpy()
-        quotas = fit_counts(sizes, counts, source["rest"][0].as_py(), mix.seed)
-        return source.select([*_LENGTH, "documents"]).append_column("quota", pa.array(quotas))
+        quotas, worded = np.zeros(len(sizes), np.int64), sizes > 0
+        quotas[worded] = fit_counts(sizes[worded], counts[worded], rest, mix.seed)
+        return source.append_column("quota", pa.array(quotas))
 
-    histograms = attach(lengths.where("size > 0"), sources.select("source", "rest"), ["source"])
-    schema = "source string, size bigint, documents bigint, quota bigint"
-    quotas = histograms.groupBy("source").applyInArrow(fit, schema)
-    return attach(_picked(rows, quotas), sources, ["source"])
+    histograms = attach(lengths, sources, ["source"])
+    schema = histograms.schema.toNullable().add("quota", "long")
+    return _picked(rows, pin(histograms.groupBy("source").applyInArrow(fit, schema)))
 
 
 def _targets(lengths: DataFrame, mix: Mix) -> DataFrame:
@@ -183,18 +183,14 @@ def _picked(rows: DataFrame, quotas: DataFrame) -> DataFrame:
 
     The n documents of a length are ranked in about sqrt(n) slices, so none needs a task to itself.
     """
-    slices = F.ceil(F.sqrt(F.coalesce("documents", F.lit(1))))
-    sliced = attach(rows, quotas, _LENGTH, "left")
-    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("draw"), slices))
-    wanted, passed_over = sliced.where("quota > 0"), sliced.where("quota IS NULL OR quota = 0")
+    own_slice = F.pmod(F.xxhash64("draw"), F.ceil(F.sqrt("documents"))).alias("slice")
+    sliced = attach(rows, quotas, _LENGTH).withColumn("cell", F.struct(*_LENGTH, own_slice))
 
     def before(order: str, *keys: str) -> Column:
         return F.sum("copies").over(Window.partitionBy(*keys).orderBy(order)) - F.col("copies")
 
-    cell = [*_LENGTH, "slice"]
-    counts = wanted.groupBy(*cell).agg(F.sum("copies").alias("copies"))
-    earlier = counts.select(*cell, before("slice", *_LENGTH).alias("earlier"))
-    open_places = F.col("quota") - F.col("earlier") - before("draw", *cell)
-    picked = F.greatest(F.least(open_places, "copies"), F.lit(0)).alias("picked")
-    ranked = attach(wanted, earlier, cell).select(*rows.columns, picked)
-    return ranked.union(passed_over.select(*rows.columns, F.lit(0)))
+    counts = sliced.groupBy("cell").agg(F.sum("copies").alias("copies"))
+    earlier = counts.select("cell", before("cell.slice", "cell.source", "cell.size").alias("ahead"))
+    open_places = F.col("quota") - F.col("ahead") - before("draw", "cell")
+    picked = F.greatest(F.least(open_places, "copies"), F.lit(0))
+    return sliced.join(earlier, "cell").withColumn("picked", picked)
