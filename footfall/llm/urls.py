@@ -2,7 +2,7 @@
 
 Host names run words together, so they are split by the Viterbi algorithm under a unigram model of
 the corpus. Multinomial naive Bayes then scores the words of host and path. Vocabularies stay tables
-and are applied by joins, to each distinct name and address once.
+and are applied by joins, to each distinct host and address once.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _NOT_TEXT = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>"
 _KNOWN_WORD_SHARE = 1e-4
 # Each letter of an unknown word is one of about so many.
 _LETTERS = 26
-_SEGMENTED = pa.schema({"name": pa.string(), "words": pa.list_(pa.string())})
+_SEGMENTED = pa.schema({"host": pa.string(), "host_words": pa.list_(pa.string())})
 
 
 class UrlRule(NamedTuple):
@@ -90,7 +90,7 @@ def judge_urls(
     addresses = located.select(*address)
     if examples is not None:
         addresses = addresses.union(examples.select(*parts))
-    tokenised = pin(_with_tokens(pin(addresses.distinct()), word_counts, seed_words))
+    tokenised = pin(_with_tokens(addresses, word_counts, seed_words))
     if examples is None:
         seeds = F.lit(list(seed_words)).cast("array<string>")
         labelled = tokenised.withColumn("blocked", F.arrays_overlap("host_words", seeds))
@@ -129,44 +129,45 @@ def segment(name: str, log_probabilities: Mapping[str, float], unknown: float) -
 
 
 def _with_tokens(addresses: DataFrame, word_counts: DataFrame, known: Sequence[str]) -> DataFrame:
-    """Add `host_words`, and `tokens`: those followed by the words of the path."""
-    names_of_host = F.posexplode(F.regexp_extract_all("host", F.lit(_NAME), 0)).alias("at", "name")
-    names = addresses.select("host").distinct().select("host", names_of_host)
-    segmented = _segmented(names.select("name").distinct(), word_counts, known)
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("at", "words"))).words)
-    hosts = attach(names, segmented, ["name"]).groupBy("host").agg(in_order.alias("host_words"))
-    path_words = F.regexp_extract_all(F.lower("path"), F.lit(_NAME), 0)
-    return (
-        attach(addresses, hosts, ["host"], "left")
-        .withColumn("host_words", F.coalesce("host_words", F.array()))
-        .withColumn("tokens", F.concat("host_words", path_words))
-    )
-
-
-def _segmented(names: DataFrame, word_counts: DataFrame, known: Sequence[str]) -> DataFrame:
-    """Each `name` with its `words`. A name is sent the counts of its own substrings only."""
+    """Each distinct address with `host_words`, and `tokens`: those and the words of the path."""
+    hosts = _segmented(addresses.select("host").distinct(), word_counts, known)
+    tokens = F.concat("host_words", _names(F.lower("path")))
+    return attach(addresses.distinct(), hosts, ["host"]).withColumn("tokens", tokens)
+
+
+def _names(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_NAME), 0)
+
+
+def _substrings(name: Column) -> Column:
+    starts, sizes = F.sequence(F.lit(1), F.length(name)), F.sequence(F.lit(1), F.lit(_LONGEST_WORD))
+    nested = F.transform(starts, lambda at: F.transform(sizes, lambda n: F.substring(name, at, n)))
+    return F.flatten(nested)
+
+
+def _segmented(hosts: DataFrame, word_counts: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Each `host` with its `host_words`. A host is sent the counts of its own substrings only."""
     word_counts = pin(word_counts)
     total = word_counts.agg(F.sum("count")).first()[0] or 1
     floors = dict.fromkeys(known, math.log(_KNOWN_WORD_SHARE))
+    unknown = min(-math.log(total), math.log(_KNOWN_WORD_SHARE))
 
-    def words_of(name: str, counts: list[tuple[str, int]]) -> list[str]:
-        seen = {w: max(math.log(n / total), floors.get(w, -math.inf)) for w, n in counts if n}
-        return segment(name, floors | seen, min(-math.log(total), math.log(_KNOWN_WORD_SHARE)))
+    def words_of(names: list[str], counts: list[tuple[str, int]]) -> list[str]:
+        seen = {w: max(math.log(n / total), floors.get(w, -math.inf)) for w, n in counts}
+        return [word for name in names for word in segment(name, floors | seen, unknown)]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = list(map(words_of, batch["name"].to_pylist(), batch["counts"].to_pylist()))
-            yield pa.record_batch([batch["name"], words], _SEGMENTED)
-
-    sizes = F.sequence(F.lit(1), F.lit(_LONGEST_WORD))
-    from_each_start = F.transform(
-        F.sequence(F.lit(1), F.length("name")),
-        lambda start: F.transform(sizes, lambda size: F.substring("name", start, size)),
-    )
-    substrings = names.withColumn("word", F.explode(F.array_distinct(F.flatten(from_each_start))))
-    counts = F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts")
-    counted = attach(substrings, word_counts, ["word"], "left").groupBy("name").agg(counts)
-    return counted.mapInArrow(split, from_arrow_schema(_SEGMENTED))
+            words = list(map(words_of, batch["names"].to_pylist(), batch["counts"].to_pylist()))
+            yield pa.record_batch([batch["host"], words], _SEGMENTED)
+
+    substrings = F.array_distinct(F.flatten(F.transform(_names("host"), _substrings)))
+    candidates = hosts.withColumn("word", F.explode_outer(substrings))
+    found = attach(candidates, word_counts, ["word"], "left")
+    entry = F.when(F.col("count") > 0, F.struct("word", "count"))
+    counted = found.groupBy("host").agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    named = counted.withColumn("names", _names("host"))
+    return named.mapInArrow(split, from_arrow_schema(_SEGMENTED))
 
 
 def _fit_naive_bayes(labelled: DataFrame, smoothing: float) -> tuple[float, DataFrame]:
