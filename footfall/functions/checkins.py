@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import iso_text, send_time_text
+from footfall.functions.clock import DAY, iso_text, send_time_text
 from footfall.functions.numbers import fixed_text, shortest_text
 from footfall.functions.text import join_fields
 
@@ -44,6 +44,11 @@ def has_plausible_dwell() -> Column:
     return F.col("time_spent").between(*PLAUSIBLE_DWELL)
 
 
+def has_unset_clock() -> Column:
+    """A device that has never been told the time dates its check-ins to the first day of 1970."""
+    return F.unix_seconds("check_in_time") < DAY
+
+
 def has_valid_position() -> Column:
     """Coordinates on the globe, other than the (0, 0) that devices send without a fix."""
     latitude, longitude = F.col("latitude"), F.col("longitude")

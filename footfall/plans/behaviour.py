@@ -89,7 +89,7 @@ VISITOR_RETENTION_SQL = f"""
 WITH visits AS (
     SELECT user_id, visit_date,
            date_trunc('week', min(visit_date) OVER (PARTITION BY user_id))::DATE AS cohort_week
-    FROM {sql.BY_VISIT_DATE}
+    FROM {sql.BY_VISIT_DATE} WHERE visit_date > '1970-01-01'
 )
 SELECT cohort_week, ((visit_date - cohort_week) // 7)::INTEGER AS weeks_later,
        count(DISTINCT user_id) AS users, users / any_value(cohort_users) AS retained_share

@@ -55,17 +55,20 @@ def dwell_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DWELL_OUTLIERS_SQL = f"""
 WITH visits AS (
-    SELECT DISTINCT checkin_id, location_id, time_spent FROM checkins WHERE {sql.KNOWN}
-), quartiles AS (
-    SELECT location_id, sorted[(len(sorted) + 3) // 4] AS lower_quartile,
-           sorted[(3 * len(sorted) + 3) // 4] AS upper_quartile,
-           greatest(upper_quartile / lower_quartile, 1.5) AS spread
-    FROM (SELECT location_id, list_sort(list(time_spent)) AS sorted
-          FROM visits WHERE time_spent BETWEEN 1 AND 1440 GROUP BY 1 HAVING count(*) >= 20)
+    SELECT DISTINCT checkin_id, location_id, time_spent,
+           CASE WHEN time_spent BETWEEN 1 AND 1440 THEN time_spent END AS plausible
+    FROM checkins WHERE {sql.KNOWN} AND time_spent IS NOT NULL
+), judged AS (
+    SELECT *, CASE WHEN count(plausible) OVER place >= 20
+                   THEN quantile_disc(plausible, [0.25, 0.75]) OVER place
+                   ELSE quantile_disc(plausible, [0.25, 0.75]) OVER () END AS quartiles
+    FROM visits WINDOW place AS (PARTITION BY location_id)
 )
-SELECT checkin_id, location_id, time_spent, lower_quartile, upper_quartile
-FROM visits JOIN quartiles USING (location_id)
+SELECT checkin_id, location_id, time_spent,
+       quartiles[1] AS lower_quartile, quartiles[2] AS upper_quartile
+FROM (SELECT *, greatest(quartiles[2] / quartiles[1], 1.5) AS spread FROM judged)
 WHERE time_spent > upper_quartile * spread * spread OR time_spent * spread * spread < lower_quartile
+   OR lower_quartile IS NULL
 """
 
 

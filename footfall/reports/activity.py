@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.checkins import at_known_location, has, has_plausible_dwell, is_identified
+from footfall.functions.checkins import (
+    at_known_location,
+    has,
+    has_plausible_dwell,
+    has_unset_clock,
+    is_identified,
+)
 from footfall.functions.clock import MINUTE, add_seconds, utc_date, utc_hour, utc_weekday
 from footfall.operators.ordered import with_pieces
 from footfall.operators.ranking import heaviest, top_per_group
@@ -126,9 +132,13 @@ def weekly_risers(checkins: DataFrame, top_n: int = 5) -> DataFrame:
 
 
 def retention(checkins: DataFrame) -> DataFrame:
-    """Of the users first seen in each week, how many check in again so many `weeks_later`."""
+    """Of the users first seen in each week, how many check in again so many `weeks_later`.
+
+    Check-ins from a device whose clock is unset belong to no week.
+    """
     week = F.trunc(utc_date("check_in_time"), "week").alias("week")
-    active = checkins.where(is_identified("check_in_time")).select("user_id", week).distinct()
+    dated = checkins.where(is_identified("check_in_time") & ~has_unset_clock())
+    active = dated.select("user_id", week).distinct()
     # Both windows see one row per week.
     cohort_week = F.min("week").over(Window.partitionBy("user_id"))
     cohort_users = F.max("users").over(Window.partitionBy("cohort_week"))

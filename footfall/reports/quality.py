@@ -11,10 +11,11 @@ from footfall.functions.checkins import (
     at_known_location,
     has,
     has_plausible_dwell,
+    has_unset_clock,
     has_valid_position,
     is_identified,
 )
-from footfall.functions.clock import DAY, HOUR, floor_time
+from footfall.functions.clock import HOUR, floor_time
 from footfall.functions.sketches import estimate_distinct
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.ranking import heaviest
@@ -49,7 +50,7 @@ def _defects() -> dict[str, Column]:
         "no_dwell": ~has("time_spent"),
         "implausible_dwell": ~has_plausible_dwell(),
         "no_check_in_time": ~has("check_in_time"),
-        "device_clock_unset": F.unix_seconds("check_in_time") < DAY,
+        "device_clock_unset": has_unset_clock(),
         "no_time_stamp": ~has("time_stamp"),
         "arrived_before_sent": F.col("arrived_at") < F.col("time_stamp"),
     }
@@ -90,7 +91,8 @@ def unusual_dwell(checkins: DataFrame, least_visits: int = 20) -> DataFrame:
 
     These are the values that distort a window's mean and maximum. Dwell varies by factors, so one
     is unusual if it lies beyond a quartile by more than the squared ratio of the two. Quartiles
-    are those of the plausible values, at locations that have `least_visits` of them.
+    are those of the plausible values. A location with fewer than `least_visits` of them is judged
+    by those of all locations, and where nothing at all is plausible, everything is unusual.
     """
     timed = checkins.where(has("time_spent") & at_known_location())
     visits = timed.select("checkin_id", "location_id", "time_spent").distinct()
@@ -98,12 +100,15 @@ def unusual_dwell(checkins: DataFrame, least_visits: int = 20) -> DataFrame:
     plausible = visits.where(has_plausible_dwell())
     quartiles = exact_percentiles(plausible, ["location_id"], "time_spent", percents)
     quartiles = pin(quartiles.where(F.col("value_count") >= least_visits).drop("value_count"))
+    together = plausible.withColumn("everywhere", F.lit(True))
+    overall = exact_percentiles(together, ["everywhere"], "time_spent", percents).first()
+    or_overall = {name: F.coalesce(name, F.lit(overall and overall[name])) for name in percents}
 
     dwell, lower, upper = map(F.col, ["time_spent", *percents])
     spread = F.greatest(upper / lower, F.lit(_LEAST_SPREAD))
     far_out = (dwell > upper * spread * spread) | (dwell * spread * spread < lower)
-    judged = look_up(visits, quartiles, ["location_id"], "inner", like=timed)
-    return judged.where(far_out).select(*visits.columns, *percents)
+    judged = look_up(visits, quartiles, ["location_id"], like=timed).withColumns(or_overall)
+    return judged.where(far_out | lower.isNull()).select(*visits.columns, *percents)
 
 
 def estimate_errors(
