@@ -18,7 +18,8 @@ from footfall.operators.skew import is_broadcastable, look_up
 from footfall.session import run_together
 from footfall.workspace import pin
 
-PASSES = 2
+# The gain in modularity below which another pass or merger is not worth making.
+TOLERANCE = 0.002
 
 _OTHER_SIDE = {"user": "location", "location": "user"}
 
@@ -65,21 +66,29 @@ class VisitGraph:
             ties = self.attach(ties, side, members.select(f"{side}_id", community))
         return ties
 
-    def user_communities(self, passes: int = PASSES) -> DataFrame:
-        """`user_id`, `user_strength` and `community`, the hash of the location it grew from."""
+    def user_communities(self, tolerance: float = TOLERANCE) -> DataFrame:
+        """The users as `choose` gives them. A community is the hash of a location it grew from."""
         # A user starts at a favourite that is known to many, but not to everybody. Starting from
         # few communities saves several passes.
         visitors = F.col("location_degree")
         appeal = F.col("tie") * F.log(self._users / visitors) * F.log(visitors) ** 2
         seeds = first_per_group(self.ties, ["user_id"], [F.desc(appeal), "location_id"])
         community = F.xxhash64("location_id").alias("community")
-        users = pin(seeds.select("user_id", "user_strength", community))
-        for _ in range(passes):
+        return self._settle(pin(seeds.select("user_id", "user_strength", community)), 0, tolerance)
+
+    def _settle(self, users: DataFrame, modularity: float, tolerance: float) -> DataFrame:
+        """Let both sides choose in turn until a pass adds less than `tolerance` to `modularity`."""
+        while True:
             users = self.choose("user", self.choose("location", users))
-        return users
+            before, modularity = modularity, _modularity(users)
+            if modularity - before <= tolerance:
+                return users
 
     def choose(self, side: str, others: DataFrame) -> DataFrame:
-        """The best community for each member of `side`, given those of the other side."""
+        """The best `community` for each member of `side`, given those of the other side.
+
+        `beyond_chance` is what the member adds to the modularity there.
+        """
         other, member = _OTHER_SIDE[side], [f"{side}_id", f"{side}_strength"]
         sizes = others.groupBy("community").agg(F.sum(f"{other}_strength").alias("size"))
         sized = self._describe(others.select(f"{other}_id", "community"), "community", sizes)
@@ -90,17 +99,32 @@ class VisitGraph:
         )
         by_chance = F.col(f"{side}_strength") / F.lit(self._strength) * F.col("size")
         best = first_per_group(options, member[:1], [by_chance - F.col("tie"), "community"])
-        return pin(best.select(*member, "community"))
-
-    def merge_communities(self, users: DataFrame) -> DataFrame:
-        """The users after each community has joined the larger one that it gains most from."""
-        moves = self._mergers(self.labelled_ties(users, self.choose("location", users)))
-        # Twice, because the larger community may be moving as well.
-        for _ in range(2):
-            joined = self._describe(users, "community", moves)
-            users = joined.withColumn("community", F.coalesce("partner", "community"))
-            users = users.drop("partner")
-        return pin(users)
+        beyond_chance = ((F.col("tie") - by_chance) / F.lit(self._strength)).alias("beyond_chance")
+        return pin(best.select(*member, "community", beyond_chance))
+
+    def merge_communities(self, users: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+        """Let communities join the larger ones that they gain most from, for as long as it pays."""
+        modularity = _modularity(users)
+        while True:
+            moves = self._mergers(self.labelled_ties(users, self.choose("location", users)))
+            if moves.isEmpty():
+                return users
+            joined = self._describe(users, "community", self._followed_through(moves))
+            joined = joined.withColumn("community", F.coalesce("partner", "community"))
+            merged = self._settle(joined, modularity, tolerance)
+            gain = _modularity(merged) - modularity
+            if gain <= tolerance:
+                return merged if gain > 0 else users
+            users, modularity = merged, modularity + gain
+
+    def _followed_through(self, moves: DataFrame) -> DataFrame:
+        """The moves to where they end, for a partner may be moving on to a still larger one."""
+        while True:
+            further = self._describe(moves, "partner", moves.toDF("partner", "onward"))
+            if further.where(F.col("onward").isNotNull()).isEmpty():
+                return moves
+            partner = F.coalesce("onward", "partner").alias("partner")
+            moves = pin(further.select("community", partner))
 
     def _mergers(self, labelled: DataFrame) -> DataFrame:
         """Each `community` that would raise modularity by a merger, and its best `partner`."""
@@ -140,14 +164,18 @@ class VisitGraph:
         return look_up(rows, communities, [key], known_small=self._few_communities)
 
 
-def find_communities(checkins: DataFrame, passes: int = PASSES) -> DataFrame:
+def _modularity(members: DataFrame) -> float:
+    return members.agg(F.sum("beyond_chance")).first()[0] or 0.0
+
+
+def find_communities(checkins: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Put every user and known location into one community, named after a location.
 
     Returns `member_type`, `member_id`, `community_id`, and the member's `visits` in all and
     `visits_inside` its community.
     """
     graph = VisitGraph(checkins)
-    users = graph.merge_communities(graph.user_communities(passes))
+    users = graph.merge_communities(graph.user_communities(tolerance), tolerance)
     locations = graph.choose("location", users)
 
     ends = [

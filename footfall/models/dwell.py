@@ -48,8 +48,11 @@ class DwellModel:
     effects: dict[str, tuple[DataFrame, bool]]
 
     @classmethod
-    def fit(cls, checkins: DataFrame, passes: int = 1) -> DwellModel:
-        """Fit each effect in turn to what the others leave unexplained, `passes` times over."""
+    def fit(cls, checkins: DataFrame, tolerance: float = 0.005) -> DwellModel:
+        """Fit each effect in turn to what the others leave unexplained.
+
+        That is repeated until a pass explains less than `tolerance` of the variance.
+        """
         cells = pin(
             checkins.where(has_plausible_dwell())
             .withColumns(_features())
@@ -58,14 +61,13 @@ class DwellModel:
         )
         mean = cells.agg(F.sum("log_sum") / F.sum("visits")).first()[0]
         model = cls(sum(map(log, PLAUSIBLE_DWELL)) / 2 if mean is None else mean, {})
-        for feature in list(_PRIOR_VISITS) * passes:
-            model.effects.pop(feature, None)
-            unexplained = F.sum(F.col("log_sum") - F.col("visits") * F.col("log_dwell"))
-            effect = unexplained / (F.sum("visits") + _PRIOR_VISITS[feature])
-            explained = model._with_log_dwell(cells.where(has(feature)), like=cells)
-            effects = pin(explained.groupBy(feature).agg(effect.alias("effect")))
-            model.effects[feature] = effects, is_broadcastable(effects)
-        return model
+        variance = error = model._squared_error(cells)
+        while True:
+            for feature in _PRIOR_VISITS:
+                model._refit(feature, cells)
+            before, error = error, model._squared_error(cells)
+            if before - error <= tolerance * variance:
+                return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DwellModel:
@@ -89,6 +91,17 @@ class DwellModel:
             "checkin_id", "time_spent", minutes.alias("predicted_time_spent")
         )
 
+    def _refit(self, feature: str, cells: DataFrame) -> None:
+        _, small = self.effects.pop(feature, (None, None))
+        explained = self._with_log_dwell(cells.where(has(feature)), like=cells)
+        effect = F.sum(_unexplained()) / (F.sum("visits") + _PRIOR_VISITS[feature])
+        effects = pin(explained.groupBy(feature).agg(effect.alias("effect")))
+        self.effects[feature] = effects, is_broadcastable(effects) if small is None else small
+
+    def _squared_error(self, cells: DataFrame) -> float:
+        explained = self._with_log_dwell(cells, like=cells)
+        return explained.agg(F.sum(_unexplained() ** 2 / F.col("visits"))).first()[0] or 0.0
+
     def _with_log_dwell(self, rows: DataFrame, like: DataFrame) -> DataFrame:
         rows = rows.withColumn("log_dwell", F.lit(self.mean))
         added = F.col("log_dwell") + F.coalesce("effect", F.lit(0.0))
@@ -98,6 +111,10 @@ class DwellModel:
         return rows
 
 
+def _unexplained() -> Column:
+    return F.col("log_sum") - F.col("visits") * F.col("log_dwell")
+
+
 def _features() -> dict[str, Column]:
     # Habits follow the local time of day, which longitude tells closely enough.
     solar_hour = F.pmod(utc_hour("check_in_time") + F.round(F.col("longitude") / 15), F.lit(24))

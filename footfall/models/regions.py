@@ -17,9 +17,7 @@ _SEED = 7
 _SAME_POSITION = 1e-18
 
 
-def learn_regions(
-    checkins: DataFrame, regions: int = 8, tolerance: float = 1e-3, max_passes: int = 20
-) -> DataFrame:
+def learn_regions(checkins: DataFrame, regions: int = 8, tolerance: float = 1e-3) -> DataFrame:
     """`regions` centres, numbered from west to east, and the check-ins nearest to each.
 
     There are fewer only if there are fewer distinct positions. Spark refines the centres over all
@@ -34,7 +32,6 @@ def learn_regions(
         return _describe(positions, np.eye(1, 3))
 
     centres = _best_seeding(_directions(cells[:, 1:]), cells[:, 0], regions)
-    passes = 0
     while True:
         centres, sums, spread = _assign(positions, centres)
         if len(centres) < regions:
@@ -44,8 +41,7 @@ def learn_regions(
                 continue
         moved = _directions(sums)
         gain = np.linalg.norm(sums, axis=1) @ ((moved - centres) ** 2).sum(axis=1)
-        passes += 1
-        if gain <= tolerance * spread + _SAME_POSITION or passes >= max_passes:
+        if gain <= tolerance * spread + _SAME_POSITION:
             return _describe(positions, centres)
         centres = moved
 

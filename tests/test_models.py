@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.models.communities import find_communities
+from footfall.models.communities import VisitGraph, find_communities
 from footfall.models.dwell import DwellModel
 from footfall.models.next_location import NextLocationModel, steps
 from footfall.models.recommend import recommend
@@ -141,6 +141,24 @@ def test_dwell_predictions_beat_the_median(spark, sample_dir):
     assert error <= 0.6 * fmean(abs(log(usual / dwell)) for dwell, _ in judged)
 
 
+def test_the_dwell_fit_goes_on_while_places_and_users_are_entangled(spark):
+    # Everyone is mostly at their own place, so a single pass takes their habits for the place's.
+    habits, places = {1: 1, 2: 16}, {1: 20, 2: 5}
+    rows = [
+        checkin(f"place {place}", user_id=user, time_spent=habits[user] * places[place])
+        for user in habits
+        for place in places
+        for _ in range(400 if place == user else 100)
+    ]
+    checkins = frame(spark, "checkins", rows)
+
+    def error(**options):
+        predictions = tuples(DwellModel.fit(checkins, **options).predict(checkins))
+        return fmean(abs(log(guess / dwell)) for _, dwell, guess in predictions)
+
+    assert error() < 0.06 and error(tolerance=1) > 0.3
+
+
 def test_dwell_predictions_cover_all_later_check_ins_and_ignore_their_dwell(
     strained, awkward_dir, tmp_path
 ):
@@ -261,6 +279,16 @@ def test_planted_communities_are_found_in_spite_of_a_hub(spark):
     assert len(towns) == len({community for _, community in towns}) == 4
 
 
+def test_communities_settle_until_a_pass_gains_nothing(spark, sample_dir):
+    graph = VisitGraph(read_checkins(spark, sample_dir))
+    choose, turns = graph.choose, []
+    graph.choose = lambda side, others: turns.append(side) or choose(side, others)
+    settled = graph.user_communities(tolerance=1e-4)
+    again = choose("user", choose("location", settled))
+    before, after = (np.sum(tuples(users, "beyond_chance")) for users in (settled, again))
+    assert turns.count("user") > 2 and after - before <= 1e-4
+
+
 def test_communities_hold_everyone_once_and_most_visits_inside(spark, data_dir, sample_dir):
     visits = select(data_dir, "user_id::VARCHAR, location_id", rest=f"WHERE {sql.IDENTIFIED}")
     members = tuples(learning.visitor_communities(spark, data_dir))
