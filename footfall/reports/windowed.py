@@ -16,6 +16,7 @@ from footfall.functions.sketches import estimate_distinct
 from footfall.operators.custom import Aggregate, aggregate_with
 from footfall.operators.ranking import top_per_group
 from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, Windows
+from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
 
 TOP_BY_ARRIVAL = 5
 TOP_BY_SEND_TIME = 2
@@ -62,9 +63,23 @@ def location_measures() -> list[Column]:
 
 
 def location_statistics(checkins: DataFrame, windows: Windows = BY_ARRIVAL) -> DataFrame:
-    """Check-ins and dwell statistics per window and location."""
-    located = checkins.where(has("location_id"))
-    return windows.aggregate(located, ["location_id"], *location_measures())
+    """Check-ins and dwell statistics per window and location.
+
+    Where the windows of a table overlap, a check-in is counted once, in its pane.
+    """
+    located, keys = checkins.where(has("location_id")), ["location_id"]
+    if checkins.isStreaming or windows.step == windows.seconds:
+        return windows.aggregate(located, keys, *location_measures())
+    panes = windows.panes().aggregate(located, keys, *dwell_partials())
+    return windows.merge_panes(panes, keys, *merged_partials()).select(
+        "window_start",
+        "window_end",
+        *keys,
+        F.col("visits").alias("counts"),
+        "max_time_spent",
+        "min_time_spent",
+        mean_of_partials().alias("mean_time_spent"),
+    )
 
 
 def custom_dwell(checkins: DataFrame, rules: Aggregate, windows: Windows = BY_ARRIVAL) -> DataFrame:

@@ -13,7 +13,7 @@ SHAPES = {
     "visits_by_location_user": (1, {"user_id", "location_id", "arrived_at"}),
     "dwell_min_max_by_location": (1, {"location_id", "time_spent", "arrived_at"}),
     "dwell_mean_by_location": (1, {"location_id", "time_spent", "arrived_at"}),
-    "sliding_dwell_stats": (1, {"location_id", "time_spent", "arrived_at"}),
+    "sliding_dwell_stats": (2, {"location_id", "time_spent", "arrived_at"}),
     "dwell_stats_by_user_location": (1, {"user_id", "location_id", "time_spent", "time_stamp"}),
     "distinct_users_approx": (1, {"user_id", "location_id", "time_stamp"}),
     "top_locations_per_window": (2, {"location_id", "arrived_at"}),
@@ -32,3 +32,9 @@ def test_report_prunes_filters_and_aggregates_before_it_shuffles(spark, sample_d
     assert plan.count("Exchange hashpartitioning") == plan.count("Exchange") == shuffles
     assert "partial_" in plan.rpartition("Exchange")[2]
     assert "Python" not in plan
+
+
+def test_sliding_windows_multiply_panes_and_not_rows(spark, sample_dir):
+    plan = physical_plan(all_plans()["sliding_dwell_stats"](spark, sample_dir))
+    after_shuffles, _, before = plan.partition("Exchange")
+    assert "Generate" in after_shuffles and not re.search("Generate|Expand", before)
