@@ -61,14 +61,17 @@ def add_commands(commands: Commands) -> None:
 
     parser = commands.add(_publish, _with_files, with_topic)
     parser.add_argument("--form", choices=list(_PUBLISHERS), default="plain")
+    parser.add_argument("--lines-per-second", type=float, help="pace of the stamps of each file")
 
     commands.add(_load, _with_files, with_output)
 
     parser = commands.add(_replay, _with_files, with_output)
     with_topic(parser, required=False)
+    parser.add_argument("--lines-per-second", type=float, default=chain.LINES_PER_SECOND)
 
     parser = commands.add(_repair, with_topic)
     parser.add_argument("--quarantine", required=True, help="that folder of keyed-reports")
+    parser.add_argument("--ledger", help="table of what was sent (default: QUARANTINE-repaired)")
 
     parser = commands.add(_maintain, with_checkins, with_output, with_parameters)
     parser.add_argument("job", choices=list(_TABLE_JOBS))
@@ -113,7 +116,11 @@ def _compact(options: Namespace) -> None:
 
 def _publish(options: Namespace) -> None:
     """Publish the records of comma-separated files to a topic."""
-    result = _PUBLISHERS[options.form](_lines(options), topic_of(options))
+    if options.lines_per_second and options.form != "stamped":
+        raise SystemExit("only stamped messages have a pace")
+    lines = _lines(options)
+    clock = [publish.paced_clock(options.lines_per_second)] if options.lines_per_second else []
+    result = _PUBLISHERS[options.form](lines, topic_of(options), *clock)
     if options.form == "headerless":
         print_rows(result)
 
@@ -126,13 +133,16 @@ def _load(options: Namespace) -> None:
 def _replay(options: Namespace) -> None:
     """Send files through a stamped topic and a windowed report, into the table `totals`."""
     topic = topic_of(options) if options.topic else None
-    totals = chain.replay_to_totals(_lines(options), options.output, topic)
+    pace = options.lines_per_second
+    totals = chain.replay_to_totals(_lines(options), options.output, topic, lines_per_second=pace)
     Table(totals.sparkSession, f"{options.output}/totals", totals.schema).replace(totals)
 
 
 def _repair(options: Namespace) -> None:
-    """Mend what can be mended in a quarantine of six-field messages, and publish it."""
-    repair.replay_mended(session_of(options).read.parquet(options.quarantine), topic_of(options))
+    """Mend what can be mended in a quarantine of six-field messages, and publish it once."""
+    refused = session_of(options).read.parquet(options.quarantine)
+    ledger = options.ledger or f"{options.quarantine.rstrip('/')}-repaired"
+    repair.replay_mended(refused, topic_of(options), ledger)
 
 
 def _maintain(options: Namespace) -> None:

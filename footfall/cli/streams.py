@@ -50,12 +50,7 @@ _CHECKIN_STREAMS = {
 
 
 def add_commands(commands: Commands) -> None:
-    parser = commands.add(_keyed_reports, _with_stream, _with_allowed_delay)
-    _with_report(parser, TOP_BY_ARRIVAL)
-    parser.add_argument("--stop-on-malformed", action="store_true", help="fail, do not quarantine")
-    parser.add_argument("--print-results", action="store_true")
-    parser.add_argument("--store-connector", help="Spark format of a keyed store to copy rows to")
-    add_settings(parser, "--store-option", "option of that connector")
+    commands.add(_keyed_reports, _with_stream, _with_allowed_delay, _with_keyed_tables)
 
     parser = commands.add(_timeseries_reports, _with_stream, _with_allowed_delay)
     _with_report(parser, TOP_BY_SEND_TIME)
@@ -64,9 +59,7 @@ def add_commands(commands: Commands) -> None:
     for setting in ("url", "org", "bucket", "token-file"):
         parser.add_argument(f"--store-{setting}")
 
-    parser = commands.add(_wall_clock_reports, _with_stream)
-    _with_report(parser, TOP_BY_ARRIVAL)
-    parser.add_argument("--print-results", action="store_true")
+    parser = commands.add(_wall_clock_reports, _with_stream, _with_keyed_tables)
     parser.set_defaults(interval=1.0)
 
     commands.add(_archive, _with_stream)
@@ -84,7 +77,6 @@ def add_commands(commands: Commands) -> None:
 
 def _keyed_reports(options: Namespace) -> None:
     """Keep four keyed report tables current from a topic of six-field messages."""
-    connector = options.store_connector
     with _logged_session(options) as spark:
         start_keyed_reports(
             spark,
@@ -95,7 +87,7 @@ def _keyed_reports(options: Namespace) -> None:
             max_per_trigger=options.max_per_trigger,
             stop_on_malformed=options.stop_on_malformed,
             print_results=options.print_results,
-            store=KeyedStore(connector, dict(options.store_option)) if connector else None,
+            store=_keyed_store(options),
         ).wait()
 
 
@@ -127,6 +119,8 @@ def _wall_clock_reports(options: Namespace) -> None:
             top_n=options.top_n,
             max_per_trigger=options.max_per_trigger,
             print_results=options.print_results,
+            stop_on_malformed=options.stop_on_malformed,
+            store=_keyed_store(options),
         )
         if options.once:
             wall_clock.stop_when_silent(job, options.window_seconds)
@@ -188,6 +182,14 @@ def _with_report(parser: ArgumentParser, top_n: int) -> None:
     parser.add_argument("--top-n", type=int, default=top_n, help="leading locations per window")
 
 
+def _with_keyed_tables(parser: ArgumentParser) -> None:
+    _with_report(parser, TOP_BY_ARRIVAL)
+    parser.add_argument("--stop-on-malformed", action="store_true", help="fail, do not quarantine")
+    parser.add_argument("--print-results", action="store_true")
+    parser.add_argument("--store-connector", help="Spark format of a keyed store to copy rows to")
+    add_settings(parser, "--store-option", "option of that connector")
+
+
 def _with_allowed_delay(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--allowed-delay",
@@ -211,6 +213,11 @@ def _windows(options: Namespace, clock: str) -> Windows:
     return Windows(clock, options.window_seconds, allowed_delay_seconds=options.allowed_delay)
 
 
+def _keyed_store(options: Namespace) -> KeyedStore | None:
+    connector = options.store_connector
+    return KeyedStore(connector, dict(options.store_option)) if connector else None
+
+
 def _point_store(options: Namespace) -> PointStore | None:
     address = [options.store_url, options.store_org, options.store_bucket]
     settings = [*address, options.store_token_file]

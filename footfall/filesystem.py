@@ -34,13 +34,6 @@ class FileSystem:
     def bytes_in(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
-    def modified_at(self, path: str) -> int:
-        """Modification time in milliseconds since the epoch."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
-    def set_modified_at(self, path: str, millis: int) -> None:
-        self._fs.setTimes(self._path(path), millis, -1)
-
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -5,27 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.jobs.publish import publish_stamped
+from footfall.jobs.publish import paced_clock, publish_stamped
 from footfall.operators.parsing import STAMPED_FIELDS, parse_stamped
 from footfall.operators.windows import BY_SEND_TIME, Windows
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
 from footfall.sources.topics import FolderTopic, Topic
 from footfall.streaming.runner import Output
 
+LINES_PER_SECOND = 100.0
+
 
 def replay_to_totals(
-    lines: DataFrame, folder: str, topic: Topic | None = None, windows: Windows = BY_SEND_TIME
+    lines: DataFrame,
+    folder: str,
+    topic: Topic | None = None,
+    windows: Windows = BY_SEND_TIME,
+    lines_per_second: float = LINES_PER_SECOND,
 ) -> DataFrame:
     """Publish CSV lines, stream them into the table `windows`, and total that per location.
 
-    Without a `topic`, one is kept in `folder`. Only messages of exactly seven fields count: in
-    any other, the seventh field is not the stamp that was appended.
+    Each file's stamps advance as if it were sent at `lines_per_second`. Without a `topic`, one is
+    kept in `folder`. Only messages of exactly seven fields count: in any other, the seventh field
+    is not the stamp that was appended.
     """
     output = Output(folder)
     topic = topic or FolderTopic(output.path("topic"))
-    publish_stamped(lines, topic)
+    publish_stamped(lines, topic, paced_clock(lines_per_second))
 
-    records = parse_stamped(output.follow(lines.sparkSession, topic))
+    records = parse_stamped(topic.stream(lines.sparkSession))
     whole = records.where(F.col("field_count") == len(STAMPED_FIELDS))
     partials = windows.aggregate(whole, ["location_id"], *dwell_partials())
     report = partials.withColumn("avg_time_spent", mean_of_partials())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has
+from footfall.functions.clock import DAY, utc_date
 from footfall.operators.parsing import LINE_ID, PLAIN_FIELDS, parse_file_lines
 from footfall.operators.skew import look_up
 from footfall.operators.spans import on_same_days
@@ -22,8 +23,8 @@ _VERSION_COLUMNS = ["checkin_id", "time_spent", "time_stamp"]
 def load_files(lines: DataFrame, folder: str) -> DataFrame:
     """Load CSV lines into the table `checkins`, refused ones into `quarantine`; read the former.
 
-    Each table takes only the lines beyond the last that it holds of a file. Loading the same
-    files again adds nothing, and a file that has grown adds its new lines.
+    Only lines that neither table holds are added, so files may be loaded again, in parts and in any
+    order. If a stored line now reads otherwise, the whole load is refused with a `ValueError`.
     """
     spark = lines.sparkSession
     records = parse_file_lines(lines)
@@ -31,28 +32,36 @@ def load_files(lines: DataFrame, folder: str) -> DataFrame:
     refused = records.where(has("reason")).select(*LINE_ID, "reason", "line_text")
     checkins = Table(spark, f"{folder}/checkins", accepted.schema)
     quarantine = Table(spark, f"{folder}/quarantine", refused.schema)
-    run_together(
-        spark,
-        lambda: _append_new_lines(checkins, accepted),
-        lambda: _append_new_lines(quarantine, refused),
-    )
+    if not (checkins.is_new() and quarantine.is_new()):
+        names = pin(lines.select("file_name").distinct())
+        stored = _contents(checkins.read(), quarantine.read())
+        held = pin(look_up(stored, names, ["file_name"], "left_semi"))
+        _refuse_changes(held, _contents(accepted, refused))
+        accepted, refused = (rows.join(held, LINE_ID, "left_anti") for rows in (accepted, refused))
+    run_together(spark, lambda: checkins.append(accepted), lambda: quarantine.append(refused))
     return checkins.read()
 
 
-def _append_new_lines(table: Table, rows: DataFrame) -> None:
-    if not table.is_new():
-        loaded = table.read().groupBy("file_name").agg(F.max("line_no").alias("loaded_up_to"))
-        beyond = F.col("loaded_up_to").isNull() | (F.col("line_no") > F.col("loaded_up_to"))
-        rows = look_up(rows, pin(loaded), ["file_name"]).where(beyond)
-    table.append(rows)
+def _contents(accepted: DataFrame, refused: DataFrame) -> DataFrame:
+    """Each line with a hash of what is stored of it."""
+    as_text = F.to_json(F.struct(*PLAIN_FIELDS), {"timeZone": "UTC"})
+    fields = accepted.select(*LINE_ID, as_text.alias("content"))
+    both = fields.union(refused.select(*LINE_ID, "line_text"))
+    return both.withColumn("content", F.xxhash64("content"))
+
+
+def _refuse_changes(held: DataFrame, offered: DataFrame) -> None:
+    both = offered.join(held.withColumnRenamed("content", "held"), LINE_ID)
+    if line := both.where(F.col("content") != F.col("held")).first():
+        raise ValueError(f"line {line.line_no} of {line.file_name} has changed since it was loaded")
 
 
 def merge_corrections(loads: Iterable[DataFrame], folder: str) -> DataFrame:
     """Merge one or more loads into the table `current`, a row per check-in, and read it.
 
     A check-in is a user, time and location; the version sent last wins, then the greater id. The
-    table `versions` remembers what has been seen, so loads may overlap, repeat or come in any
-    order. Rows with an incomplete key go to `quarantine`.
+    table `versions` remembers by date what has been seen, so loads may overlap, repeat or come in
+    any order. Rows with an incomplete key go to `quarantine`.
     """
     tables = [_merge_load(load, folder) for load in loads]
     if not tables:
@@ -63,12 +72,13 @@ def merge_corrections(loads: Iterable[DataFrame], folder: str) -> DataFrame:
 def _merge_load(load: DataFrame, folder: str) -> KeyedTable:
     spark = load.sparkSession
     offered = load.where(has(*CHECKIN_KEY)).select(*CHECKIN_KEY, *_VERSION_COLUMNS)
-    versions = Table(spark, f"{folder}/versions", offered.schema)
+    dated = offered.withColumn("check_in_date", utc_date("check_in_time"))
+    versions = Table(spark, f"{folder}/versions", dated.schema, partition_by="check_in_date")
     quarantine = KeyedTable(spark, f"{folder}/quarantine", load.schema, ["checkin_id"])
 
     # Aggregating history and load together, unlike a join, copes with a check-in sent very often.
     changed = (
-        _of_same_days(versions, offered)
+        _earlier_versions(versions, offered)
         .withColumn("offered", F.lit(False))
         .unionByName(offered.withColumn("offered", F.lit(True)))
         .groupBy(*offered.columns)
@@ -86,14 +96,18 @@ def _merge_load(load: DataFrame, folder: str) -> KeyedTable:
     run_together(
         spark,
         lambda: current.upsert(changed),
-        lambda: versions.append(offered),
+        lambda: versions.append(dated.distinct()),
         lambda: quarantine.upsert(load.where(~has(*CHECKIN_KEY)).distinct()),
     )
     return current
 
 
-def _of_same_days(versions: Table, load: DataFrame) -> DataFrame:
-    """The stored versions of the days that a load touches: a small part of a long history."""
-    if versions.is_new():
-        return versions.read()
-    return versions.read().where(on_same_days(load, "check_in_time"))
+def _earlier_versions(versions: Table, load: DataFrame) -> DataFrame:
+    """The stored versions of a load's check-ins. Only the partitions of its days are read."""
+    stored = versions.read()
+    if not versions.is_new():
+        midnight = F.timestamp_seconds(F.unix_date("check_in_date").cast("long") * DAY)
+        on_its_days = on_same_days(load.select(F.col("check_in_time").alias("day")), "day")
+        stored = stored.withColumn("day", midnight).where(on_its_days)
+        stored = stored.join(load.select(*CHECKIN_KEY).distinct(), CHECKIN_KEY, "left_semi")
+    return stored.select(*CHECKIN_KEY, *_VERSION_COLUMNS)

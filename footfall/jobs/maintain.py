@@ -15,6 +15,7 @@ from footfall.reports.activity import daily_visitors
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
 from footfall.reports.windowed import dwell_extremes, dwell_measures
 from footfall.session import run_together
+from footfall.sinks.stores import KeyedStore
 from footfall.sinks.tables import KeyedTable, Table, WriteId
 from footfall.workspace import pin
 
@@ -28,17 +29,23 @@ _EXTREMES_SCHEMA = (
 
 
 def rebuild_reports(
-    checkins: DataFrame, folder: str, windows: Windows = BY_SEND_TIME
+    checkins: DataFrame,
+    folder: str,
+    windows: Windows = BY_SEND_TIME,
+    store: KeyedStore | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the tables `statistics`, `location_user_counts` and `top_n_locations`; read them.
 
-    The check-ins are read once: the two coarser tables follow from the written statistics.
+    The check-ins are read once: the two coarser tables follow from the written statistics. The
+    tables of the same names in `store`, if there is one, are overwritten as well.
     """
     spark = checkins.sparkSession
 
     def replace(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         table = Table(spark, f"{folder}/{name}", rows.schema)
         table.replace(rows)
+        if store is not None:
+            store.overwrite(name, table.read())
         return name, table.read()
 
     by_user = windows.aggregate(
@@ -89,7 +96,7 @@ def repair_window_report(
     """Add check-ins that a published report missed; return its changed groups, before and after.
 
     Only their days are read, and only those groups written. A `repair_id` that has been applied
-    before changes nothing.
+    since the report was published changes nothing.
     """
     table = KeyedTable(late.sparkSession, path, _WINDOW_REPORT_SCHEMA, WINDOW_LOCATION)
     missed = pin(_window_partials(late, windows))
@@ -106,7 +113,7 @@ def repair_window_report(
         )
         .withColumn("avg_time_spent", mean_of_partials())
     )
-    applied = table.upsert(repaired, WriteId(f"repair-{repair_id}", 0))
+    applied = table.upsert(repaired, WriteId.of_repair(repair_id))
     return repaired.where(F.lit(applied)).select(
         *WINDOW_LOCATION,
         "visits_before",

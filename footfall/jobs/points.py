@@ -21,7 +21,7 @@ def write_statistics_points(
     checkins: DataFrame, folder: str, windows: Windows = BY_SEND_TIME
 ) -> DataFrame:
     """Write dwell statistics per user to a new folder as undated points, one per line."""
-    statistics = user_dwell_statistics(checkins.where(has("time_spent")), windows)
+    statistics = pin(user_dwell_statistics(checkins.where(has("time_spent")), windows))
     points = statistics_points(statistics, for_store=False)
     points.select("point").write.text(folder)
     return points.select(*WINDOW_LOCATION, "user_id", "series", *STATISTICS_FIELDS, "point")

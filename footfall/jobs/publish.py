@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import HEADER_USER
-from footfall.functions.clock import read_send_time, send_time_text
+from footfall.functions.clock import MICROS, read_send_time, send_time_text
 from footfall.functions.text import decode_utf8, join_fields, split_record, unquote_record
+from footfall.operators.ordered import with_previous
 from footfall.operators.parsing import LINE_ID, MESSAGE_ID
 from footfall.sinks.console import print_rows
 from footfall.sources.topics import Topic
@@ -20,13 +21,26 @@ def publish_lines(lines: DataFrame, topic: Topic) -> DataFrame:
     return stored.select(*LINE_ID, F.col("payload").cast("string").alias("message"))
 
 
-def publish_stamped(lines: DataFrame, topic: Topic) -> DataFrame:
-    """Publish every CSV line with the send time as a last field; return what was stored.
+def paced_clock(lines_per_second: float, start: Column | None = None) -> Column:
+    """The send time of a line when every file is sent at a steady rate, by default from now."""
+    if lines_per_second <= 0:
+        raise ValueError("lines_per_second must be positive")
+    first = F.unix_micros(F.current_timestamp() if start is None else start)
+    return F.timestamp_micros(first + F.floor((F.col("line_no") - 1) * (MICROS / lines_per_second)))
 
-    The clock is read once per run. Reading it per row would let the stamps of a file go backwards
-    between executors, and change when a lost task is run again.
+
+def publish_stamped(lines: DataFrame, topic: Topic, send_time: Column | None = None) -> DataFrame:
+    """Publish every CSV line with its send time as a last field; return what was stored.
+
+    `send_time` is a column of the lines or a `paced_clock`. It is refused if it is ever null or
+    goes back within a file. Without it the clock is read once: reading it per row would let stamps
+    go back between executors, and change when a lost task is run again.
     """
-    fields = unquote_record(F.col("line_text")), send_time_text(F.current_timestamp())
+    if send_time is None:
+        send_time = F.current_timestamp()
+    else:
+        _check_send_times(lines.select(*LINE_ID, send_time.alias("sent")))
+    fields = unquote_record(F.col("line_text")), send_time_text(send_time)
     stored = topic.publish(lines.select(*LINE_ID, join_fields(*fields).alias("message")))
     message = F.col("payload").cast("string")
     stamp = F.substring_index(message, ",", -1)
@@ -38,6 +52,13 @@ def publish_stamped(lines: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
+def _check_send_times(lines: DataFrame) -> None:
+    in_order = with_previous(lines, ["file_name"], ["line_no"])
+    if line := in_order.where("sent IS NULL OR sent < previous.sent").first():
+        place = f"line {line.line_no} of {line.file_name}"
+        raise ValueError(f"the send time is missing or goes back at {place}")
+
+
 def publish_without_headers(lines: DataFrame, topic: Topic) -> DataFrame:
     """Publish all CSV lines but headers; return a receipt per file, counted from the topic."""
     line = F.col("line_text")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import read_number
 from footfall.functions.text import join_fields
 from footfall.operators.parsing import MESSAGE_ID, PLAIN_FIELDS, check_plain, split_messages
+from footfall.sinks.tables import Table
 from footfall.sources.topics import Topic
 from footfall.workspace import pin
 
@@ -41,9 +42,14 @@ def mend(refused: DataFrame) -> DataFrame:
     return accepted.select(*attempts.columns).withColumnRenamed("payload", "repaired")
 
 
-def replay_mended(refused: DataFrame, topic: Topic) -> DataFrame:
-    """Publish what `mend` repairs, and return it. Each partition is sent as one file would be."""
-    mended = pin(mend(refused))
+def replay_mended(refused: DataFrame, topic: Topic, ledger_path: str) -> DataFrame:
+    """Publish what `mend` repairs and no earlier run has, and return it.
+
+    The table at `ledger_path` lists the messages that have been sent. It is written after them, so
+    only a failure in between sends one twice. Each partition is sent as one file would be.
+    """
+    ledger = Table(refused.sparkSession, ledger_path, refused.select(*MESSAGE_ID).schema)
+    mended = pin(mend(refused.join(ledger.read(), MESSAGE_ID, "left_anti")))
     topic.publish(
         mended.select(
             F.col("partition_no").cast("string").alias("file_name"),
@@ -51,6 +57,7 @@ def replay_mended(refused: DataFrame, topic: Topic) -> DataFrame:
             F.col("repaired").alias("message"),
         )
     )
+    ledger.append(mended)
     return mended
 
 

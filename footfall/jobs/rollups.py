@@ -82,7 +82,7 @@ def _stored(
     if load_id is None:
         table.replace(summaries)
     else:
-        table.upsert(summaries, WriteId(f"load-{load_id}", 0))
+        table.upsert(summaries, WriteId.of_load(load_id))
     return table.read()
 
 

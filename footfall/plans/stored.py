@@ -129,9 +129,11 @@ WITH counted AS (
            'dist_users' || tag || strftime(window_start, ',window=%Y-%m-%dT%H:%M:%SZ') AS series
     FROM tagged
     UNION ALL
-    SELECT window_start, location_id, 'num_visits=' || visits, 'top_n_locations_v2' || tag
-    FROM tagged
-    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY visits DESC, location_id) <= 2
+    SELECT window_start, location_id,
+           'num_visits=' || visits || 'i,top_rank=' || row_number() OVER busiest,
+           'top_n_locations_v2' || tag
+    FROM tagged WINDOW busiest AS (PARTITION BY window_start ORDER BY visits DESC, location_id)
+    QUALIFY row_number() OVER busiest <= 2
 )
 SELECT window_start, location_id, series,
        series || ' ' || field || 'i ' || epoch_ns(window_start) AS point

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from footfall.operators.parsing import MESSAGE_ID
 from footfall.operators.windows import WINDOW_SECONDS
 from footfall.plans import sql
-from footfall.sources.replay import replay_in_order, replay_table, split_by_arrival, stream_parquet
+from footfall.sources.replay import batches_for, replay_table, split_by_arrival, stream_parquet
 from footfall.sources.tables import read_checkins, read_table, table_path
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import alerts, landing, leaders, users, visits, wall_clock
 from footfall.streaming.keyed_reports import start_keyed_reports
+from footfall.streaming.pacing import replay_in_order
 from footfall.streaming.runner import Output
 from footfall.streaming.timeseries_reports import start_timeseries_reports
 from footfall.workspace import scratch
@@ -39,6 +41,14 @@ def _replayed(
         return start(checkins, _output(spark), **options).wait()
 
 
+def _replayed_by_arrival(
+    spark: SparkSession, data_dir: str, columns: list[str], start: Callable, **options
+) -> DataFrame:
+    rows = read_checkins(spark, data_dir).select(*columns, "arrived_at")
+    batches = batches_for(spark, table_path(data_dir, "checkins"))
+    return replay_in_order(rows, "arrived_at", _output(spark), partial(start, **options), batches)
+
+
 def keyed_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four keyed tables that the plain topic leaves: each key with its latest window."""
     return start_keyed_reports(spark, _topic(data_dir, "plain"), _output(spark)).wait()
@@ -118,16 +128,13 @@ def stream_visits_closed_windows(
     spark: SparkSession, data_dir: str, allowed_delay_seconds: int = 10
 ) -> DataFrame:
     """Visits per send-time window and location, each written once when its window closes."""
-    rows = read_checkins(spark, data_dir).select(*_SENT, "arrived_at")
-    with replay_in_order(rows, ["arrived_at"]) as checkins:
-        return visits.start_closed_visits(checkins, _output(spark), allowed_delay_seconds).wait()
+    delay = {"allowed_delay_seconds": allowed_delay_seconds}
+    return _replayed_by_arrival(spark, data_dir, _SENT, visits.start_closed_visits, **delay)
 
 
 def stream_closed_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest locations of each arrival window, written once when it closes."""
-    rows = read_checkins(spark, data_dir).select("location_id", "arrived_at")
-    with replay_in_order(rows, ["arrived_at"]) as checkins:
-        return leaders.start_closed_leaders(checkins, _output(spark)).wait()
+    return _replayed_by_arrival(spark, data_dir, ["location_id"], leaders.start_closed_leaders)
 
 
 STREAM_CLOSED_WINDOW_LEADERS_SQL = f"""
@@ -156,9 +163,8 @@ FROM ({STREAM_VISITS_UPDATE_SQL}) QUALIFY top_rank <= 2
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side table of rows that arrived after their window had closed."""
-    rows = read_checkins(spark, data_dir).select("checkin_id", *_SENT, "time_spent", "arrived_at")
-    with replay_in_order(rows, ["arrived_at"]) as checkins:
-        late = landing.start_late_row_split(checkins, _output(spark)).wait()
+    columns = ["checkin_id", *_SENT, "time_spent"]
+    late = _replayed_by_arrival(spark, data_dir, columns, landing.start_late_row_split)
     return late.select("checkin_id", "location_id", "window_start", "watermark")
 
 

@@ -34,9 +34,13 @@ def distinct_user_points(users: DataFrame, for_store: bool = True) -> DataFrame:
 
 
 def top_location_points(leaders: DataFrame, for_store: bool = True) -> DataFrame:
-    """Add `series` and `point` to leading locations; their series carry no window tag."""
+    """Add `series` and `point` to leading locations; their series carry no window tag.
+
+    A store cannot take a point back, so that of a displaced leader is overwritten with rank 0.
+    """
     tags = {"location_id": F.col("location_id")}
-    return _with_points(leaders, TOP_LOCATIONS, tags, [integer_field("num_visits")], for_store)
+    fields = [integer_field("num_visits"), integer_field("top_rank")]
+    return _with_points(leaders, TOP_LOCATIONS, tags, fields, for_store)
 
 
 def _window_tags() -> dict[str, Column]:

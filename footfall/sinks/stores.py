@@ -11,7 +11,7 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from footfall.filesystem import FileSystem
 from footfall.sinks.tables import WriteId
@@ -28,15 +28,21 @@ class KeyedStore:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def upsert(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.format(self.connector).options(**self.options, table=table)
-        writer.mode("append").save()
+        self._writer(table, rows).mode("append").save()
+
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the table's whole contents. Cassandra also wants `confirm.truncate`."""
+        self._writer(table, rows).mode("overwrite").save()
+
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.connector).options(**self.options, table=table)
 
 
 @dataclass(frozen=True)
 class PointFolder:
     """Points as text files, one per line, in `<path>/<writer>/<number of the write>/`.
 
-    A write is complete once its folder holds `_DONE`.
+    A write is drafted in a hidden folder and then renamed, so it appears whole and only once.
     """
 
     path: str
@@ -44,9 +50,11 @@ class PointFolder:
     def write(self, points: DataFrame, write_id: WriteId) -> None:
         folder = f"{self.path}/{write_id.writer}/{write_id.number:012}"
         files = FileSystem(points.sparkSession, folder)
-        if not files.exists(f"{folder}/_DONE"):
-            points.select("point").write.mode("append").text(folder)
-            files.create_text(f"{folder}/_DONE", "")
+        if not files.exists(folder):
+            draft = files.new_folder(f"{self.path}/_drafts", write_id.writer).path
+            points.select("point").write.mode("append").text(draft)
+            files.make_folder(f"{self.path}/{write_id.writer}")
+            files.rename(draft, folder)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,8 @@ that fails leaves the earlier contents readable. A table has one writer at a tim
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import time
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ Schema = StructType | str
 
 _VERSION = "_version"
 _DELETED = "_deleted"
+# Writers of one addition each. They vouch for rows in the table, and are forgotten with those rows.
+_REPAIR, _LOAD = "repair-", "load-"
 
 
 class WriteId(NamedTuple):
@@ -33,42 +36,43 @@ class WriteId(NamedTuple):
     writer: str
     number: int
 
+    @classmethod
+    def of_repair(cls, name: str) -> WriteId:
+        return cls(f"{_REPAIR}{name}", 0)
 
-class Table:
-    """Rows that are appended, or replaced as a whole or by partition.
+    @classmethod
+    def of_load(cls, name: str) -> WriteId:
+        return cls(f"{_LOAD}{name}", 0)
 
-    `condense` may turn rows into fewer that mean the same. It is applied when folders are merged.
-    """
+
+class Table:
+    """Rows that are appended, or replaced as a whole or by partition."""
 
     max_folders = 16
     settled_bytes = 1 << 30
+    retention_seconds = 3600
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        partition_by: str | None = None,
-        condense: Callable[[DataFrame], DataFrame] | None = None,
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = StructType([StructField(field.name, field.dataType) for field in fields])
         self.partition_by = partition_by
-        self._condense = condense
         self._files = FileSystem(spark, self.path)
         self._own_folders: dict[str, OwnPath] = {}
+        self._unused_since: dict[str, float] = {}
         self._own_manifests: list[OwnPath] = []
 
     def read(self) -> DataFrame:
-        """The present contents. They stay readable, unchanged, across the next write."""
+        """The present contents. Later writes leave them readable for `retention_seconds`."""
         return self._scan(self._manifest()["folders"]).select(*self.schema.names)
 
-    def last_written(self) -> DataFrame:
+    def last_written(self, with_deletions: bool = False) -> DataFrame:
         """The rows of the latest write. Reading them back is cheaper than computing them again."""
         manifest = self._manifest()
-        is_latest = (F.col(_VERSION) == manifest["version"]) & ~F.col(_DELETED)
+        is_latest = (F.col(_VERSION) == manifest["version"]) & (~F.col(_DELETED) | with_deletions)
         return self._scan(manifest["folders"][-1:]).where(is_latest).select(*self.schema.names)
 
     def is_new(self) -> bool:
@@ -80,7 +84,7 @@ class Table:
         return self._write(self._stored(rows), write_id, "append")
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> bool:
-        """Make `rows` the whole contents."""
+        """Make `rows` the whole contents. Earlier repairs and loads may then be applied again."""
         return self._write(self._stored(rows), write_id, "replace")
 
     def replace_partitions(self, rows: DataFrame) -> bool:
@@ -91,7 +95,7 @@ class Table:
 
     def rewrite(self) -> None:
         """Store the contents as a single write, which readers do not have to merge."""
-        self.replace(self.read())
+        self._write(self._stored(self.read()), None, "rewrite")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention job to clear between runs."""
@@ -101,9 +105,7 @@ class Table:
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         """Reduce stored rows to fewer that mean the same."""
-        if self._condense is None:
-            return stored
-        return self._stored(self._condense(stored)).withColumn(_VERSION, F.lit(0).cast("long"))
+        return stored
 
     def _stored(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
@@ -137,13 +139,15 @@ class Table:
     def _write(self, stored: DataFrame, write_id: WriteId | None, mode: str) -> bool:
         before = self._manifest()
         writers = dict(before["writers"])
+        if mode == "replace":
+            writers = {key: n for key, n in writers.items() if not key.startswith((_REPAIR, _LOAD))}
         if write_id:
             if write_id.number <= writers.get(write_id.writer, -1):
                 return False
             writers[write_id.writer] = write_id.number
 
         version = before["version"] + 1
-        kept = [] if mode == "replace" else self._compact(before["folders"])
+        kept = [] if mode in ("replace", "rewrite") else self._compact(before["folders"])
         added = self._new_folder(stored.withColumn(_VERSION, F.lit(version).cast("long")))
         if mode == "replace_partitions":
             replaced = set(added["partitions"])
@@ -191,15 +195,17 @@ class Table:
 
     def _is_settled(self, folder: dict) -> bool:
         """Whether the folder is large, and merging it again would do nothing but copy it."""
-        is_plain = self._condense is None and not self.partition_by
-        return is_plain and folder["bytes"] >= self.settled_bytes
+        return not self.partition_by and folder["bytes"] >= self.settled_bytes
 
     def _tidy_up(self, keep: list[dict]) -> None:
-        """Remove what this object has written that the last two versions no longer need."""
+        """Remove what this object has written that no version has needed for long enough."""
         while len(self._own_manifests) > 2:
             self._own_manifests.pop(0).remove()
+        now = time.monotonic()
         for name in self._own_folders.keys() - {folder["name"] for folder in keep}:
-            self._own_folders.pop(name).remove()
+            if now - self._unused_since.setdefault(name, now) >= self.retention_seconds:
+                del self._unused_since[name]
+                self._own_folders.pop(name).remove()
 
 
 class KeyedTable(Table):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
@@ -13,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.filesystem import FileSystem
-from footfall.operators.skew import look_up
 from footfall.session import task_count
 from footfall.sources.tables import CHECKIN_SCHEMA, SCHEMAS, read_table, table_path
-from footfall.workspace import pin, scratch
+from footfall.workspace import scratch
 
 BATCHES = 3
+ALL_FILES = (1 << 31) - 1
 _SMALLEST_USEFUL_FILE = 25_000
 _BATCH_BYTES_PER_TASK = 512 << 20
 
@@ -52,20 +50,28 @@ def stream_checkins(
     return stream_parquet(spark, path, schema, files_per_batch).drop("send_date")
 
 
+def batches_for(spark: SparkSession, path: str, least: int = BATCHES) -> int:
+    """Into how many batches the files at `path` must go for each to fit the session's tasks."""
+    size = FileSystem(spark, path).bytes_in(path)
+    return max(least, ceil(size / (_BATCH_BYTES_PER_TASK * task_count(spark))))
+
+
 @contextmanager
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int = BATCHES
 ) -> Iterator[DataFrame]:
     """Columns of a whole table as a stream of about `batches` batches, in no particular order.
 
-    A table of many files is streamed where it lies. Only one with too few is copied first.
+    A large table comes in as many more as keep each within a bound on its bytes. A table of many
+    files is streamed where it lies; only one with too few is copied first.
     """
-    rows = read_table(spark, data_dir, name).select(*columns)
-    files = len(rows.inputFiles())
+    rows, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    files, needed = len(rows.inputFiles()), batches_for(spark, path, batches)
     if files >= batches:
-        path = table_path(data_dir, name)
-        yield stream_parquet(spark, path, SCHEMAS[name], files // batches).select(*columns)
+        per_batch = files // batches if needed == batches else None
+        yield stream_parquet(spark, path, SCHEMAS[name], per_batch).select(*columns)
         return
+    batches = needed
     batch_rows = max(ceil(rows.count() / batches), 1)
     with scratch(spark, "replay") as folder:
         file_rows = ceil(batch_rows / _files_per_batch(spark, batch_rows))
@@ -74,48 +80,6 @@ def replay_table(
         yield stream_parquet(spark, folder, rows.schema, ceil(files / batches))
 
 
-@contextmanager
-def replay_in_order(
-    rows: DataFrame, order: Sequence[str], batches: int = BATCHES
-) -> Iterator[DataFrame]:
-    """All rows as a stream in which no row is in an earlier batch than one ordered before it."""
-    spark = rows.sparkSession
-    per_batch = _files_per_batch(spark, ceil(rows.count() / batches))
-    with scratch(spark, "replay") as folder:
-        _in_ranges(rows, order, batches * per_batch).write.mode("append").parquet(folder)
-        _date_files_by_name(spark, folder)
-        yield stream_parquet(spark, folder, rows.schema, per_batch)
-
-
-def replay_limited(rows: DataFrame, order: Sequence[str], max_rows: int, spool: str) -> DataFrame:
-    """The rows of a file scan as an ordered stream of batches of at most `max_rows`.
-
-    They are copied to the folder `spool` in files of a fitting size. Called again with the same
-    spool, this copies only the files that are new, so a restarted reader sees every row once.
-    """
-    if max_rows < 1:
-        raise ValueError("max_rows must be at least 1")
-    spark = rows.sparkSession
-    files = FileSystem(spark, spool)
-    per_batch = _files_per_batch(spark, max_rows)
-    deliveries = f"{spool}/*.ready"
-    new = rows.withColumn("_source", F.col("_metadata.file_path"))
-    is_restart = any(name.endswith(".ready") for name in files.names_in(spool))
-    if is_restart:
-        copied = spark.read.schema(new.schema).parquet(deliveries).select("_source").distinct()
-        new = pin(look_up(new, copied, ["_source"], "left_anti").select(*new.columns))
-
-    count = new.count()
-    if count or not is_restart:
-        draft = files.new_folder(spool, "delivery").path
-        ordered = _in_ranges(new, order, _files_per_batch(spark, count))
-        writer = ordered.sortWithinPartitions(*order).write.mode("append")
-        writer.option("maxRecordsPerFile", max_rows // per_batch).parquet(draft)
-        _date_files_by_name(spark, draft)
-        files.rename(draft, f"{draft}.ready")
-    return stream_parquet(spark, deliveries, rows.schema, per_batch)
-
-
 def split_by_arrival(rows: DataFrame, loads: int = 2) -> list[DataFrame]:
     """All rows, divided into loads that cover equal spans of `arrived_at`, earliest first."""
     arrived = F.unix_micros("arrived_at")
@@ -132,25 +96,3 @@ def split_by_arrival(rows: DataFrame, loads: int = 2) -> list[DataFrame]:
 
 def _files_per_batch(spark: SparkSession, batch_rows: int) -> int:
     return max(1, min(task_count(spark), batch_rows // _SMALLEST_USEFUL_FILE))
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
-    # Rows that tie in `order` may be many; their place in the scan lets a range end among them.
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
-    return placed.repartitionByRange(ranges, *order, "_place").drop("_place")
-
-
-def _date_files_by_name(spark: SparkSession, folder: str) -> None:
-    """Make the file source, which goes by modification time, take files in order of name."""
-    files = FileSystem(spark, folder)
-    paths = [f"{folder}/{name}" for name in sorted(files.names_in(folder), key=_written_order)]
-    dated = list(enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)))
-    for millis, path in dated:
-        files.set_modified_at(path, millis)
-    if any(files.modified_at(path) != millis for millis, path in dated[:2]):
-        raise RuntimeError(f"an ordered replay needs to set modification times under {folder}")
-
-
-def _written_order(name: str) -> tuple[int, ...]:
-    """The task and file number in `part-00007-<id>-c012.parquet`, which outgrow their padding."""
-    return tuple(map(int, re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()))

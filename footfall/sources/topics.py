@@ -14,8 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.filesystem import FileSystem
-from footfall.sources.replay import replay_limited, stream_parquet
+from footfall.sources.replay import stream_parquet
 from footfall.sources.tables import MESSAGE_SCHEMA
 from footfall.workspace import pin
 
@@ -37,24 +36,9 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def stream(
-        self, spark: SparkSession, reader_folder: str, max_per_trigger: int | None = None
-    ) -> DataFrame:
-        """Follow the topic from its earliest message.
-
-        Files cannot be read a few messages at a time. Under a limit, the backlog at the start is
-        therefore copied to `reader_folder` in smaller files; later messages wait for a restart.
-        Progress in the copy says nothing about the topic, so a reader has to keep to one way.
-        """
-        way = "direct" if max_per_trigger is None else "limited"
-        files = FileSystem(spark, reader_folder)
-        if set(files.names_in(reader_folder)) - {way}:
-            raise ValueError(f"cannot add or remove the rate limit of the reader {reader_folder}")
-        files.make_folder(f"{reader_folder}/{way}")
-        if max_per_trigger is None:
-            return stream_parquet(spark, self.path, MESSAGE_SCHEMA)
-        order = ["msg_offset", "partition_no"]
-        return replay_limited(self.read(spark), order, max_per_trigger, f"{reader_folder}/{way}")
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Follow the topic from its earliest message. `pacing.follow` adds a rate limit."""
+        return stream_parquet(spark, self.path, MESSAGE_SCHEMA)
 
     def publish(self, messages: DataFrame) -> DataFrame:
         """Append messages. Each file becomes a new partition, with line numbers as offsets."""
@@ -85,9 +69,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
 
-    def stream(
-        self, spark: SparkSession, reader_folder: str, max_per_trigger: int | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
         """Follow the topic from its earliest message, unless `options` name another start."""
         limit = {} if max_per_trigger is None else {"maxOffsetsPerTrigger": max_per_trigger}
         return self._load(spark.readStream.options(**limit))

@@ -6,18 +6,19 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.checkins import user_location
 from footfall.operators.parsing import parse_plain, refused_plain
 from footfall.operators.ranking import first_per_group
 from footfall.operators.windows import BY_ARRIVAL, Windows
-from footfall.reports.windowed import TOP_BY_ARRIVAL, location_measures
+from footfall.reports.windowed import TOP_BY_ARRIVAL, location_statistics, pair_visits
 from footfall.session import run_together
 from footfall.sinks.console import print_rows
 from footfall.sinks.stores import KeyedStore
 from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.sources.topics import Topic
-from footfall.streaming.leaders import LeaderBoard
+from footfall.streaming.leaders import DISPLACED, LeaderBoard
+from footfall.streaming.pacing import follow
 from footfall.streaming.runner import Output, StreamJob
 from footfall.workspace import pinned
 
@@ -31,25 +32,7 @@ REPORT_COLUMNS = {
 # What the tables of an external keyed store call these columns.
 STORE_NAMES = {"max_time_spent": "max", "min_time_spent": "min", "mean_time_spent": "mean"}
 
-_LEADERS = "top_n_locations"
-
-
-def report_groups(records: DataFrame, windows: Windows) -> DataFrame:
-    """Measures per window and `row_key`, which is a location or, if `is_pair`, a user there.
-
-    One aggregate serves all four reports, so the topic is read and parsed once for them.
-    """
-    keys = F.posexplode(F.array("location_id", user_location())).alias("level", "row_key")
-    is_pair = (F.col("level") == 1).alias("is_pair")
-    return windows.aggregate(records.select("*", keys), [is_pair, "row_key"], *location_measures())
-
-
-def split_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`report_groups` as those keyed by `location_id` and those keyed by `user_location`."""
-    return (
-        groups.where(~F.col("is_pair")).withColumnRenamed("row_key", "location_id"),
-        groups.where(F.col("is_pair")).withColumnRenamed("row_key", "user_location"),
-    )
+_PAIRS, _LEADERS = "location_user_counts", "top_n_locations"
 
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
@@ -79,18 +62,43 @@ def start_keyed_reports(
     the tables are complete whenever the input ends, and no division into batches changes them.
     Malformed messages go to the folder `quarantine`, or fail the job with `stop_on_malformed`.
     Changed rows are also sent to `store`, if there is one.
+
+    Only windows of locations are kept as stream state. The counts per user add up in their table,
+    which forgets a window once a later one comes, and so follows the keys rather than the messages.
     """
-    messages = output.follow(spark, topic, max_per_trigger)
-    tables = _ReportTables(spark, output, top_n, print_results, store)
-    groups = report_groups(parse_plain(messages, stop_on_malformed), windows)
-    queries = [output.each_batch(groups, "reports", tables.write)]
-    if not stop_on_malformed:
-        queries += output.append_files(refused_plain(messages), "quarantine").queries
-    return StreamJob(queries, tables.read)
+    tables = ReportTables(spark, output, top_n, print_results, store)
+
+    def write_locations(changed: DataFrame, write_id: WriteId) -> None:
+        with pinned(spark, changed) as locations:
+            tables.write_locations(locations, write_id)
+
+    def write_pairs(visits: DataFrame, write_id: WriteId) -> None:
+        tables.add_pair_counts(pair_visits(visits, windows), write_id)
+
+    def start(messages: DataFrame, paced: Output) -> StreamJob:
+        records = parse_plain(messages, stop_on_malformed)
+        visits = records.select("location_id", "user_id", windows.clock)
+        queries = [
+            paced.each_batch(location_statistics(records, windows), "locations", write_locations),
+            paced.each_batch(visits, "pairs", write_pairs, "append"),
+            *start_quarantine(messages, paced, stop_on_malformed),
+        ]
+        return StreamJob(queries, tables.read)
+
+    return follow(spark, topic, output, max_per_trigger, start)
 
 
-class _ReportTables:
-    """The four tables of the job, and the writing of a batch's changed groups to them."""
+def start_quarantine(
+    messages: DataFrame, output: Output, stop_on_malformed: bool
+) -> list[StreamingQuery]:
+    """The query that sets malformed messages aside, unless they are to stop the job."""
+    if stop_on_malformed:
+        return []
+    return list(output.append_files(refused_plain(messages), "quarantine").queries)
+
+
+class ReportTables:
+    """The four keyed tables, and the writing of a batch's groups to them and to a store."""
 
     def __init__(
         self,
@@ -112,6 +120,7 @@ class _ReportTables:
                 keys=columns.split()[:1],
                 # A displaced leader falls back to an earlier window, so there the last write wins.
                 newest_by=[] if name == _LEADERS else ["window_start"],
+                combine={"counts": "sum"} if name == _PAIRS else None,
             )
             for name, columns in REPORT_COLUMNS.items()
         }
@@ -119,49 +128,55 @@ class _ReportTables:
     def read(self) -> DataFrame:
         return stack_reports({name: table.read() for name, table in self._tables.items()})
 
-    def write(self, batch: DataFrame, write_id: WriteId) -> None:
-        with pinned(self._spark, batch) as changed:
-            locations, pairs = split_groups(changed)
-            run_together(
-                self._spark,
-                lambda: self._upsert("min_max", locations, write_id),
-                lambda: self._upsert("mean", locations, write_id),
-                lambda: self._upsert("location_user_counts", pairs, write_id),
-                lambda: self._upsert_leaders(locations, write_id),
-            )
+    def write_locations(self, locations: DataFrame, write_id: WriteId) -> None:
+        """Take the present `location_measures` of some windows; they are read several times."""
+        run_together(
+            self._spark,
+            lambda: self._upsert("min_max", locations, write_id),
+            lambda: self._upsert("mean", locations, write_id),
+            lambda: self._upsert_leaders(locations, write_id),
+        )
+
+    def add_pair_counts(self, pairs: DataFrame, write_id: WriteId) -> None:
+        """Take `counts` per window and `user_location` that no earlier write has included."""
+        self._upsert(_PAIRS, pairs, write_id)
 
     def _upsert(self, name: str, changed: DataFrame, write_id: WriteId) -> None:
         table = self._tables[name]
-        table.upsert(changed, write_id)
-        self._print(name, changed)
-        if self._store is not None:
-            # In the store the last write wins, so a revised old window must not be sent as it is.
-            oldest = changed.agg(F.min(F.unix_seconds("window_start"))).first()[0]
-            if oldest is not None:
-                since = F.timestamp_seconds(F.lit(oldest))
-                self._send(name, table.read(matching=changed.select(*table.keys), since=since))
+        table.upsert(_latest(changed, table.keys), write_id)
+        if self._store is None and not self._print_results:
+            return
+        # In a store the last write wins, so what is passed on is what the table now holds.
+        written = table.last_written()
+        oldest = written.agg(F.min(F.unix_seconds("window_start"))).first()[0]
+        if oldest is not None:
+            since = F.timestamp_seconds(F.lit(oldest))
+            self._pass_on(name, table.read(matching=written.select(*table.keys), since=since))
 
     def _upsert_leaders(self, locations: DataFrame, write_id: WriteId) -> None:
         """Give each location that leads, or led, a changed window the latest window it leads.
 
-        One that no longer leads any is removed; the store, which cannot delete, gets a null count.
+        Only a displaced one needs its history for that. One that no longer leads any window is
+        removed; the store, which cannot delete, gets a null count.
         """
-        table = self._tables[_LEADERS]
-        self._board.table.upsert(self._board.revised(locations), write_id)
-        leaders = self._board.table.read().select(*table.schema.names)
-        changed_windows = locations.select("window_start").distinct()
-        listed = leaders.unionByName(table.read()).join(changed_windows, "window_start")
-        latest = first_per_group(leaders, ["location_id"], [F.desc("window_start")])
-        revised = listed.select("location_id").distinct().join(latest, "location_id", "left")
-        # The store comes first: once the table is written, a repeated batch sees nobody displaced.
-        if self._store is not None:
-            self._send(_LEADERS, revised)
+        table, key = self._tables[_LEADERS], ["location_id"]
+        changes = self._board.update(locations, write_id)
+        affected, is_displaced = changes.select(*key).distinct(), F.col("top_rank") == DISPLACED
+        led = changes.where(~is_displaced).select(*table.schema.names)
+        if not table.is_new():
+            displaced = changes.where(is_displaced).select(*key)
+            led = led.union(table.read(matching=affected.subtract(displaced)))
+            led = led.union(self._board.table.read(matching=displaced).select(*led.columns))
+        revised = affected.join(_latest(led, key), key, "left")
         table.upsert(revised, write_id, delete=F.col("window_start").isNull())
-        self._print(_LEADERS, revised)
-
-    def _send(self, name: str, rows: DataFrame) -> None:
-        self._store.upsert(name, rows.drop("window_start").withColumnsRenamed(STORE_NAMES))
+        self._pass_on(_LEADERS, table.last_written(with_deletions=True))
 
-    def _print(self, name: str, rows: DataFrame) -> None:
+    def _pass_on(self, name: str, rows: DataFrame) -> None:
+        if self._store is not None:
+            self._store.upsert(name, rows.drop("window_start").withColumnsRenamed(STORE_NAMES))
         if self._print_results:
-            print_rows(rows.select(*self._tables[name].schema.names), name)
+            print_rows(rows, name)
+
+
+def _latest(groups: DataFrame, keys: list[str]) -> DataFrame:
+    return first_per_group(groups, keys, [F.desc("window_start")])

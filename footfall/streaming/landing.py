@@ -18,6 +18,7 @@ from footfall.sinks.console import print_rows
 from footfall.sinks.tables import Table, WriteId
 from footfall.sources.tables import MESSAGE_SCHEMA
 from footfall.sources.topics import Topic
+from footfall.streaming.pacing import follow
 from footfall.streaming.runner import Output, StreamJob
 from footfall.workspace import pinned
 
@@ -31,7 +32,11 @@ def start_archive(
     is a hash of the message's position. Unusable messages go to `quarantine` with their original
     bytes and the reason. The job's `read` returns both, told apart by `destination`.
     """
-    records = parse_for_archive(output.follow(spark, topic, max_per_trigger))
+    return follow(spark, topic, output, max_per_trigger, _archive)
+
+
+def _archive(messages: DataFrame, output: Output) -> StreamJob:
+    records = parse_for_archive(messages)
     usable = records.where(~has("reason")).select(
         *MESSAGE_ID,
         F.xxhash64(*MESSAGE_ID).alias("checkin_id"),
@@ -55,18 +60,20 @@ def start_copy(
     spark: SparkSession, topic: Topic, output: Output, max_per_trigger: int | None = None
 ) -> StreamJob:
     """Copy a topic to the table `messages`, each once and with the `trigger_no` that took it."""
-    messages = output.follow(spark, topic, max_per_trigger)
     table = Table(spark, output.path("messages"), f"{MESSAGE_SCHEMA}, trigger_no bigint")
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
         table.append(batch.withColumn("trigger_no", F.lit(write_id.number)), write_id)
 
-    return StreamJob([output.each_batch(messages, "messages", write, "append")], table.read)
+    def start(messages: DataFrame, paced: Output) -> StreamJob:
+        return StreamJob([paced.each_batch(messages, "messages", write, "append")], table.read)
+
+    return follow(spark, topic, output, max_per_trigger, start)
 
 
 def start_printing(spark: SparkSession, topic: Topic, output: Output) -> StreamingQuery:
     """Print a topic's messages as text, from the earliest and then as they come."""
-    decoded = decode_messages(output.follow(spark, topic))
+    decoded = decode_messages(topic.stream(spark))
     return output.each_batch(
         decoded, "printed", lambda rows, _: print_rows(rows.orderBy(*MESSAGE_ID)), "append"
     )

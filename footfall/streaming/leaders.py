@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.checkins import at_known_location
+from footfall.functions.checkins import at_known_location, has
 from footfall.functions.sketches import frequent_values
 from footfall.operators.ranking import top_per_group
-from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, Windows
+from footfall.operators.windows import BOUNDS, BY_ARRIVAL, BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.windowed import (
     TOP_BY_ARRIVAL,
     TOP_BY_SEND_TIME,
@@ -24,6 +24,9 @@ from footfall.sinks.tables import KeyedTable, Table, WriteId
 from footfall.streaming.runner import Output, StreamJob
 from footfall.workspace import pinned
 
+# The rank under which a location is reported when it stops leading a window.
+DISPLACED = 0
+
 
 def _leader_schema(measure: str) -> str:
     bounds = "window_start timestamp, window_end timestamp"
@@ -33,24 +36,35 @@ def _leader_schema(measure: str) -> str:
 class LeaderBoard:
     """A keyed table of each window's `top_n` locations, kept from changed counts alone.
 
-    Counts only grow, so a location that neither changed nor led before cannot lead now. Rows are
-    keyed by window and rank, so a new leader overwrites the one it displaces.
+    Counts only grow, so a location that neither changed nor led before cannot lead now.
     """
 
     def __init__(self, spark: SparkSession, path: str, measure: str, top_n: int):
-        self.table = KeyedTable(spark, path, _leader_schema(measure), ["window_start", "top_rank"])
+        self.table = KeyedTable(spark, path, _leader_schema(measure), WINDOW_LOCATION)
         self._measure = measure
         self._top_n = top_n
 
-    def revised(self, changed: DataFrame) -> DataFrame:
-        """The present leaders of the windows in `changed`, which is read twice."""
-        challengers = window_leaders(changed, self._measure, self._top_n)
+    def update(self, changed: DataFrame, write_id: WriteId) -> DataFrame:
+        """Revise the windows in `changed`, which is read twice; return their leaders.
+
+        Those who have just lost their place are returned too, with the rank `DISPLACED`. A
+        repeated write returns the same rows again.
+        """
+        challengers = window_leaders(changed, self._measure, self._top_n).drop("top_rank")
         holders = self.table.read(matching=changed.select("window_start").distinct())
         # A window has at most 2 * top_n rows here, and one shuffle serves both steps.
-        contest = holders.unionByName(challengers).repartition("window_start")
-        highest = F.max(self._measure).alias(self._measure)
-        latest = contest.groupBy(*BOUNDS, "location_id").agg(highest)
-        return window_leaders(latest, self._measure, self._top_n)
+        contest = holders.unionByName(challengers, allowMissingColumns=True)
+        contenders = contest.repartition("window_start").groupBy(*BOUNDS, "location_id")
+        latest = contenders.agg(*(F.max(name).alias(name) for name in (self._measure, "top_rank")))
+        in_order = Window.partitionBy("window_start").orderBy(F.desc(self._measure), "location_id")
+        leads = F.col("place") <= self._top_n
+        revised = (
+            latest.withColumn("place", F.row_number().over(in_order))
+            .where(leads | has("top_rank"))
+            .withColumn("top_rank", F.when(leads, F.col("place")).otherwise(DISPLACED))
+        )
+        self.table.upsert(revised, write_id, delete=F.col("top_rank") == DISPLACED)
+        return self.table.last_written(with_deletions=True)
 
 
 def top_of_batch(changed: DataFrame, top_n: int) -> DataFrame:
@@ -72,7 +86,7 @@ def start_window_leaders(
 
     def write(changed: DataFrame, write_id: WriteId) -> None:
         with pinned(spark, window_leaders(changed, "num_visits", top_n)) as challengers:
-            board.table.upsert(board.revised(challengers), write_id)
+            board.update(challengers, write_id)
 
     query = output.each_batch(identified_visits(checkins, windows), "leaders", write)
     return StreamJob([query], board.table.read)

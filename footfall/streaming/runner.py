@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,9 +17,6 @@ from footfall.session import (
     task_count,
 )
 from footfall.sinks.tables import KeyedTable, WriteId
-from footfall.sources.topics import FolderTopic, Topic
-
-_log = logging.getLogger(__name__)
 
 # State lives on the executors' disks, not on their heaps, and a batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -37,7 +33,7 @@ _MOUNTED_FOLDER_SETTINGS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
-_POLL_SECONDS = 0.05
+POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -54,15 +50,6 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def follow(
-        self, spark: SparkSession, topic: Topic, max_per_trigger: int | None = None
-    ) -> DataFrame:
-        """The messages of a topic, from its earliest or from where this job has got to."""
-        is_live = self.interval_seconds is not None
-        if is_live and max_per_trigger is not None and isinstance(topic, FolderTopic):
-            _log.warning("under a rate limit, new messages in %s wait for a restart", topic.path)
-        return topic.stream(spark, self.path("reader"), max_per_trigger)
-
     def each_batch(
         self,
         stream: DataFrame,
@@ -122,17 +109,21 @@ class Output:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Running queries that stand or fall together, and `read` for what they have written."""
+    """Running queries that stand or fall together, and `read` for what they have written.
+
+    A `feeder` is a query that hands the others their input. When it ends, so does the job.
+    """
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    feeder: StreamingQuery | None = None
 
     def wait(self) -> DataFrame:
-        """Block until all queries end, and read the result. If one fails, stop all and raise."""
+        """Block until the job ends, and read the result. If a query fails, stop all and raise."""
         running = list(self.queries)
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            while running and not (self.feeder and self.feeder.awaitTermination(POLL_SECONDS)):
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
         finally:
             self.stop()
         return self.read()
@@ -140,12 +131,13 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Block until the input that is there has been worked off; stop, and read the result."""
         try:
-            for query in self.queries:
+            for query in filter(None, [self.feeder, *self.queries]):
                 query.processAllAvailable()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
-        for query in self.queries:
+        # The feeder comes last, because it waits for the others for as long as they run.
+        for query in filter(None, [*self.queries, self.feeder]):
             query.stop()

@@ -23,6 +23,7 @@ from footfall.sinks.stores import PointFolder, PointSink
 from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.sources.topics import Topic
 from footfall.streaming.leaders import LeaderBoard, top_of_batch
+from footfall.streaming.pacing import follow
 from footfall.streaming.runner import Output, StreamJob
 
 _MEASURES = ["avg_time_spent", "min_time_spent", "max_time_spent", "distinct_users", "num_visits"]
@@ -43,22 +44,27 @@ def start_timeseries_reports(
 
     Each batch's changed results go to `points` (by default text files under `points`), and into a
     keyed table per measurement, which the job's `read` returns. Late messages revise old windows.
+    A window's leaders are its points with a positive `top_rank`.
 
     `text_order_extremes` compares dwell as text. `rank_changed_groups` takes the `top_n` of each
     batch's changed groups, across windows, instead of the `top_n` of each window.
     """
     if points is None:
         points = PointFolder(output.path("points"))
-    records = parse_stamped(output.follow(spark, topic, max_per_trigger))
-    by_user = _start_statistics(records, output, windows, points, text_order_extremes)
-    by_location = _start_locations(records, output, windows, points, top_n, rank_changed_groups)
 
-    def read() -> DataFrame:
-        reports = _stack([by_user.read(), by_location.read()])
-        user = F.coalesce("user_id", F.lit("")).alias("user_id")
-        return reports.select("report", *WINDOW_LOCATION, user, *_MEASURES)
+    def start(messages: DataFrame, paced: Output) -> StreamJob:
+        records = parse_stamped(messages)
+        by_user = _start_statistics(records, paced, windows, points, text_order_extremes)
+        by_location = _start_locations(records, paced, windows, points, top_n, rank_changed_groups)
+
+        def read() -> DataFrame:
+            reports = _stack([by_user.read(), by_location.read()])
+            user = F.coalesce("user_id", F.lit("")).alias("user_id")
+            return reports.select("report", *WINDOW_LOCATION, user, *_MEASURES)
 
-    return StreamJob([*by_user.queries, *by_location.queries], read)
+        return StreamJob([*by_user.queries, *by_location.queries], read)
+
+    return follow(spark, topic, output, max_per_trigger, start)
 
 
 def _start_statistics(
@@ -91,20 +97,20 @@ def _start_locations(
     spark = records.sparkSession
     groups = visits_and_users(records, windows)
     users = KeyedTable(spark, output.path(DISTINCT_USERS), groups.schema, WINDOW_LOCATION)
-    if rank_changed_groups:
-        schema = groups.drop("distinct_users").schema
-        top = KeyedTable(spark, output.path(TOP_LOCATIONS), schema, WINDOW_LOCATION)
-        leaders_of = partial(top_of_batch, top_n=top_n)
-    else:
-        board = LeaderBoard(spark, output.path(TOP_LOCATIONS), "num_visits", top_n)
-        top, leaders_of = board.table, board.revised
+    board = LeaderBoard(spark, output.path(TOP_LOCATIONS), "num_visits", top_n)
+    top = board.table
+
+    def update_leaders(changed: DataFrame, write_id: WriteId) -> DataFrame:
+        if not rank_changed_groups:
+            return board.update(changed, write_id)
+        top.upsert(top_of_batch(changed, top_n), write_id)
+        return top.last_written()
 
     def write(changed: DataFrame, write_id: WriteId) -> bool:
         is_first_attempt = users.upsert(changed, write_id)
         stored = users.last_written()
-        top.upsert(leaders_of(stored), write_id)
-        lines = _stack([distinct_user_points(stored), top_location_points(top.last_written())])
-        points.write(lines, write_id)
+        leaders = update_leaders(stored, write_id)
+        points.write(_stack([distinct_user_points(stored), top_location_points(leaders)]), write_id)
         return is_first_attempt
 
     def read() -> DataFrame:

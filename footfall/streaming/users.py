@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
 from footfall.functions.clock import HOUR, MICROS, floor_time, micros_between
-from footfall.sinks.tables import Table, WriteId
+from footfall.sinks.tables import KeyedTable, WriteId
 from footfall.streaming.runner import Output, StreamJob
+from footfall.workspace import pinned
 
+_SESSION_KEY = ["user_id", "session_start"]
 _SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp, session_end timestamp, "
     "num_visits bigint, total_time_spent bigint"
@@ -32,21 +32,25 @@ def start_sessions(checkins: DataFrame, output: Output, gap_seconds: int = 2 * H
     """Group each user's check-ins into outings, parted by more than `gap_seconds` idle.
 
     No row is too late, so no session is ever final, and Spark's session windows would write all
-    of them again for every batch. Here a batch appends only its own sessions to the table
-    `session_parts`. Those of different batches that touch are joined up as the table is compacted,
-    and by the job's `read`.
+    of them again for every batch. Here a batch upserts into the table `sessions` only those that it
+    begins or extends, and deletes those that they replace.
     """
-    join_up = partial(_join_up, gap_seconds=gap_seconds)
-    path = output.path("session_parts")
-    parts = Table(checkins.sparkSession, path, _SESSION_SCHEMA, condense=join_up)
+    spark = checkins.sparkSession
+    table = KeyedTable(spark, output.path("sessions"), _SESSION_SCHEMA, _SESSION_KEY)
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        parts.append(join_up(_stretches(batch, gap_seconds)), write_id)
+        with pinned(spark, _stretches(batch, gap_seconds)) as new:
+            stored = table.read(matching=new.select("user_id"))
+            stored = stored.withColumn("stored_as", F.col("session_start"))
+            joined = _join_up(stored.unionByName(new, allowMissingColumns=True), gap_seconds)
+            # A session is written under its start, and deleted under the earlier keys of its parts.
+            keys = F.explode(F.array_union(F.array("start"), "stored_as"))
+            changes = joined.where("has_grown").withColumn("session_start", keys)
+            table.upsert(changes, write_id, delete=F.col("session_start") != F.col("start"))
 
     timed = checkins.where(has("user_id", "check_in_time"))
     rows = timed.select("user_id", "check_in_time", "time_spent")
-    query = output.each_batch(rows, "session_parts", write, "append")
-    return StreamJob([query], lambda: join_up(parts.read()))
+    return StreamJob([output.each_batch(rows, "sessions", write, "append")], table.read)
 
 
 def _stretches(checkins: DataFrame, gap_seconds: int) -> DataFrame:
@@ -73,10 +77,11 @@ def _join_up(parts: DataFrame, gap_seconds: int) -> DataFrame:
         .withColumn("outing", F.count_if("opens").over(in_time))
         .groupBy("user_id", "outing")
         .agg(
-            F.min("session_start").alias("session_start"),
+            F.min("session_start").alias("start"),
             F.max("session_end").alias("session_end"),
             F.sum("num_visits").alias("num_visits"),
             F.sum("total_time_spent").alias("total_time_spent"),
+            F.collect_list("stored_as").alias("stored_as"),
+            F.bool_or(~has("stored_as")).alias("has_grown"),
         )
-        .drop("outing")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has, is_identified
-from footfall.functions.clock import MINUTE, utc_date
+from footfall.functions.clock import MINUTE, add_seconds, utc_date
 from footfall.functions.sketches import distinct_sketch, sketch_estimate
 from footfall.operators.windows import BY_ARRIVAL, BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.windowed import identified_visits, pair_visits
@@ -17,6 +17,11 @@ from footfall.streaming.runner import Output, StreamJob
 
 LAST_FIVE_MINUTES = Windows("time_stamp", 5 * MINUTE, slide_seconds=MINUTE)
 
+_VISITORS_SCHEMA = (
+    "window_start timestamp, window_end timestamp, location_id string, num_visits bigint, "
+    "distinct_users bigint"
+)
+
 
 def start_live_visits(
     checkins: DataFrame, output: Output, windows: Windows = BY_SEND_TIME
@@ -46,35 +51,46 @@ def start_sliding_visitors(
     windows: Windows = LAST_FIVE_MINUTES,
     relative_error: float = 0.05,
 ) -> StreamJob:
-    """Keep visits and estimated distinct users per location in sliding windows, never closed.
+    """Keep the table `visitors`: visits and estimated users per location in sliding windows.
 
     The state is the table `visitor_panes`: a count and a sketch of bounded size per location and
     pane, the stretch of time that overlapping windows share. A check-in thus updates one sketch
-    instead of one per window, and the job's `read` merges the panes of each window.
+    instead of one per window. Each batch then merges the panes of the windows that it touched.
     """
-    table = KeyedTable(
-        checkins.sparkSession,
+    spark, pane = checkins.sparkSession, windows.panes()
+    panes = KeyedTable(
+        spark,
         output.path("visitor_panes"),
         "window_start timestamp, location_id string, num_visits bigint, users binary",
         WINDOW_LOCATION,
         combine={"num_visits": "sum", "users": "hll_union_agg"},
     )
+    visitors = KeyedTable(spark, output.path("visitors"), _VISITORS_SCHEMA, WINDOW_LOCATION)
+    reach = windows.seconds - pane.seconds
+    shifts = F.explode(F.sequence(F.lit(-reach), F.lit(reach), F.lit(pane.seconds))).alias("shift")
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
         users = distinct_sketch("user_id", relative_error).alias("users")
         visits = F.count("*").alias("num_visits")
-        table.upsert(windows.panes().aggregate(batch, ["location_id"], visits, users), write_id)
-
-    def read() -> DataFrame:
-        return windows.merge_panes(
-            table.read(),
+        panes.upsert(pane.aggregate(batch, ["location_id"], visits, users), write_id)
+        touched = panes.last_written().select(*WINDOW_LOCATION)
+        nearby = touched.select("*", shifts).select(
+            add_seconds("window_start", F.col("shift")).alias("window_start"), "location_id"
+        )
+        # The touched panes come once more, without measures, to mark their windows.
+        marked = panes.read(matching=nearby).unionByName(touched, allowMissingColumns=True)
+        merged = windows.merge_panes(
+            marked,
             ["location_id"],
             F.sum("num_visits").alias("num_visits"),
             sketch_estimate(F.hll_union_agg("users")).alias("distinct_users"),
+            F.bool_or(~has("users")).alias("is_touched"),
         )
+        visitors.upsert(merged.where("is_touched"), write_id)
 
     identified = checkins.where(is_identified()).select("user_id", "location_id", windows.clock)
-    return StreamJob([output.each_batch(identified, "visitor_panes", write, "append")], read)
+    query = output.each_batch(identified, "visitor_panes", write, "append")
+    return StreamJob([query], visitors.read)
 
 
 def start_user_counts(

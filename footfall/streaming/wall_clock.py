@@ -7,22 +7,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.checkins import has
+from footfall.functions.checkins import has, user_location
 from footfall.operators.parsing import parse_plain
 from footfall.operators.windows import WINDOW_SECONDS, Windows
-from footfall.reports.windowed import TOP_BY_ARRIVAL, window_leaders
-from footfall.sinks.console import print_rows
+from footfall.reports.windowed import TOP_BY_ARRIVAL, location_measures, window_leaders
+from footfall.session import run_together
+from footfall.sinks.stores import KeyedStore
 from footfall.sinks.tables import Table, WriteId
 from footfall.sources.topics import Topic
-from footfall.streaming.keyed_reports import report_groups, split_groups, stack_reports
-from footfall.streaming.runner import Output, StreamJob
+from footfall.streaming.keyed_reports import ReportTables, stack_reports, start_quarantine
+from footfall.streaming.pacing import follow
+from footfall.streaming.runner import POLL_SECONDS, Output, StreamJob
 from footfall.workspace import pinned
 
 _SCHEMA = (
     "report string, row_key string, window_start timestamp, max_time_spent int, "
     "min_time_spent int, mean_time_spent double, counts bigint"
 )
-_POLL_SECONDS = 0.05
 
 
 def start_wall_clock_reports(
@@ -33,47 +34,76 @@ def start_wall_clock_reports(
     top_n: int = TOP_BY_ARRIVAL,
     max_per_trigger: int | None = None,
     print_results: bool = False,
+    stop_on_malformed: bool = False,
+    store: KeyedStore | None = None,
 ) -> StreamJob:
-    """Append dwell, visits and top locations to the table `reports`, once per closed window.
+    """Report dwell, visits and top locations once for each window, when it has closed.
 
-    A well-formed message belongs to the window in which its batch was read. A watermark moves
-    only when rows come, so a heartbeat row joins every batch: windows close on a silent topic too.
+    The rows are upserted into the four tables of `keyed_reports` and into `store`, if there is one.
+    The table `reports`, which the job's `read` returns, keeps those of all windows. Malformed
+    messages go to the folder `quarantine`, or fail the job with `stop_on_malformed`.
+
+    A message belongs to the window in which its batch was read. A watermark moves only when rows
+    come, so a heartbeat row joins every batch: windows close on a silent topic too.
     """
     if output.interval_seconds is None:
         raise ValueError("windows of the processing clock need an output with an interval")
-    messages = output.follow(spark, topic, max_per_trigger)
-    heartbeat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-    heartbeat = heartbeat.option("numPartitions", 1).load().select()
-    records = parse_plain(messages).unionByName(heartbeat, allowMissingColumns=True)
-    windows = Windows("processed_at", window_seconds, allowed_delay_seconds=0)
-    groups = report_groups(records.withColumn(windows.clock, F.current_timestamp()), windows)
-    table = Table(spark, output.path("reports"), _SCHEMA)
+    tables = ReportTables(spark, output, top_n, print_results, store)
+    history = Table(spark, output.path("reports"), _SCHEMA)
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
         with pinned(spark, batch.where(has("row_key"))) as closed:
             if closed.isEmpty():
                 return
-            locations, pairs = split_groups(closed)
-            rows = stack_reports(
-                {
-                    "min_max": locations,
-                    "mean": locations,
-                    "location_user_counts": pairs,
-                    "top_n_locations": window_leaders(locations, "counts", top_n),
-                }
+            locations = closed.where("NOT is_pair").withColumnRenamed("row_key", "location_id")
+            pairs = closed.where("is_pair").withColumnRenamed("row_key", "user_location")
+            reports = {
+                "min_max": locations,
+                "mean": locations,
+                "location_user_counts": pairs,
+                "top_n_locations": window_leaders(locations, "counts", top_n),
+            }
+            run_together(
+                spark,
+                lambda: tables.write_locations(locations, write_id),
+                lambda: tables.add_pair_counts(pairs, write_id),
+                lambda: history.append(stack_reports(reports), write_id),
             )
-            if table.append(rows, write_id) and print_results:
-                print_rows(rows)
 
-    return StreamJob([output.each_batch(groups, "reports", write, "append")], table.read)
+    def start(messages: DataFrame, paced: Output) -> StreamJob:
+        groups = _closing_groups(parse_plain(messages, stop_on_malformed), window_seconds)
+        reporting = paced.each_batch(groups, "reports", write, "append")
+        quarantine = start_quarantine(messages, paced, stop_on_malformed)
+        return StreamJob([reporting, *quarantine], history.read)
+
+    return follow(spark, topic, output, max_per_trigger, start)
+
+
+def _closing_groups(records: DataFrame, window_seconds: int) -> DataFrame:
+    """Measures per window and `row_key`, which is a location or, if `is_pair`, a user there.
+
+    One aggregate serves all four reports, so that they agree on the window of every message.
+    """
+    heartbeat = records.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    heartbeat = heartbeat.option("numPartitions", 1).load().select()
+    windows = Windows("processed_at", window_seconds, allowed_delay_seconds=0)
+    keyed = records.unionByName(heartbeat, allowMissingColumns=True).select(
+        "time_spent",
+        F.current_timestamp().alias(windows.clock),
+        F.posexplode(F.array("location_id", user_location())).alias("level", "row_key"),
+    )
+    is_pair = (F.col("level") == 1).alias("is_pair")
+    return windows.aggregate(keyed, [is_pair, "row_key"], *location_measures())
 
 
 def stop_when_silent(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Run a wall-clock job until its topic is drained and the last window is out; read it."""
-    (query,) = job.queries
+    query, *others = job.queries
     last_window_end = None
     try:
-        while not query.awaitTermination(_POLL_SECONDS):
+        for finite in filter(None, [job.feeder, *others]):
+            finite.processAllAvailable()
+        while not query.awaitTermination(POLL_SECONDS):
             progress = query.lastProgress
             if progress is None or "watermark" not in progress.eventTime:
                 continue

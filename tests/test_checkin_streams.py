@@ -165,7 +165,7 @@ def test_late_rows_raise_and_withdraw_alerts(run):
     assert_same(run(alerts.start_surge_alerts, [checkin("a", 79)]), [(at(70), "a", 6, 11)])
 
 
-def test_a_late_row_joins_sessions_and_the_old_ones_disappear(run):
+def test_a_late_row_joins_sessions_and_the_old_ones_disappear(spark, run, output):
     apart = [checkin("a", 0), checkin(None, 4 * HOUR, time_spent=None), checkin("a", 6 * HOUR + 1)]
     last = (1, at(6 * HOUR + 1), at(6 * HOUR + 1), 1, 10)
     assert_same(
@@ -174,6 +174,22 @@ def test_a_late_row_joins_sessions_and_the_old_ones_disappear(run):
     )
     joined = run(users.start_sessions, [checkin("a", 2 * HOUR)], [checkin("a", -HOUR)])
     assert_same(joined, [(1, at(-HOUR), at(4 * HOUR), 4, 30), last])
+    assert_same(open_table(spark, output.path("sessions")).read(), tuples(joined))
+
+
+def test_visitor_estimates_are_readable_after_every_batch(spark, run, output):
+    def stored_after(*batch):
+        run(visits.start_sliding_visitors, list(batch))
+        return open_table(spark, output.path("visitors"))
+
+    def of_a(table):
+        rows = table.read().where("location_id = 'a'")
+        return [row[1:] for row in tuples(rows, "window_start", "num_visits", "distinct_users")]
+
+    assert of_a(stored_after(checkin("a", 0), checkin("b", 0))) == [(1, 1)] * 5
+    table = stored_after(checkin("a", 180), checkin("a", 181, user_id=2))
+    assert of_a(table) == [(1, 1)] * 3 + [(3, 2)] * 2 + [(2, 2)] * 3
+    assert table.last_written().count() == 5
 
 
 def test_sessions_stay_the_same_while_their_parts_are_compacted(run, awkward_dir, monkeypatch):

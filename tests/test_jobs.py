@@ -10,7 +10,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.jobs import load, maintain, publish, repair, rollups
+from footfall.jobs import chain, load, maintain, publish, repair, rollups
 from footfall.jobs.points import write_statistics_points
 from footfall.operators.parsing import parse_plain, refused_plain
 from footfall.operators.windows import BY_SEND_TIME, Windows
@@ -82,6 +82,44 @@ def test_replayed_files_add_up_to_their_own_totals(spark, data_dir):
     assert all(1 <= row[-1] <= row[1] for row in totals)
 
 
+def test_send_times_advance_and_never_go_back(spark, tmp_path):
+    lines, topic = file_lines(spark, "f", "a", "b", "c"), FolderTopic(str(tmp_path))
+    clock = publish.paced_clock(4, start=F.lit("2024-03-01 00:00:00Z").cast("timestamp"))
+    stamps = tuples(publish.publish_stamped(lines, topic, clock), "time_stamp")
+    assert stamps == [(at(0),), (at(0.25),), (at(0.5),)]
+    with pytest.raises(ValueError, match="line 3 of f"):
+        publish.publish_stamped(lines, topic, F.timestamp_seconds(F.col("line_no") % 3))
+
+
+def test_a_replay_weighs_its_windows_by_their_visits(spark, tmp_path):
+    # Four lines go into a window, so the long visit is alone in its own and the others are not.
+    lines = file_lines(spark, "f", *["1,t,1,1,pier,10"] * 4, *[""] * 4, "1,t,1,1,pier,60")
+    totals = chain.replay_to_totals(lines, str(tmp_path), lines_per_second=0.4)
+    [(*measures, window_count)] = tuples(totals)
+    assert measures == ["pier", 5, 20.0, 10.0, 60.0] and window_count in (2, 3)
+
+
+def test_lines_may_be_loaded_in_any_order_but_must_not_change(spark, tmp_path):
+    texts = [f"{user},t,1,1,a,5" for user in range(1, 6)]
+    lines = file_lines(spark, "f", *texts)
+    load.load_files(lines.where("line_no >= 4"), str(tmp_path))
+    assert tuples(load.load_files(lines, str(tmp_path)), "user_id") == [(n,) for n in range(1, 6)]
+    for replaced in ("9,t,1,1,a,5", "made-up junk"):
+        with pytest.raises(ValueError, match="line 1 of f has changed"):
+            load.load_files(file_lines(spark, "f", replaced, *texts[1:], texts[0]), str(tmp_path))
+    assert open_table(spark, f"{tmp_path}/checkins").read().count() == 5
+
+
+def test_a_load_of_corrections_reads_only_its_own_days(spark, tmp_path):
+    history = [checkin(place, day * DAY + 5) for day in range(3) for place in "ab"]
+    load.merge_corrections([frame(spark, "checkins", history)], str(tmp_path))
+    for other_day in tmp_path.glob("versions/rows-*/check_in_date=2024-03-0[13]/part-*"):
+        other_day.write_text("corrupted on purpose")
+    resent = frame(spark, "checkins", [checkin("a", DAY + 5, checkin_id=9)])
+    merged = load.merge_corrections([resent], str(tmp_path))
+    assert tuples(merged.where("versions > 1"), "checkin_id", "versions") == [(9, 2)]
+
+
 def test_loading_again_adds_only_new_lines(spark, tmp_path):
     lines = [HEADER, '1,t,1,1,"a,b",5', "x,t,1,1,a,5", "", "1,t,1,1,a", "1,t,1,1,a,5.5"]
     for _ in range(2):
@@ -135,10 +173,12 @@ def test_a_repaired_report_equals_one_made_from_all_rows(spark, awkward_dir, tmp
     late = arrives_late(BY_SEND_TIME, 10)
     repaired, whole = str(tmp_path / "repaired"), str(tmp_path / "whole")
     maintain.publish_window_report(checkins, whole)
-    maintain.publish_window_report(checkins.where(~late), repaired)
-    assert maintain.repair_window_report(checkins.where(late), repaired, "monday").count() > 0
-    assert maintain.repair_window_report(checkins.where(late), repaired, "monday").count() == 0
-    assert_same(open_table(spark, repaired).read(), tuples(open_table(spark, whole).read()))
+    missed = checkins.where(late)
+    for _ in range(2):
+        maintain.publish_window_report(checkins.where(~late), repaired)
+        assert maintain.repair_window_report(missed, repaired, "monday").count() > 0
+        assert maintain.repair_window_report(missed, repaired, "monday").count() == 0
+        assert_same(open_table(spark, repaired).read(), tuples(open_table(spark, whole).read()))
 
 
 def test_a_daily_rerun_replaces_its_dates_and_keeps_the_others(spark, tmp_path):
@@ -195,8 +235,9 @@ def test_only_messages_whose_meaning_is_plain_are_mended(spark, tmp_path):
     }
     beyond_repair = ["guest,t,1,1,pier,9", "7,t,1,1,pier,", "7,t,1.5,2.5,a,b,9", HEADER, b"\xff"]
     messages = frame(spark, "plain_messages", map(message, [*mendable, *beyond_repair]))
-    topic = FolderTopic(str(tmp_path))
-    mended = repair.replay_mended(refused_plain(messages), topic)
+    topic, ledger = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/ledger"
+    mended = repair.replay_mended(refused_plain(messages), topic, ledger)
+    assert repair.replay_mended(refused_plain(messages), topic, ledger).isEmpty()
     assert dict(tuples(mended, "message", "repaired")) == mendable
     assert parse_plain(topic.read(spark), stop_on_malformed=True).count() == len(mendable)
 

@@ -21,7 +21,8 @@ from footfall.sources import replay
 from footfall.sources.files import read_lines
 from footfall.sources.tables import read_checkins
 from footfall.sources.topics import FolderTopic, KafkaTopic, topic_at
-from footfall.streaming.runner import Output
+from footfall.streaming.pacing import replay_in_order
+from footfall.streaming.runner import Output, StreamJob
 from footfall.workspace import pin, pinned, shared_folder, temporary_workspace
 from tests.support import Inbox, checkin, frame, message, settings, tuples
 
@@ -69,14 +70,19 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
 def test_a_large_backlog_is_taken_in_several_batches(spark, tmp_path, monkeypatch):
     inbox = Inbox(tmp_path, "plain_messages").deliver(*[[message("text")]] * 3)
     monkeypatch.setattr(replay, "_BATCH_BYTES_PER_TASK", 1)
-    stream = inbox.topic.stream(spark, str(tmp_path / "reader"))
+    stream = inbox.topic.stream(spark)
     assert batches_of(stream.select("msg_offset"), tmp_path) == [[(0,)], [(1,)], [(2,)]]
 
 
 def test_an_ordered_replay_never_goes_back_and_splits_ties(spark, tmp_path):
     rows = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, hash(id)) AS place")
-    with replay.replay_in_order(rows, ["place"]) as stream:
-        batches = batches_of(stream, tmp_path)
+    batches = []
+
+    def start(stream, output):
+        noting = output.each_batch(stream, "seen", lambda batch, _: batches.append(tuples(batch)))
+        return StreamJob([noting], lambda: None)
+
+    replay_in_order(rows, "place", Output(str(tmp_path)), start)
     assert len(batches) == 3 and max(map(len, batches)) < 90_000
     assert sum(batches, []) == tuples(rows)
 
@@ -87,12 +93,12 @@ def test_loads_by_arrival_hold_every_row_once(spark, awkward_dir):
     assert all(loads) and sum(loads, []) == tuples(rows)
 
 
-def test_a_live_reader_is_warned_that_a_limit_covers_only_the_backlog(spark, tmp_path, caplog):
-    topic = Inbox(tmp_path, "plain_messages").deliver([message("text")]).topic
-    Output(str(tmp_path / "once")).follow(spark, topic, max_per_trigger=1)
-    assert "wait for a restart" not in caplog.text
-    Output(str(tmp_path / "live"), interval_seconds=1).follow(spark, topic, max_per_trigger=1)
-    assert "wait for a restart" in caplog.text
+def test_the_batches_of_a_replay_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path).deliver(*[[checkin("a")]] * 6)
+    (tmp_path / "checkins.parquet").symlink_to(inbox.folder)
+    monkeypatch.setattr(replay, "_BATCH_BYTES_PER_TASK", 1)
+    with replay.replay_table(spark, str(tmp_path), "checkins", ["checkin_id"]) as stream:
+        assert batches_of(stream, tmp_path) == [[(number,)] for number in range(6)]
 
 
 def test_topic_addresses():
@@ -135,7 +141,7 @@ def test_a_kafka_topic_speaks_the_connectors_options_and_columns(spark, tmp_path
 
     [(partition, offset, _, payload)] = tuples(topic.read(spark))
     assert (partition, offset, json.loads(payload)) == (3, 2**40, reading)
-    [[(*_, payload)]] = batches_of(topic.stream(spark, str(tmp_path), max_per_trigger=1), tmp_path)
+    [[(*_, payload)]] = batches_of(topic.stream(spark, max_per_trigger=1), tmp_path)
     assert json.loads(payload) == reading | {"maxoffsetspertrigger": "1"}
 
     lines = frame(spark, "checkin_file_lines", [{"file_name": "f", "line_text": '"a,b",c'}])

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import pytest
 
+from footfall.filesystem import FileSystem
 from footfall.sinks.console import print_rows
 from footfall.sinks.stores import KeyedStore, PointFolder, PointStore
 from footfall.sinks.tables import WriteId
@@ -72,9 +73,19 @@ def test_a_repeated_batch_of_points_is_written_once(spark, tmp_path):
     assert spark.read.text(f"{tmp_path}/users/*").count() == 10
 
 
+def test_a_crash_after_the_points_are_drafted_doubles_none(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, "rename", lambda *_: 1 / 0)
+        PointFolder(str(tmp_path)).write(points(spark, 5), WriteId("users", 0))
+    PointFolder(str(tmp_path)).write(points(spark, 5), WriteId("users", 0))
+    assert spark.read.text(f"{tmp_path}/users/*").count() == 5
+
+
 def test_a_keyed_store_is_written_through_its_connector(spark, tmp_path):
     KeyedStore("parquet", {"path": str(tmp_path)}).upsert("mean", spark.range(2))
     assert tuples(spark.read.parquet(str(tmp_path))) == [(0,), (1,)]
+    KeyedStore("parquet", {"path": str(tmp_path)}).overwrite("mean", spark.range(5, 6))
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(5,)]
 
 
 def test_every_row_is_printed(spark, capsys):

@@ -81,7 +81,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 
 def test_compaction_keeps_the_contents_and_bounds_the_folders(spark, table):
-    table.max_folders = 3
+    table.max_folders, table.retention_seconds = 3, 0
     random = Random(2)
     expected = {f"k{n}": random.randrange(10**9) for n in range(5000)}
     table.upsert(rows(spark, **expected).coalesce(1))
@@ -131,6 +131,7 @@ def test_only_what_a_table_object_wrote_itself_is_removed(spark, tmp_path):
     Table(spark, str(tmp_path), SCHEMA).append(rows(spark, old=1))
     found = set(tmp_path.rglob("*"))
     table = Table(spark, str(tmp_path), SCHEMA)
+    table.retention_seconds = 0
     for value in range(3):
         table.replace(rows(spark, new=value))
     assert tuples(table.read()) == [("new", 2)]
@@ -138,6 +139,26 @@ def test_only_what_a_table_object_wrote_itself_is_removed(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_reader_outlasts_later_writes(spark, table):
+    table.replace(rows(spark, first=1))
+    opened = table.read()
+    for value in range(4):
+        table.replace(rows(spark, later=value))
+    assert tuples(opened) == [("first", 1)]
+
+
+def test_a_rebuild_forgets_loads_but_not_streams_and_a_rewrite_forgets_neither(spark, table):
+    def applied():
+        writes = WriteId.of_load("monday"), WriteId("stream", 0)
+        return [table.upsert(rows(spark, a=1), write_id) for write_id in writes]
+
+    assert applied() == [True, True]
+    table.rewrite()
+    assert applied() == [False, False]
+    table.replace(rows(spark, b=2))
+    assert applied() == [True, False]
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     def days(value, *numbers):
         dates = [date(2024, 1, number) for number in numbers]

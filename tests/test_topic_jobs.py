@@ -12,8 +12,9 @@ from footfall.plans import sql, streams
 from footfall.sinks.tables import open_table
 from footfall.sources.replay import stream_checkins
 from footfall.streaming import landing, visits, wall_clock
-from footfall.streaming.keyed_reports import start_keyed_reports
-from footfall.streaming.runner import Output
+from footfall.streaming.keyed_reports import REPORT_COLUMNS, start_keyed_reports
+from footfall.streaming.pacing import follow
+from footfall.streaming.runner import Output, StreamJob
 from footfall.streaming.timeseries_reports import start_timeseries_reports
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -97,7 +98,7 @@ def assert_timeseries(result, data_dir):
 
 
 def written_points(output):
-    files = sorted(Path(output.path("points")).glob("*/*/part-*"))
+    files = sorted(Path(output.path("points")).glob("*/[0-9]*/part-*"))
     return [line for path in files for line in path.read_text().splitlines()]
 
 
@@ -150,6 +151,18 @@ def test_a_store_that_was_down_still_learns_of_a_displaced_leader(spark, inbox,
     assert counts == {"a": None, "b": 2}
 
 
+def test_what_a_trigger_keeps_and_writes_does_not_grow_with_history(spark, inbox, output):
+    written = []
+    for hour in range(3):
+        times = range(3600 * hour, 3600 * hour + 200, 10)
+        inbox.deliver([message(f"{n},t,1,1,p{n % 2},5", t) for t in times for n in range(30)])
+        start_keyed_reports(spark, inbox.topic, output).wait()
+        tables = [open_table(spark, output.path(name)) for name in REPORT_COLUMNS]
+        written.append([table.last_written().count() for table in tables])
+    assert written == [[2, 2, 30, 2]] * 3
+    assert not Path(output.path("checkpoints/pairs/state")).exists()
+
+
 def test_keyed_reports_can_stop_on_a_malformed_message(spark, inbox, output):
     # The second message is malformed on purpose.
     inbox.deliver([plain("a"), plain("a", dwell="long")])
@@ -181,12 +194,28 @@ def test_only_changed_results_become_points(spark, inbox, output):
         f"dist_users,location_id=c,{second} distinct_users=1i 1709251210000000000",
         f"{statistics}9.0,max_time_spent=9.0,min_time_spent=9.0 1709251200000000000",
         f"{statistics}9.5,max_time_spent=10.0,min_time_spent=9.0 1709251200000000000",
-        r"top_n_locations_v2,location_id=a\ b num_visits=1i 1709251200000000000",
-        r"top_n_locations_v2,location_id=a\ b num_visits=2i 1709251200000000000",
-        "top_n_locations_v2,location_id=c num_visits=1i 1709251210000000000",
+        r"top_n_locations_v2,location_id=a\ b num_visits=1i,top_rank=1i 1709251200000000000",
+        r"top_n_locations_v2,location_id=a\ b num_visits=2i,top_rank=1i 1709251200000000000",
+        "top_n_locations_v2,location_id=c num_visits=1i,top_rank=1i 1709251210000000000",
     ]
 
 
+def test_the_last_points_name_the_same_leaders_as_the_tables(spark, inbox, output):
+    for batch in ("ab", "cccdd", "aaaa"):
+        inbox.deliver([stamped(location) for location in batch])
+        result = start_timeseries_reports(spark, inbox.topic, output).wait()
+        forget_last_commits(output.folder)
+    lines = [line.split() for line in written_points(output) if line.startswith("top_n")]
+    assert {series[-1]: fields for series, fields, _ in lines} == {
+        "a": "num_visits=5i,top_rank=1i",
+        "b": "num_visits=1i,top_rank=0i",
+        "c": "num_visits=3i,top_rank=2i",
+        "d": "num_visits=2i,top_rank=0i",
+    }
+    top = result.where("report = 'top_n_locations_v2'")
+    assert tuples(top, "location_id", "num_visits") == [("a", 5), ("c", 3)]
+
+
 def test_text_order_and_ranking_of_changed_groups_are_options(spark, inbox, output):
     inbox.deliver([*(stamped("a", 0, dwell) for dwell in (9, 10, "n/a")), stamped("b", 0)])
     inbox.deliver([stamped("c", 10)] * 2 + [stamped("d", 20)])
@@ -262,6 +291,32 @@ def test_a_rate_limit_keeps_to_offsets_and_resumes_with_new_messages(spark, inbo
         landing.start_copy(spark, inbox.topic, output)
 
 
+def test_a_live_job_under_a_rate_limit_takes_messages_that_land_later(spark, inbox, output):
+    inbox.deliver([message("early")] * 3)
+    job = landing.start_copy(spark, inbox.topic, Output(output.folder, 0.1), max_per_trigger=2)
+    job.feeder.processAllAvailable()
+    inbox.deliver([message("late")] * 4)
+    copied = tuples(job.catch_up(), "msg_offset", "trigger_no")
+    assert copied == list(enumerate([0, 0, 1, 2, 2, 3, 3]))
+
+
+def test_a_job_that_fails_between_slices_goes_on_under_the_same_limit(spark, inbox, output):
+    taken, failures = [], [OSError("made-up failure")]
+
+    def take(batch, write_id):
+        if write_id.number == 1 and failures:
+            raise failures.pop()
+        taken.append([offset for (offset,) in tuples(batch, "msg_offset")])
+
+    def start(messages, paced):
+        return StreamJob([paced.each_batch(messages, "taken", take)], lambda: taken)
+
+    inbox.deliver([message("text")] * 7)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        follow(spark, inbox.topic, output, 2, start).wait()
+    assert follow(spark, inbox.topic, output, 2, start).wait() == [[0, 1], [2, 3], [4, 5], [6]]
+
+
 @pytest.mark.parametrize("interval_seconds", [None, 0.1])
 def test_catching_up_copies_the_whole_backlog_in_quarters(spark, data_dir, interval_seconds):
     summary = tuples(streams.stream_rate_limited_catchup(spark, data_dir, None, interval_seconds))
@@ -281,7 +336,8 @@ def test_wall_clock_windows_close_once_even_when_the_topic_falls_silent(
     inbox.deliver([plain("c")] * 4)
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     live = Output(output.folder, interval_seconds=0.2)
-    job = wall_clock.start_wall_clock_reports(spark, inbox.topic, live, 1, 1, 4, print_results=True)
+    options = {"print_results": True, "store": Store()}
+    job = wall_clock.start_wall_clock_reports(spark, inbox.topic, live, 1, 1, 4, **options)
     rows = tuples(wall_clock.stop_when_silent(job, window_seconds=1))
 
     assert all(-1 < (row[2] - started).total_seconds() < 120 for row in rows)
@@ -290,6 +346,19 @@ def test_wall_clock_windows_close_once_even_when_the_topic_falls_silent(
     assert measures["min_max", "a"] == [4, 1] and measures["mean", "a"] == [2.5]
     assert [measures["location_user_counts", f"{name}-1"] for name in "abc"] == [[2], [1], [4]]
     assert measures["top_n_locations", "c"] == [4] and ("top_n_locations", "b") not in measures
+    for name in REPORT_COLUMNS:
+        keys = {key for report, key in measures if report == name}
+        stored = tuples(open_table(spark, output.path(name)).read())
+        assert {row[0] for row in stored} == options["store"][name].keys() == keys
+    assert tuples(spark.read.parquet(output.path("quarantine")), "payload") == [(b"made-up junk",)]
+
+
+def test_wall_clock_reports_can_stop_on_a_malformed_message(spark, inbox, output):
+    inbox.deliver([message("made-up junk")])
+    live = Output(output.folder, interval_seconds=0.2)
+    job = wall_clock.start_wall_clock_reports(spark, inbox.topic, live, stop_on_malformed=True)
+    with pytest.raises(StreamingQueryException, match="offset 0"):
+        job.wait()
 
 
 def test_wall_clock_reports_count_every_well_formed_message(spark, awkward_dir):
