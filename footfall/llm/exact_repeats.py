@@ -31,7 +31,8 @@ from footfall.llm.phrases import Parser
 _TEXT = ["digest", "n_bytes"]
 # `count` consecutive positions from `start` on, at which strings begin.
 _PLACE = [("digest", "<i8"), ("n_bytes", "<i8"), ("start", "<i4"), ("count", "<i4")]
-_STARTS = np.dtype([("hash", "<u8"), *_PLACE])
+_STARTS = np.dtype(_PLACE)
+_PHRASE = np.dtype([("hash", "<u8"), *_PLACE])
 _FINGERPRINT = np.dtype([("hash", "<u8"), ("rest_of_hash", "<u8"), *_PLACE])
 
 _EXCERPTS = "trigger bigint, digest bigint, n_bytes bigint, start int, count int, excerpt binary"
@@ -61,9 +62,9 @@ def remove_exact_repeats(
         listed = F.collect_set(F.struct("start", "count")).alias("places")
         return attach(texts, places.groupBy(*_TEXT).agg(listed), _TEXT, how)
 
-    by_trigger = Matcher(_STARTS, _STARTS, _all_repeated)
-    closing = partial(_closing_triggers, parser)
-    suspects = match_records(texts.drop("doc_id"), closing, by_trigger, phrases)
+    by_trigger = Matcher(_PHRASE, _STARTS, _all_repeated)
+    in_order = texts.drop("doc_id").sortWithinPartitions(*_TEXT)
+    suspects = match_records(in_order, partial(_closing_triggers, parser), by_trigger, phrases)
     excerpts = with_places(suspects, "inner").mapInArrow(partial(_excerpts, parser), _EXCERPTS)
 
     order = ["trigger", *_TEXT, "start", "count"]
@@ -80,7 +81,8 @@ def remove_exact_repeats(
 def _all_repeated(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Report every record that has an equal, and let one of each kind go on."""
     firsts = arrays.run_starts(*(records[name] for name in records.dtype.names[: -len(_PLACE)]))
-    repeated = records[~(firsts & np.roll(firsts, -1))]
+    distinct = arrays.run_starts(*(records[name] for name in records.dtype.names))
+    repeated = records[distinct & ~(firsts & np.roll(firsts, -1))]
     return structured(_STARTS, *(repeated[name] for name in _STARTS.names)), records[firsts]
 
 
@@ -93,7 +95,7 @@ def _phrases(
     counts = np.minimum(triggers, offsets[owners + 1] - parser.length + 1) - starts
     hashes = arrays.range_hashes(data, triggers, triggers + parser.window)
     texts = (chunk[name].to_numpy()[owners] for name in _TEXT)
-    phrases = structured(_STARTS, hashes, *texts, starts - offsets[owners], counts)
+    phrases = structured(_PHRASE, hashes, *texts, starts - offsets[owners], counts)
     return owners[counts > 0], phrases[counts > 0]
 
 
@@ -127,7 +129,7 @@ def _excerpts(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         starts, counts = phrases["start"][equal], phrases["count"][equal]
         rows, starts, ends = arrays.merge_spans(owners[equal], starts, starts + counts)
         digests, sizes = (chunk[name].to_numpy()[rows] for name in _TEXT)
-        known = structured(_STARTS, digests.view(np.uint64), digests, sizes, starts, ends - starts)
+        known = structured(_PHRASE, digests.view(np.uint64), digests, sizes, starts, ends - starts)
         yield _excerpt_rows(np.unique(known), None)
 
 
@@ -141,8 +143,8 @@ def _search_blocks(
     parser: Parser, block_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        known = batch.filter(batch["excerpt"].is_null()).drop_columns("excerpt")
-        fields = (column.to_numpy() for column in known.columns)
+        known = batch.filter(batch["excerpt"].is_null())
+        fields = (known[name].to_numpy() for name in _STARTS.names)
         yield structured(_STARTS, *fields), np.empty(0, _FINGERPRINT)
         unknown = batch.filter(batch["excerpt"].is_valid())
         for first in range(0, len(unknown), block_rows):
@@ -159,7 +161,7 @@ def _search_block(parser: Parser, block: pa.RecordBatch) -> tuple[np.ndarray, np
 
     repeated = matches | np.roll(matches, -1)
     at, firsts, ends = arrays.merge_spans(rows[repeated], in_text[repeated], in_text[repeated] + 1)
-    found = structured(_STARTS, digests[at], digests[at], sizes[at], firsts, ends - firsts)
+    found = structured(_STARTS, digests[at], sizes[at], firsts, ends - firsts)
 
     on_edge = ~matches & np.isin(triggers, triggers[[0, -1]])[rows]
     raw, at = data.tobytes(), rows[on_edge]

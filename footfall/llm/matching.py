@@ -25,7 +25,7 @@ _RECORDS_AT_ONCE = 500_000
 class Matcher:
     """What to do with records of equal hash.
 
-    `record` and `finding` are structured types whose first field is `hash`. `settle` takes the
+    `record` and `finding` are structured types, and a record begins with `hash`. `settle` takes the
     records that share their hash with another, sorted by all fields. It returns findings, and the
     few records that must still meet those of other tasks. It runs before the shuffle and again
     after it, so even the most common hash brings only a few records from each batch.
@@ -50,17 +50,25 @@ def match_records(
     matcher: Matcher,
     expected_records: int,
 ) -> DataFrame:
-    """All findings, without their `hash`. `make` turns rows into early findings and records."""
+    """All findings as rows. `make` turns batches of `rows` into early findings and records.
+
+    `rows` must be sorted within their partitions, so that a task that is run again after a failure
+    settles the same records and sends every bucket what it sent before.
+    """
     tasks = task_count(rows.sparkSession)
     buckets = tasks * (expected_records // (tasks * _RECORDS_AT_ONCE) + 1)
-    result = np.dtype(matcher.finding.descr[1:])
+    result = matcher.finding
     schema = pa.schema([(name, pa.from_numpy_dtype(result[name])) for name in result.names])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for early, records in _gathered(make(batches)):
             found, unsettled = _settled(records, matcher)
-            yield _packed(np.concatenate([early, found]), result, buckets, is_finding=True)
-            yield _packed(unsettled, matcher.record, buckets, is_finding=False)
+            found = np.concatenate([early, found])
+            found = found[np.argsort(found[result.names[0]], stable=True)]
+            # Findings meet nothing, so they are dealt out evenly, whatever hash they came from.
+            anywhere = np.arange(len(found)) * buckets // max(len(found), 1) + len(records)
+            yield _packed(found, anywhere % buckets, is_finding=True)
+            yield _packed(unsettled, unsettled["hash"] % buckets, is_finding=False)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "bucket"):
@@ -94,15 +102,17 @@ def _settled(records: np.ndarray, matcher: Matcher) -> tuple[np.ndarray, np.ndar
     return found, np.concatenate([records[~shared], unsettled])
 
 
-def _packed(items: np.ndarray, kind: np.dtype, buckets: int, is_finding: bool) -> pa.RecordBatch:
-    """One row per bucket. Bytes of equal significance lie together, so that they compress."""
-    homes = (items["hash"] % buckets).astype(np.int32)
-    order = np.argsort(homes)
-    ordered = structured(kind, *(items[name][order] for name in kind.names))
-    firsts = np.flatnonzero(run_starts(homes[order]))
-    parts = np.split(ordered.view(np.uint8).reshape(-1, kind.itemsize), firsts)[1:]
+def _packed(items: np.ndarray, buckets: np.ndarray, is_finding: bool) -> pa.RecordBatch:
+    """One row per bucket.
+
+    The items of a document stay together, and so do bytes of equal significance, so all but the
+    hashes compress well.
+    """
+    order = np.argsort(buckets, stable=True)
+    firsts = np.flatnonzero(run_starts(buckets[order]))
+    parts = np.split(items.view(np.uint8).reshape(-1, items.itemsize).take(order, 0), firsts)[1:]
     columns = {
-        "bucket": homes[order][firsts],
+        "bucket": buckets[order[firsts]].astype(np.int32),
         "is_finding": np.full(len(firsts), is_finding),
         "planes": pa.array([part.T.tobytes() for part in parts], pa.binary()),
     }

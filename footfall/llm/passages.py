@@ -32,11 +32,12 @@ _DOC = ["doc", "digest"]
 _LAST_ID = (1 << 63) - 1
 # The `count` passages that begin at consecutive words from `start` on.
 _PLACE = [("doc", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("count", "<i4")]
-_COPIES = np.dtype([("hash", "<u8"), *_PLACE])
+_COPIES = np.dtype(_PLACE)
+_PASSAGE = np.dtype([("hash", "<u8"), *_PLACE])
 _WINDOW = np.dtype([("hash", "<u8"), *_PLACE, ("to_centre", "<i4")])
 # The later document's words lie `shift` places after their counterparts in the earlier one.
 _LATER = [(f"later_{name}", kind) for name, kind in _PLACE]
-_LINK = np.dtype([("hash", "<u8"), *_PLACE, *_LATER, ("shift", "<i4")])
+_LINK = np.dtype([*_PLACE, *_LATER, ("shift", "<i4")])
 
 _STRETCHES = "doc bigint, digest bigint, start bigint, end bigint, origin bigint, tokens binary"
 _BYTES_PER_WORD = 6
@@ -94,9 +95,10 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         return attach(texts, items.groupBy(*_DOC).agg(listed), _DOC, how)
 
     by_signature = Matcher(_WINDOW, _LINK, _link_windows)
-    links = match_records(texts.drop("row"), partial(_windows, rules), by_signature, windows)
+    in_order = texts.drop("row").sortWithinPartitions(*_DOC)
+    links = match_records(in_order, partial(_windows, rules), by_signature, windows)
     stretches = with_items(links, "inner").mapInArrow(partial(_stretches, rules), _STRETCHES)
-    by_content = Matcher(_COPIES, _COPIES, _later_copies)
+    by_content = Matcher(_PASSAGE, _COPIES, _later_copies)
     verify = partial(_verify, rules)
     copies = match_records(with_items(stretches, "inner"), verify, by_content, windows)
 
@@ -127,12 +129,16 @@ def _windows(
     bands = np.arange(rules.bands * rules.hashes_per_band).reshape(rules.bands, -1).tolist()
     for chunk in arrays.chunks(batches, "text"):
         tokens, offsets = _tokens(rules, chunk)
-        for seeds in bands:
-            by_hash = [compact_windows(tokens, offsets, rules.width, seed) for seed in seeds]
-            (starts, ends, centres), signatures = join_windows(tokens, by_hash)
-            rows = np.searchsorted(offsets, starts, "right") - 1
-            place = [*_documents(chunk, rows), starts - offsets[rows], ends - starts]
-            yield np.empty(0, _LINK), structured(_WINDOW, signatures, *place, centres - starts)
+        joined = [
+            join_windows(tokens, [compact_windows(tokens, offsets, rules.width, n) for n in seeds])
+            for seeds in bands
+        ]
+        windows, signatures = map(np.hstack, zip(*joined))
+        order = np.argsort(windows[0], stable=True)
+        (starts, ends, centres), signatures = windows[:, order], signatures[order]
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        place = [*_documents(chunk, rows), starts - offsets[rows], ends - starts]
+        yield np.empty(0, _LINK), structured(_WINDOW, signatures, *place, centres - starts)
 
 
 def _chain(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,12 +154,12 @@ def _link_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     earliest, later, earlier = _chain(windows)
     places = [side[name] for side in (earlier, later) for name, _ in _PLACE]
     shifts = later["start"] + later["to_centre"] - earlier["start"] - earlier["to_centre"]
-    return structured(_LINK, later["hash"], *places, shifts), earliest
+    return structured(_LINK, *places, shifts), earliest
 
 
 def _later_copies(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     earliest, later, _ = _chain(passages)
-    return later, earliest
+    return structured(_COPIES, *(later[name] for name in _COPIES.names)), earliest
 
 
 def _stretches(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,9 +205,7 @@ def _verify(
         owners = arrays.owners_of(np.diff(offsets))
         copies = np.flatnonzero(is_copy)
         at, starts, ends = arrays.merge_spans(owners[copies], copies, copies + 1)
-        docs, digests = _documents(chunk, at)
-        place = [docs, digests, starts - offsets[at], ends - starts]
-        found = structured(_COPIES, docs ^ digests, *place)
+        found = structured(_COPIES, *_documents(chunk, at), starts - offsets[at], ends - starts)
 
         at, starts, ends = arrays.merge_spans(rows, stretches["start"], stretches["end"])
         starts = arrays.ranges(offsets[at] + starts, ends - starts)
@@ -209,7 +213,7 @@ def _verify(
         hashes, at = tokens[starts + rules.width - 1], owners[starts]
         for step in range(0, rules.width - 1, rules.shingle):
             hashes = arrays.mix(hashes) + tokens[starts + step]
-        yield found, structured(_COPIES, hashes, *_documents(chunk, at), starts - offsets[at], 1)
+        yield found, structured(_PASSAGE, hashes, *_documents(chunk, at), starts - offsets[at], 1)
 
 
 def _copied_starts(
