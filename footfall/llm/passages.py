@@ -99,8 +99,8 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     links = match_records(in_order, partial(_windows, rules), by_signature, windows)
     stretches = with_items(links, "inner").mapInArrow(partial(_stretches, rules), _STRETCHES)
     by_content = Matcher(_PASSAGE, _COPIES, _later_copies)
-    verify = partial(_verify, rules)
-    copies = match_records(with_items(stretches, "inner"), verify, by_content, windows)
+    linked = with_items(stretches, "inner").sortWithinPartitions(F.struct(*_DOC))
+    copies = match_records(linked, partial(_verify, rules), by_content, windows)
 
     added = {"n_words": "long", "n_removed_words": "long", "removed_spans": SPANS}
     blanks = [F.lit(None).cast(kind).alias(name) for name, kind in added.items()]
