@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import arrays
 from footfall.llm.frames import attach, text_or_empty
+from footfall.llm.links import STARS, components_of, map_blocks, numbered, roots_of, stars
 from footfall.llm.shingles import ShingleBlock, map_counted_shingles
 from footfall.llm.weighted_minhash import (
     Sampler,
@@ -29,7 +30,6 @@ from footfall.llm.weighted_minhash import (
     paired_similarities,
     similarity_matrix,
 )
-from footfall.operators.graph import connected_components
 from footfall.operators.skew import is_broadcastable
 from footfall.workspace import pin
 
@@ -38,6 +38,7 @@ _SKETCHES = (
     "key binary, shared_part double, buckets array<bigint>, "
     "elements binary, weights binary, total double"
 )
+_PAIRS = "key binary, pivot binary, bytes bigint, similar boolean"
 # Sums of the same weights in another order may differ by this much.
 _ROUNDING = 1e-9
 # What a set costs in a tile besides its elements, which bounds the sets in a tile of short texts.
@@ -48,7 +49,7 @@ _BYTES_PER_SET = 2048
 class NearDuplicateRules:
     """Texts are linked if the weighted Jaccard similarity of their shingles reaches `similarity`.
 
-    Among N distinct texts, a shingle that df of them hold weighs tf * (1 + ln((N + s) / (df + s))),
+    Among N documents, a shingle in df distinct texts weighs tf * (1 + ln((N + s) / (df + s))),
     where s = 1 + `smoothing` * N. Without that, the unseen shingles that every edit makes would
     outweigh the rest, and the more copies a page has, the less alike they would look.
 
@@ -63,9 +64,9 @@ class NearDuplicateRules:
     seed: int = 0
     tile_bytes: int = 4 << 20
 
-    def idf(self, frequencies: np.ndarray, texts: int) -> np.ndarray:
-        added = 1 + self.smoothing * texts
-        return 1 + np.log((texts + added) / (frequencies + added))
+    def idf(self, frequencies: np.ndarray, documents: int) -> np.ndarray:
+        added = 1 + self.smoothing * documents
+        return 1 + np.log((documents + added) / (frequencies + added))
 
     def is_similar(self, similarities: np.ndarray) -> np.ndarray:
         return similarities >= self.similarity - _ROUNDING
@@ -80,10 +81,9 @@ def near_duplicate_classes(
     without a word have no other links. Every row counts, whatever its id. `class_id` is null only
     if all ids of the class are. A task holds one long text whole. Other columns are ignored.
     """
-    members = pin(_members(docs))
-    classified = attach(members, _shared_classes(docs, members, rules), ["key"], "left")
     class_id, size = F.coalesce("class_id", "doc_id"), F.coalesce("class_size", F.lit(1))
-    return classified.select("doc_id", class_id.alias("class_id"), size.alias("class_size"))
+    described = [class_id.alias("class_id"), size.alias("class_size")]
+    return _classified(docs, rules).select("doc_id", *described)
 
 
 def drop_near_duplicates(
@@ -93,7 +93,8 @@ def drop_near_duplicates(
 
     Null ids come last. Among equal ids the content of the row decides.
     """
-    classes = pin(_shared_classes(docs, _members(docs), rules).drop("class_size"))
+    in_company = _classified(docs, rules).where("class_size > 1")
+    classes = pin(in_company.select("key", "component", "class_id").distinct())
     rows = docs.select(F.struct("*").alias("row"), _text_key())
     if is_broadcastable(classes):
         classes = F.broadcast(classes)
@@ -109,86 +110,73 @@ def _text_key() -> Column:
     return F.unhex(F.md5(text_or_empty())).alias("key")
 
 
-def _members(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", _text_key(), F.octet_length(text_or_empty()).alias("bytes"))
-
-
-def _shared_classes(docs: DataFrame, members: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """`key`, `component`, `class_id` and `class_size` of the texts in classes of several rows."""
-    by_text = members.groupBy("key", "bytes")
-    texts = pin(by_text.agg(F.count("*").alias("rows"), F.min("doc_id").alias("doc_id")))
-    count, size = texts.agg(F.count("*"), F.sum("bytes")).first()
-    keyed = docs.select(_text_key(), text_or_empty().alias("text"))
-    sketch = partial(_sketch, rules, count)
+def _classified(docs: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    """Per row `doc_id`, text `key` and `component`; unless alone, `class_id` and `class_size`."""
+    text = text_or_empty()
+    members = pin(docs.select("doc_id", _text_key(), F.octet_length(text).alias("bytes")))
+    count, size = members.agg(F.count("*"), F.sum("bytes")).first()
+    keyed, sketch = docs.select(_text_key(), text.alias("text")), partial(_sketch, rules, count)
     sketches = pin(map_counted_shingles(keyed, rules.shingle, size or 0, sketch, _SKETCHES))
 
-    components = _components(sketches, rules).withColumnRenamed("node", "key")
-    linked = texts.join(components, "key", "left").where("component IS NOT NULL OR rows > 1")
-    linked = linked.withColumn("component", F.coalesce("component", "key"))
-    summary = [F.min("doc_id").alias("class_id"), F.sum("rows").alias("class_size")]
-    classes = linked.groupBy("component").agg(*summary)
-    return attach(linked.select("key", "component"), classes, ["component"])
+    placed = attach(members, _components(sketches, rules).toDF("key", "component"), ["key"], "left")
+    placed = placed.withColumn("component", F.coalesce("component", "key"))
+    summary = [F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")]
+    classes = placed.groupBy("component").agg(*summary).where("class_size > 1")
+    return attach(placed, classes, ["component"], "left")
 
 
 def _components(sketches: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     placed = sketches.select("key", "shared_part", F.explode("buckets").alias("bucket"))
     most_typical = F.max(F.struct("shared_part", "key")).key.alias("pivot")
     pivots = placed.groupBy("bucket").agg(most_typical, F.count("*").alias("members"))
-    met = attach(placed, pivots.where("members > 1"), ["bucket"])
-    pairs = met.where(F.col("key") != F.col("pivot")).select("key", "pivot").distinct()
-
+    met = attach(placed, pivots.where("members > 1"), ["bucket"]).where("key != pivot")
     sets = sketches.select("key", *_SET)
-    pivot_sets = sets.toDF("pivot", *(f"pivot_{name}" for name in _SET))
-    both = attach(attach(pairs, sets, ["key"]), pivot_sets, ["pivot"])
-    schema = "key binary, pivot binary, bytes bigint, similar boolean"
-    checked = pin(both.mapInArrow(partial(_verify_pairs, rules), schema))
-    components = pin(_connected(checked.where("similar").select("key", "pivot")))
+    pairs = met.groupBy("key").agg(F.collect_set("pivot").alias("pivot")).join(sets, "key")
 
-    tiles = _tiles(checked, components, rules.tile_bytes)
-    if tiles is None:
-        return components
+    pivot_sets = sets.toDF("pivot", *(f"pivot_{name}" for name in _SET))
+    both = attach(pairs.withColumn("pivot", F.explode("pivot")), pivot_sets, ["pivot"])
+    verified = both.mapInArrow(partial(_verify_pairs, rules), _PAIRS)
+    most_pairs = sketches.count() * rules.bands
+    checked = pin(map_blocks(verified, most_pairs, _mark_strays, f"{_PAIRS}, stray boolean"))
+    count, strays = checked.agg(F.count("*"), F.count_if("stray")).first()
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(rules, tile)
 
-    filled = attach(tiles, sets, ["key"]).groupBy("pivot", "stray_part", "member_part")
-    links = filled.applyInArrow(link_tile, "node binary, component binary")
-    return _connected(links.union(components))
+    found = checked.where("similar").select("key", "pivot")
+    if strays:
+        tiles = attach(_tiles(checked, rules.tile_bytes), sets, ["key"])
+        found = found.union(tiles.groupBy("pivot", "tile").applyInArrow(link_tile, STARS))
+    return components_of(found, 2 * count)
 
 
-def _connected(links: DataFrame) -> DataFrame:
-    return connected_components(links.toDF("one", "other"))
+def _tiles(checked: DataFrame, tile_bytes: int) -> DataFrame:
+    """Who goes to which `tile` of a pivot, so that its strays meet all its texts.
 
-
-def _tiles(checked: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame | None:
-    """Who goes to which tile, so that a pivot's strays meet all its texts. None without strays."""
-    known = attach(checked, components.toDF("key", "own"), ["key"], "left")
-    known = attach(known, components.toDF("pivot", "of_pivot"), ["pivot"], "left")
-    is_stray = F.coalesce("own", "key") != F.coalesce("of_pivot", "pivot")
-    known = known.select("key", "pivot", "bytes", is_stray.alias("is_stray"))
-    circles = known.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(F.col("is_stray"), F.col("bytes"))) / tile_bytes).alias("stray_parts"),
-        F.ceil(F.sum("bytes") / tile_bytes).alias("member_parts"),
+    Strays are dealt into the rows of a grid and all texts into its columns.
+    """
+    circles = checked.groupBy("pivot").agg(
+        F.ceil(F.sum(F.when(F.col("stray"), F.col("bytes"))) / tile_bytes).alias("rows"),
+        F.ceil(F.sum("bytes") / tile_bytes).alias("columns"),
         F.count("*").alias("members"),
     )
-    unsettled = pin(attach(known, circles.where("stray_parts > 0 AND members > 1"), ["pivot"]))
-    if unsettled.isEmpty():
-        return None
+    unsettled = attach(checked, circles.where("rows > 0 AND members > 1"), ["pivot"])
+    rows, columns = F.col("rows"), F.col("columns")
+    own_row, own_column = (F.pmod(F.xxhash64("key"), count) for count in (rows, columns))
 
-    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own_part = F.pmod(F.xxhash64("key"), f"{side}_parts").alias(f"{side}_part")
-        all_parts = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
-        role = F.lit(side == "stray").alias("is_stray")
-        return rows.select("key", "pivot", role, own_part, all_parts.alias(f"{other}_part"))
+    def seat(row: Column, column: Column, as_stray: bool) -> Column:
+        return F.struct((row * columns + column).alias("tile"), F.lit(as_stray).alias("stray"))
 
-    strays = dealt(unsettled.where("is_stray"), "stray", "member")
-    return strays.unionByName(dealt(unsettled, "member", "stray"))
+    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda n: seat(n, own_column, False))
+    along = F.transform(F.sequence(F.lit(0), columns - 1), lambda n: seat(own_row, n, True))
+    seats = F.when(F.col("stray"), F.concat(down, along)).otherwise(down)
+    return unsettled.select("key", "pivot", F.inline(seats))
 
 
 def _sketch(
-    rules: NearDuplicateRules, texts: int, block: ShingleBlock, frequencies: np.ndarray
+    rules: NearDuplicateRules, documents: int, block: ShingleBlock, frequencies: np.ndarray
 ) -> pa.Table:
-    idf = rules.idf(frequencies, texts).astype(np.float32)
+    idf = rules.idf(frequencies, documents).astype(np.float32)
     weights, is_shared = block.occurrences * idf, frequencies > 1
     totals = np.bincount(block.owners, weights, len(block.keys))
     shared_parts = np.bincount(block.owners, weights * is_shared, len(totals)) / totals.clip(1)
@@ -236,12 +224,16 @@ def _verify_pairs(
         yield pa.record_batch({**pairs, "bytes": sizes, "similar": similar})
 
 
+def _mark_strays(pairs: pa.Table) -> pa.Table:
+    """Mark the texts that the links of this block do not connect with their pivot."""
+    keys, texts, pivots = numbered(pairs)
+    similar = pairs["similar"].to_numpy()
+    roots = roots_of(len(keys), texts[similar], pivots[similar])
+    return pairs.append_column("stray", pa.array(roots[texts] != roots[pivots]))
+
+
 def _spanning_links(rules: NearDuplicateRules, tile: pa.Table) -> pa.Table:
-    is_stray = tile["is_stray"].to_numpy()
+    is_stray = tile["stray"].to_numpy()
     strays, members = tile.filter(is_stray), tile.filter(~is_stray)
-    similar = rules.is_similar(similarity_matrix(_sets(strays), _sets(members)))
-    roots = np.arange(len(tile))
-    for stray in np.flatnonzero(similar.any(axis=1)):
-        roots[np.isin(roots, roots[len(strays) :][similar[stray]])] = roots[stray]
-    keys = pa.concat_tables([strays, members])["key"]
-    return pa.table({"node": keys, "component": keys.take(roots)})
+    ones, others = np.nonzero(rules.is_similar(similarity_matrix(_sets(strays), _sets(members))))
+    return stars(pa.concat_tables([strays, members])["key"], ones, len(strays) + others)

@@ -42,7 +42,7 @@ def map_counted_shingles(
 ) -> DataFrame:
     """Call `use` with each block and the document frequencies of its shingles.
 
-    `texts` has `text` and `key`, which is equal for equal texts; their distinct bytes come to
+    `texts` has `text` and `key`, which is equal for equal texts; together they have
     `total_bytes`. A text with fewer than `size` words is one shingle, or none if it has no word.
     """
     parts = max(task_count(texts.sparkSession), total_bytes // _BLOCK_BYTES + 1)

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from footfall.llm import plans
+from footfall.llm import links, plans
 from footfall.llm.arrays import mix
 from footfall.llm.near_duplicates import (
     NearDuplicateRules,
@@ -32,8 +32,8 @@ def brute_force(texts):
     """The smallest linked id for each id, from all pairs."""
     counts = {one: Counter(runs_of(words_of(one), 5) or [one]) for one in texts.values()}
     frequencies = Counter(shingle for own in counts.values() for shingle in own)
-    added = 1 + 0.05 * len(counts)
-    idf = {s: 1 + math.log((len(counts) + added) / (df + added)) for s, df in frequencies.items()}
+    added = 1 + 0.05 * len(texts)
+    idf = {s: 1 + math.log((len(texts) + added) / (df + added)) for s, df in frequencies.items()}
 
     def weight(bag):
         return sum(times * idf[shingle] for shingle, times in bag.items())
@@ -57,7 +57,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(size):
     assert agreed == pytest.approx(exact, abs=0.03)
 
 
-def test_no_link_is_lost_in_families_around_the_threshold(strained):
+def test_no_link_is_lost_in_families_around_the_threshold(strained, monkeypatch):
+    monkeypatch.setattr(links, "_LINKS_PER_BLOCK", 1000)
     rng, texts = Random(0), []
     for family in range(3):
         variants = [prose(family, 150)]
