@@ -95,6 +95,7 @@ class _Gate:
         start: Start,
     ):
         self._folder, self._files = folder, FileSystem(spark, folder)
+        self._is_restart = self._files.exists(f"{folder}/inbox")
         self._files.make_folder(f"{folder}/inbox")
         inbox = stream_parquet(spark, f"{folder}/inbox/*", schema, ALL_FILES)
         live = replace(output, interval_seconds=output.interval_seconds or POLL_SECONDS)
@@ -108,8 +109,11 @@ class _Gate:
             draft = self._files.new_folder(self._folder, "_draft").path
             sliced.write.partitionBy("slice").mode("append").parquet(draft)
             self._files.rename(draft, delivery)
-        # After a restart, the inbox may hold a slice that the job has yet to commit.
-        self._await_trigger_after(0)
+        if self._is_restart:
+            # The first trigger may only repeat a batch; the second takes what the inbox still held.
+            self._await_trigger_after(0)
+            self._await_trigger_after(time.time())
+            self._is_restart = False
         for name in sorted(self._files.names_in(delivery), key=lambda name: (len(name), name)):
             released = f"{self._folder}/inbox/{number}-{name.removeprefix('slice=')}"
             self._files.rename(f"{delivery}/{name}", released)
