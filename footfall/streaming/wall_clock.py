@@ -12,6 +12,7 @@ from footfall.operators.parsing import parse_plain
 from footfall.operators.windows import WINDOW_SECONDS, Windows
 from footfall.reports.windowed import TOP_BY_ARRIVAL, location_measures, window_leaders
 from footfall.session import run_together
+from footfall.sinks.console import print_rows
 from footfall.sinks.stores import KeyedStore
 from footfall.sinks.tables import Table, WriteId
 from footfall.sources.topics import Topic
@@ -48,7 +49,7 @@ def start_wall_clock_reports(
     """
     if output.interval_seconds is None:
         raise ValueError("windows of the processing clock need an output with an interval")
-    tables = ReportTables(spark, output, top_n, print_results, store)
+    tables = ReportTables(spark, output, top_n, print_results=False, store=store)
     history = Table(spark, output.path("reports"), _SCHEMA)
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
@@ -63,12 +64,15 @@ def start_wall_clock_reports(
                 "location_user_counts": pairs,
                 "top_n_locations": window_leaders(locations, "counts", top_n),
             }
-            run_together(
+            rows = stack_reports(reports)
+            *_, is_first_attempt = run_together(
                 spark,
                 lambda: tables.write_locations(locations, write_id),
                 lambda: tables.add_pair_counts(pairs, write_id),
-                lambda: history.append(stack_reports(reports), write_id),
+                lambda: history.append(rows, write_id),
             )
+            if is_first_attempt and print_results:
+                print_rows(rows)
 
     def start(messages: DataFrame, paced: Output) -> StreamJob:
         groups = _closing_groups(parse_plain(messages, stop_on_malformed), window_seconds)
