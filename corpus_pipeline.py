@@ -3,6 +3,8 @@
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Every stage is written as Parquet to the shared checkpoint folder and read from there by the next.
+All stages take texts of any length whole, drop columns other than `COLUMNS`, and turn an empty
+table into an empty one.
 """
 
 from __future__ import annotations
@@ -25,17 +27,29 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    A null language or source is a group of its own. Ids play no part, repeated rows get the same
+    verdict, and a value equal to a limit passes.
+    """
     return filter_quality(docs.select(*COLUMNS))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, repeated rows included, keep the one with the smallest id."""
+    """Of exact and near copies, repeated rows included, keep the one with the smallest id.
+
+    Null ids come last, and among equal ids the row's content decides. Null and empty texts are
+    copies of each other.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds. A document that loses every word goes."""
+    """Cut passages that an earlier document holds. A document that loses every word goes.
+
+    Null and empty texts stay. Null ids come last, equal ids are ordered by a hash of the text, and
+    repeated rows share one result.
+    """
     cut = remove_copied_passages(docs.select(*COLUMNS))
     untouched = F.col("n_removed_words") == 0
     chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -44,12 +58,16 @@ def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice comes as two rows."""
+    """Bring the sources to their weights. A document that is taken twice comes as two rows.
+
+    Null is the last source. Null and empty texts weigh nothing and come once for each whole epoch
+    of their source. Every row is a document; a seeded order decides among those of one length.
+    """
     return mix_documents(docs.select(*COLUMNS), SOURCE_MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every text by its piece ids; a null text has null ids."""
+    """Replace each row's text by its piece ids: null for a null text, none for an empty one."""
     encoded = encode_pieces(docs.select(*COLUMNS), read_model())
     tokens = F.array_size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", "ids", tokens)
