@@ -31,8 +31,8 @@ _MARK = "▁"
 # SentencePiece scores an unknown character this far below its rarest piece.
 _UNKNOWN_PENALTY = 10.0
 # The more text a chunk has, the more of its words and prefixes are shared.
-_CHUNK_BYTES = 8 << 20
-_DECODED_AT_ONCE = 1 << 20
+_CHUNK_BYTES = 2 << 20
+_DECODED_AT_ONCE = 1 << 18
 _CACHED_STEPS = 1 << 18
 _REMEMBERED_BYTES = 32 << 20
 _WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
@@ -152,14 +152,16 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Those of earlier chunks are remembered while there is room."""
         known = self._known if self._known.nbytes < _REMEMBERED_BYTES else _WORDS.empty_table()
-        new = words.filter(pc.invert(pc.is_in(words, known["word"]))).sort()
+        seen = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, seen["word"]))).sort()
         ids, ends = array("i"), array("i", [0])
         for of_word in self.walk(new.to_numpy(zero_copy_only=False)):
             ids.fromlist(of_word)
             ends.append(len(ids))
         lists = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-        self._known = pa.concat_tables([known, pa.table([new, lists], schema=_WORDS)])
-        return self._known["ids"].combine_chunks().take(pc.index_in(words, self._known["word"]))
+        walked = pa.table([new, lists], schema=_WORDS)
+        self._known, found = (pa.concat_tables([rows, walked]) for rows in (known, seen))
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
 
     def _marked(self, texts: pa.Array) -> pa.Array:
         if self._normaliser:
