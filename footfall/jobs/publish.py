@@ -12,6 +12,7 @@ from footfall.operators.ordered import with_previous
 from footfall.operators.parsing import LINE_ID, MESSAGE_ID
 from footfall.sinks.console import print_rows
 from footfall.sources.topics import Topic
+from footfall.workspace import pin
 
 
 def publish_lines(lines: DataFrame, topic: Topic) -> DataFrame:
@@ -53,7 +54,8 @@ def publish_stamped(lines: DataFrame, topic: Topic, send_time: Column | None = N
 
 
 def _check_send_times(lines: DataFrame) -> None:
-    in_order = with_previous(lines, ["file_name"], ["line_no"])
+    # Pinned, because the lines are read several times and a clock would move on in between.
+    in_order = with_previous(pin(lines), ["file_name"], ["line_no"])
     if line := in_order.where("sent IS NULL OR sent < previous.sent").first():
         place = f"line {line.line_no} of {line.file_name}"
         raise ValueError(f"the send time is missing or goes back at {place}")
