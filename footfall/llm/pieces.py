@@ -31,7 +31,7 @@ _MARK = "▁"
 # SentencePiece scores an unknown character this far below its rarest piece.
 _UNKNOWN_PENALTY = 10.0
 # The more text a chunk has, the more of its words and prefixes are shared.
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 _DECODED_AT_ONCE = 1 << 18
 _CACHED_STEPS = 1 << 18
 _REMEMBERED_BYTES = 32 << 20
