@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import sql
-from footfall.reports import activity, movement, places
+from footfall.reports import activity, affinity, movement, places
 from footfall.sources.tables import read_checkins
 
 
@@ -249,3 +249,52 @@ SELECT cell_y, cell_x, num_visits, min(origin)[1] AS area_y, min(origin)[2] AS a
        sum(num_visits) OVER (PARTITION BY min(origin))::BIGINT AS area_visits
 FROM busy JOIN reached USING (cell_y, cell_x) GROUP BY 1, 2, 3
 """
+
+
+def similar_locations(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
+    """For each location, the five others whose visitors are most nearly the same people."""
+    return affinity.most_similar_locations(read_checkins(spark, data_dir), top_n)
+
+
+SIMILAR_LOCATIONS_SQL = f"""
+WITH visits AS (
+    SELECT location_id, user_id, count(*) OVER (PARTITION BY location_id) AS visitors
+    FROM checkins WHERE {sql.IDENTIFIED} GROUP BY 1, 2
+), pairs AS (
+    SELECT one.location_id, other.location_id AS similar_location, count(*) AS shared_users,
+           count(*) / (one.visitors + other.visitors - count(*)) AS similarity
+    FROM visits AS one JOIN visits AS other USING (user_id)
+    WHERE one.location_id <> other.location_id GROUP BY 1, 2, one.visitors, other.visitors
+)
+SELECT location_id, row_number() OVER best_first::INTEGER AS top_rank, * EXCLUDE (location_id)
+FROM pairs
+WINDOW best_first AS (PARTITION BY location_id
+                      ORDER BY similarity DESC, shared_users DESC, similar_location)
+QUALIFY top_rank <= 5
+"""
+
+
+def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long each user was at a location at the same time as somebody else."""
+    return affinity.encounters_per_user(read_checkins(spark, data_dir))
+
+
+USER_ENCOUNTERS_SQL = f"""
+WITH visits AS (
+    SELECT DISTINCT checkin_id, user_id, location_id, epoch_us(check_in_time) AS since,
+           since + 60000000::BIGINT * time_spent AS until
+    FROM checkins
+    WHERE {sql.IDENTIFIED} AND check_in_time IS NOT NULL AND time_spent BETWEEN 1 AND 1440
+), company AS (
+    SELECT own.user_id, count(other.user_id) AS met,
+           sum(least(own.until, other.until) - greatest(own.since, other.since))
+               FILTER (other.user_id IS NOT NULL) AS micros
+    FROM visits AS own LEFT JOIN visits AS other
+      ON own.location_id = other.location_id AND own.user_id <> other.user_id
+     AND own.since < other.until AND other.since < own.until
+    GROUP BY own.user_id, own.checkin_id
+)
+SELECT user_id, count(*) AS visits, count(*) FILTER (met = 0) AS visits_alone,
+       sum(met)::BIGINT AS encounters, coalesce(sum(micros), 0) / 60000000 AS shared_minutes
+FROM company GROUP BY ALL
+"""
