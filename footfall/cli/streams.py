@@ -25,7 +25,7 @@ from footfall.operators.windows import WINDOW_SECONDS, Windows
 from footfall.reports.windowed import TOP_BY_ARRIVAL, TOP_BY_SEND_TIME, TRIGGER_SECONDS
 from footfall.sinks.stores import KeyedStore, PointStore
 from footfall.sources.replay import stream_checkins
-from footfall.streaming import alerts, landing, leaders, users, visits, wall_clock
+from footfall.streaming import alerts, enrichment, landing, leaders, users, visits, wall_clock
 from footfall.streaming.keyed_reports import start_keyed_reports
 from footfall.streaming.progress import logged_progress
 from footfall.streaming.runner import Output
@@ -33,6 +33,7 @@ from footfall.streaming.timeseries_reports import start_timeseries_reports
 from footfall.workspace import scratch
 
 _CHECKIN_STREAMS = {
+    "enriched": enrichment.start_enriched_checkins,
     "visits": visits.start_live_visits,
     "closed-visits": visits.start_closed_visits,
     "visitors": visits.start_sliding_visitors,

@@ -15,7 +15,7 @@ from footfall.plans import sql
 from footfall.sources.replay import batches_for, replay_table, split_by_arrival, stream_parquet
 from footfall.sources.tables import read_checkins, read_table, table_path
 from footfall.sources.topics import FolderTopic
-from footfall.streaming import alerts, landing, leaders, users, visits, wall_clock
+from footfall.streaming import alerts, enrichment, landing, leaders, users, visits, wall_clock
 from footfall.streaming.keyed_reports import start_keyed_reports
 from footfall.streaming.pacing import replay_in_order
 from footfall.streaming.runner import Output
@@ -113,6 +113,30 @@ QUALIFY row_number() OVER (PARTITION BY user_location ORDER BY written_at DESC,
 """
 
 
+def stream_enrich_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each check-in with the dwell extremes that were on record for its location as it arrived."""
+    stored = read_table(spark, data_dir, "stored_min_max")
+    columns, start = ["checkin_id", "location_id", "time_spent"], enrichment.start_enriched_checkins
+    return _replayed_by_arrival(spark, data_dir, columns, start, initial=stored).drop("arrived_at")
+
+
+STREAM_ENRICH_CHECKINS_SQL = f"""
+WITH offers AS (
+    SELECT location_id, window_end AS written_at, max(time_spent) AS max_time_spent,
+           min(time_spent) AS min_time_spent, true AS of_window
+    FROM {sql.BY_ARRIVAL} WHERE time_spent IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT location_id, {sql.utc("written_at")}, max_time_spent, min_time_spent, false
+    FROM stored_min_max
+), writes AS (
+    FROM offers QUALIFY of_window = max(of_window) OVER (PARTITION BY location_id, written_at)
+)
+SELECT checkin_id, arrival.location_id, time_spent, written_at, max_time_spent, min_time_spent
+FROM {sql.BY_ARRIVAL} AS arrival
+ASOF LEFT JOIN writes ON arrival.location_id = writes.location_id AND arrived_at >= written_at
+"""
+
+
 def stream_visits_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per send-time window and location, revised however late their rows come."""
     return _replayed(spark, data_dir, _SENT, visits.start_live_visits)
