@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs import load, maintain, points, rollups
+from footfall.jobs import load, maintain, points, rebuild, rollups
 from footfall.operators.windows import BY_SEND_TIME
 from footfall.plans import sql
 from footfall.reports.timing import arrives_late
+from footfall.sinks.stores import FolderStore
 from footfall.sources.replay import split_by_arrival
 from footfall.sources.tables import read_checkins, read_table
 from footfall.workspace import scratch
@@ -40,6 +41,39 @@ FROM (SELECT window_start, count(DISTINCT (location_id, user_id)) AS pairs,
 """
 
 
+def rebuild_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite both stored reports from the archive, and say what became of every key."""
+    store = FolderStore(scratch(spark, "store").path)
+    counts = read_table(spark, data_dir, "stored_user_counts")
+    store.upsert("min_max", read_table(spark, data_dir, "stored_min_max"))
+    store.upsert("location_user_counts", counts.withColumn("counts", F.col("counts").cast("long")))
+    return rebuild.rebuild_store(read_checkins(spark, data_dir), store, discard_contents=True)
+
+
+REBUILD_KEYED_STORE_SQL = f"""
+WITH windowed AS (
+    SELECT 'min_max' AS table_name, location_id AS row_key, max(time_spent) AS max_time_spent,
+           min(time_spent) AS min_time_spent, NULL::BIGINT AS counts, window_end AS written_at
+    FROM {sql.BY_ARRIVAL} WHERE time_spent IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'location_user_counts', location_id || '-' || user_id, NULL, NULL, count(*), window_end
+    FROM {sql.BY_ARRIVAL} WHERE user_id IS NOT NULL GROUP BY ALL
+), rebuilt AS (
+    SELECT *, [max_time_spent, min_time_spent, counts] AS new FROM windowed
+    QUALIFY written_at = max(written_at) OVER (PARTITION BY table_name, row_key)
+), earlier (table_name, row_key, old) AS (
+    SELECT 'min_max', location_id, [max_time_spent, min_time_spent, NULL] FROM stored_min_max
+    UNION ALL
+    SELECT 'location_user_counts', user_location, [NULL, NULL, counts] FROM stored_user_counts
+)
+SELECT table_name, row_key,
+       CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+            WHEN old IS NOT DISTINCT FROM new THEN 'unchanged' ELSE 'changed' END AS action,
+       max_time_spent, min_time_spent, counts, written_at
+FROM rebuilt FULL JOIN earlier USING (table_name, row_key)
+"""
+
+
 def upsert_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each location's latest dwell extremes into the stored ones; newer writes win."""
     return maintain.upsert_extremes(

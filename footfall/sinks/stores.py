@@ -11,10 +11,11 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from footfall.filesystem import FileSystem
-from footfall.sinks.tables import WriteId
+from footfall.sinks.tables import KeyedTable, Table, WriteId, open_table
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,11 @@ class KeyedStore:
     connector: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """The columns of `schema` from a table, which must exist."""
+        rows = spark.read.format(self.connector).options(**self.options, table=table).load()
+        return _conformed(rows, schema)
+
     def upsert(self, table: str, rows: DataFrame) -> None:
         self._writer(table, rows).mode("append").save()
 
@@ -38,6 +44,33 @@ class KeyedStore:
         return rows.write.format(self.connector).options(**self.options, table=table)
 
 
+@dataclass(frozen=True)
+class FolderStore:
+    """A folder of tables in place of a `KeyedStore`. A new table is keyed by its first column."""
+
+    path: str
+
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """The columns of `schema` from a table; no rows if it has never been written."""
+        return _conformed(self._table(spark, table, schema).read(), schema)
+
+    def upsert(self, table: str, rows: DataFrame) -> None:
+        self._table(rows.sparkSession, table, rows.schema).upsert(rows)
+
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        self._table(rows.sparkSession, table, rows.schema).replace(rows)
+
+    def _table(self, spark: SparkSession, name: str, schema: StructType) -> Table:
+        try:
+            return open_table(spark, f"{self.path}/{name}")
+        except FileNotFoundError:
+            return KeyedTable(spark, f"{self.path}/{name}", schema, schema.names[:1])
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*[rows[column.name].cast(column.dataType) for column in schema])
+
+
 @dataclass(frozen=True)
 class PointFolder:
     """Points as text files, one per line, in `<path>/<writer>/<number of the write>/`.
