@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.jobs.publish import paced_clock, publish_stamped
-from footfall.operators.parsing import STAMPED_FIELDS, parse_stamped
-from footfall.operators.windows import BY_SEND_TIME, Windows
+from footfall.filesystem import FileSystem
+from footfall.jobs.publish import Pace, paced_clock, publish_stamped
+from footfall.operators.parsing import LINE_ID, STAMPED_FIELDS, parse_stamped
+from footfall.operators.windows import BY_SEND_TIME, WINDOW_LOCATION, Windows
 from footfall.reports.partials import dwell_partials, mean_of_partials, merged_partials
+from footfall.sources.replay import BATCHES, stream_in_batches
+from footfall.sources.tables import MESSAGE_SCHEMA
 from footfall.sources.topics import FolderTopic, Topic
 from footfall.streaming.runner import Output
 
@@ -32,11 +38,10 @@ def replay_to_totals(
     topic = topic or FolderTopic(output.path("topic"))
     publish_stamped(lines, topic, paced_clock(lines_per_second))
 
-    records = parse_stamped(topic.stream(lines.sparkSession))
-    whole = records.where(F.col("field_count") == len(STAMPED_FIELDS))
+    whole = _whole_records(topic.stream(lines.sparkSession))
     partials = windows.aggregate(whole, ["location_id"], *dwell_partials())
     report = partials.withColumn("avg_time_spent", mean_of_partials())
-    written = output.keep_current(report, "windows", ["window_start", "location_id"]).wait()
+    written = output.keep_current(report, "windows", WINDOW_LOCATION).wait()
 
     totals = written.groupBy("location_id").agg(*merged_partials(), F.count("*").alias("windows"))
     return totals.select(
@@ -47,3 +52,53 @@ def replay_to_totals(
         "max_time_spent",
         "windows",
     )
+
+
+def replay_to_windows(
+    lines: DataFrame,
+    folder: str,
+    send_time: Pace | Column,
+    topic: Topic | None = None,
+    windows: Windows = BY_SEND_TIME,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Publish CSV lines under the caller's clock, stream them into the table `windows`; read it.
+
+    It has `num_visits`, `first_sent`, `last_sent` and `avg_time_spent` per window and location,
+    over the messages that `replay_to_totals` counts. Since the clock is given, every replay gives
+    the same report. Without a `topic`, one is kept in `folder`. It is read in `batches` batches or
+    more. Lines that a run on `folder` has published in full under this clock are not sent again, so
+    an interrupted job can be repeated.
+    """
+    spark, output = lines.sparkSession, Output(folder)
+    clock = F.lit(repr(send_time)) if isinstance(send_time, Pace) else send_time
+    digest = F.hex(F.bit_xor(F.xxhash64(*LINE_ID, "line_text", clock)))
+    count, publication = lines.agg(F.count("*"), digest).first()
+    per_batch = max(ceil(count / batches), 1)
+
+    topic = topic or FolderTopic(output.path("topic"))
+    is_folder = isinstance(topic, FolderTopic)
+    if is_folder:
+        topic = replace(topic, messages_per_file=topic.messages_per_file or per_batch)
+    files, receipt = FileSystem(spark, folder), output.path(f"published/{count}-{publication}")
+    if not files.exists(receipt):
+        publish_stamped(lines, topic, send_time)
+        files.create_text(receipt, "")
+
+    if is_folder:
+        messages = stream_in_batches(spark, topic.path, MESSAGE_SCHEMA, batches)
+    else:
+        messages = topic.stream(spark, per_batch)
+    report = windows.aggregate(
+        _whole_records(messages),
+        ["location_id"],
+        F.count("*").alias("num_visits"),
+        F.min("time_stamp").alias("first_sent"),
+        F.max("time_stamp").alias("last_sent"),
+        F.avg("time_spent").alias("avg_time_spent"),
+    )
+    return output.keep_current(report.drop("window_end"), "windows", WINDOW_LOCATION).wait()
+
+
+def _whole_records(messages: DataFrame) -> DataFrame:
+    return parse_stamped(messages).where(F.col("field_count") == len(STAMPED_FIELDS))

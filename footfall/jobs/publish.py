@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import HEADER_USER
 from footfall.functions.clock import MICROS, read_send_time, send_time_text
 from footfall.functions.text import decode_utf8, join_fields, split_record, unquote_record
-from footfall.operators.ordered import with_previous
+from footfall.operators.ordered import with_position, with_previous
 from footfall.operators.parsing import LINE_ID, MESSAGE_ID
 from footfall.sinks.console import print_rows
 from footfall.sources.topics import Topic
@@ -22,23 +25,45 @@ def publish_lines(lines: DataFrame, topic: Topic) -> DataFrame:
     return stored.select(*LINE_ID, F.col("payload").cast("string").alias("message"))
 
 
-def paced_clock(lines_per_second: float, start: Column | None = None) -> Column:
+def paced_clock(
+    lines_per_second: float, start: Column | None = None, position: str = "line_no"
+) -> Column:
     """The send time of a line when every file is sent at a steady rate, by default from now."""
     if lines_per_second <= 0:
         raise ValueError("lines_per_second must be positive")
     first = F.unix_micros(F.current_timestamp() if start is None else start)
-    return F.timestamp_micros(first + F.floor((F.col("line_no") - 1) * (MICROS / lines_per_second)))
+    return F.timestamp_micros(first + F.floor((F.col(position) - 1) * (MICROS / lines_per_second)))
+
+
+@dataclass(frozen=True)
+class Pace:
+    """One steady clock for all files, which are sent one after the other in order of their names.
+
+    Nobody waits for it: it only decides the stamps. A `start` without a zone is taken as UTC.
+    """
+
+    start: datetime
+    lines_per_second: float
+
+    def with_send_time(self, lines: DataFrame) -> DataFrame:
+        start = F.lit(self.start.replace(tzinfo=self.start.tzinfo or UTC))
+        clock = paced_clock(self.lines_per_second, start, "position")
+        return with_position(lines, LINE_ID).withColumn("send_time", clock)
 
 
-def publish_stamped(lines: DataFrame, topic: Topic, send_time: Column | None = None) -> DataFrame:
+def publish_stamped(
+    lines: DataFrame, topic: Topic, send_time: Pace | Column | None = None
+) -> DataFrame:
     """Publish every CSV line with its send time as a last field; return what was stored.
 
-    `send_time` is a column of the lines or a `paced_clock`. It is refused if it is ever null or
-    goes back within a file. Without it the clock is read once: reading it per row would let stamps
-    go back between executors, and change when a lost task is run again.
+    `send_time` is a `Pace`, a `paced_clock` or a column of the lines. It is refused if it is ever
+    null or goes back within a file. Without it the clock is read once: reading it per row would let
+    stamps go back between executors, and change when a lost task is run again.
     """
     if send_time is None:
         send_time = F.current_timestamp()
+    elif isinstance(send_time, Pace):
+        lines, send_time = send_time.with_send_time(lines), F.col("send_time")
     else:
         _check_send_times(lines.select(*LINE_ID, send_time.alias("sent")))
     fields = unquote_record(F.col("line_text")), send_time_text(send_time)

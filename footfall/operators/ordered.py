@@ -92,6 +92,14 @@ def with_running_sums(
     return pieces.withColumns(in_piece).join(carried, _PIECE, "left").select(*rows.columns, *sums)
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `position`, which numbers all rows from 1 in an `order` that has no ties."""
+    # One group of all rows; a literal key would be optimised away.
+    together = rows.withColumn("_all", F.pmod(F.hash(order[-1]), F.lit(1)))
+    counted = with_running_sums(together, ["_all"], order, {"rows": F.lit(1)})
+    return counted.select(*rows.columns, F.col("running_rows").alias("position"))
+
+
 def with_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import chain, load, publish
@@ -76,3 +78,29 @@ FROM {sql.FILE_RECORDS} WHERE len(f) = 6 AND user_id IS NOT NULL AND time_spent
 def replay_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the export files through a topic and a windowed report, and total that per location."""
     return chain.replay_to_totals(_lines(spark, data_dir), scratch(spark, "chain").path)
+
+
+def paced_replay_job(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 3, 1),
+    lines_per_second: float = 10.0,
+) -> DataFrame:
+    """Replay the export files in turn under a steady clock, and report visits per window."""
+    pace = publish.Pace(start, lines_per_second)
+    return chain.replay_to_windows(_lines(spark, data_dir), scratch(spark, "chain").path, pace)
+
+
+PACED_REPLAY_JOB_SQL = f"""
+WITH sent AS (
+    SELECT string_split(message, ',') AS fields,
+           TIMESTAMP '2024-03-01'
+               + to_milliseconds(100 * (row_number() OVER (ORDER BY file_name, line_no) - 1))
+               AS sent_at
+    FROM {sql.FILE_RECORDS}
+)
+SELECT {sql.window_of("sent_at")} AS window_start, fields[5] AS location_id, count(*) AS num_visits,
+       min(sent_at) AS first_sent, max(sent_at) AS last_sent,
+       avg({sql.number("fields[6]")}) AS avg_time_spent
+FROM sent WHERE len(fields) = 6 AND fields[1] <> 'user' AND fields[5] <> '0' GROUP BY ALL
+"""

@@ -56,6 +56,16 @@ def batches_for(spark: SparkSession, path: str, least: int = BATCHES) -> int:
     return max(least, ceil(size / (_BATCH_BYTES_PER_TASK * task_count(spark))))
 
 
+def stream_in_batches(
+    spark: SparkSession, path: str, schema: StructType | str, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the files at `path` in `batches` batches or more, if there are as many files."""
+    if batches_for(spark, path, batches) > batches:
+        return stream_parquet(spark, path, schema)
+    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return stream_parquet(spark, path, schema, max(files // batches, 1))
+
+
 @contextmanager
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int = BATCHES
@@ -66,12 +76,10 @@ def replay_table(
     files is streamed where it lies; only one with too few is copied first.
     """
     rows, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    files, needed = len(rows.inputFiles()), batches_for(spark, path, batches)
-    if files >= batches:
-        per_batch = files // batches if needed == batches else None
-        yield stream_parquet(spark, path, SCHEMAS[name], per_batch).select(*columns)
+    if len(rows.inputFiles()) >= batches:
+        yield stream_in_batches(spark, path, SCHEMAS[name], batches).select(*columns)
         return
-    batches = needed
+    batches = batches_for(spark, path, batches)
     batch_rows = max(ceil(rows.count() / batches), 1)
     with scratch(spark, "replay") as folder:
         file_rows = ceil(batch_rows / _files_per_batch(spark, batch_rows))

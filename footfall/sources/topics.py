@@ -29,9 +29,10 @@ def _payload() -> Column:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files of messages."""
+    """A topic kept as Parquet files, each of at most `messages_per_file` unless that is 0."""
 
     path: str
+    messages_per_file: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
@@ -43,7 +44,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> DataFrame:
         """Append messages. Each file becomes a new partition, with line numbers as offsets."""
         publication = F.lit(uuid4().hex)
-        messages.select(
+        numbered = messages.select(
             F.shiftrightunsigned(F.xxhash64(publication, "file_name"), 1).alias("partition_no"),
             F.col("line_no").alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
@@ -51,7 +52,9 @@ class FolderTopic:
             publication.alias("publication"),
             "file_name",
             "line_no",
-        ).write.mode("append").parquet(self.path)
+        )
+        writer = numbered.write.option("maxRecordsPerFile", self.messages_per_file)
+        writer.mode("append").parquet(self.path)
         stored = messages.sparkSession.read.schema(_PUBLISHED_SCHEMA).parquet(self.path)
         ours = stored.where(F.col("publication") == publication)
         return ours.select("file_name", "line_no", "payload")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.filesystem import FileSystem
-from footfall.operators.ordered import with_running_sums
+from footfall.operators.ordered import with_position
 from footfall.session import default_settings
 from footfall.sinks.tables import WriteId
 from footfall.sources.replay import ALL_FILES, BATCHES, stream_parquet
@@ -133,11 +133,8 @@ def _last_trigger(query: StreamingQuery) -> float:
 
 
 def _sliced_by_offset(messages: DataFrame, max_rows: int) -> DataFrame:
-    # One group of all messages; a literal key would be optimised away.
-    together = messages.withColumn("topic", F.pmod(F.hash("partition_no"), F.lit(1)))
-    order, one = ["msg_offset", "partition_no"], {"place": F.lit(1)}
-    placed = with_running_sums(together, ["topic"], order, one)
-    return placed.selectExpr(*messages.columns, f"(running_place - 1) div {max_rows} AS slice")
+    placed = with_position(messages, ["msg_offset", "partition_no"])
+    return placed.selectExpr(*messages.columns, f"(position - 1) div {max_rows} AS slice")
 
 
 def _sliced_by_quantile(rows: DataFrame, order: str, slices: int) -> DataFrame:
