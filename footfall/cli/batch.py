@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from footfall.cli.shared import (
     Commands,
+    add_settings,
     parameters_of,
     session_of,
     topic_of,
@@ -16,9 +18,10 @@ from footfall.cli.shared import (
     with_parameters,
     with_topic,
 )
-from footfall.jobs import chain, load, maintain, points, publish, repair, rollups
+from footfall.jobs import chain, load, maintain, points, publish, rebuild, repair, rollups
 from footfall.plans import all_plans
 from footfall.sinks.console import print_rows
+from footfall.sinks.stores import FolderStore, KeyedStore
 from footfall.sinks.tables import Table, open_table
 from footfall.sources.files import read_lines
 from footfall.sources.tables import CHECKIN_SCHEMA
@@ -69,6 +72,11 @@ def add_commands(commands: Commands) -> None:
     with_topic(parser, required=False)
     parser.add_argument("--lines-per-second", type=float, default=chain.LINES_PER_SECOND)
 
+    parser = commands.add(_paced_replay, _with_files, with_output, with_parameters)
+    with_topic(parser, required=False)
+    parser.add_argument("--start", required=True, type=datetime.fromisoformat, help="first stamp")
+    parser.add_argument("--lines-per-second", type=float, default=chain.LINES_PER_SECOND)
+
     parser = commands.add(_repair, with_topic)
     parser.add_argument("--quarantine", required=True, help="that folder of keyed-reports")
     parser.add_argument("--ledger", help="table of what was sent (default: QUARANTINE-repaired)")
@@ -76,6 +84,13 @@ def add_commands(commands: Commands) -> None:
     parser = commands.add(_maintain, with_checkins, with_output, with_parameters)
     parser.add_argument("job", choices=list(_TABLE_JOBS))
 
+    parser = commands.add(_rebuild_store, with_checkins, with_parameters, _with_result)
+    store = parser.add_mutually_exclusive_group(required=True)
+    store.add_argument("--store-folder", help="folder that holds the store's tables")
+    store.add_argument("--store-connector", help="Spark format of the store")
+    add_settings(parser, "--store-option", "option of that connector")
+    parser.add_argument("--discard-contents", action="store_true", help="confirm their loss")
+
     parser = commands.add(_backfill, with_checkins, with_output, with_parameters)
     parser.add_argument("--repair-id", required=True, help="name of this delivery of late rows")
 
@@ -138,6 +153,14 @@ def _replay(options: Namespace) -> None:
     Table(totals.sparkSession, f"{options.output}/totals", totals.schema).replace(totals)
 
 
+def _paced_replay(options: Namespace) -> None:
+    """Send files in turn through a stamped topic under a given clock, into the table `windows`."""
+    topic = topic_of(options) if options.topic else None
+    pace = publish.Pace(options.start, options.lines_per_second)
+    parameters = parameters_of(options, chain.replay_to_windows)
+    chain.replay_to_windows(_lines(options), options.output, pace, topic, **parameters)
+
+
 def _repair(options: Namespace) -> None:
     """Mend what can be mended in a quarantine of six-field messages, and publish it once."""
     refused = session_of(options).read.parquet(options.quarantine)
@@ -152,6 +175,17 @@ def _maintain(options: Namespace) -> None:
     job(_checkins(options), options.output, **parameters)
 
 
+def _rebuild_store(options: Namespace) -> None:
+    """Overwrite a keyed store from check-ins; write or show what became of each key."""
+    if options.store_folder:
+        store = FolderStore(options.store_folder)
+    else:
+        store = KeyedStore(options.store_connector, dict(options.store_option))
+    parameters = parameters_of(options, rebuild.rebuild_store)
+    parameters.setdefault("discard_contents", options.discard_contents)
+    _write_or_preview(rebuild.rebuild_store(_checkins(options), store, **parameters), options)
+
+
 def _backfill(options: Namespace) -> None:
     """Add check-ins that came too late to a stored window report, once per repair id."""
     job = maintain.repair_window_report

@@ -6,7 +6,7 @@ import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from inspect import signature
 from typing import get_args, get_type_hints
 
@@ -17,7 +17,14 @@ from footfall.session import build_session
 from footfall.sources.topics import Topic, topic_at
 
 # How `--set` reads a parameter of each type. Parameters of other types cannot be set.
-_READERS = {int: int, float: float, str: str, bool: json.loads, date: date.fromisoformat}
+_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    bool: json.loads,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 class Commands:

@@ -147,3 +147,20 @@ def test_a_store_needs_all_its_settings(command, tmp_path):
     half_a_store = "--store-url https://points.invalid"
     with pytest.raises(SystemExit, match="token file"):
         command(f"timeseries-reports --topic t --output {tmp_path} {half_a_store}")
+
+
+def test_files_are_replayed_under_a_given_clock(command, export, tmp_path):
+    clock = "--start 2024-03-01T01:00+01:00 --lines-per-second 0.1"
+    command(f"paced-replay --files {export} --output {tmp_path}/out {clock}")
+    sent = values(command(f"show {tmp_path}/out/windows"), "first_sent")
+    assert [stamp[11:19] for stamp in sent] == ["00:00:10", "00:00:20"]
+
+
+def test_a_filled_store_is_rebuilt_only_on_confirmation(spark, command, tmp_path):
+    archive = Inbox(tmp_path).deliver([checkin("pier")]).folder
+    rebuild = f"rebuild-store --checkins {archive} --store-folder {tmp_path}/store"
+    command(rebuild)
+    with pytest.raises(ValueError, match="confirm"):
+        command(rebuild)
+    command(f"{rebuild} --discard-contents --output {tmp_path}/account")
+    assert tuples(spark.read.parquet(f"{tmp_path}/account"), "action") == 2 * [("unchanged",)]
