@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import arrays
 from footfall.llm.compact_windows import compact_windows, join_windows
-from footfall.llm.frames import SPANS, attach, text_bytes, text_or_empty
+from footfall.llm.frames import SPANS, attach, text_or_empty
 from footfall.llm.matching import Matcher, match_records, structured
 
 # Documents are ordered by id, and by the hash of their text where ids are equal or null.
@@ -80,14 +80,19 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     ordered by a hash of the text. Rows equal in id and text are one document and get one result.
     A task holds one long text whole.
     """
+    doc, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), text_or_empty()
+    measures = [F.count_distinct(doc) < F.count("*"), F.sum(F.octet_length(text))]
+    ids_repeat, size = docs.agg(*measures).first()
+    # Every record carries the digest. Where ids suffice it is zero, which compresses to nothing.
+    digest = F.xxhash64(text) if ids_repeat else F.lit(0).cast("long")
     texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        F.xxhash64(text_or_empty()).alias("digest"),
+        doc.alias("doc"),
+        digest.alias("digest"),
         F.col("text").cast("string").alias("text"),
         F.struct("*").withField("text", F.lit("")).alias("row"),
     )
     per_word = 2 * rules.bands * rules.hashes_per_band / rules.width
-    windows = int(per_word * text_bytes(docs) / _BYTES_PER_WORD)
+    windows = int(per_word * (size or 0) / _BYTES_PER_WORD)
 
     def with_items(items: DataFrame, how: str) -> DataFrame:
         # All joins take all columns of `texts`, so that one shuffle of the texts serves them.

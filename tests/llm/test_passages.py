@@ -90,6 +90,17 @@ def test_of_two_texts_with_one_id_one_keeps_the_passage(spark):
     assert sorted(removed) == [0, 60]
 
 
+def test_repeated_ids_elsewhere_do_not_change_a_cut(spark):
+    passage = prose(0, 160)
+    rows = [(1, text(passage)), (2, text(prose(1, 60), edited(passage, 80)))]
+    alone, beside_repeats = (
+        by(remove_copied_passages(documents(spark, rows + more)), "doc_id", "n_removed_words")
+        for more in ([], [(3, "one"), (3, "other")])
+    )
+    assert alone == {1: 0, 2: 160}
+    assert beside_repeats == alone | {3: 0}
+
+
 def test_the_plan_cuts_every_exact_copy_and_only_texts_that_share_much(spark, sample_dir):
     texts = by(plans.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     spans = by(plans.copied_passages(spark, sample_dir), "doc_id", "removed_spans")
