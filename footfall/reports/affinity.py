@@ -12,7 +12,7 @@ from footfall.functions.clock import MICROS, MINUTE
 from footfall.operators.ordered import with_running_sums
 from footfall.operators.ranking import top_per_group
 from footfall.operators.skew import look_up
-from footfall.session import min_piece_rows
+from footfall.session import min_piece_rows, task_count
 from footfall.workspace import pin
 
 _MASK_BITS = 63
@@ -72,7 +72,7 @@ def _pairs_by_user(visits: DataFrame) -> DataFrame:
     each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     own_block = F.pmod(F.xxhash64("location_id"), "blocks").alias("block")
     visits = visits.fillna({"blocks": 1})
-    ones = visits.select("user_id", each_block, *_PROFILE)
+    ones = _spread(visits.select("user_id", each_block, *_PROFILE), "user_id", "block")
     others = visits.select("user_id", own_block, *_renamed(_PROFILE, _OTHER_PROFILE))
     met = ones.join(others, ["user_id", "block"]).where("location_id < similar_location")
     forth, back = [*_PROFILE, *_OTHER_PROFILE], [*_OTHER_PROFILE, *_PROFILE]
@@ -93,13 +93,19 @@ def _pairs_by_mask(profiles: DataFrame, top_n: int) -> DataFrame:
     smallest = top_per_group(travelled, ["mask"], ["visitors", "location_id"], top_n + 1)
     offered = smallest.select(bit, *_renamed(_PROFILE, _OTHER_PROFILE))
     kind = ["mask", "visitors"]
-    met = look_up(travelled.select(*kind).distinct().select(bit, *kind), offered, ["bit"], "inner")
+    kinds = _spread(travelled.select(*kind), *kind).distinct()
+    met = look_up(kinds.select(bit, *kind), offered, ["bit"], "inner")
     at_highest_common_bit = met.where("shiftright(mask & other_mask, bit) = 1").drop("bit")
     pairs = at_highest_common_bit.withColumn("shared_users", _shared_travellers())
     best = pin(_most_similar(pairs, kind, top_n + 1))
     return look_up(travelled, best, kind, "inner").where("location_id != similar_location")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows that a join will multiply, over all tasks. Spark would go by their size before it."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def _renamed(columns: list[str], names: list[str]) -> list[Column]:
     return [F.col(column).alias(name) for column, name in zip(columns, names, strict=True)]
 
