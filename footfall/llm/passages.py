@@ -36,6 +36,7 @@ _COPIES = np.dtype(_PLACE)
 _PASSAGE = np.dtype([("hash", "<u8"), *_PLACE])
 _WINDOW = np.dtype([("hash", "<u8"), *_PLACE, ("to_centre", "<i4")])
 # The later document's words lie `shift` places after their counterparts in the earlier one.
+# A link without later passages only marks its window as one whose signature is shared.
 _LATER = [(f"later_{name}", kind) for name, kind in _PLACE]
 _LINK = np.dtype([*_PLACE, *_LATER, ("shift", "<i4")])
 
@@ -159,7 +160,10 @@ def _link_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     earliest, later, earlier = _chain(windows)
     places = [side[name] for side in (earlier, later) for name, _ in _PLACE]
     shifts = later["start"] + later["to_centre"] - earlier["start"] - earlier["to_centre"]
-    return structured(_LINK, *places, shifts), earliest
+    is_further = ~arrays.run_starts(earliest["hash"]) & np.isin(earliest["hash"], later["hash"])
+    further = [earliest[name][is_further] for name, _ in _PLACE]
+    marks = structured(_LINK, *further, *[0] * len(_LATER), 0)
+    return np.concatenate([structured(_LINK, *places, shifts), marks]), earliest
 
 
 def _later_copies(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,6 +186,8 @@ def _stretches(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterat
         no_tokens = [bounds[0], pa.nulls(len(own), pa.binary())]
         yield pa.record_batch([*_documents(chunk, own), *bounds, *no_tokens], names)
 
+        is_pair = links["later_count"] > 0
+        rows, links = rows[is_pair], {name: values[is_pair] for name, values in links.items()}
         keys = np.stack([rows, links["later_doc"], links["later_digest"], links["shift"]])
         order = np.lexsort(keys)
         opens = arrays.run_starts(*keys[:, order])

@@ -67,6 +67,14 @@ def test_a_copy_is_found_among_many_texts_with_the_same_signature(strained):
     assert kept == [*map(words_of, texts), *[[]] * 40]
 
 
+def test_an_exact_copy_goes_when_its_source_holds_a_teaser_first(spark):
+    passages = [prose(seed, 50) for seed in range(60)]
+    sources = [
+        text(passage[:48], prose(100 + n, 120), passage) for n, passage in enumerate(passages)
+    ]
+    assert cut(spark, [*sources, *map(text, passages)]) == [*map(words_of, sources), *[[]] * 60]
+
+
 def test_odd_rows(spark):
     passage, twice = prose(0, 60), text(prose(1, 60))
     rows = [(1, None), (2, ""), (3, " \n"), (4, twice), (4, twice), (5, "again " * 3000)]
