@@ -7,7 +7,9 @@
    to the later one.
 3. There every passage of a stretch is verified by the Jaccard similarity of the two token sets.
 4. Where many documents share a signature, the linked one need not be the one with the copy. So
-   all linked passages that still stand are matched by their whole content.
+   every passage that still stands is sought among all earlier ones of its signature (`partners`),
+   in tiles of bounded size. Windows that proved to be exact copies leave that to their originals.
+5. The partners found there are links too, and are verified with their surroundings as in 2 and 3.
 """
 
 from __future__ import annotations
@@ -26,23 +28,35 @@ from footfall.llm import arrays
 from footfall.llm.compact_windows import compact_windows, join_windows
 from footfall.llm.frames import SPANS, attach, text_or_empty
 from footfall.llm.matching import Matcher, match_records, structured
+from footfall.llm.partners import PartnerSearch
+from footfall.session import task_count
 
 # Documents are ordered by id, and by the hash of their text where ids are equal or null.
 _DOC = ["doc", "digest"]
 _LAST_ID = (1 << 63) - 1
 # The `count` passages that begin at consecutive words from `start` on.
 _PLACE = [("doc", "<i8"), ("digest", "<i8"), ("start", "<i4"), ("count", "<i4")]
-_COPIES = np.dtype(_PLACE)
-_PASSAGE = np.dtype([("hash", "<u8"), *_PLACE])
 _WINDOW = np.dtype([("hash", "<u8"), *_PLACE, ("to_centre", "<i4")])
 # The later document's words lie `shift` places after their counterparts in the earlier one.
 # A link without later passages only marks its window as one whose signature is shared.
 _LATER = [(f"later_{name}", kind) for name, kind in _PLACE]
 _LINK = np.dtype([*_PLACE, *_LATER, ("shift", "<i4")])
+# Of a window's passages, all that still stand are among the `standing` after the first `skipped`.
+_MEMBER = np.dtype([("hash", "<i8"), *_PLACE, ("skipped", "<i4"), ("standing", "<i4")])
+# As `standing`, this marks a run of copies, which is not a window and has no signature.
+_COPIED = -1
 
 _STRETCHES = "doc bigint, digest bigint, start bigint, end bigint, origin bigint, tokens binary"
+_SEATS = (
+    "tile bigint, doc bigint, digest bigint, start int, skipped int, standing int, tokens binary"
+)
+_LINKS = (
+    "doc bigint, digest bigint, start int, count int, "
+    "later_doc bigint, later_digest bigint, later_start int, later_count int, shift int"
+)
 _BYTES_PER_WORD = 6
 _VERIFIED_AT_ONCE = 1 << 14
+_SEARCHED_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -50,6 +64,7 @@ class PassageRules:
     """Passages of `words` words are copies if their sets of shingles reach `similarity`.
 
     They are compared if they agree on all `hashes_per_band` min-hashes of one of `bands` bands.
+    `tile_windows`, the windows on either side of a tile, bounds memory only.
     """
 
     words: int = 50
@@ -57,10 +72,13 @@ class PassageRules:
     similarity: float = 0.8
     bands: int = 3
     hashes_per_band: int = 2
+    tile_windows: int = 1 << 13
 
     def __post_init__(self):
         if not 1 <= self.shingle <= self.words or min(self.bands, self.hashes_per_band) < 1:
             raise ValueError("a passage needs at least one shingle, one band and one hash")
+        if self.tile_windows < 1:
+            raise ValueError("a tile needs at least one window")
 
     @property
     def width(self) -> int:
@@ -72,8 +90,9 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """Cut from `text` the passages of which a document with a smaller `doc_id` holds a copy.
 
     A cut begins and ends with shingles that both documents hold, and leaves the white space around
-    it. No passage survives word for word in two documents; near copies are found with a
-    probability that grows with the bands. Repeats within one document stay.
+    it. No passage survives word for word in two documents. A near copy is found whenever it shares
+    a signature with its source, which more bands make likelier, however many other documents share
+    it too. Repeats within one document stay.
 
     Every row is returned with all its columns, and with `n_words`, `n_removed_words` and
     `removed_spans` (code points of the original text, end excluded), which replace columns of those
@@ -94,19 +113,39 @@ def remove_copied_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     )
     per_word = 2 * rules.bands * rules.hashes_per_band / rules.width
     windows = int(per_word * (size or 0) / _BYTES_PER_WORD)
+    tasks = task_count(docs.sparkSession)
 
     def with_items(items: DataFrame, how: str) -> DataFrame:
         # All joins take all columns of `texts`, so that one shuffle of the texts serves them.
-        listed = F.collect_set(F.struct(*items.drop(*_DOC).columns)).alias("items")
-        return attach(texts, items.groupBy(*_DOC).agg(listed), _DOC, how)
+        keys = [name for name in items.columns if name in (*_DOC, "salt")]
+        listed = F.collect_set(F.struct(*items.drop(*keys).columns)).alias("items")
+        if ids_repeat or "salt" in keys:
+            return attach(texts, items.groupBy(*keys).agg(listed).drop("salt"), _DOC, how)
+        # No key can be hot, so the items are joined where they are grouped, in one shuffle.
+        keyed = items.withColumn("_key", F.struct(*_DOC)).groupBy("_key").agg(listed)
+        return texts.join(keyed, F.struct(*_DOC) == F.col("_key"), how).drop("_key")
+
+    def stretches_of(links: DataFrame) -> DataFrame:
+        return with_items(links, "inner").mapInArrow(partial(_stretches, rules), _STRETCHES)
 
     by_signature = Matcher(_WINDOW, _LINK, _link_windows)
     in_order = texts.drop("row").sortWithinPartitions(*_DOC)
     links = match_records(in_order, partial(_windows, rules), by_signature, windows)
-    stretches = with_items(links, "inner").mapInArrow(partial(_stretches, rules), _STRETCHES)
-    by_content = Matcher(_PASSAGE, _COPIES, _later_copies)
-    linked = with_items(stretches, "inner").sortWithinPartitions(F.struct(*_DOC))
-    copies = match_records(linked, partial(_verify, rules), by_content, windows)
+    in_company = Matcher(_MEMBER, _MEMBER, _shared_windows)
+    linked = with_items(stretches_of(links), "inner").sortWithinPartitions(F.struct(*_DOC))
+    checked = match_records(linked, partial(_verify, rules), in_company, windows)
+    is_copy = F.col("standing") == _COPIED
+
+    members = with_items(_unsettled(checked.where(~is_copy), rules.tile_windows), "inner")
+    seats = members.mapInArrow(partial(_seats, rules), _SEATS)
+    tiles = seats.repartition(tasks, "tile").sortWithinPartitions("tile", *_DOC, "start")
+    partners = tiles.mapInArrow(partial(_link_partners, rules), _LINKS)
+    # A whole family of copies may name one original, whose links must not gather in one row.
+    salt = F.pmod(F.xxhash64("later_doc", "later_digest"), F.lit(tasks))
+    end = (F.col("start") + F.col("count")).alias("end")
+    copies = checked.where(is_copy).select(*_DOC, "start", end, F.col("start").alias("origin"))
+    further = stretches_of(partners.withColumn("salt", salt))
+    copies = copies.unionByName(further, allowMissingColumns=True)
 
     added = {"n_words": "long", "n_removed_words": "long", "removed_spans": SPANS}
     blanks = [F.lit(None).cast(kind).alias(name) for name, kind in added.items()]
@@ -129,19 +168,25 @@ def _documents(chunk: pa.RecordBatch, rows: np.ndarray) -> list[np.ndarray]:
     return [chunk[name].to_numpy()[rows] for name in _DOC]
 
 
+def _signed_windows(
+    rules: PassageRules, tokens: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    bands = np.arange(rules.bands * rules.hashes_per_band).reshape(rules.bands, -1).tolist()
+    joined = [
+        join_windows(tokens, [compact_windows(tokens, offsets, rules.width, n) for n in seeds])
+        for seeds in bands
+    ]
+    windows, signatures = map(np.hstack, zip(*joined))
+    order = np.argsort(windows[0], stable=True)
+    return windows[:, order], signatures[order]
+
+
 def _windows(
     rules: PassageRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    bands = np.arange(rules.bands * rules.hashes_per_band).reshape(rules.bands, -1).tolist()
     for chunk in arrays.chunks(batches, "text"):
         tokens, offsets = _tokens(rules, chunk)
-        joined = [
-            join_windows(tokens, [compact_windows(tokens, offsets, rules.width, n) for n in seeds])
-            for seeds in bands
-        ]
-        windows, signatures = map(np.hstack, zip(*joined))
-        order = np.argsort(windows[0], stable=True)
-        (starts, ends, centres), signatures = windows[:, order], signatures[order]
+        (starts, ends, centres), signatures = _signed_windows(rules, tokens, offsets)
         rows = np.searchsorted(offsets, starts, "right") - 1
         place = [*_documents(chunk, rows), starts - offsets[rows], ends - starts]
         yield np.empty(0, _LINK), structured(_WINDOW, signatures, *place, centres - starts)
@@ -166,9 +211,9 @@ def _link_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([structured(_LINK, *places, shifts), marks]), earliest
 
 
-def _later_copies(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    earliest, later, _ = _chain(passages)
-    return structured(_COPIES, *(later[name] for name in _COPIES.names)), earliest
+def _shared_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    earliest, later, _ = _chain(windows)
+    return np.concatenate([earliest[np.isin(earliest["hash"], later["hash"])], later]), earliest
 
 
 def _stretches(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +227,8 @@ def _stretches(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterat
     for chunk in arrays.chunks(batches, "text"):
         tokens, offsets = _tokens(rules, chunk)
         rows, links = arrays.flat_structs(chunk["items"])
-        own, *bounds = arrays.merge_spans(rows, links["start"], links["start"] + links["count"])
+        spans = np.stack([rows, links["start"], links["start"] + links["count"]])
+        own, *bounds = arrays.merge_spans(*spans[:, links["count"] > 0])
         no_tokens = [bounds[0], pa.nulls(len(own), pa.binary())]
         yield pa.record_batch([*_documents(chunk, own), *bounds, *no_tokens], names)
 
@@ -206,31 +252,112 @@ def _stretches(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _verify(
     rules: PassageRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The passages that prove to be copies, and a hash of each linked passage that does not."""
+    """The passages that prove to be copies, and the linked windows that are no exact ones."""
     for chunk in arrays.chunks(batches, "text"):
         tokens, offsets = _tokens(rules, chunk)
         rows, stretches = arrays.flat_structs(chunk["items"])
-        is_copy = np.zeros(len(tokens), bool)
-        is_copy[_copied_starts(rules, tokens, offsets, rows, stretches)] = True
+        is_copy, is_exact, is_linked = np.zeros((3, len(tokens)), bool)
+        similar, equal = _copied_starts(rules, tokens, offsets, rows, stretches)
+        is_copy[similar] = is_exact[equal] = True
 
         owners = arrays.owners_of(np.diff(offsets))
         copies = np.flatnonzero(is_copy)
         at, starts, ends = arrays.merge_spans(owners[copies], copies, copies + 1)
-        found = structured(_COPIES, *_documents(chunk, at), starts - offsets[at], ends - starts)
+        place = [*_documents(chunk, at), starts - offsets[at], ends - starts]
+        found = structured(_MEMBER, np.zeros(len(at)), *place, 0, _COPIED)
 
         at, starts, ends = arrays.merge_spans(rows, stretches["start"], stretches["end"])
-        starts = arrays.ranges(offsets[at] + starts, ends - starts)
-        starts = starts[~is_copy[starts]]
-        hashes, at = tokens[starts + rules.width - 1], owners[starts]
-        for step in range(0, rules.width - 1, rules.shingle):
-            hashes = arrays.mix(hashes) + tokens[starts + step]
-        yield found, structured(_PASSAGE, hashes, *_documents(chunk, at), starts - offsets[at], 1)
+        is_linked[arrays.ranges(offsets[at] + starts, ends - starts)] = True
+        (starts, ends, _), signatures = _signed_windows(rules, tokens, offsets)
+        linked, exact, standing = (
+            arrays.offsets_of(flags)[[starts, ends]] for flags in (is_linked, is_exact, ~is_copy)
+        )
+        counts, at = ends - starts, owners[starts]
+        left = np.append(np.flatnonzero(~is_copy), 0)
+        firsts, lasts = left[standing[0]], left[standing[1] - 1]
+        sought = np.stack([firsts - starts, lasts + 1 - firsts]) * (standing[1] > standing[0])
+        place = [*_documents(chunk, at), starts - offsets[at], counts]
+        windows = structured(_MEMBER, signatures.view(np.int64), *place, *sought)
+        yield found, windows[(linked[1] - linked[0] == counts) & (exact[1] - exact[0] < counts)]
+
+
+def _unsettled(windows: DataFrame, tile_windows: int) -> DataFrame:
+    """The windows that seek a partner or may be one, with the `blocks` of their signature."""
+    document = F.struct(*_DOC)
+    signatures = windows.groupBy("hash").agg(
+        F.min(document).alias("first"),
+        F.max(F.when(F.col("standing") > 0, document)).alias("last"),
+        F.ceil(F.count("*") / tile_windows).alias("blocks"),
+    )
+    met = attach(windows, signatures.where(F.col("last") > F.col("first")), ["hash"])
+    return met.where(document <= F.col("last")).drop("first", "last")
+
+
+def _seats(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window with its tokens, once for every tile: a signature has one per pair of blocks."""
+    for chunk in arrays.chunks(batches, "text"):
+        tokens, offsets = _tokens(rules, chunk)
+        rows, windows = arrays.flat_structs(chunk["items"])
+        windows |= dict(zip(_DOC, _documents(chunk, rows)))
+        lots = arrays.mix((windows["doc"] ^ windows["digest"]).view(np.uint64))
+        own = arrays.mix(lots + windows["start"].view(np.uint64)).view(np.int64) % windows["blocks"]
+        for other in range(windows["blocks"].max(initial=0)):
+            at = np.flatnonzero(windows["blocks"] > other)
+            pair = np.minimum(own[at], other) << 32 | np.maximum(own[at], other)
+            sizes = windows["count"][at] + rules.width - 1
+            sent = tokens[arrays.ranges(offsets[rows[at]] + windows["start"][at], sizes)]
+            columns = {
+                "tile": windows["hash"][at] ^ arrays.mix(pair.view(np.uint64)).view(np.int64),
+                **{name: windows[name][at] for name in _DOC},
+                **{name: np.int32(windows[name][at]) for name in ("start", "skipped", "standing")},
+                "tokens": arrays.binary_column(sent.astype(np.uint32), arrays.offsets_of(sizes)),
+            }
+            yield pa.record_batch(columns)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by `tile`, in batches that split no tile."""
+    waiting, size, last = [], 0, None
+    for batch in filter(len, batches):
+        tiles = batch["tile"].to_numpy()
+        firsts = np.maximum.accumulate(np.arange(len(tiles)) * arrays.run_starts(tiles))
+        for part in arrays.split_runs(batch, -firsts // _SEARCHED_AT_ONCE):
+            if size >= _SEARCHED_AT_ONCE and part["tile"][0].as_py() != last:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+            waiting.append(part)
+            size, last = size + len(part), part["tile"][-1].as_py()
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _link_partners(
+    rules: PassageRules, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Links from standing passages to their partners. They mark no passage of the earlier side."""
+    for seats in _whole_tiles(batches):
+        tokens, offsets = arrays.flat_bytes(seats["tokens"])
+        tokens, offsets = tokens.view(np.uint32), offsets // 4
+        tiles, docs, digests, starts, skipped, standing = map(np.asarray, seats.columns[:-1])
+        groups = np.cumsum(arrays.run_starts(tiles))
+        documents = np.cumsum(arrays.run_starts(docs, digests))
+        search = PartnerSearch(tokens, offsets, groups, documents, rules.width, rules.similarity)
+        positions = np.stack(search.partners(arrays.ranges(offsets[:-1] + skipped, standing)))
+
+        later, earlier = rows = np.searchsorted(offsets, positions, "right") - 1
+        ours, theirs = positions - offsets[rows] + starts[rows]
+        shifts = ours - theirs
+        at = np.flatnonzero(arrays.run_starts(*rows, shifts, ours - np.arange(len(ours))))
+        source = [docs[earlier[at]], digests[earlier[at]], 0, 0]
+        copy = [docs[later[at]], digests[later[at]], ours[at], np.diff(at, append=len(ours))]
+        links = structured(_LINK, *source, *copy, shifts[at])
+        yield pa.record_batch({name: links[name].copy() for name in _LINK.names})
 
 
 def _copied_starts(
     rules: PassageRules, tokens: np.ndarray, offsets: np.ndarray, rows: np.ndarray, stretches: dict
-) -> np.ndarray:
-    """The positions in `tokens` of the passages that resemble their counterpart in a stretch."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where in `tokens` a passage resembles its counterpart in a stretch, and where it is equal."""
     received, bounds = arrays.flat_bytes(stretches["tokens"])
     received, bounds, origins = received.view(np.uint32), bounds // 4, stretches["origin"]
     firsts = np.maximum(origins, 0)
@@ -242,7 +369,8 @@ def _copied_starts(
     starts = arrays.ranges(arrays.offsets_of(sizes)[:-1], np.maximum(sizes - rules.width + 1, 0))
     shared = ours == theirs
     equal_so_far = arrays.offsets_of(shared)
-    is_copy = equal_so_far[starts + rules.width] - equal_so_far[starts] == rules.width
+    is_exact = equal_so_far[starts + rules.width] - equal_so_far[starts] == rules.width
+    is_copy = is_exact.copy()
 
     stretch = arrays.owners_of(sizes) << 32
     known, sought = np.sort(stretch | theirs), (stretch | ours)[~shared]
@@ -251,7 +379,7 @@ def _copied_starts(
     for part in np.array_split(doubtful, len(doubtful) // _VERIFIED_AT_ONCE + 1):
         passages = starts[part, None] + np.arange(rules.width)
         is_copy[part] = _jaccard(ours[passages], theirs[passages]) >= rules.similarity
-    return positions[starts[is_copy]]
+    return positions[starts[is_copy]], positions[starts[is_exact]]
 
 
 def _jaccard(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -264,13 +392,27 @@ def _jaccard(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (distinct(one) + distinct(other) - union) / union
 
 
+def _copies(rules: PassageRules, chunk: pa.RecordBatch) -> np.ndarray:
+    """Row, start and end of each run of copies. A stretch without tokens is known to be one."""
+    rows, stretches = arrays.flat_structs(chunk["items"])
+    is_known = np.asarray(stretches["tokens"].is_null())
+    known = np.stack([rows, stretches["start"], stretches["end"]])[:, is_known]
+    doubted = np.unique(rows[~is_known])
+    if not len(doubted):
+        return known
+    chunk = chunk.take(doubted)
+    tokens, offsets = _tokens(rules, chunk)
+    found, _ = _copied_starts(rules, tokens, offsets, *arrays.flat_structs(chunk["items"]))
+    at = np.searchsorted(offsets, found, "right") - 1
+    return np.hstack([known, [doubted[at], found - offsets[at], found - offsets[at] + 1]])
+
+
 def _cut(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, "text"):
         data, offsets = arrays.flat_bytes(chunk["text"])
         words = arrays.find_words(data, offsets)
-        rows, copies = arrays.flat_structs(chunk["items"])
-        reach = copies["start"] + copies["count"] + rules.words - 1
-        rows, firsts, ends = arrays.merge_spans(rows, copies["start"], reach)
+        rows, starts, ends = _copies(rules, chunk)
+        rows, firsts, ends = arrays.merge_spans(rows, starts, ends + rules.words - 1)
         base = words.offsets[rows]
         in_bytes = words.starts[base + firsts], words.ends[base + ends - 1]
         origins, *in_chars = arrays.code_points_before(data, np.stack([offsets[rows], *in_bytes]))

@@ -1,12 +1,14 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from footfall.llm import plans
 from footfall.llm.arrays import mix, offsets_of
 from footfall.llm.compact_windows import compact_windows
-from footfall.llm.passages import PassageRules, remove_copied_passages
+from footfall.llm.partners import PartnerSearch
+from footfall.llm.passages import PassageRules, _signed_windows, _tokens, remove_copied_passages
 from tests.llm.support import (
     by,
     documents,
@@ -25,6 +27,30 @@ def cut(spark, texts, **rules):
     return [words_of(kept) for _, kept in sorted(by(result, "doc_id", "text").items())]
 
 
+def signatures_of(content, rules):
+    tokens = _tokens(rules, pa.record_batch({"text": [content]}))
+    return set(_signed_windows(rules, *tokens)[1])
+
+
+def is_partner(passage, other):
+    ours, theirs = set(passage), set(other)
+    return {passage[0], passage[-1]} <= theirs and len(ours & theirs) / len(ours | theirs) >= 0.8
+
+
+def cut_by_brute_force(texts):
+    holders, kept = defaultdict(list), []
+    for words in map(words_of, texts):
+        passages, removed = runs_of([*map(hash, runs_of(words, 5))], 46), set()
+        for at, passage in enumerate(passages):
+            if any(is_partner(passage, other) for other in holders[passage[0]]):
+                removed.update(range(at, at + 50))
+        for passage in passages:
+            for shingle in set(passage):
+                holders[shingle].append(passage)
+        kept.append([word for at, word in enumerate(words) if at not in removed])
+    return kept
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 6, 1000])
 def test_windows_give_every_passage_one_min_hash_that_depends_on_its_tokens_alone(kinds):
     sizes, width = np.array([0, 4, 5, 300, 0, 77]), 5
@@ -75,6 +101,65 @@ def test_an_exact_copy_goes_when_its_source_holds_a_teaser_first(spark):
     assert cut(spark, [*sources, *map(text, passages)]) == [*map(words_of, sources), *[[]] * 60]
 
 
+def families():
+    """Three passages, each followed by its edited copies, and for each text its passage."""
+    texts, sources = [], []
+    for family, size in enumerate([5, 5, 30]):
+        passage = prose(family, 60)
+        texts.append(text(passage))
+        sources += [text(passage)] * (size + 1)
+        for n in range(size):
+            own = prose(100 + len(texts), 20)
+            texts.append(text(own[:10], edited(passage, 15 + n * 7 % 30), own[10:]))
+    return texts, sources
+
+
+def test_every_edited_copy_that_shares_a_signature_with_its_source_goes(spark):
+    texts, sources = families()
+    found, expected = cut(spark, texts), cut_by_brute_force(texts)
+    assert Counter(map(len, expected)) == {60: 3, 20: 40}
+    for content, source, kept, right in zip(texts, sources, found, expected, strict=True):
+        meet = signatures_of(content, PassageRules()) & signatures_of(source, PassageRules())
+        assert kept == (right if meet else words_of(content))
+
+
+def test_families_that_span_many_tiles_are_cut_as_by_brute_force(strained):
+    texts, _ = families()
+    assert cut(strained, texts, bands=6, tile_windows=4) == cut_by_brute_force(texts)
+
+
+def test_the_source_need_not_be_the_first_or_the_last_of_its_signature(spark):
+    texts = []
+    for family in range(10):
+        passage = prose(family, 60)
+        loose = [text(edited(passage, 20, 30, 40, mark=mark)) for mark in "ab"]
+        texts += [loose[0], text(passage), loose[1], text(edited(passage, 30))]
+    expected = cut_by_brute_force(texts)
+    assert [*map(len, expected)] == [60, 60, 60, 0] * 10
+    assert cut(spark, texts) == expected
+
+
+@pytest.mark.parametrize("kinds", [2, 12, 20])
+def test_the_search_finds_a_partner_exactly_where_one_exists(kinds):
+    rng, width = np.random.default_rng(kinds), 12
+    offsets = offsets_of(rng.integers(width, 2 * width, 90))
+    tokens = rng.integers(0, kinds, offsets[-1], np.uint32)
+    groups, owners = np.arange(90) // 30, np.arange(90) // 2
+    windows = {at: n for n in range(90) for at in range(offsets[n], offsets[n + 1] - width + 1)}
+    passages = runs_of(tokens.tolist(), width)
+    pairs = {
+        (at, other)
+        for at, n in windows.items()
+        for other, m in windows.items()
+        if groups[m] == groups[n] and owners[m] < owners[n]
+        if is_partner(passages[at], passages[other])
+    }
+    search = PartnerSearch(tokens, offsets, groups, owners, width, 0.8)
+    found, partners = search.partners(np.array([*windows]))
+    assert pairs and set(found) == {at for at, _ in pairs}
+    assert set(zip(found, partners)) <= pairs
+
+
 def test_odd_rows(spark):
     passage, twice = prose(0, 60), text(prose(1, 60))
     rows = [(1, None), (2, ""), (3, " \n"), (4, twice), (4, twice), (5, "again " * 3000)]
