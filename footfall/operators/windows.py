@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import gcd
+from math import ceil, gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import add_seconds, floor_time
+from footfall.session import tasks_for
 
 WINDOW_SECONDS = 10
 BOUNDS = ["window_start", "window_end"]
@@ -74,16 +75,26 @@ class Windows:
         """The longest tumbling windows of which each of these is made up."""
         return Windows(self.clock, gcd(self.seconds, self.step))
 
-    def merge_panes(self, panes: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    def merge_panes(
+        self,
+        panes: DataFrame,
+        keys: Sequence[str],
+        *measures: Column,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
         """`aggregate`, for a table that holds mergeable summaries per window of `panes` and key.
 
         Only the summaries are then copied into overlapping windows, not the rows behind them. The
         calendar bounds those of a key, so they are shuffled by key, before they are copied.
+
+        The tasks grow in number with the copies, so that each holds a bounded share. For that the
+        panes are counted, unless `like` gives cheaper rows that are about as many, or more.
         """
+        copies = (panes if like is None else like).count() * ceil(self.seconds / self.step)
         latest_start = floor_time("pane_start", self.step)
         seconds_back = F.sequence(F.lit(0), F.lit(self.seconds - 1), F.lit(self.step))
         return (
-            panes.repartition(*keys)
+            panes.repartition(tasks_for(panes.sparkSession, copies), *keys)
             .withColumnRenamed("window_start", "pane_start")
             .withColumn("back", F.explode(seconds_back))
             .withColumn("window_start", add_seconds(latest_start, -F.col("back")))

@@ -71,7 +71,7 @@ def location_statistics(checkins: DataFrame, windows: Windows = BY_ARRIVAL) -> D
     if checkins.isStreaming or windows.step == windows.seconds:
         return windows.aggregate(located, keys, *location_measures())
     panes = windows.panes().aggregate(located, keys, *dwell_partials())
-    return windows.merge_panes(panes, keys, *merged_partials()).select(
+    return windows.merge_panes(panes, keys, *merged_partials(), like=checkins).select(
         "window_start",
         "window_end",
         *keys,

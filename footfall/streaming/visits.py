@@ -85,6 +85,7 @@ def start_sliding_visitors(
             F.sum("num_visits").alias("num_visits"),
             sketch_estimate(F.hll_union_agg("users")).alias("distinct_users"),
             F.bool_or(~has("users")).alias("is_touched"),
+            like=nearby,
         )
         visitors.upsert(merged.where("is_touched"), write_id)
 

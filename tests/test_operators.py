@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.geo import EARTH_RADIUS_M
+from footfall.jobs.rollups import moving_dwell
 from footfall.operators.custom import GEOMETRIC_MEAN, Aggregate, aggregate_with
 from footfall.operators.graph import connected_components, page_rank
 from footfall.operators.grid import label_areas
@@ -21,8 +22,9 @@ from footfall.operators.ranking import top_per_group
 from footfall.operators.skew import is_broadcastable, look_up
 from footfall.operators.spans import on_same_days
 from footfall.operators.windows import Windows
+from footfall.reports.partials import dwell_partials
 from footfall.reports.windowed import location_statistics, location_visits
-from footfall.session import MAX_BROADCAST_BYTES
+from footfall.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from tests.support import (
     assert_same,
     at,
@@ -76,6 +78,17 @@ def test_windows_slide_by_any_step(spark):
         Windows("arrived_at", 10, slide_seconds=20)
 
 
+@pytest.mark.parametrize("locations", [2_000, 8_000])
+def test_a_task_merges_a_bounded_share_of_sliding_windows(spark, locations):
+    rows = frame(spark, "checkins", [checkin(f"place {n}", n) for n in range(locations)])
+    windows = Windows("arrived_at", 60, slide_seconds=10)
+    partials = windows.panes().aggregate(rows, ["location_id"], *dwell_partials())
+    with settings(spark, {MAX_TASK_ROWS: "1500"}):
+        for merged in (location_statistics(rows, windows), moving_dwell(partials, windows)):
+            assert merged.count() == 6 * locations
+            assert largest_task_share(merged) * 6 * locations < 2_000
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     rows = from_tuples(spark, skewed_rows(), "key", "place", "amount").repartition(4)
     top = top_per_group(rows, ["key"], ["place"], 2)
