@@ -17,7 +17,7 @@ from footfall.functions.checkins import (
 )
 from footfall.functions.clock import utc_hour
 from footfall.models.saving import load_model, save_model
-from footfall.operators.skew import is_broadcastable, look_up
+from footfall.operators.skew import LookUpSeries, decoded_size
 from footfall.workspace import pin
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -25,6 +25,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # What dwell is explained by, in the order of fitting, and how many visits of no effect each value
 # is credited with beforehand, so that one seen rarely stays close to the average.
 _PRIOR_VISITS = {"place": 0.5, "user_id": 3.0, "solar_hour": 20.0}
+_HABITS = [feature for feature in _PRIOR_VISITS if feature != "place"]
 
 
 def dwell_quantiles(checkins: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -44,8 +45,8 @@ class DwellModel:
     """The logarithm of dwell as a mean plus effects of the place, the user and the time of day."""
 
     mean: float
-    # Per feature, the table of its effects and whether that is small enough to broadcast.
-    effects: dict[str, tuple[DataFrame, bool]]
+    # Per feature, the table of its effects and the decoded size of that.
+    effects: dict[str, tuple[DataFrame, float]]
 
     @classmethod
     def fit(cls, checkins: DataFrame, tolerance: float = 0.005) -> DwellModel:
@@ -61,11 +62,14 @@ class DwellModel:
         )
         mean = cells.agg(F.sum("log_sum") / F.sum("visits")).first()[0]
         model = cls(sum(map(log, PLAUSIBLE_DWELL)) / 2 if mean is None else mean, {})
-        variance = error = model._squared_error(cells)
+        series = LookUpSeries(checkins.sparkSession)
+        variance = error = model._squared_error(cells.withColumn("scatter", F.lit(0.0)), series)
         while True:
-            for feature in _PRIOR_VISITS:
-                model._refit(feature, cells)
-            before, error = error, model._squared_error(cells)
+            model._refit("place", cells, series)
+            habits = model._without_places(cells, series)
+            for feature in _HABITS:
+                model._refit(feature, habits, series)
+            before, error = error, model._squared_error(habits, series)
             if before - error <= tolerance * variance:
                 return model
 
@@ -73,7 +77,7 @@ class DwellModel:
     def load(cls, spark: SparkSession, folder: str) -> DwellModel:
         """The model that `save` has written to a folder."""
         tables, constants = load_model(spark, folder)
-        effects = {feature: (table, is_broadcastable(table)) for feature, table in tables.items()}
+        effects = {feature: (table, decoded_size(table)) for feature, table in tables.items()}
         return cls(constants["mean"], effects)
 
     def save(self, folder: str) -> None:
@@ -87,27 +91,49 @@ class DwellModel:
         visits = described.select("checkin_id", "time_spent", *_PRIOR_VISITS)
         shortest, longest = (F.lit(float(limit)) for limit in PLAUSIBLE_DWELL)
         minutes = F.least(F.greatest(F.exp("log_dwell"), shortest), longest)
-        return self._with_log_dwell(visits.distinct(), like=visits).select(
+        series = LookUpSeries(checkins.sparkSession)
+        return self._with_log_dwell(visits.distinct(), series, like=visits).select(
             "checkin_id", "time_spent", minutes.alias("predicted_time_spent")
         )
 
-    def _refit(self, feature: str, cells: DataFrame) -> None:
-        _, small = self.effects.pop(feature, (None, None))
-        explained = self._with_log_dwell(cells.where(has(feature)), like=cells)
+    def _refit(self, feature: str, cells: DataFrame, series: LookUpSeries) -> None:
+        _, size = self.effects.pop(feature, (None, None))
+        explained = self._with_log_dwell(cells.where(has(feature)), series, like=cells)
         effect = F.sum(_unexplained()) / (F.sum("visits") + _PRIOR_VISITS[feature])
         effects = pin(explained.groupBy(feature).agg(effect.alias("effect")))
-        self.effects[feature] = effects, is_broadcastable(effects) if small is None else small
+        self.effects[feature] = effects, decoded_size(effects) if size is None else size
 
-    def _squared_error(self, cells: DataFrame) -> float:
-        explained = self._with_log_dwell(cells, like=cells)
-        return explained.agg(F.sum(_unexplained() ** 2 / F.col("visits"))).first()[0] or 0.0
+    def _without_places(self, cells: DataFrame, series: LookUpSeries) -> DataFrame:
+        """The cells merged over their places, whose effects are taken out of `log_sum`.
 
-    def _with_log_dwell(self, rows: DataFrame, like: DataFrame) -> DataFrame:
+        The rest of a pass needs no more. `scatter` is the squared error that the merging hides.
+        """
+        effects, size = self.effects["place"]
+        visits = F.col("visits")
+        log_sum = F.col("log_sum") - visits * F.coalesce("effect", F.lit(0.0))
+        excess = log_sum - visits * self.mean
+        return pin(
+            series.look_up(cells, effects, ["place"], size=size)
+            .groupBy(*_HABITS)
+            .agg(
+                F.sum(visits).alias("visits"),
+                F.sum(log_sum).alias("log_sum"),
+                (F.sum(excess**2 / visits) - F.sum(excess) ** 2 / F.sum(visits)).alias("scatter"),
+            )
+        )
+
+    def _squared_error(self, cells: DataFrame, series: LookUpSeries) -> float:
+        explained = self._with_log_dwell(cells, series, like=cells)
+        error = _unexplained() ** 2 / F.col("visits") + F.col("scatter")
+        return explained.agg(F.sum(error)).first()[0] or 0.0
+
+    def _with_log_dwell(self, rows: DataFrame, series: LookUpSeries, like: DataFrame) -> DataFrame:
         rows = rows.withColumn("log_dwell", F.lit(self.mean))
         added = F.col("log_dwell") + F.coalesce("effect", F.lit(0.0))
-        for feature, (effects, small) in self.effects.items():
-            rows = look_up(rows, effects, [feature], known_small=small, like=like)
-            rows = rows.withColumn("log_dwell", added).drop("effect")
+        for feature, (effects, size) in self.effects.items():
+            if feature in like.columns:
+                rows = series.look_up(rows, effects, [feature], size=size, like=like)
+                rows = rows.withColumn("log_dwell", added).drop("effect")
         return rows
 
 

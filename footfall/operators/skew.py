@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ _PIECES_PER_TASK = 4
 _SAMPLED_PER_PIECE = 64
 _SAMPLE_SEED = 7
 _BYTES_PER_VALUE = 16
+# One table takes only so much of what a series may still broadcast, to leave room for tiny ones.
+_SHARE_OF_ALLOWANCE = 0.25
 
 
 def most_pieces(spark: SparkSession) -> int:
@@ -50,15 +53,20 @@ class GroupSample:
         return spark.createDataFrame(frozen, splits.schema) if len(frozen) else None
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Whether the decoded size of a flat table, measured here, is within the session's limit."""
+def decoded_size(table: DataFrame) -> float:
+    """The bytes that a flat table takes once decoded, measured here; infinite if it is nested."""
     size = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("long")
     for field in table.schema:
         if not isinstance(field.dataType, AtomicType):
-            return False
+            return inf
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (table.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_bytes(table.sparkSession)
+    return table.agg(F.sum(size)).first()[0] or 0
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether the decoded size of a flat table, measured here, is within the session's limit."""
+    return decoded_size(table) <= max_broadcast_bytes(table.sparkSession)
 
 
 def look_up(
@@ -81,19 +89,72 @@ def look_up(
     """
     if known_small or is_broadcastable(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    hot = _hot_keys(rows if like is None else like, keys)
+    spread, copied, on = _salted(rows, table, keys, hot)
+    return spread.join(copied, on, how).drop("_salt")
+
 
-    sample = GroupSample((rows if like is None else like).select(*keys))
+class LookUpSeries:
+    """The look-ups of a job that makes many, such as one in every pass of a fit.
+
+    Every broadcast goes through the driver, so here the session's limit holds for all of them
+    together. A table that no longer fits is joined between the executors, as `look_up` would.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._allowance = max_broadcast_bytes(spark)
+        self._hot: dict[tuple, DataFrame | None] = {}
+
+    def look_up(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        size: float | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join `rows` to a table with few rows per key.
+
+        `size` spares measuring: it is the `decoded_size` of this or a larger table. The hot keys
+        of `like` are sought only once, however often it is given.
+        """
+        size = decoded_size(table) if size is None else size
+        if self.has_room_for(size):
+            self._allowance -= size
+            return rows.join(F.broadcast(table), list(keys), how)
+        source = (rows if like is None else like, tuple(keys))
+        if source not in self._hot:
+            self._hot[source] = _hot_keys(*source)
+        spread, copied, on = _salted(rows, table, keys, self._hot[source])
+        # Without a hint Spark would broadcast a table that is small on disk after all.
+        return spread.join(copied.hint("shuffle_hash"), on, how).drop("_salt")
+
+    def has_room_for(self, size: float) -> bool:
+        """Whether a table of this decoded size would be broadcast now."""
+        return size <= _SHARE_OF_ALLOWANCE * self._allowance
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that need several tasks, and how many; None if there are none."""
+    sample = GroupSample(rows.select(*keys))
     salts = F.ceil(F.count("*") / sample.per_piece).alias("_salts")
-    key_hash = F.xxhash64(*keys)
-    hot = sample.freeze(sample.rows.groupBy(key_hash.alias("_hot")).agg(salts).where("_salts > 1"))
+    by_hash = sample.rows.groupBy(F.xxhash64(*keys).alias("_hot"))
+    return sample.freeze(by_hash.agg(salts).where("_salts > 1"))
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a join that spreads the `hot` keys, and the columns to join them on."""
     if hot is None:
-        return rows.join(table, list(keys), how)
+        return rows, table, list(keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     copies = F.coalesce("_salts", F.lit(1))
     spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), copies))
     copied = salted(table, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread, copied, [*keys, "_salt"]

@@ -19,7 +19,7 @@ from footfall.operators.nearest import nearest_sites
 from footfall.operators.ordered import with_previous, with_running_sums
 from footfall.operators.quantiles import exact_percentiles
 from footfall.operators.ranking import top_per_group
-from footfall.operators.skew import is_broadcastable, look_up
+from footfall.operators.skew import LookUpSeries, is_broadcastable, look_up
 from footfall.operators.spans import on_same_days
 from footfall.operators.windows import Windows
 from footfall.reports.partials import dwell_partials
@@ -158,6 +158,14 @@ def test_broadcasting_goes_by_decoded_size(spark):
         assert not is_broadcastable(short.select(F.array("text")))
 
 
+def test_a_series_of_lookups_stops_broadcasting_all_but_tiny_tables(spark):
+    rows, table, tiny = (spark.range(size).toDF("key") for size in (1000, 100, 2))
+    with settings(spark, {MAX_BROADCAST_BYTES: "8000"}):
+        series = LookUpSeries(spark)
+    joins = [series.look_up(rows, each, ["key"]) for each in (table, table, table, tiny)]
+    assert ["Broadcast" in physical_plan(join) for join in joins] == [True, True, False, True]
+
+
 @pytest.mark.parametrize(
     "days, is_exact",
     [([], True), ([-1, 3, 4, 900], True), (range(0, 500, 5), False), (range(0, 24_000, 2), False)],
