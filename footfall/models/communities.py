@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.checkins import is_identified
 from footfall.operators.ranking import first_per_group
-from footfall.operators.skew import is_broadcastable, look_up
+from footfall.operators.skew import LookUpSeries, decoded_size
 from footfall.session import run_together
 from footfall.workspace import pin
 
@@ -38,25 +38,31 @@ class VisitGraph:
         pairs = checkins.where(is_identified()).groupBy("user_id", "location_id")
         self.ties = pin(pairs.agg(F.count("*").alias("visits"), tie.alias("tie")))
 
-        def members(side: str) -> tuple[DataFrame, bool]:
+        def members(side: str) -> tuple[DataFrame, float]:
             sums = F.count("*").alias(f"{side}_degree"), F.sum("tie").alias(f"{side}_strength")
             table = pin(self.ties.groupBy(f"{side}_id").agg(*sums))
-            return table, is_broadcastable(table)
+            return table, decoded_size(table)
 
-        (users, few_users), (locations, few_locations) = run_together(
+        (users, user_bytes), (locations, location_bytes) = run_together(
             checkins.sparkSession, lambda: members("user"), lambda: members("location")
         )
         # No table that a pass makes of one side is larger than the one measured here, and there
         # are no more communities than either side has members.
-        self._is_small = {"user": few_users, "location": few_locations}
-        self._few_communities = few_users or few_locations
+        self._bytes = {"user": user_bytes, "location": location_bytes}
+        self._series = LookUpSeries(checkins.sparkSession)
         self._users, self._strength = users.agg(F.count("*"), F.sum("user_strength")).first()
         self.ties = pin(self.attach(self.attach(self.ties, "user", users), "location", locations))
 
     def attach(self, ties: DataFrame, side: str, members: DataFrame) -> DataFrame:
         """Give ties the one or two numbers that `members` holds for their user or location."""
-        small = self._is_small[side]
-        return look_up(ties, members, [f"{side}_id"], known_small=small, like=self.ties)
+        size = self._bytes[side]
+        return self._series.look_up(ties, members, [f"{side}_id"], size=size, like=self.ties)
+
+    def named(self, members: DataFrame, locations: DataFrame) -> DataFrame:
+        """Give members their `community_id`: the location that their community grew from."""
+        by_hash = locations.groupBy(F.xxhash64("location_id").alias("community"))
+        names = by_hash.agg(F.min("location_id").alias("community_id"))
+        return self._series.look_up(members, names, ["community"], size=self._bytes["location"])
 
     def labelled_ties(self, users: DataFrame, locations: DataFrame) -> DataFrame:
         """The ties with the `user_community` and `location_community` of their two ends."""
@@ -161,7 +167,9 @@ class VisitGraph:
 
     def _describe(self, rows: DataFrame, key: str, communities: DataFrame) -> DataFrame:
         """Give rows the one or two numbers that `communities` holds for the one named in `key`."""
-        return look_up(rows, communities, [key], known_small=self._few_communities)
+        at_most = min(self._bytes.values())
+        size = at_most if self._series.has_room_for(at_most) else None
+        return self._series.look_up(rows, communities, [key], size=size)
 
 
 def _modularity(members: DataFrame) -> float:
@@ -196,8 +204,6 @@ def find_communities(checkins: DataFrame, tolerance: float = TOLERANCE) -> DataF
             F.sum(F.when(F.col("is_inside"), F.col("visits")).otherwise(0)).alias("visits_inside"),
         )
     )
-    by_hash = locations.groupBy(F.xxhash64("location_id").alias("community"))
-    names = by_hash.agg(F.min("location_id").alias("community_id"))
-    return look_up(pin(members), names, ["community"]).select(
+    return graph.named(pin(members), locations).select(
         "member_type", "member_id", "community_id", "visits", "visits_inside"
     )

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.models.communities import find_communities
 from footfall.models.dwell import DwellModel
 from footfall.session import MAX_BROADCAST_BYTES
 from tests.support import assert_same, checkin, frame, settings, tuples
@@ -35,3 +36,7 @@ def assert_same_within_limit(spark, monkeypatch, job):
 
 def test_the_passes_of_the_dwell_fit_share_one_broadcast_limit(spark, monkeypatch, checkins):
     assert_same_within_limit(spark, monkeypatch, lambda: DwellModel.fit(checkins).predict(checkins))
+
+
+def test_the_passes_over_communities_share_one_broadcast_limit(spark, monkeypatch, checkins):
+    assert_same_within_limit(spark, monkeypatch, lambda: find_communities(checkins))
