@@ -11,14 +11,15 @@ from footfall.functions.checkins import has_plausible_dwell, is_identified
 from footfall.functions.clock import MICROS, MINUTE
 from footfall.operators.ordered import with_running_sums
 from footfall.operators.ranking import top_per_group
-from footfall.operators.skew import look_up
-from footfall.session import min_piece_rows, task_count
+from footfall.operators.skew import LookUpSeries, look_up
+from footfall.session import min_piece_rows, task_count, tasks_for
 from footfall.workspace import pin
 
 _MASK_BITS = 63
-_PROFILE = ["location_id", "visitors", "mask"]
-_OTHER_PROFILE = ["similar_location", "other_visitors", "other_mask"]
-_PAIR = ["location_id", "visitors", "similar_location", "other_visitors"]
+_PROFILE = ["number", "visitors", "mask"]
+_OTHER_PROFILE = ["other_number", "other_visitors", "other_mask"]
+_PAIR = ["number", "visitors", "other_number", "other_visitors"]
+_SCORES = ["shared_users", "similarity"]
 
 
 def most_similar_locations(checkins: DataFrame, top_n: int = 5) -> DataFrame:
@@ -40,23 +41,32 @@ def most_similar_locations(checkins: DataFrame, top_n: int = 5) -> DataFrame:
     place = F.array_position(F.lit(travellers).cast("array<bigint>"), F.col("user_id"))
     visits = visits.withColumn("place", place.cast("int"))
     mask = F.bit_or(F.expr("IF(place > 0, shiftleft(1L, place - 1), 0L)")).alias("mask")
-    profiles = pin(visits.groupBy("location_id").agg(F.count("*").alias("visitors"), mask))
+    counted = visits.groupBy("location_id").agg(F.count("*").alias("visitors"), mask)
+    # Pairs are made of numbers, which sort like the ids and are shorter.
+    in_order = counted.orderBy("location_id")
+    profiles = pin(in_order.withColumn("number", F.monotonically_increasing_id()))
 
+    series = LookUpSeries(checkins.sparkSession)
     ordinary = visits.where("place = 0")
-    profiled = look_up(ordinary, profiles, ["location_id"], "inner")
-    pairs = _pairs_by_user(look_up(profiled, busy, ["user_id"], like=ordinary))
-    best = _most_similar(pairs, ["location_id"], top_n)
+    profiled = series.look_up(ordinary, profiles, ["location_id"]).select("user_id", *_PROFILE)
+    best = _best_by_user(pin(series.look_up(profiled, busy, ["user_id"], like=ordinary)), top_n)
     if travellers:
-        both = best.unionByName(_pairs_by_mask(profiles, top_n), allowMissingColumns=True)
-        once = both.repartition("location_id").groupBy(*_PAIR)
+        by_mask = _pairs_by_mask(profiles.select(*_PROFILE), top_n)
+        both = best.unionByName(by_mask, allowMissingColumns=True)
+        once = both.repartition("number").groupBy(*_PAIR)
         pairs = once.agg(F.max("shared_users").alias("shared_users"))
-        best = _most_similar(pairs, ["location_id"], top_n)
-    return best.select("location_id", "top_rank", "similar_location", "shared_users", "similarity")
+        best = _most_similar(pairs, ["number"], top_n)
+
+    named = best = pin(best.select("number", "top_rank", "other_number", *_SCORES))
+    for number, name in [("other_number", "similar_location"), ("number", "location_id")]:
+        names = profiles.select(*_renamed(["number", "location_id"], [number, name]))
+        named = series.look_up(named, names, [number], like=best)
+    return named.select("location_id", "top_rank", "similar_location", *_SCORES)
 
 
 def _most_similar(pairs: DataFrame, keys: list[str], top_n: int) -> DataFrame:
     similarity = F.expr("shared_users / (visitors + other_visitors - shared_users)")
-    order = [F.desc("similarity"), F.desc("shared_users"), "similar_location"]
+    order = [F.desc("similarity"), F.desc("shared_users"), "other_number"]
     return top_per_group(pairs.withColumn("similarity", similarity), keys, order, top_n)
 
 
@@ -64,21 +74,45 @@ def _shared_travellers() -> Column:
     return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
 
 
-def _pairs_by_user(visits: DataFrame) -> DataFrame:
-    """The profiles that a user of `visits` connects, both ways round, with all `shared_users`.
+def _best_by_user(visits: DataFrame, top_n: int) -> DataFrame:
+    """Each location's most similar others among those that a user of `visits` connects it to.
+
+    A location is sent the lists of where its visitors have been, and its pairs are counted and
+    ranked in that one task, without being shuffled. Only a location with too many visitors for
+    one task has its pairs spread over all.
+    """
+    spark = visits.sparkSession
+    pair_count = visits.groupBy("user_id").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+    met = _with_lists(visits)
+    is_crowded = F.col("visitors") > min_piece_rows(spark)
+    quiet = met.where(~is_crowded).repartition(tasks_for(spark, int(pair_count)), "number")
+    of_quiet, of_crowded = (
+        _most_similar(_pairs_in_lists(part), ["number"], top_n)
+        for part in (quiet, met.where(is_crowded))
+    )
+    return of_quiet.union(of_crowded)
+
+
+def _with_lists(visits: DataFrame) -> DataFrame:
+    """The profile of every visit, with those of all its user's locations as one array per column.
 
     A user's locations are dealt into `blocks`, each of which meets them all in a task of its own.
     """
     each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    own_block = F.pmod(F.xxhash64("location_id"), "blocks").alias("block")
-    visits = visits.fillna({"blocks": 1})
-    ones = _spread(visits.select("user_id", each_block, *_PROFILE), "user_id", "block")
-    others = visits.select("user_id", own_block, *_renamed(_PROFILE, _OTHER_PROFILE))
-    met = ones.join(others, ["user_id", "block"]).where("location_id < similar_location")
-    forth, back = [*_PROFILE, *_OTHER_PROFILE], [*_OTHER_PROFILE, *_PROFILE]
-    both_ways = F.inline(F.array(F.struct(*forth), F.struct(*_renamed(back, forth))))
-    shared = (F.col("count") + _shared_travellers()).alias("shared_users")
-    return met.groupBy(*forth).count().select(*forth, shared).select(both_ways, "shared_users")
+    own_block = F.pmod(F.xxhash64("number"), "blocks").alias("block")
+    visits, keys = visits.fillna({"blocks": 1}), ["user_id", "block"]
+    ones = _spread(visits.select("user_id", each_block, *_PROFILE), *keys)
+    others = _spread(visits.select("user_id", own_block, *_PROFILE), *keys)
+    lists = others.groupBy(*keys).agg(F.collect_list(F.struct(*_PROFILE)).alias("others"))
+    arrays = _renamed([f"others.{name}" for name in _PROFILE], _OTHER_PROFILE)
+    return ones.join(lists.hint("merge"), keys).select(*_PROFILE, *arrays)
+
+
+def _pairs_in_lists(met: DataFrame) -> DataFrame:
+    """The pairs of profiles in rows of `_with_lists`, each once, with all `shared_users`."""
+    pairs = met.select(*_PROFILE, F.inline(F.arrays_zip(*_OTHER_PROFILE)))
+    counted = pairs.where("number != other_number").groupBy(*_PROFILE, *_OTHER_PROFILE).count()
+    return counted.select(*_PAIR, (F.col("count") + _shared_travellers()).alias("shared_users"))
 
 
 def _pairs_by_mask(profiles: DataFrame, top_n: int) -> DataFrame:
@@ -90,7 +124,7 @@ def _pairs_by_mask(profiles: DataFrame, top_n: int) -> DataFrame:
     every_bit = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
     bit = F.explode(F.filter(every_bit, lambda n: F.getbit("mask", n) == 1)).alias("bit")
     travelled = profiles.where("mask != 0")
-    smallest = top_per_group(travelled, ["mask"], ["visitors", "location_id"], top_n + 1)
+    smallest = top_per_group(travelled, ["mask"], ["visitors", "number"], top_n + 1)
     offered = smallest.select(bit, *_renamed(_PROFILE, _OTHER_PROFILE))
     kind = ["mask", "visitors"]
     kinds = _spread(travelled.select(*kind), *kind).distinct()
@@ -98,7 +132,7 @@ def _pairs_by_mask(profiles: DataFrame, top_n: int) -> DataFrame:
     at_highest_common_bit = met.where("shiftright(mask & other_mask, bit) = 1").drop("bit")
     pairs = at_highest_common_bit.withColumn("shared_users", _shared_travellers())
     best = pin(_most_similar(pairs, kind, top_n + 1))
-    return look_up(travelled, best, kind, "inner").where("location_id != similar_location")
+    return look_up(travelled, best, kind, "inner").where("number != other_number")
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:

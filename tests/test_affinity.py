@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +51,23 @@ def test_an_account_that_goes_everywhere_does_not_pair_all_locations(spark):
     ]
 
 
+def shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {file for folder in blocks.localDirsString() for file in Path(folder).glob("*/*.data")}
+
+
+def test_pairs_of_locations_cost_a_few_shuffled_bytes_however_long_their_ids(spark):
+    draw, users, reach = random.Random(5), 40, 100
+    places = [draw.randbytes(64).hex() for _ in range(1000)]
+    visits = [(user, place) for user in range(users) for place in draw.sample(places, reach)]
+    rows = frame(spark, "checkins", [checkin(place, user_id=user) for user, place in visits])
+    earlier = shuffle_files(spark)
+    similar = tuples(most_similar_locations(rows))
+    shuffled = sum(file.stat().st_size for file in shuffle_files(spark) - earlier)
+    assert shuffled < 12 * users * reach**2
+    assert_same(similar, similar_by_brute_force(visits, 5))
+
+
 def test_encounters_are_overlaps_with_other_users_at_the_same_location(strained):
     rows = [
         checkin("pier", 0, checkin_id=100),
