Sweep the visits of user_encounters once instead of twice

Symptom: user_encounters read 16.2 million rows and shuffled 460 MB for 2.2 million check-ins (76 MB).
Evidence: Running sums were taken per location and again per location and user. Each pass counted, sampled, scanned and shuffled the same visits: seven scans of them, and shuffles of 151 and 147 MB.
Fix: with_running_sums can now leave a user's own rows out, which takes both sums after one sample and one shuffle. Busy locations are still cut into pieces, and the visits are counted while they are written.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1046 -> 953 s, shuffle 4.66 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.53 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 4065 -> 3512 s, shuffle 29.07 -> 21.92 GB, spill 0.00 -> 0.01 GB, read 31.48 -> 15.19 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 671 -> 940 MB; with hot keys, at 1 GB of input CPU 1080 -> 1000 s, shuffle 4.54 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.39 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -10,7 +10,7 @@ The input is read more than once: pin it if it is costly. `order` is ascending,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.operators.columns import computed_once
-from footfall.operators.skew import GroupSample, most_pieces
+from footfall.operators.skew import GroupSample, most_pieces, rows_per_piece
 
 _PIECE = ["_group", "_piece"]
+_SUM_ENDS = {"running": Window.currentRow, "total": Window.unboundedFollowing}
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -62,32 +63,33 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    excluding: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `running_<name>` and `total_<name>` for each amount, which must not be null.
 
     They are its sums up to and including the row, and over the whole group. The running sum of
     the constant 1 is the row's position.
+
+    With `excluding`, a row's sums leave out the rows that equal it in those columns, such as all
+    of its own user's. `row_count` spares counting the rows.
     """
-    cuts = _choose_cuts(rows.select(*keys, *order), keys, order)
+    row_count = rows.count() if row_count is None else row_count
+    cuts = _choose_cuts(rows.select(*keys, *order), keys, order, row_count)
+    if excluding:
+        return _with_sums_of_others(rows, cuts, keys, order, amounts, excluding, row_count)
     if cuts is None:
         return rows.withColumns(_sums(amounts, Window.partitionBy(*keys).orderBy(*order)))
 
     pieces = _in_pieces(rows, cuts, keys, F.struct(*order)).drop("_cuts")
     in_piece = _sums(amounts, Window.partitionBy(*keys, "_piece").orderBy(*order))
     # One row for each piece of a cut group, so at most two for each cut.
-    subtotals = (
-        pieces.where(F.col("_group").isNotNull())
-        .groupBy(*_PIECE)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    )
-    of_group = Window.partitionBy("_group")
-    in_other_pieces = [
-        (F.sum(name).over(window) - F.col(name)).alias(f"_{kind}_{name}")
-        for name in amounts
-        for kind, window in [("running", of_group.orderBy("_piece")), ("total", of_group)]
-    ]
-    carried = F.broadcast(subtotals.select(*_PIECE, *in_other_pieces))
+    subtotals = _subtotals(pieces.where(F.col("_group").isNotNull()), ["_group"], amounts)
+    carried = F.broadcast(_in_other_pieces(subtotals, ["_group"], amounts))
     sums = [(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in in_piece]
     return pieces.withColumns(in_piece).join(carried, _PIECE, "left").select(*rows.columns, *sums)
 
@@ -116,19 +118,85 @@ def with_pieces(
 
 
 def _sums(amounts: Mapping[str, Column], ordered: WindowSpec) -> dict[str, Column]:
-    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
     return {
         f"{kind}_{name}": F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, end))
         for name, amount in amounts.items()
-        for kind, end in ends.items()
+        for kind, end in _SUM_ENDS.items()
     }
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _subtotals(pieces: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    return pieces.groupBy(*keys, "_piece").agg(*sums)
+
+
+def _in_other_pieces(subtotals: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """For each piece, `_running_<name>` of the earlier pieces and `_total_<name>` of all others."""
+    of_group = Window.partitionBy(*keys)
+    sums = [
+        (F.sum(name).over(window) - F.col(name)).alias(f"_{kind}_{name}")
+        for name in names
+        for kind, window in [("running", of_group.orderBy("_piece")), ("total", of_group)]
+    ]
+    return subtotals.select(*keys, "_piece", *sums)
+
+
+def _with_sums_of_others(
+    rows: DataFrame,
+    cuts: DataFrame | None,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    owner: Sequence[str],
+    row_count: int,
+) -> DataFrame:
+    """The sums over a row's group less those over its `owner`'s rows there, after one shuffle.
+
+    What the owners have in other pieces is too much to broadcast. It is shuffled along with the
+    rows, as balances that open each piece: one for the group, and one for every owner in the piece.
+    """
+    terms = {f"_{kind}_{name}": amount for name, amount in amounts.items() for kind in _SUM_ENDS}
+    ends = {f"{kind}_{name}": end for name in amounts for kind, end in _SUM_ENDS.items()}
+    if cuts is None:
+        entries = rows.withColumns({**terms, "_piece": F.lit(0), "_balance": F.lit("")})
+    else:
+        pieces = _in_pieces(rows, cuts, keys, F.struct(*order))
+        of_owners = _subtotals(pieces.where(F.col("_group").isNotNull()), [*keys, *owner], amounts)
+        of_groups = _subtotals(of_owners, keys, {name: F.col(name) for name in amounts})
+        entries = pieces.withColumns({**terms, "_balance": F.lit("")})
+        for whose, subtotals, by in [("group", of_groups, []), ("owner", of_owners, owner)]:
+            balances = _in_other_pieces(subtotals, [*keys, *by], amounts)
+            balances = balances.withColumn("_balance", F.lit(whose))
+            entries = entries.unionByName(balances, allowMissingColumns=True)
+
+    def sums(*partition: Column | str) -> dict[str, Column]:
+        ordered = Window.partitionBy(*partition).orderBy(F.desc("_balance"), *order)
+        return {
+            name: F.sum(f"_{name}").over(ordered.rowsBetween(Window.unboundedPreceding, end))
+            for name, end in ends.items()
+        }
+
+    # A task sorts its rows twice, so it gets a piece's worth of them and not the usual share.
+    tasks = row_count // rows_per_piece(rows.sparkSession, row_count) + 1
+    of_owner = sums(*owner, *keys, "_piece", F.col("_balance") == "group")
+    of_group = sums(*keys, "_piece")
+    return (
+        entries.repartition(tasks, *keys, "_piece")
+        .withColumns(of_owner)
+        .where("_balance != 'owner'")
+        .withColumns({name: of_group[name] - F.col(name) for name in ends})
+        .where("_balance != 'group'")
+        .select(*rows.columns, *ends)
+    )
+
+
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> DataFrame | None:
     """The rows after which large groups are cut; None if no group is large."""
     if not keys:
         raise ValueError("there must be a key; a stored constant column makes one group of all")
-    sample = GroupSample(rows)
+    sample = GroupSample(rows, row_count)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     marked = sample.rows.withColumn("_ends_piece", position % sample.per_piece == 0)
     return sample.freeze(marked.where("_ends_piece").drop("_ends_piece"))

@@ -24,18 +24,22 @@ def most_pieces(spark: SparkSession) -> int:
     return 2 * _PIECES_PER_TASK * task_count(spark) - 1
 
 
+def rows_per_piece(spark: SparkSession, row_count: int) -> int:
+    """The size of the pieces that groups are split into, given the rows of all groups together."""
+    return max(row_count // (_PIECES_PER_TASK * task_count(spark)), min_piece_rows(spark))
+
+
 class GroupSample:
     """A sample that shows which groups to split, and into how many pieces.
 
     A piece is a quarter of a task's fair share of the rows, and `per_piece` sampled rows stand
     for one. The size of the sample therefore follows the number of tasks, not the data. It only
-    decides where rows are processed, never what comes out.
+    decides where rows are processed, never what comes out. `row_count` spares counting the rows.
     """
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        total = rows.count()
-        piece_rows = max(total // (_PIECES_PER_TASK * task_count(spark)), min_piece_rows(spark))
+    def __init__(self, rows: DataFrame, row_count: int | None = None):
+        total = rows.count() if row_count is None else row_count
+        piece_rows = rows_per_piece(rows.sparkSession, total)
         self.fits_one_piece = total <= piece_rows
         self.per_piece = min(_SAMPLED_PER_PIECE, piece_rows)
         self.rows = rows.sample(self.per_piece / piece_rows, _SAMPLE_SEED)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.functions.checkins import has_plausible_dwell, is_identified
@@ -150,19 +150,18 @@ def encounters_per_user(checkins: DataFrame) -> DataFrame:
     A visit is a distinct check-in at a known location, and lasts for its plausible dwell, the end
     excluded. An encounter is a pair of overlapping visits there by different users. No pair is ever
     formed, so crowds cost no more than their visits: what a visit overlaps is read off running sums
-    over its location, less what it overlaps among its user's own visits.
+    over the other users' visits to its location.
     """
     timed = checkins.where(is_identified("check_in_time") & has_plausible_dwell())
     start = F.unix_micros("check_in_time")
     end = start + F.col("time_spent").cast("long") * (MINUTE * MICROS)
     identity = ["checkin_id", "user_id", "location_id"]
-    visits = pin(timed.select(*identity, start.alias("start"), end.alias("end")).distinct())
+    once = timed.select(*identity, start.alias("start"), end.alias("end")).distinct()
+    written = Observation()
+    visits = pin(once.observe(written, F.count("*").alias("visits")))
     events = visits.selectExpr(*identity, "stack(2, start, 1, end, -1) AS (instant, change)")
-
-    with_anybody = _overlaps(events, ["location_id"], sign=1)
-    with_oneself = _overlaps(events, ["location_id", "user_id"], sign=-1)
     return (
-        with_anybody.union(with_oneself)
+        _overlaps(events, event_count=2 * written.get["visits"])
         .groupBy("user_id", "checkin_id")
         .agg(F.sum("overlaps").alias("overlaps"), F.sum("micros").alias("micros"))
         .groupBy("user_id")
@@ -175,22 +174,25 @@ def encounters_per_user(checkins: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(events: DataFrame, keys: list[str], sign: int) -> DataFrame:
-    """Two rows per visit, which add up to `sign` times its `overlaps` and their length in `micros`.
+def _overlaps(events: DataFrame, event_count: int) -> DataFrame:
+    """Two rows per visit, which add up to its `overlaps` and their length in `micros`.
 
-    A visit overlaps those of its group that start before it ends, less those that have ended when
-    it starts; itself included. The length is how much the time spent by all grows in between.
+    A visit overlaps those of other users at its location that start before it ends, less those that
+    have ended when it starts. The length is how much the time spent by them grows in between.
     """
     # Sums of instants outgrow 64 bits, and doubles would lose their differences.
     instant, change = F.col("instant").cast("decimal(19, 0)"), F.col("change")
     amounts = {"starts": (change > 0).cast("long"), "present": change, "since": instant * change}
-    swept = with_running_sums(events, keys, ["instant", "change", "checkin_id"], amounts)
+    order = ["instant", "change", "checkin_id"]
+    swept = with_running_sums(
+        events, ["location_id"], order, amounts, excluding=["user_id"], row_count=event_count
+    )
     starts, present = F.col("running_starts"), F.col("running_present")
     overlaps = F.when(change < 0, starts).otherwise(present - starts)
     spent = instant * present - F.col("running_since")
     return swept.select(
         "user_id",
         "checkin_id",
-        (sign * overlaps).alias("overlaps"),
-        F.when(change == sign, -spent).otherwise(spent).alias("micros"),
+        overlaps.alias("overlaps"),
+        F.when(change > 0, -spent).otherwise(spent).alias("micros"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -162,6 +162,28 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def file_scans(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many scans of Parquet files run while `action` does."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def latest_query() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    earlier = latest_query()
+    action()
+    # A scan whose result is reused shows in several plans, but always with the same counters.
+    return len(
+        {
+            node.metrics().head().accumulatorId()
+            for query in range(earlier + 1, latest_query() + 1)
+            for node in as_list(store.planGraph(query).allNodes())
+            if node.name().startswith("Scan parquet")
+        }
+    )
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]

@@ -8,7 +8,7 @@ import pytest
 
 from footfall.reports.affinity import encounters_per_user, most_similar_locations
 from footfall.session import MIN_PIECE_ROWS
-from tests.support import assert_same, checkin, frame, settings, tuples
+from tests.support import assert_same, checkin, file_scans, frame, settings, tuples
 
 
 def similar_by_brute_force(visits, top_n):
@@ -84,6 +84,32 @@ def test_encounters_are_overlaps_with_other_users_at_the_same_location(strained)
     assert_same(encounters_per_user(frame(strained, "checkins", rows)), expected)
 
 
+def test_encounters_in_a_cut_location_are_exact_after_three_passes_over_the_visits(strained):
+    draw = random.Random(8)
+    visits = [(draw.randrange(4), draw.randrange(90), draw.randint(1, 40)) for _ in range(200)]
+    rows = [
+        checkin("pier", 60 * start, checkin_id=number, user_id=user, time_spent=length)
+        for number, (user, start, length) in enumerate(visits)
+    ]
+    needed = ["user_id", "location_id", "check_in_time", "time_spent"]
+    unusable = [checkin("pier") | {name: None} for name in needed]
+    checkins, found = frame(strained, "checkins", 2 * rows + unusable), []
+    scans = file_scans(strained, lambda: found.extend(tuples(encounters_per_user(checkins))))
+
+    expected = defaultdict(list)
+    for user, start, length in visits:
+        shared = [min(start + length, s + n) - max(start, s) for u, s, n in visits if u != user]
+        met = [minutes for minutes in shared if minutes > 0]
+        expected[user].append((1, not met, len(met), float(sum(met))))
+    assert_same(found, [(user, *map(sum, zip(*own))) for user, own in expected.items()])
+    assert scans == 3
+
+
+def test_without_a_usable_visit_there_are_no_encounters(spark):
+    for rows in ([], [checkin(None)]):
+        assert tuples(encounters_per_user(frame(spark, "checkins", rows))) == []
+
+
 def test_a_crowd_is_counted_without_pairing_it_or_overflowing(spark):
     size = 50_000
     crowd = frame(spark, "checkins", [checkin("arena", user_id=n) for n in range(size)])

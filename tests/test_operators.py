@@ -111,6 +111,20 @@ def test_running_sums_equal_a_sequential_pass(request, session):
     assert_same(with_running_sums(rows, ["key"], ["place"], amounts), expected)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_running_sums_can_leave_out_the_rows_of_the_same_owner(request, session):
+    rows = from_tuples(request.getfixturevalue(session), skewed_rows(), "key", "place", "amount")
+    rows = rows.withColumn("owner", F.nullif(F.pmod("amount", F.lit(3)), F.lit(0)))
+    expected = []
+    for key, members in grouped(skewed_rows()).items():
+        for n, (place, own) in enumerate(members):
+            others = [0 if amount % 3 == own % 3 else amount for _, amount in members]
+            expected.append((key, place, own, own % 3 or None, sum(others[:n]), sum(others)))
+    summed = with_running_sums(rows, ["key"], ["place"], {"sum": F.col("amount")}, ["owner"])
+    assert_same(summed, expected)
+    assert physical_plan(summed).partition("Exchange")[0].count("Window [") == 2
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 @pytest.mark.parametrize("copies", [2, 2000])
 def test_previous_rows_are_found_across_pieces_and_copies(request, session, copies):
@@ -132,6 +146,8 @@ def test_a_hot_key_is_spread_over_tasks(strained):
         assert largest_task_share(rows.repartition("key")) > 0.75
         assert largest_task_share(with_previous(rows, ["key"], ["id"])) < 0.3
         assert largest_task_share(with_running_sums(rows, ["key"], ["id"], {"n": F.lit(1)})) < 0.3
+        of_others = with_running_sums(rows, ["key"], ["id"], {"n": F.lit(1)}, excluding=["id"])
+        assert largest_task_share(of_others) < 0.3
         assert largest_task_share(look_up(rows, table, ["key"])) < 0.3
 
 
