Shuffle fewer copies of each user's locations in similar_locations

Symptom: similar_locations wrote 218 MB of shuffle and read 225 MB for 76 MB of check-ins.
Evidence: One exchange made 151 MB of that. It sent a user's whole list of locations to every location on the list, 748,281 lists in all.
Fix: Locations that share their visitor with the least hash are counted in the same task, as a bundle of bounded size. A bundle gets each list once, sorted so that it compresses. Tasks are planned half as full because bundles are less even. Every pair is still counted.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1172 -> 1186 s, shuffle 3.80 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 4595 -> 4488 s, shuffle 24.87 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 7.00 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1036 -> 1075 s, shuffle 3.01 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.01 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 285 MB.

@@ -41,14 +41,16 @@ def most_similar_locations(checkins: DataFrame, top_n: int = 5) -> DataFrame:
     place = F.array_position(F.lit(travellers).cast("array<bigint>"), F.col("user_id"))
     visits = visits.withColumn("place", place.cast("int"))
     mask = F.bit_or(F.expr("IF(place > 0, shiftleft(1L, place - 1), 0L)")).alias("mask")
-    counted = visits.groupBy("location_id").agg(F.count("*").alias("visitors"), mask)
+    drawn = F.expr("min_by(user_id, hash(user_id)) FILTER (WHERE place = 0)").alias("user_id")
+    counted = visits.groupBy("location_id").agg(F.count("*").alias("visitors"), mask, drawn)
+    series = LookUpSeries(checkins.sparkSession)
+    ordinary = visits.where("place = 0")
+    bundled = _in_bundles(series.look_up(counted, busy, ["user_id"], like=ordinary), block_size)
     # Pairs are made of numbers, which sort like the ids and are shorter.
-    in_order = counted.orderBy("location_id")
+    in_order = bundled.orderBy("location_id")
     profiles = pin(in_order.withColumn("number", F.monotonically_increasing_id()))
 
-    series = LookUpSeries(checkins.sparkSession)
-    ordinary = visits.where("place = 0")
-    profiled = series.look_up(ordinary, profiles, ["location_id"]).select("user_id", *_PROFILE)
+    profiled = series.look_up(ordinary, profiles, ["location_id"]).drop("location_id", "place")
     best = _best_by_user(pin(series.look_up(profiled, busy, ["user_id"], like=ordinary)), top_n)
     if travellers:
         by_mask = _pairs_by_mask(profiles.select(*_PROFILE), top_n)
@@ -74,45 +76,64 @@ def _shared_travellers() -> Column:
     return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("long")
 
 
+def _in_bundles(locations: DataFrame, block_size: int) -> DataFrame:
+    """Add `bundle`, which locations with much the same visitors are likely to have in common.
+
+    It goes by `user_id`, the visitor with the least hash, and only decides where pairs are counted.
+    Bundles stay small: a location with many visitors is on its own, and those that go by a user
+    with several `blocks` are dealt into parts, whose number grows like that user's pairs.
+    """
+    part = F.pmod(F.xxhash64("location_id"), F.col("blocks") * F.col("blocks"))
+    alone = F.col("visitors") > block_size
+    bundle = F.when(alone, F.hash("location_id")).otherwise(F.hash("user_id", part))
+    return locations.withColumn("bundle", bundle).drop("user_id", "blocks")
+
+
 def _best_by_user(visits: DataFrame, top_n: int) -> DataFrame:
     """Each location's most similar others among those that a user of `visits` connects it to.
 
-    A location is sent the lists of where its visitors have been, and its pairs are counted and
-    ranked in that one task, without being shuffled. Only a location with too many visitors for
-    one task has its pairs spread over all.
+    A bundle of locations is sent the lists of where its visitors have been, each once, and its
+    pairs are counted and ranked in that one task, without being shuffled. Only a location with too
+    many visitors for one task has its pairs spread over all.
     """
     spark = visits.sparkSession
     pair_count = visits.groupBy("user_id").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
-    met = _with_lists(visits)
+    # Bundles fill tasks less evenly than single locations, so tasks are planned half full.
+    tasks = tasks_for(spark, 2 * int(pair_count))
     is_crowded = F.col("visitors") > min_piece_rows(spark)
-    quiet = met.where(~is_crowded).repartition(tasks_for(spark, int(pair_count)), "number")
-    of_quiet, of_crowded = (
-        _most_similar(_pairs_in_lists(part), ["number"], top_n)
-        for part in (quiet, met.where(is_crowded))
-    )
-    return of_quiet.union(of_crowded)
+    quiet = _with_lists(visits.where(~is_crowded), visits).repartition(tasks, "bundle")
+    crowded = _with_lists(visits.where(is_crowded), visits)
+    of_quiet = _most_similar(_pairs_in_lists(quiet, "bundle"), ["number", "bundle"], top_n)
+    of_crowded = _most_similar(_pairs_in_lists(crowded), ["number"], top_n)
+    return of_quiet.drop("bundle").union(of_crowded)
 
 
-def _with_lists(visits: DataFrame) -> DataFrame:
-    """The profile of every visit, with those of all its user's locations as one array per column.
+def _with_lists(receivers: DataFrame, visits: DataFrame) -> DataFrame:
+    """A user's `receivers` in each bundle, with all of that user's `visits` as an array per column.
 
     A user's locations are dealt into `blocks`, each of which meets them all in a task of its own.
     """
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    own_block = F.pmod(F.xxhash64("number"), "blocks").alias("block")
-    visits, keys = visits.fillna({"blocks": 1}), ["user_id", "block"]
-    ones = _spread(visits.select("user_id", each_block, *_PROFILE), *keys)
+    blocks, keys = F.coalesce("blocks", F.lit(1)), ["user_id", "block"]
+    each_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64("number"), blocks).alias("block")
+    ones = _spread(receivers.select("user_id", each_block, "bundle", *_PROFILE), *keys)
     others = _spread(visits.select("user_id", own_block, *_PROFILE), *keys)
-    lists = others.groupBy(*keys).agg(F.collect_list(F.struct(*_PROFILE)).alias("others"))
+    # In this order equal values lie next to each other, and the lists compress well.
+    listed = F.sort_array(F.collect_list(F.struct("mask", "visitors", "number")))
+    bundles = ones.groupBy(*keys, "bundle").agg(listed.alias("receivers"))
+    lists = others.groupBy(*keys).agg(listed.alias("others"))
     arrays = _renamed([f"others.{name}" for name in _PROFILE], _OTHER_PROFILE)
-    return ones.join(lists.hint("merge"), keys).select(*_PROFILE, *arrays)
+    return bundles.join(lists.hint("merge"), keys).select("bundle", "receivers", *arrays)
 
 
-def _pairs_in_lists(met: DataFrame) -> DataFrame:
+def _pairs_in_lists(met: DataFrame, *partitioned_by: str) -> DataFrame:
     """The pairs of profiles in rows of `_with_lists`, each once, with all `shared_users`."""
-    pairs = met.select(*_PROFILE, F.inline(F.arrays_zip(*_OTHER_PROFILE)))
-    counted = pairs.where("number != other_number").groupBy(*_PROFILE, *_OTHER_PROFILE).count()
-    return counted.select(*_PAIR, (F.col("count") + _shared_travellers()).alias("shared_users"))
+    own = [*partitioned_by, *_PROFILE]
+    ones = met.select(*partitioned_by, F.inline("receivers"), *_OTHER_PROFILE)
+    pairs = ones.select(*own, F.inline(F.arrays_zip(*_OTHER_PROFILE)))
+    counted = pairs.where("number != other_number").groupBy(*own, *_OTHER_PROFILE).count()
+    shared = (F.col("count") + _shared_travellers()).alias("shared_users")
+    return counted.select(*partitioned_by, *_PAIR, shared)
 
 
 def _pairs_by_mask(profiles: DataFrame, top_n: int) -> DataFrame:

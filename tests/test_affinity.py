@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from footfall.reports.affinity import encounters_per_user, most_similar_locations
-from footfall.session import MIN_PIECE_ROWS
+from footfall.session import MAX_TASK_ROWS, MIN_PIECE_ROWS
 from tests.support import assert_same, checkin, file_scans, frame, settings, tuples
 
 
@@ -68,6 +68,28 @@ def test_pairs_of_locations_cost_a_few_shuffled_bytes_however_long_their_ids(spa
     assert_same(similar, similar_by_brute_force(visits, 5))
 
 
+def test_locations_with_common_visitors_share_the_lists_that_are_shuffled(spark):
+    draw, users, reach = random.Random(6), 100, 40
+    towns = [[draw.randbytes(8).hex() for _ in range(80)] for _ in range(10)]
+    visits = [(n, place) for n in range(users) for place in draw.sample(towns[n % 10], reach)]
+    rows = frame(spark, "checkins", [checkin(place, user_id=user) for user, place in visits])
+    earlier = shuffle_files(spark)
+    with settings(spark, {MAX_TASK_ROWS: "4000"}):
+        similar = tuples(most_similar_locations(rows))
+    shuffled = sum(file.stat().st_size for file in shuffle_files(spark) - earlier)
+    assert shuffled < 4 * users * reach**2
+    assert_same(similar, similar_by_brute_force(visits, 5))
+
+
+def test_similar_locations_ignore_repeats_and_rows_without_user_or_location(strained):
+    visits = [(user, place) for user in range(80) for place in ("hub", "", " 0")[: user % 3 + 1]]
+    visits += [(user, f"corner {user // 2}") for user in range(82)]
+    unusable = [(None, "hub"), (1, None), (None, None), (1, "0")]
+    rows = [checkin(place, user_id=user) for user, place in 2 * visits + unusable]
+    similar = most_similar_locations(frame(strained, "checkins", rows))
+    assert_same(similar, similar_by_brute_force(visits, 5))
+
+
 def test_encounters_are_overlaps_with_other_users_at_the_same_location(strained):
     rows = [
         checkin("pier", 0, checkin_id=100),
