@@ -14,7 +14,7 @@ from footfall.operators.skew import look_up
 from footfall.operators.spans import on_same_days
 from footfall.session import run_together
 from footfall.sinks.tables import KeyedTable, Table
-from footfall.workspace import pin
+from footfall.workspace import on_local_disks, pin
 
 CHECKIN_KEY = ["user_id", "check_in_time", "location_id"]
 _VERSION_COLUMNS = ["checkin_id", "time_spent", "time_stamp"]
@@ -72,18 +72,39 @@ def merge_corrections(loads: Iterable[DataFrame], folder: str) -> DataFrame:
 def _merge_load(load: DataFrame, folder: str) -> KeyedTable:
     spark = load.sparkSession
     offered = load.where(has(*CHECKIN_KEY)).select(*CHECKIN_KEY, *_VERSION_COLUMNS)
-    dated = offered.withColumn("check_in_date", utc_date("check_in_time"))
-    versions = Table(spark, f"{folder}/versions", dated.schema, partition_by="check_in_date")
+    dated = [*offered.columns, utc_date("check_in_time").alias("check_in_date")]
+    schema = offered.select(dated).schema
+    versions = Table(spark, f"{folder}/versions", schema, partition_by="check_in_date")
     quarantine = KeyedTable(spark, f"{folder}/quarantine", load.schema, ["checkin_id"])
 
+    # Only rows for the quarantine take all their columns along.
+    refused = F.when(~has(*CHECKIN_KEY), F.struct("*")).alias("refused")
+    earlier = _earlier_versions(versions, offered).withColumn("offered", F.lit(False))
     # Aggregating history and load together, unlike a join, copes with a check-in sent very often.
-    changed = (
-        _earlier_versions(versions, offered)
-        .withColumn("offered", F.lit(False))
-        .unionByName(offered.withColumn("offered", F.lit(True)))
-        .groupBy(*offered.columns)
+    distinct = (
+        load.select(*offered.columns, refused, F.lit(True).alias("offered"))
+        .unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*offered.columns, "refused")
         .agg(F.bool_or("offered").alias("offered"))
-        .groupBy(*CHECKIN_KEY)
+    )
+    with on_local_disks(distinct) as rows:
+        accepted = rows.where(has(*CHECKIN_KEY))
+        changed = _latest_of_offered(accepted)
+        current = KeyedTable(spark, f"{folder}/current", changed.schema, CHECKIN_KEY)
+        # One write goes first and stores the rows, or all three would compute them at once.
+        quarantine.upsert(rows.where(has("refused")).select("refused.*").hint("rebalance"))
+        run_together(
+            spark,
+            lambda: current.upsert(changed),
+            lambda: versions.append(accepted.where("offered").select(dated)),
+        )
+    return current
+
+
+def _latest_of_offered(versions: DataFrame) -> DataFrame:
+    """The latest of the distinct `versions`, and their number, for each check-in with an offer."""
+    return (
+        versions.groupBy(*CHECKIN_KEY)
         .agg(
             F.max(F.struct("time_stamp", "checkin_id", "time_spent")).alias("latest"),
             F.count("*").alias("versions"),
@@ -92,14 +113,6 @@ def _merge_load(load: DataFrame, folder: str) -> KeyedTable:
         .where("offered")
         .select(*CHECKIN_KEY, *[f"latest.{name}" for name in _VERSION_COLUMNS], "versions")
     )
-    current = KeyedTable(spark, f"{folder}/current", changed.schema, CHECKIN_KEY)
-    run_together(
-        spark,
-        lambda: current.upsert(changed),
-        lambda: versions.append(dated.distinct()),
-        lambda: quarantine.upsert(load.where(~has(*CHECKIN_KEY)).distinct()),
-    )
-    return current
 
 
 def _earlier_versions(versions: Table, load: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ from footfall.reports.windowed import location_statistics
 from footfall.sinks.tables import open_table
 from footfall.sources.tables import read_checkins, read_table
 from footfall.sources.topics import FolderTopic
+from footfall.workspace import pin
 from tests.awkward_data import HEADER, awkward_tables
-from tests.support import assert_same, at, checkin, frame, message, run_sql, tuples
+from tests.support import assert_same, at, checkin, file_scans, frame, message, run_sql, tuples
 
 DAY = 86_400
 
@@ -120,6 +121,27 @@ def test_a_load_of_corrections_reads_only_its_own_days(spark, tmp_path):
     assert tuples(merged.where("versions > 1"), "checkin_id", "versions") == [(9, 2)]
 
 
+def test_one_scan_of_a_load_of_corrections_feeds_all_three_tables(spark, tmp_path):
+    rows = pin(frame(spark, "checkins", [checkin("a"), checkin("a"), checkin(None)]))
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert file_scans(spark, lambda: load.merge_corrections([rows], str(tmp_path))) == 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_corrections_cope_with_copies_nulls_and_empty_loads(spark, tmp_path):
+    unsent = checkin("a", checkin_id=5, time_stamp=None, time_spent=None)
+    resent = [checkin("a", checkin_id=2, time_spent=minutes) for minutes in (7, 8)]
+    nowhere = checkin(None, checkin_id=3, latitude=1.5)
+    first = 2 * [unsent, nowhere, checkin("0", checkin_id=4)]
+    loads = [frame(spark, "checkins", rows) for rows in ([], first, [], [unsent, *resent])]
+    merged = load.merge_corrections(loads, str(tmp_path))
+    assert tuples(merged) == [(1, at(0), "0", 4, 10, at(0), 1), (1, at(0), "a", 2, 8, at(0), 3)]
+    seen = open_table(spark, f"{tmp_path}/versions").read()
+    assert tuples(seen, "checkin_id") == [(2,), (2,), (4,), (5,), (5,)]
+    set_aside = open_table(spark, f"{tmp_path}/quarantine").read()
+    assert tuples(set_aside) == [(3, 1, at(0), 1.5, None, None, 10, at(0), at(0))]
+
+
 def test_loading_again_adds_only_new_lines(spark, tmp_path):
     lines = [HEADER, '1,t,1,1,"a,b",5', "x,t,1,1,a,5", "", "1,t,1,1,a", "1,t,1,1,a,5.5"]
     for _ in range(2):
