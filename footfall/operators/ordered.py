Lower the task memory of the single sweep in user_encounters

Symptom: With 200 shuffle partitions, a task of user_encounters needed more memory than it had with two sweeps.
Evidence: The sweep asked for so many partitions that the tasks writing its shuffle sorted their output in memory. Each sweep task also held an aggregation beside its two sorts.
Fix: The sweep stays within Spark's limit for unsorted shuffle writes whenever the session does. Visits are added up only after the next shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1046 -> 953 s, shuffle 4.66 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.53 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 4065 -> 3512 s, shuffle 29.07 -> 21.92 GB, spill 0.00 -> 0.01 GB, read 31.48 -> 15.19 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 671 -> 940 MB; with hot keys, at 1 GB of input CPU 1080 -> 1000 s, shuffle 4.54 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.39 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.columns import computed_once
 from footfall.operators.skew import GroupSample, most_pieces, rows_per_piece
+from footfall.session import affordable_tasks
 
 _PIECE = ["_group", "_piece"]
 _SUM_ENDS = {"running": Window.currentRow, "total": Window.unboundedFollowing}
@@ -177,7 +178,8 @@ def _with_sums_of_others(
         }
 
     # A task sorts its rows twice, so it gets a piece's worth of them and not the usual share.
-    tasks = row_count // rows_per_piece(rows.sparkSession, row_count) + 1
+    spark = rows.sparkSession
+    tasks = affordable_tasks(spark, row_count // rows_per_piece(spark, row_count) + 1)
     of_owner = sums(*owner, *keys, "_piece", F.col("_balance") == "group")
     of_group = sums(*keys, "_piece")
     return (

@@ -181,8 +181,10 @@ def encounters_per_user(checkins: DataFrame) -> DataFrame:
     written = Observation()
     visits = pin(once.observe(written, F.count("*").alias("visits")))
     events = visits.selectExpr(*identity, "stack(2, start, 1, end, -1) AS (instant, change)")
+    # Visits are added up after the shuffle only, since the tasks before it hold two sorts already.
     return (
         _overlaps(events, event_count=2 * written.get["visits"])
+        .repartition(task_count(checkins.sparkSession), "user_id", "checkin_id")
         .groupBy("user_id", "checkin_id")
         .agg(F.sum("overlaps").alias("overlaps"), F.sum("micros").alias("micros"))
         .groupBy("user_id")

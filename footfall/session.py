@@ -60,6 +60,15 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(ceil(rows / share), min(task_count(spark), spark.sparkContext.defaultParallelism))
 
 
+def affordable_tasks(spark: SparkSession, wanted: int) -> int:
+    """`wanted`, or as many tasks as a shuffle can have with no more memory than a usual one takes.
+
+    Beyond Spark's threshold, the tasks that write a shuffle sort their whole output in memory.
+    """
+    threshold = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return wanted if task_count(spark) > threshold else min(wanted, threshold)
+
+
 def min_piece_rows(spark: SparkSession) -> int:
     """Groups up to this many rows are never worth splitting between tasks."""
     return int(spark.conf.get(MIN_PIECE_ROWS, "25000"))

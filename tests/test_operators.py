@@ -139,6 +139,13 @@ def test_previous_rows_are_found_across_pieces_and_copies(request, session, copi
     assert_same(found.selectExpr("key", "place", "previous.place p", "previous.amount a"), expected)
 
 
+def test_sums_of_others_do_not_make_the_writers_of_their_shuffle_sort(spark):
+    rows = spark.range(1000).withColumn("key", -F.col("id"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        summed = with_running_sums(rows, ["key"], ["id"], {"n": F.lit(1)}, ["id"], 10**8)
+        assert ", 200), REPARTITION_BY_NUM" in physical_plan(summed)
+
+
 def test_a_hot_key_is_spread_over_tasks(strained):
     rows = strained.range(40_000).withColumn("key", F.greatest(F.col("id"), F.lit(30_000)))
     table = strained.range(30_000, 40_000).selectExpr("id AS key", "-id AS value")
