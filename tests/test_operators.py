@@ -25,6 +25,7 @@ from footfall.operators.windows import Windows
 from footfall.reports.partials import dwell_partials
 from footfall.reports.windowed import location_statistics, location_visits
 from footfall.session import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
+from footfall.workspace import on_local_disks
 from tests.support import (
     assert_same,
     at,
@@ -146,6 +147,11 @@ def test_sums_of_others_do_not_make_the_writers_of_their_shuffle_sort(spark):
         assert ", 200), REPARTITION_BY_NUM" in physical_plan(summed)
 
 
+def test_few_rows_on_local_disks_take_few_partitions(spark):
+    with on_local_disks(spark.range(100).selectExpr("id % 50 AS key").distinct()) as rows:
+        assert tuples(rows.select(F.spark_partition_id()).distinct()) == [(0,)]
+
+
 def test_a_hot_key_is_spread_over_tasks(strained):
     rows = strained.range(40_000).withColumn("key", F.greatest(F.col("id"), F.lit(30_000)))
     table = strained.range(30_000, 40_000).selectExpr("id AS key", "-id AS value")
